@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.analytics.posts import categorized, identified, with_post_time
-from corkboard.analytics.reports import POST_YEARS, Years, in_years, pins_by_country
-from corkboard.functions.ages import OTHER_AGES, age_group
+from corkboard.analytics.pairs import pin_geo_pairs, summed_over_posts
+from corkboard.analytics.posts import categorized, identified, post_years, with_post_time
+from corkboard.analytics.reports import POST_YEARS
+from corkboard.functions.ages import AGE_LABELS, OTHER_AGES, age_group
 from corkboard.functions.text import without_marker
-from corkboard.functions.times import month_number, utc_date
+from corkboard.functions.times import Years, in_years, month_number, utc_date
+from corkboard.operators.joins import HotKeys, union_all
 from corkboard.operators.ranking import leader, top_rows
 from corkboard.operators.sampling import SEED, sample_posts
 
 
-def _with_age_groups(posts: DataFrame, users: DataFrame) -> DataFrame:
-    groups = users.select("ind", age_group(F.col("age")).alias("age_group")).distinct()
-    return posts.join(groups, "ind", "left").fillna({"age_group": OTHER_AGES})
-
-
 def top_category_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Each country's most posted category and its share, counting pairs as the standard reports do."""
-    pairs = pins_by_country(pins.where(F.col("category").isNotNull()), geo, "category")
-    counts = pairs.groupBy("country", "category").agg(F.sum("pairs").alias("pairs"))
+    counts = summed_over_posts(pin_geo_pairs(pins.where(F.col("category").isNotNull()), geo, "category", "country"))
     return counts.groupBy("country").agg(
         leader("category", "pairs").alias("category"),
         F.max("pairs").alias("category_count"),
@@ -34,29 +30,52 @@ def top_categories_by_age_and_year(
     pins: DataFrame, geo: DataFrame, users: DataFrame, years: Years = POST_YEARS, count: int = 3
 ) -> DataFrame:
     """The leading categories of each year and age group, counting each post once."""
-    post_years = in_years(geo, "timestamp", years, "post_year").select("ind", "post_year").distinct()
-    dated = categorized(pins).select("ind", "category").distinct().join(post_years, "ind")
+    categories = categorized(pins).select("ind", "category").distinct()
+    age_groups = users.select("ind", age_group(F.col("age")).alias("age_group")).distinct()
+    posts = (
+        categories.join(post_years(geo).where(in_years("post_year", years)), "ind")
+        .join(age_groups, "ind", "left")
+        .fillna({"age_group": OTHER_AGES})
+    )
     keys = ["post_year", "age_group"]
-    counts = _with_age_groups(dated, users).groupBy(*keys, "category").agg(F.count("*").alias("posts"))
+    counts = posts.groupBy(*keys, "category").agg(F.count("*").alias("posts"))
     leading = top_rows(counts, keys, [F.desc("posts"), "category"], count)
     return leading.select(*keys, "position", "category", "posts")
 
 
+def _count_different(reach: DataFrame, member: str, measure: str) -> DataFrame:
+    """Different values of ``member`` by country, category, both and neither, and by their set of age groups."""
+    subsets = [[member, "country", "category"], [member, "country"], [member, "category"], [member]]
+    members = reach.groupingSets(subsets, member, "country", "category").agg(
+        (4 * F.grouping("country") + F.grouping("category")).alias("totalled"),
+        *(F.bool_or(label).alias(label) for label in AGE_LABELS),
+    )
+    return members.groupBy("totalled", "country", "category", *AGE_LABELS).agg(F.count(member).alias(measure))
+
+
 def distinct_post_cube(pins: DataFrame, geo: DataFrame, users: DataFrame) -> DataFrame:
     """Different posts and posters by country, age group and category, with every subtotal.
 
     ``totalled`` adds 4 where countries are summed over, 2 for age groups and 1 for categories.
+
+    A ``cube`` with two distinct counts would shuffle sixteen rows for each combination of a post's
+    records. Here age groups travel as flags, and become rows only once everything has been counted.
     """
-    dimensions = ["country", "age_group", "category"]
-    versions = identified(pins).select("ind", "category", "poster_name").distinct()
-    placed = versions.join(geo.select("ind", "country").distinct(), "ind", "left")
-    cube = _with_age_groups(placed, users).cube(*dimensions)
-    counts = cube.agg(
-        F.grouping_id().cast("int").alias("totalled"),
-        F.count_distinct("ind").alias("posts"),
-        F.count_distinct("poster_name").alias("posters"),
+    countries = geo.select("ind", "country").distinct()
+    age_flags = users.groupBy("ind").agg(
+        *(F.bool_or(age_group(F.col("age")) == label).alias(label) for label in AGE_LABELS)
+    )
+    hot_posts = HotKeys.of(pins, ["ind"])
+    placed = hot_posts.join(identified(pins).select("ind", "category", "poster_name").distinct(), countries, "left")
+    reach = hot_posts.join(placed, age_flags, "left").fillna({OTHER_AGES: True})
+
+    counts = union_all([_count_different(reach, "ind", "posts"), _count_different(reach, "poster_name", "posters")])
+    flagged = F.array_compact(F.array(*(F.when(F.col(label), label) for label in AGE_LABELS)))
+    by_age = counts.withColumn("age_group", F.explode(F.array_append(flagged, F.lit(None).cast("string"))))
+    totalled = F.col("totalled") + 2 * F.col("age_group").isNull().cast("int")
+    return by_age.groupBy(totalled.alias("totalled"), "country", "age_group", "category").agg(
+        F.sum("posts").alias("posts"), F.sum("posters").alias("posters")
     )
-    return counts.select("totalled", *dimensions, "posts", "posters")
 
 
 def media_mix(raw_pins: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import categorized, identified, unpacked_coordinates
-from corkboard.functions.geo import cartesian_km, great_circle_km, is_on_earth
+from corkboard.functions.geo import cartesian_km, great_circle_km, grid_cell, is_on_earth
 from corkboard.functions.times import micros, utc_date
 from corkboard.operators.graphs import with_component
 from corkboard.operators.joins import HotKeys, with_group_totals
@@ -31,14 +31,15 @@ def located(geo: DataFrame, *columns: str) -> DataFrame:
     return places.where(is_on_earth(F.col("latitude"), F.col("longitude")))
 
 
-def _cell(degrees: str, cells_per_degree: int = 1) -> Column:
-    return F.floor(F.col(degrees) * cells_per_degree).cast("int")
+def map_cell(cells_per_degree: int = 1) -> list[Column]:
+    """The row and the column of the map cell that holds a ``located`` record."""
+    return [grid_cell(F.col(degrees), cells_per_degree) for degrees in ("latitude", "longitude")]
 
 
 def grid_density(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Different posts in each cell of a one-degree grid, with the cell's leading category."""
     keys = ["cell_lat", "cell_lon"]
-    visits = located(geo).select("ind", _cell("latitude"), _cell("longitude")).toDF("ind", *keys).distinct()
+    visits = located(geo).select("ind", *map_cell()).toDF("ind", *keys).distinct()
     density = visits.groupBy(*keys).agg(F.count("*").alias("posts"))
     categories = categorized(pins).select("ind", "category").distinct()
     by_category = visits.join(categories, "ind").groupBy(*keys, "category").count()
@@ -58,7 +59,7 @@ def hotspots(geo: DataFrame, cells_per_degree: int = 4, min_posts: int = 5) -> D
     def cell_at(y: Column, x: Column) -> Column:
         return F.struct(y.alias("y"), (F.pmod(x + half_turn, 2 * half_turn) - half_turn).alias("x"))
 
-    cell = cell_at(_cell("latitude", cells_per_degree), _cell("longitude", cells_per_degree))
+    cell = cell_at(*map_cell(cells_per_degree))
     cells = located(geo).groupBy(cell.alias("cell")).agg(F.count_distinct("ind").alias("posts"))
     busy = materialize(cells.where(F.col("posts") >= min_posts))
 

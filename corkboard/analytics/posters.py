@@ -10,13 +10,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.analytics.posts import attributed, identified, with_post_time
-from corkboard.analytics.reports import JOIN_YEARS, Years, in_years
-from corkboard.functions.times import utc_year
+from corkboard.analytics.posts import attributed, post_years, with_post_time
+from corkboard.analytics.reports import JOIN_YEARS
+from corkboard.functions.times import Years, in_years, utc_year
 from corkboard.operators.decoding import decode_stream
 from corkboard.operators.ranking import leader
 from corkboard.operators.sequences import even_cuts, sessions, value_runs
 from corkboard.records import PIN
+from corkboard.session import shuffle_partitions
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -27,9 +28,8 @@ def top_poster_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
         leader("poster_name", "follower_count").alias("poster_name"),
         F.max("follower_count").alias("follower_count"),
     ]
-    of_post = attributed(pins).groupBy("ind", "poster_name").agg(F.max("follower_count").alias("follower_count"))
-    countries = geo.where(F.col("country").isNotNull()).select("ind", "country").distinct()
-    placed = of_post.where(F.col("follower_count").isNotNull()).join(countries, "ind")
+    of_post = attributed(pins).where(F.col("follower_count").isNotNull()).groupBy("ind").agg(*most_followed)
+    placed = of_post.join(geo.where(F.col("country").isNotNull()).select("ind", "country").distinct(), "ind")
     # The ranking sees one row per country.
     country_rank = F.rank().over(Window.orderBy(F.desc("follower_count")))
     return placed.groupBy("country").agg(*most_followed).withColumn("country_rank", country_rank)
@@ -65,7 +65,7 @@ def follower_history(records: DataFrame, stretches: int | None = None) -> DataFr
 
     The archive is cut into ``stretches`` of equal size, by default four for each shuffle partition.
     """
-    stretches = stretches or 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = stretches or 4 * shuffle_partitions(records.sparkSession)
     cuts = even_cuts(records, F.col("sequence_number"), stretches)
     pins = decode_stream(records, PIN, keep=["sequence_number", "arrived_at"])
     counted = pins.dropna(subset=["poster_name", "follower_count"])
@@ -81,14 +81,13 @@ def cohort_activity(geo: DataFrame, users: DataFrame, years: Years = JOIN_YEARS)
     A person is a name together with a time of sign-up, as different people may share a name.
     """
     person = ["user_name", "date_joined"]
-    joiners = in_years(users.where(F.col("user_name").isNotNull()), "date_joined", years, "join_year")
+    named = users.where(F.col("user_name").isNotNull()).withColumn("join_year", utc_year(F.col("date_joined")))
+    joiners = named.where(in_years("join_year", years))
     cohorts = joiners.groupBy("join_year").agg(F.count_distinct(*person).alias("cohort_people"))
-
-    post_years = identified(geo).select("ind", utc_year(F.col("timestamp")).alias("post_year")).distinct()
     active = (
         joiners.select("ind", "join_year", *person)
         .distinct()
-        .join(post_years, "ind")
+        .join(post_years(geo), "ind")
         .withColumn("years_after", F.col("post_year") - F.col("join_year"))
         .where(F.col("years_after") >= 0)
         .groupBy("join_year", "years_after")

@@ -35,6 +35,11 @@ def unpacked_coordinates() -> tuple[Column, Column]:
     return F.get("coordinates", 0).alias("latitude"), F.get("coordinates", 1).alias("longitude")
 
 
+def post_years(geo: DataFrame) -> DataFrame:
+    """The different ``ind`` and UTC ``post_year`` of geo records."""
+    return identified(geo).select("ind", utc_year(F.col("timestamp")).alias("post_year")).distinct()
+
+
 def with_post_time(pins: DataFrame, geo: DataFrame, *columns: str) -> DataFrame:
     """The different ``ind`` and ``columns`` of pins, with the post's earliest time as ``posted_at``, if any."""
     times = geo.groupBy("ind").agg(F.min("timestamp").alias("posted_at"))

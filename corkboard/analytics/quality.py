@@ -1,4 +1,4 @@
-"""How complete and how sound the records are, and whether both lanes deliver what the source holds."""
+"""How complete, how sound and how consistent the delivered records are."""
 
 from __future__ import annotations
 
@@ -6,18 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from corkboard.analytics.posts import identified, unpacked_coordinates
 from corkboard.functions.followers import literal_follower_count
 from corkboard.functions.geo import is_on_earth
-from corkboard.functions.text import ERROR_MARKER, fingerprint
+from corkboard.functions.text import ERROR_MARKER
 from corkboard.functions.times import parse_iso_time
-from corkboard.operators.decoding import with_json_fields
 from corkboard.operators.joins import union_all
-from corkboard.records import KINDS, RecordKind
-
-Tables = Mapping[RecordKind, DataFrame]
+from corkboard.records import KINDS
 
 MINIMUM_AGE = 18
 
@@ -28,9 +25,6 @@ _READERS = {
     "date_joined": parse_iso_time,
 }
 
-# The JSON type behind each Spark type name; all other names are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-
 _DIGEST_LENGTH = 64
 
 
@@ -130,73 +124,22 @@ def key_coverage(pins: DataFrame, geo: DataFrame, users: DataFrame) -> DataFrame
     )
 
 
-def reconcile_lanes(batch: Tables, stream: Tables) -> DataFrame:
-    """Per kind and post: its cleaned rows in each lane, and whether both hold the same set of them."""
-
-    def compare(kind: RecordKind) -> DataFrame:
-        fields = [field for field in batch[kind].schema if field.name != "ind"]
-        text = fingerprint(*(field.name for field in fields if field.dataType == StringType()))
-        others = [field.name for field in fields if field.dataType != StringType()]
-        lanes = {"batch": batch[kind], "stream": stream[kind]}
-        digested = {name: identified(rows).withColumn("text", text) for name, rows in lanes.items()}
-        versions = rows_per_post(digested, "text", *others)
-        return versions.select(F.lit(kind.name).alias("kind"), "ind", "batch_rows", "stream_rows")
-
-    batch_rows, stream_rows = F.sum("batch_rows"), F.sum("stream_rows")
-    status = (
-        F.when(stream_rows == 0, "batch_only")
-        .when(batch_rows == 0, "stream_only")
-        .when(F.min(F.least("batch_rows", "stream_rows")) > 0, "same")
-        .otherwise("different")
-    )
-    posts = union_all(map(compare, batch)).groupBy("kind", "ind")
-    return posts.agg(batch_rows.alias("batch_rows"), stream_rows.alias("stream_rows"), status.alias("status"))
-
-
-def audit_deliveries(sources: Tables, lanes: Mapping[str, DataFrame]) -> DataFrame:
-    """Per lane and kind: the source rows that came never, once or repeatedly, and the stray deliveries.
+def conflicting_fields(records: DataFrame) -> DataFrame:
+    """For each ``column_name`` of cleaned records, the ``conflicting_posts`` whose records disagree in it.
 
-    Each lane is a table of the ``kind`` and ``ind`` of its deliveries.
+    ``repeated_posts``, those with more than one record, is the most that could. Only the least and the
+    greatest 64-bit hash of each column are shuffled, never the values.
     """
-    expected = union_all(
-        rows.select(F.lit(kind.name).alias("kind"), F.col(kind.id_field).alias("ind"))
-        for kind, rows in sources.items()
-    )
-    posts = rows_per_post({"source": expected, **lanes}, "kind")
-    # One row without counts for each kind, so that a kind with no records is still reported.
-    kinds = F.explode(F.lit([kind.name for kind in sources])).alias("kind")
-    posts = union_all([posts, posts.sparkSession.range(0, 1, numPartitions=1).select(kinds)])
+    names = [name for name in records.columns if name != "ind"]
 
-    by_lane = posts.withColumnsRenamed({f"{name}_rows": name for name in lanes}).unpivot(
-        ["kind", "ind", "source_rows"], list(lanes), "lane", "deliveries"
-    )
-    known, deliveries = F.col("source_rows") > 0, F.col("deliveries")
-
-    def deliveries_if(name: str, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, deliveries)), F.lit(0)).alias(name)
-
-    return by_lane.groupBy("lane", "kind").agg(
-        _count_if("source_rows", known),
-        _count_if("missing", known & (deliveries == 0)),
-        _count_if("delivered_once", known & (deliveries == 1)),
-        _count_if("repeated", known & (deliveries > 1)),
-        deliveries_if("unknown_deliveries", ~known & F.col("ind").isNotNull()),
-        deliveries_if("idless_deliveries", F.col("ind").isNull()),
-    )
+    def digest(name: str) -> Column:
+        # A hash skips nulls, so it wouldn't tell [null, 1] from [1, null].
+        return F.xxhash64(F.to_json(name) if isinstance(records.schema[name].dataType, ArrayType) else name)
 
-
-def schema_census(lines: DataFrame) -> DataFrame:
-    """Per topic, field and JSON type in archived lines: how often and when it came, and if it is declared."""
-    cells = with_json_fields(lines, F.col("line")).select(
-        "topic", "landed_at", F.explode("fields").alias("field", "value")
-    )
-    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
-    type_names = F.create_map(*(F.lit(name) for names in _JSON_TYPES.items() for name in names))
-    json_type = F.coalesce(F.try_element_at(type_names, F.coalesce(spark_type, F.lit("VOID"))), F.lit("number"))
-    census = cells.groupBy("topic", "field", json_type.alias("json_type")).agg(
-        F.count("*").alias("line_count"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
+    hashed = identified(records).select("ind", *(digest(name).alias(name) for name in names))
+    posts = hashed.groupBy("ind").agg(
+        (F.count("*") > 1).alias("repeated_posts"), *((F.min(name) < F.max(name)).alias(name) for name in names)
     )
-    declared = [(F.col("topic") == kind.topic) & F.col("field").isin(kind.schema.names) for kind in KINDS]
-    return census.withColumn("declared", F.greatest(*declared))
+    totals = posts.agg(*(F.count_if(name).alias(name) for name in ("repeated_posts", *names)))
+    by_column = totals.unpivot("repeated_posts", names, "column_name", "conflicting_posts")
+    return by_column.select("column_name", "repeated_posts", "conflicting_posts")

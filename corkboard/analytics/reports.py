@@ -1,22 +1,21 @@
-"""The standard reports over cleaned pins, geo records and users.
+"""The standard reports.
 
-They count pairs of records, as a plain join does: a post with two pins and three geo records counts six
-times. Those pairs are never built. Each side is first reduced to the values that a report needs, with a
-count, and the counts are multiplied, so a post that is delivered over and over costs no more than another.
+All but one take the result of ``pin_geo_pairs`` or ``pin_user_pairs``, which must have the columns that the
+report groups by, filters on or measures. Further columns change nothing, so several reports can share one
+join::
+
+    pairs = pin_geo_pairs(pins, geo, "category", "country", "post_year")
+    by_country, by_year = category_by_country(pairs), category_by_year(pairs)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.ages import OTHER_AGES, age_group
-from corkboard.functions.times import utc_year
-from corkboard.operators.joins import count_pairs, tally
+from corkboard.functions.times import Years, in_years, utc_year
 from corkboard.operators.quantiles import approximate_median, exact_quantiles
 
-Years = tuple[int, int]
-
 # The first and last year of posting, and of sign-up, that reports cover by default.
 POST_YEARS = (2018, 2022)
 JOIN_YEARS = (2015, 2020)
@@ -24,110 +23,77 @@ JOIN_YEARS = (2015, 2020)
 _MEDIAN = "median_follower_count"
 
 
-def in_years(records: DataFrame, time_column: str, years: Years, year_column: str) -> DataFrame:
-    """The records from the first to the last of ``years``, with their UTC year in ``year_column``."""
-    first, last = years
-    # The filter is pushed below the parsing of the time; ``isin`` parses it once, ``between`` three times.
-    wanted = F.col(year_column).isin(*range(first, last + 1))
-    return records.withColumn(year_column, utc_year(F.col(time_column))).where(wanted)
-
-
-def _age_group() -> Column:
-    return age_group(F.col("age")).alias("age_group")
-
-
-def pins_by_country(pins: DataFrame, geo: DataFrame, *pin_columns: str) -> DataFrame:
-    """Pins left-joined to their countries: ``ind``, ``pin_columns``, ``country`` and the number of ``pairs``."""
-    return count_pairs(tally(pins, *pin_columns), tally(geo, "country"))
+def _count_categories(pairs: DataFrame, *keys: str) -> DataFrame:
+    return pairs.groupBy(*keys).agg(F.sum("pairs").alias("category_count"))
 
 
-def pins_by_age_group(pins: DataFrame, users: DataFrame, *pin_columns: str) -> DataFrame:
-    """Pins left-joined to their users: ``ind``, ``pin_columns``, ``age_group`` and the number of ``pairs``."""
-    pairs = count_pairs(tally(pins, *pin_columns), tally(users, _age_group()))
-    return pairs.fillna({"age_group": OTHER_AGES})
+def _median_followers(pairs: DataFrame, key: str) -> DataFrame:
+    return exact_quantiles(pairs, [key], "follower_count", "pairs", {_MEDIAN: 0.5}).select(key, _MEDIAN)
 
 
-def _count_categories(pairs: DataFrame, *keys: str) -> DataFrame:
-    return pairs.groupBy(*keys).agg(F.sum("pairs").alias("category_count"))
+def _sort_few_rows(report: DataFrame, key: str) -> DataFrame:
+    """Sort a report with one row per year or age group, sparing the two jobs of a distributed sort."""
+    return report.coalesce(1).orderBy(key)
 
 
-def category_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
-    """Posts per country and category. Pins without a geo record count under a null country."""
-    counts = _count_categories(pins_by_country(pins, geo, "category"), "country", "category")
-    return counts.orderBy(F.desc("country"), F.desc("category_count"))
+def category_by_country(pairs: DataFrame) -> DataFrame:
+    """Posts per ``country`` and ``category``. Pins without a geo record count under a null country."""
+    return _count_categories(pairs, "country", "category").orderBy(F.desc("country"), F.desc("category_count"))
 
 
-def category_by_year(pins: DataFrame, geo: DataFrame, years: Years = POST_YEARS) -> DataFrame:
-    """Posts per year of posting and category."""
-    post_years = tally(in_years(geo, "timestamp", years, "post_year"), "post_year")
-    pairs = count_pairs(tally(pins, "category"), post_years, "inner")
-    counts = _count_categories(pairs, "post_year", "category")
+def category_by_year(pairs: DataFrame, years: Years = POST_YEARS) -> DataFrame:
+    """Posts per ``post_year`` and ``category``."""
+    counts = _count_categories(pairs.where(in_years("post_year", years)), "post_year", "category")
     return counts.orderBy(F.desc("post_year"), F.desc("category_count"))
 
 
-def category_by_age_group(pins: DataFrame, users: DataFrame) -> DataFrame:
-    """Posts per category and age group. Pins without a user count under ``50+``."""
-    counts = _count_categories(pins_by_age_group(pins, users, "category"), "category", "age_group")
-    return counts.orderBy(F.desc("age_group"), F.desc("category_count"))
+def category_by_age_group(pairs: DataFrame) -> DataFrame:
+    """Posts per ``category`` and ``age_group``. Pins without a user count under ``50+``."""
+    return _count_categories(pairs, "category", "age_group").orderBy(F.desc("age_group"), F.desc("category_count"))
 
 
-def followers_by_poster(pins: DataFrame, geo: DataFrame, missing_count: int | None = None) -> DataFrame:
-    """The follower counts of each poster's posts, summed per country.
+def followers_by_poster(pairs: DataFrame, missing_count: int | None = None) -> DataFrame:
+    """The ``follower_count`` of posts, summed per ``country`` and ``poster_name``.
 
     An unreadable count is taken as ``missing_count``. By default it is skipped, so a sum can be null.
     """
-    followers = F.sum(F.coalesce("follower_count", F.lit(missing_count)))
-    # Tallying followers instead of records makes each pair weigh its pin's follower count.
-    weighted_pins = pins.groupBy("ind", "poster_name").agg(followers.alias("copies"))
-    pairs = count_pairs(weighted_pins, tally(geo, "country"))
-    totals = pairs.groupBy("country", "poster_name").agg(F.sum("pairs").alias("follower_count"))
+    followers = F.coalesce("follower_count", F.lit(missing_count)) * F.col("pairs")
+    totals = pairs.groupBy("country", "poster_name").agg(F.sum(followers).alias("follower_count"))
     return totals.orderBy(F.desc("follower_count"))
 
 
 def users_joined_by_year(users: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
-    """User records, not people, per year of sign-up."""
-    joined = in_years(users, "date_joined", years, "date_joined")
-    return joined.groupBy("date_joined").agg(F.count("*").alias("number_users_joined")).orderBy("date_joined")
-
-
-def _median_followers(pairs: DataFrame, key: str) -> DataFrame:
-    return exact_quantiles(pairs, [key], "follower_count", "pairs", {_MEDIAN: 0.5}).select(key, _MEDIAN)
-
-
-def _followers_of_joiners(pins: DataFrame, users: DataFrame, years: Years, *keys: str | Column) -> DataFrame:
-    joiners = tally(in_years(users, "date_joined", years, "join_year"), *keys)
-    return count_pairs(tally(pins, "follower_count"), joiners, "inner")
+    """Cleaned user records, not people, per year of sign-up, which is returned as ``date_joined``."""
+    joined = users.select(utc_year(F.col("date_joined")).alias("date_joined")).where(in_years("date_joined", years))
+    return _sort_few_rows(joined.groupBy("date_joined").agg(F.count("*").alias("number_users_joined")), "date_joined")
 
 
-def median_followers_by_age_group(pins: DataFrame, users: DataFrame) -> DataFrame:
-    """The exact median follower count of the posts in each age group."""
-    pairs = pins_by_age_group(pins, users, "follower_count")
-    return _median_followers(pairs, "age_group").orderBy("age_group")
+def median_followers_by_age_group(pairs: DataFrame) -> DataFrame:
+    """The exact median ``follower_count`` of the posts in each ``age_group``."""
+    return _sort_few_rows(_median_followers(pairs, "age_group"), "age_group")
 
 
-def median_followers_by_join_year(pins: DataFrame, users: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
-    """The exact median follower count of posts by their user's year of sign-up, in ``date_joined``."""
-    pairs = _followers_of_joiners(pins, users, years, F.col("join_year").alias("date_joined"))
-    return _median_followers(pairs, "date_joined")
+def median_followers_by_join_year(pairs: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
+    """The exact median ``follower_count`` of posts per ``join_year``, which is returned as ``date_joined``."""
+    medians = _median_followers(pairs.where(in_years("join_year", years)), "join_year")
+    return medians.withColumnRenamed("join_year", "date_joined")
 
 
-def median_followers_by_joiner_age(pins: DataFrame, users: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
-    """The exact median follower count per age group, among users who signed up in ``years``."""
-    return _median_followers(_followers_of_joiners(pins, users, years, _age_group()), "age_group")
+def median_followers_by_joiner_age(pairs: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
+    """The exact median ``follower_count`` per ``age_group``, among users with a ``join_year`` in ``years``."""
+    return _median_followers(pairs.where(in_years("join_year", years)), "age_group")
 
 
-def follower_quartiles(pins: DataFrame, users: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
-    """The exact quartiles of follower counts for each age group and year of sign-up together."""
-    pairs = _followers_of_joiners(pins, users, years, _age_group(), "join_year")
+def follower_quartiles(pairs: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
+    """The exact quartiles of ``follower_count`` for each ``age_group`` and ``join_year`` together."""
+    joiners = pairs.where(in_years("join_year", years))
     quartiles = {"lower_quartile": 0.25, _MEDIAN: 0.5, "upper_quartile": 0.75}
-    return exact_quantiles(pairs, ["age_group", "join_year"], "follower_count", "pairs", quartiles)
+    return exact_quantiles(joiners, ["age_group", "join_year"], "follower_count", "pairs", quartiles)
 
 
-def approximate_median_reports(pins: DataFrame, users: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
-    """The rows of the three median reports from one join and bounded sketches, within 0.5% in rank."""
-    partners = tally(users, _age_group(), utc_year(F.col("date_joined")).alias("join_year"))
-    pairs = count_pairs(tally(pins, "follower_count"), partners).fillna({"age_group": OTHER_AGES})
-    is_joiner = F.col("join_year").between(*years)
+def approximate_median_reports(pairs: DataFrame, years: Years = JOIN_YEARS) -> DataFrame:
+    """The rows of the three median reports from sketches of bounded size, within 0.5% in rank."""
+    is_joiner = in_years("join_year", years)
     group_keys = {
         "median_followers_by_age_group": F.col("age_group"),
         "median_followers_by_join_year": F.when(is_joiner, F.col("join_year").cast("string")),

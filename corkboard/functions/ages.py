@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Label, youngest and oldest age of each group, and the label for everybody else.
 AGE_GROUPS = (("18-24", 18, 24), ("25-35", 25, 35), ("36-50", 36, 50))
 OTHER_AGES = "50+"
+AGE_LABELS = (*(label for label, _, _ in AGE_GROUPS), OTHER_AGES)
 
 
 def age_group(age: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Each magnitude suffix and the zeros that it stands for.
 SUFFIX_ZEROS = {"k": "000", "M": "000000"}
 
+_DIGITS = r"^\d+\z"
 _DECIMAL = r"^\s*(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*)(?:\.\d*)?\s*\z"
 _ABBREVIATED = r"^ *([+-]?\d+)(?:\.(\d+))?([kKmM]?) *\z"
 
@@ -21,7 +22,8 @@ def literal_follower_count(text: Column) -> Column:
     for suffix, zeros in SUFFIX_ZEROS.items():
         text = F.replace(text, F.lit(suffix), F.lit(zeros))
     whole_part = F.regexp_replace(text, _DECIMAL, "${sign}0${whole}")
-    return F.when(text.rlike(_DECIMAL), whole_part).try_cast("int")
+    # Most counts are plain digits by now, and testing for those first halves the work.
+    return F.when(text.rlike(_DIGITS), text).when(text.rlike(_DECIMAL), whole_part).try_cast("int")
 
 
 def true_follower_count(text: Column) -> Column:

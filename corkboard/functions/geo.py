@@ -13,6 +13,11 @@ def is_on_earth(latitude: Column, longitude: Column) -> Column:
     return F.coalesce(latitude.between(-90, 90) & longitude.between(-180, 180), F.lit(False))
 
 
+def grid_cell(degrees: Column, cells_per_degree: int = 1) -> Column:
+    """The number of the map cell that holds a latitude or longitude; cell 0 starts at 0 degrees."""
+    return F.floor(degrees * cells_per_degree).cast("int")
+
+
 def cartesian_km(latitude: Column, longitude: Column) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the Earth's centre, which have no seam at the date line or the poles."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+# A first and a last year, both included.
+Years = tuple[int, int]
+
 # The accepted forms of ISO-8601 text.
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
@@ -61,6 +64,13 @@ def utc_year(time: Column) -> Column:
     return F.year(utc_date(time))
 
 
+def in_years(year_column: str, years: Years) -> Column:
+    """True from the first to the last of ``years``."""
+    first, last = years
+    # A filter is pushed below the parsing of the time; ``isin`` then parses it once, ``between`` three times.
+    return F.col(year_column).isin(*range(first, last + 1))
+
+
 def month_number(date: Column) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(date) * 12 + F.month(date) - 1

@@ -2,40 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.analytics import reports
+from corkboard.analytics.pairs import pin_geo_pairs, pin_user_pairs, summed_over_posts
 from corkboard.operators.cleaning import clean
 from corkboard.operators.joins import union_all
 from corkboard.records import GEO, KINDS, PIN, USER, RecordKind
 from corkboard.session import run_side_by_side
+from corkboard.sources.folders import Folder
 from corkboard.sources.scratch import materialize
 from corkboard.sources.tables import SnapshotTable
 from corkboard.sources.topics import read_topic
 
-
-class Report(NamedTuple):
-    """A report's function and the tables that it takes. Its last column is its measure, the rest its keys."""
-
-    build: Callable[..., DataFrame]
-    inputs: tuple[RecordKind, ...]
-
-
-DAILY_REPORTS = {
-    "category_by_country": Report(reports.category_by_country, (PIN, GEO)),
-    "category_by_year": Report(reports.category_by_year, (PIN, GEO)),
-    "followers_by_poster": Report(reports.followers_by_poster, (PIN, GEO)),
-    "category_by_age_group": Report(reports.category_by_age_group, (PIN, USER)),
-    "median_followers_by_age_group": Report(reports.median_followers_by_age_group, (PIN, USER)),
-    "users_joined_by_year": Report(reports.users_joined_by_year, (USER,)),
-    "median_followers_by_join_year": Report(reports.median_followers_by_join_year, (PIN, USER)),
-    "median_followers_by_joiner_age": Report(reports.median_followers_by_joiner_age, (PIN, USER)),
-}
-
 _REPORT_INPUTS = {
     PIN: ("ind", "category", "poster_name", "follower_count"),
     GEO: ("ind", "country", "timestamp"),
@@ -43,6 +25,26 @@ _REPORT_INPUTS = {
 }
 
 
+def standard_reports(pins: DataFrame, geo: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The eight reports over cleaned records, by name. Six of them share two joins, which run right away."""
+    joins = [
+        pin_geo_pairs(pins, geo, "category", "country", "post_year"),
+        pin_user_pairs(pins, users, "category", "follower_count", "age_group", "join_year"),
+    ]
+    by_place, by_user = run_side_by_side(pins.sparkSession, materialize, map(summed_over_posts, joins))
+    by_poster = pin_geo_pairs(pins, geo, "poster_name", "follower_count", "country")
+    return {
+        "category_by_country": reports.category_by_country(by_place),
+        "category_by_year": reports.category_by_year(by_place),
+        "followers_by_poster": reports.followers_by_poster(by_poster),
+        "category_by_age_group": reports.category_by_age_group(by_user),
+        "median_followers_by_age_group": reports.median_followers_by_age_group(by_user),
+        "users_joined_by_year": reports.users_joined_by_year(users),
+        "median_followers_by_join_year": reports.median_followers_by_join_year(by_user),
+        "median_followers_by_joiner_age": reports.median_followers_by_joiner_age(by_user),
+    }
+
+
 def run_daily_reports(spark: SparkSession, topics_root: str, output: str) -> None:
     """Read and clean the topics under ``topics_root``, and replace the reports under ``output``.
 
@@ -53,14 +55,10 @@ def run_daily_reports(spark: SparkSession, topics_root: str, output: str) -> Non
     def cleaned(kind: RecordKind) -> DataFrame:
         return materialize(clean(read_topic(spark, topics_root, kind), kind).select(*_REPORT_INPUTS[kind]))
 
-    tables = dict(zip(KINDS, run_side_by_side(spark, cleaned, KINDS)))
+    by_name = standard_reports(*run_side_by_side(spark, cleaned, KINDS))
 
     def write_reports(folder: str) -> None:
-        def write(name: str) -> None:
-            report = DAILY_REPORTS[name]
-            report.build(*(tables[kind] for kind in report.inputs)).write.parquet(f"{folder}/{name}")
-
-        run_side_by_side(spark, write, DAILY_REPORTS)
+        run_side_by_side(spark, lambda name: by_name[name].write.parquet(f"{folder}/{name}"), by_name)
 
     SnapshotTable(spark, output).commit(write_reports)
 
@@ -70,8 +68,9 @@ def read_daily_reports(spark: SparkSession, output: str) -> dict[str, DataFrame]
     runs = SnapshotTable(spark, output).current()
     if not runs:
         raise FileNotFoundError(f"no run has finished in {output}")
-    paths = [f"{runs[0].path}/{name}" for name in DAILY_REPORTS]
-    return dict(zip(DAILY_REPORTS, run_side_by_side(spark, lambda path: spark.read.parquet(path), paths)))
+    folder = runs[0].path
+    names = Folder(spark, folder).names()
+    return dict(zip(names, run_side_by_side(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), names)))
 
 
 def stack_reports(by_name: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame
 
 from corkboard.operators.encoding import encode_stream
 from corkboard.operators.joins import union_all
+from corkboard.operators.sampling import SEED, draw_posts, drawn_rows
 from corkboard.records import RecordKind
+from corkboard.session import run_side_by_side
+from corkboard.sources.scratch import materialize
 from corkboard.sources.stream import publish_records
 from corkboard.sources.topics import publish_topic
 
 
+def drawn_sources(
+    sources: Mapping[RecordKind, DataFrame], draws: int | None = None, seed: int = SEED
+) -> dict[RecordKind, DataFrame]:
+    """What the producers send: each source's row of every post that ``draw_posts`` picks, once per draw."""
+    drawn = materialize(draw_posts(sources, draws, seed))
+    return {kind: drawn_rows(drawn, kind) for kind in sources}
+
+
 def publish_to_topics(sources: Mapping[RecordKind, DataFrame], topics_root: str) -> None:
     """Add each source's rows to its topic under ``topics_root``, where the batch jobs read them."""
-    for kind, source in sources.items():
-        publish_topic(source, topics_root, kind)
+    spark = next(iter(sources.values())).sparkSession
+    run_side_by_side(spark, lambda kind: publish_topic(sources[kind], topics_root, kind), sources)
 
 
 def publish_to_stream(sources: Mapping[RecordKind, DataFrame], path: str) -> None:

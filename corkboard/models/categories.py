@@ -2,46 +2,65 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import split_tags, split_words
-from corkboard.sources.scratch import materialize
+from corkboard.sources.scratch import materialize, materialize_and_measure
 
-# The model, which every task gets, has one weight per category and term bucket: 64 MiB at most.
-MAX_CATEGORIES = 128
+# A model, which every task gets, has one weight per category and term bucket: 64 MiB at most.
+CATEGORIES_PER_MODEL = 128
 TERM_BUCKETS = 2**16
 
 _SMOOTHING = 0.05
 
 
-def predict_category(posts: DataFrame, held_out: Column) -> DataFrame:
-    """``ind``, ``category``, ``held_out`` and ``predicted_category`` for each of the deduplicated pins.
-
-    The model is multinomial naive Bayes over hashed words and tags: one pass to learn and none to build a
-    vocabulary. It chooses among the ``MAX_CATEGORIES`` commonest categories of the training posts.
-    """
-    posts = materialize(
-        posts.select("ind", "category", held_out.alias("held_out"), "title", "description", "tag_list")
-    )
-    is_training = ~F.col("held_out") & F.col("category").isNotNull()
-    commonest = posts.where(is_training).groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in commonest.take(MAX_CATEGORIES)]
-    if not categories:
-        return posts.select("ind", "category", "held_out", F.lit(None).cast("string").alias("predicted_category"))
-
+def _described(posts: DataFrame, held_out: Column) -> DataFrame:
+    """Each post's hashed terms as ``features``, and as ``answer`` its category if that may be learned from."""
     # Each term counts once per post, so that a very long description can't outweigh the tags.
-    terms = F.concat(F.array_distinct(split_words("title", "description")), split_tags(F.ifnull("tag_list", F.lit(""))))
+    words, tags = F.array_distinct(split_words("title", "description")), split_tags(F.ifnull("tag_list", F.lit("")))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS)
-    described = hashing.transform(posts.withColumn("terms", terms))
+    described = hashing.transform(posts.withColumn("terms", F.concat(words, tags)))
+    answer = F.when(~held_out, F.col("category")).alias("answer")
+    return described.select("ind", "category", held_out.alias("held_out"), answer, "features")
+
 
-    labelled = described.where(is_training & F.col("category").isin(categories))
-    training = labelled.withColumn("label", F.array_position(F.lit(categories), F.col("category")) - 1)
+def _improve_guesses(posts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Learn the categories in ``sizes``, and put one of them in place of each less likely ``guess``."""
+    names = F.lit(list(sizes))
+    training = posts.select("features", (F.array_position(names, F.col("answer")) - 1).alias("label"))
     # Every task sends on a full set of weights, so there should be no more tasks than cores.
     cores = posts.sparkSession.sparkContext.defaultParallelism
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(training.coalesce(cores))
+    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="").fit(training.where("label >= 0").coalesce(cores))
+
+    # The model's priors are shares of its own categories; undoing that makes all models' scores comparable.
+    scale = math.log(sum(sizes.values()) + _SMOOTHING * len(sizes))
+    guess = F.struct(
+        (F.array_max(vector_to_array("rawPrediction")) + scale).alias("score"),
+        F.get(names, F.col("prediction").cast("int")).alias("category"),
+    )
+    return model.transform(posts).withColumn("guess", F.greatest("guess", guess)).select(*posts.columns)
+
+
+def predict_category(posts: DataFrame, held_out: Column, categories_per_model: int = CATEGORIES_PER_MODEL) -> DataFrame:
+    """``ind``, ``category``, ``held_out`` and ``predicted_category`` for each of the deduplicated pins.
+
+    The model is multinomial naive Bayes over hashed words and tags: one pass to learn and none to build a
+    vocabulary. It scores each category on its own, so more than ``categories_per_model`` are learned and
+    applied in turns, with the same result and without a larger model.
+    """
+    described = materialize(_described(posts, held_out))
+    sizes = described.dropna(subset="answer").groupBy("answer").count()
+    sizes, measured = materialize_and_measure(sizes, categories=F.count("*"))
 
-    predicted = F.get(F.lit(categories), F.col("prediction").cast("int")).alias("predicted_category")
-    return model.transform(described).select("ind", "category", "held_out", predicted)
+    guessed = described.withColumn("guess", F.lit(None).cast("struct<score: double, category: string>"))
+    for done in range(0, measured["categories"], categories_per_model):
+        turn = dict(sizes.orderBy("answer").offset(done).take(categories_per_model))
+        guessed = _improve_guesses(materialize(guessed) if done else guessed, turn)
+    return guessed.select("ind", "category", "held_out", F.col("guess.category").alias("predicted_category"))

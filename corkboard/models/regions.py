@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.analytics.places import located
+from corkboard.analytics.places import located, map_cell
 from corkboard.operators.sampling import SEED
 from corkboard.sources.scratch import materialize_and_measure
 
@@ -23,8 +23,7 @@ _CELLS_PER_DEGREE = 4
 
 def _rough_centres(points: DataFrame, regions: int, seed: int) -> list[Centre]:
     """Cluster weighted map cells, of which there are a million at most however many points there are."""
-    cell = [F.floor(F.col(degrees) * _CELLS_PER_DEGREE) for degrees in ("latitude", "longitude")]
-    cells = points.groupBy(*cell).agg(
+    cells = points.groupBy(*map_cell(_CELLS_PER_DEGREE)).agg(
         array_to_vector(F.array(F.avg("latitude"), F.avg("longitude"))).alias("features"),
         F.count("*").alias("weight"),
     )

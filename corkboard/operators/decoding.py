@@ -26,12 +26,12 @@ _END = "__end_of_text"
 
 
 def _with_object(rows: DataFrame, text: Column, shape: DataType, name: str) -> DataFrame:
-    """Add the column ``name``: ``text`` parsed as ``shape``, or null unless it is exactly one JSON object.
+    """Add the column ``name``: ``text`` parsed as ``shape``, or null unless it is one JSON object in UTF-8.
 
     ``from_json`` stops at the first closing brace and would accept whatever follows. Parsing the text as
     the first of two array items makes it read to the end.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END}":true}}]'))
     items = F.col(name)
     complete = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
     parsed = rows.withColumn(name, F.from_json(framed, ArrayType(shape), _STANDARD_JSON))

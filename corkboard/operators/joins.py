@@ -30,20 +30,16 @@ def tally(records: DataFrame, *columns: str | Column) -> DataFrame:
     return records.groupBy("ind", *columns).agg(F.count("*").alias("copies"))
 
 
-def count_pairs(pins: DataFrame, partners: DataFrame, how: str = "left") -> DataFrame:
-    """Join two tallies by post. ``pairs`` is the number of rows that joining the records would give.
+def count_pairs(pins: DataFrame, partners: DataFrame) -> DataFrame:
+    """Left-join two tallies by post. ``pairs`` is the number of rows that joining the records would give.
 
     A post that was delivered a million times on each side gives one row here instead of a trillion.
-    In a left join a pin without a partner, or without an id, counts once, with null partner columns.
+    A pin without a partner, or without an id, counts once, with null partner columns.
     """
-    values = [name for name in pins.columns if name not in ("ind", "copies")]
-    on = ["ind"]
-    if how == "left":
-        # Pins without an id match nothing, but would all be shuffled to the same task.
-        pins = pins.withColumn("_part", F.when(F.col("ind").isNull(), F.hash(*values)).otherwise(0))
-        partners = partners.withColumn("_part", F.when(F.col("ind").isNotNull(), 0))
-        on.append("_part")
-    joined = pins.join(partners.withColumnRenamed("copies", "partners"), on, how)
+    # Pins without an id match nothing, but would all be shuffled to the same task.
+    spread = pins.withColumn("_part", F.when(F.col("ind").isNull(), F.hash(*pins.columns)).otherwise(0))
+    matchable = partners.withColumn("_part", F.when(F.col("ind").isNotNull(), 0))
+    joined = spread.join(matchable.withColumnRenamed("copies", "partners"), ["ind", "_part"], "left")
     pairs = F.col("copies") * F.coalesce("partners", F.lit(1))
     return joined.withColumn("pairs", pairs).drop("copies", "partners", "_part")
 
@@ -64,10 +60,15 @@ class HotKeys:
         # Stored, because both sides of a join must see the same list even if a task is run again.
         self.parts = None if hot.isEmpty() else materialize(hot.select(*self.on, parts))
 
+    @staticmethod
+    def sampled_share(rows_per_task: int) -> float:
+        """A share of rows that is enough to tell which keys are hot."""
+        return min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_task)
+
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
         """Find the hot keys of ``rows`` in a sample of their key columns."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_task)
+        fraction = cls.sampled_share(rows_per_task)
         sample = rows.select(*on).sample(fraction, seed=0).dropna()
         return cls(sample.groupBy(*on).agg((F.count("*") / fraction).alias("count")), rows_per_task)
 
@@ -78,14 +79,21 @@ class HotKeys:
         """
         if self.parts is None:
             return rows.join(partners, self.on, how)
-        parts = F.coalesce("_parts", F.lit(1))
-        dealt = rows.join(F.broadcast(self.parts), self.on, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_part")
-        )
-        copied = partners.join(F.broadcast(self.parts), self.on, "left").select(
-            *partners.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
-        )
-        return dealt.join(copied, [*self.on, "_part"], how).drop("_part")
+        return self.deal(rows).join(self.copy(partners), [*self.on, "_part"], how).drop("_part")
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add ``_part``, one of the parts of each row's key. A key that isn't hot has only part 0."""
+        return self._with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_parts").alias("_part"))
+
+    def copy(self, partners: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_part`` of its key."""
+        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
+        return self._with_parts(partners).select(*partners.columns, every_part)
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        if self.parts is None:
+            return rows.withColumn("_parts", F.lit(1).cast("bigint"))
+        return rows.join(F.broadcast(self.parts), self.on, "left").fillna({"_parts": 1})
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

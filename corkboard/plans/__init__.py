@@ -21,6 +21,7 @@ AREAS = (
     "streams",
     "recovery",
     "quality",
+    "repairs",
     "categories",
     "posters",
     "tags",

@@ -64,7 +64,8 @@ def _fields(text: str, **numbers: str) -> str:
     return ", ".join(columns)
 
 
-def _object(text: str) -> str:
+def json_object(text: str) -> str:
+    """The SQL that reads text as JSON, giving null unless it is one object."""
     return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
 
 
@@ -79,7 +80,7 @@ _USER_FIELDS = _fields("first_name last_name date_joined", ind="BIGINT", age="IN
 
 # Each may use those above it.
 _NAMED_TABLES = {
-    "lines": f"""SELECT * REPLACE (landed_at AT TIME ZONE 'UTC' AS landed_at), {_object("line")} AS doc,
+    "lines": f"""SELECT * REPLACE (landed_at AT TIME ZONE 'UTC' AS landed_at), {json_object("line")} AS doc,
         regexp_full_match(line, '[[:space:]]*') AS is_blank FROM topic_lines""",
     "read_lines": "FROM lines WHERE partition_no = 0 AND NOT is_blank",
     "landed_raw_pins": f"SELECT *, {_PIN_FIELDS} FROM read_lines WHERE topic = 'posts.pin'",
@@ -89,7 +90,7 @@ _NAMED_TABLES = {
     "landed_geo": _clean_geo("landed_raw_geo"),
     "landed_users": _clean_users("landed_raw_users"),
     "arrivals": f"""SELECT * REPLACE (arrived_at AT TIME ZONE 'UTC' AS arrived_at),
-        {_object("TRY(decode(data))")} AS doc FROM stream_records""",
+        {json_object("TRY(decode(data))")} AS doc FROM stream_records""",
     "streamed_pins": _clean_pins(
         f"(SELECT *, {_PIN_FIELDS} FROM arrivals WHERE partition_key = 'df_pin')", "board_name"
     ),

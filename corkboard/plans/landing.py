@@ -60,7 +60,7 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day added to the three tables, when the archive lands and is loaded in two runs."""
     root = scratch_path(spark, "load")
     for _, lines in _two_periods(Dataset(spark, data_dir).topic_lines()):
-        land_lines(lines, root)
+        land_lines(lines, root, by_day=True)
         tables = incremental.load_new_files(spark, root, f"{root}/tables", f"{root}/checkpoint")
     return incremental.load_summary(tables)
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.analytics.lanes import reconcile_lanes
 from corkboard.jobs import publish
+from corkboard.operators.cleaning import clean
+from corkboard.operators.decoding import decode_stream
 from corkboard.operators.joins import union_all
 from corkboard.operators.sampling import draw_posts
-from corkboard.records import KINDS, STREAM_RECORD
+from corkboard.records import KINDS
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.scratch import scratch_path
-from corkboard.sources.topics import read_topic_lines
+from corkboard.sources.stream import read_records
+from corkboard.sources.topics import read_topic, read_topic_lines
 
 
 def _with_id_and_time(published: DataFrame, address: str, payload: str) -> DataFrame:
@@ -38,10 +42,22 @@ def publish_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables, written as the keyed JSON records of one stream and read back."""
     path = scratch_path(spark, "stream")
     publish.publish_to_stream(Dataset(spark, data_dir).sources(), path)
-    return _with_id_and_time(spark.read.schema(STREAM_RECORD).parquet(path), "partition_key", "data")
+    return _with_id_and_time(read_records(spark, path), "partition_key", "data")
 
 
 def aligned_random_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many seeded draws with replacement as there are pins, each the same post in all three sources."""
     drawn = draw_posts(Dataset(spark, data_dir).sources())
     return drawn.select("draw_no", "ind", "pin.unique_id", "geo.country", "user.age")
+
+
+def publish_drawn_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomly drawn posts, sent down both lanes, read back by each lane's reader and compared post by post."""
+    root, stream = scratch_path(spark, "topics"), scratch_path(spark, "stream")
+    drawn = publish.drawn_sources(Dataset(spark, data_dir).sources())
+    publish.publish_to_topics(drawn, root)
+    publish.publish_to_stream(drawn, stream)
+    return reconcile_lanes(
+        batch={kind: clean(read_topic(spark, root, kind), kind) for kind in KINDS},
+        stream={kind: decode_stream(read_records(spark, stream), kind) for kind in KINDS},
+    )

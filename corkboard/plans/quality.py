@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.analytics import quality
+from corkboard.analytics import lanes, quality
+from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import decode_lines, decode_stream, line_post_ids, stream_post_ids
 from corkboard.operators.joins import union_all
 from corkboard.records import KINDS
@@ -36,16 +37,25 @@ def key_coverage_and_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_coverage(data.pins(), data.geo(), data.users())
 
 
+def conflicting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cleaned column, how many posts were delivered with more than one value in it."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        quality.conflicting_fields(clean(data.raw(kind), kind)).select(F.lit(kind.name).alias("kind"), "*")
+        for kind in KINDS
+    )
+
+
 def topic_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the landed JSON really has, and when each was seen."""
-    return quality.schema_census(Dataset(spark, data_dir).topic_lines())
+    return lanes.schema_census(Dataset(spark, data_dir).topic_lines())
 
 
 def lane_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post by post, whether the batch lane and the stream lane hold the same cleaned records."""
     data = Dataset(spark, data_dir)
     lines, records = data.topic_lines(), data.stream_records()
-    return quality.reconcile_lanes(
+    return lanes.reconcile_lanes(
         batch={kind: decode_lines(lines, kind) for kind in KINDS},
         stream={kind: decode_stream(records, kind) for kind in KINDS},
     )
@@ -54,5 +64,10 @@ def lane_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lane and kind, how many source rows never came, came once or came repeatedly."""
     data = Dataset(spark, data_dir)
-    lanes = {"batch": line_post_ids(data.topic_lines()), "stream": stream_post_ids(data.stream_records())}
-    return quality.audit_deliveries(data.sources(), lanes)
+    deliveries = {"batch": line_post_ids(data.topic_lines()), "stream": stream_post_ids(data.stream_records())}
+    return lanes.audit_deliveries(data.sources(), deliveries)
+
+
+def record_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many streamed posts have each record within a second, a minute, an hour and so on of their first."""
+    return lanes.arrival_lag(Dataset(spark, data_dir).stream_records())

@@ -98,3 +98,26 @@ SOURCE_DELIVERY_AUDIT = statement(
         for kind, (table, _) in _CLEANED.items()
     )
 )
+
+CONFLICTING_FIELDS = statement(
+    " UNION ALL ".join(
+        f"""SELECT '{kind}' AS kind, '{column}' AS column_name, count(*) FILTER (n > 1) AS repeated_posts,
+            count(*) FILTER (different > 1) AS conflicting_posts
+        FROM (SELECT count(*) AS n, count(DISTINCT [{column}]) AS different
+            FROM {table} WHERE ind IS NOT NULL GROUP BY ind)"""
+        for kind, (table, columns) in _CLEANED.items()
+        for column in columns.replace(",", " ").split()[1:]
+    )
+)
+
+RECORD_ARRIVAL_LAG = statement(
+    """SELECT kind, wait_seconds, count(*) FILTER (lag <= to_seconds(wait_seconds)) AS posts,
+        posts / nullif((SELECT count(DISTINCT ind) FROM lags), 0) AS share
+    FROM unnest(['pin', 'geo', 'user', 'all']) AS kinds(kind)
+        CROSS JOIN unnest([1, 10, 60, 600, 3600, 86400, 604800]) AS waits(wait_seconds)
+        LEFT JOIN (FROM lags UNION ALL SELECT ind, 'all', max(lag) FROM lags GROUP BY ind HAVING count(*) = 3)
+            USING (kind)
+    GROUP BY kind, wait_seconds""",
+    lags="""SELECT ind, kind, min(arrived_at) - min(min(arrived_at)) OVER (PARTITION BY ind) AS lag
+        FROM streamed_ids WHERE ind IS NOT NULL GROUP BY ind, kind""",
+)

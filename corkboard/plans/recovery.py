@@ -38,7 +38,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: dateti
         keep = ["sequence_number", F.lit(number).alias("run_no")]
         ingest_all(spark, records, tables, checkpoint, keep=keep).awaitTermination()
 
-    arrivals = deliveries(Dataset(spark, data_dir).stream_records(), [stop_at])
+    arrivals = deliveries(spark, Dataset(spark, data_dir).stream_path, [stop_at])
     run(next(arrivals), 1)
     everything = next(arrivals)
     run(everything, 2)
@@ -55,7 +55,7 @@ def stream_fresh_start_at_latest(
     def run(records: DataFrame, checkpoint: str, start: str) -> None:
         ingest_all(spark, records, tables, checkpoint, keep=["sequence_number"], start=start).awaitTermination()
 
-    arrivals = deliveries(Dataset(spark, data_dir).stream_records(), [stop_at, restart_at])
+    arrivals = deliveries(spark, Dataset(spark, data_dir).stream_path, [stop_at, restart_at])
     run(next(arrivals), scratch_path(spark, "checkpoint"), "earliest")
     # The new checkpoint first takes its position behind the backlog, then gets what arrives after it.
     fresh_checkpoint = scratch_path(spark, "checkpoint")
@@ -69,7 +69,7 @@ def stream_schema_evolution(
 ) -> DataFrame:
     """The streamed pin table when the job is restarted, on the same checkpoint, knowing one more field."""
     table, checkpoint = scratch_path(spark, "table"), scratch_path(spark, "checkpoint")
-    arrivals = deliveries(Dataset(spark, data_dir).stream_records(), [restart_at])
+    arrivals = deliveries(spark, Dataset(spark, data_dir).stream_path, [restart_at])
     for kind, records in zip((PIN, PIN.with_text_fields(new_field)), arrivals):
         ingest_kind(records, kind, table, checkpoint).awaitTermination()
     return open_table(spark, table)

@@ -5,43 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.analytics import reports
+from corkboard.analytics.pairs import pin_geo_pairs, pin_user_pairs, summed_over_posts
 from corkboard.sources.dataset import Dataset
 
 
+def _with_geo(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return pin_geo_pairs(data.pins(), data.geo(), *columns)
+
+
+def _with_users(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return pin_user_pairs(data.pins(), data.users(), *columns)
+
+
 def category_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each category has in each country."""
-    data = Dataset(spark, data_dir)
-    return reports.category_by_country(data.pins(), data.geo())
+    return reports.category_by_country(_with_geo(spark, data_dir, "category", "country"))
 
 
 def category_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each category had in each year from 2018 to 2022."""
-    data = Dataset(spark, data_dir)
-    return reports.category_by_year(data.pins(), data.geo())
+    return reports.category_by_year(_with_geo(spark, data_dir, "category", "post_year"))
 
 
 def followers_by_poster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed follower counts of each poster's posts in each country."""
-    data = Dataset(spark, data_dir)
-    return reports.followers_by_poster(data.pins(), data.geo())
+    return reports.followers_by_poster(_with_geo(spark, data_dir, "poster_name", "follower_count", "country"))
 
 
 def followers_by_poster_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed follower counts per country and poster, with missing counts taken as 0."""
-    data = Dataset(spark, data_dir)
-    return reports.followers_by_poster(data.pins(), data.geo(), missing_count=0)
+    pairs = _with_geo(spark, data_dir, "poster_name", "follower_count", "country")
+    return reports.followers_by_poster(pairs, missing_count=0)
 
 
 def category_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each category has in each age group."""
-    data = Dataset(spark, data_dir)
-    return reports.category_by_age_group(data.pins(), data.users())
+    return reports.category_by_age_group(_with_users(spark, data_dir, "category", "age_group"))
 
 
 def median_followers_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median follower count of the posts in each age group."""
-    data = Dataset(spark, data_dir)
-    return reports.median_followers_by_age_group(data.pins(), data.users())
+    return reports.median_followers_by_age_group(_with_users(spark, data_dir, "follower_count", "age_group"))
 
 
 def users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,35 +57,31 @@ def users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_followers_by_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median follower count of posts by their user's year of sign-up, 2015 to 2020."""
-    data = Dataset(spark, data_dir)
-    return reports.median_followers_by_join_year(data.pins(), data.users())
+    return reports.median_followers_by_join_year(_with_users(spark, data_dir, "follower_count", "join_year"))
 
 
 def median_followers_by_joiner_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median follower count per age group, among users who signed up from 2015 to 2020."""
-    data = Dataset(spark, data_dir)
-    return reports.median_followers_by_joiner_age(data.pins(), data.users())
+    pairs = _with_users(spark, data_dir, "follower_count", "age_group", "join_year")
+    return reports.median_followers_by_joiner_age(pairs)
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and quartiles of follower counts per age group and year of sign-up."""
-    data = Dataset(spark, data_dir)
-    return reports.follower_quartiles(data.pins(), data.users())
+    return reports.follower_quartiles(_with_users(spark, data_dir, "follower_count", "age_group", "join_year"))
 
 
 def approx_median_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three median reports in one pass, from sketches of bounded size."""
-    data = Dataset(spark, data_dir)
-    return reports.approximate_median_reports(data.pins(), data.users())
+    pairs = _with_users(spark, data_dir, "follower_count", "age_group", "join_year")
+    return reports.approximate_median_reports(summed_over_posts(pairs))
 
 
 def join_pin_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's pairs by category and country, which shows the posts that inflate a country's count."""
-    data = Dataset(spark, data_dir)
-    return reports.pins_by_country(data.pins(), data.geo(), "category")
+    return _with_geo(spark, data_dir, "category", "country")
 
 
 def join_pin_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's pairs by category and age group, which shows the posts that inflate a group's count."""
-    data = Dataset(spark, data_dir)
-    return reports.pins_by_age_group(data.pins(), data.users(), "category")
+    return _with_users(spark, data_dir, "category", "age_group")

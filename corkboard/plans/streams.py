@@ -1,15 +1,19 @@
 """The streaming jobs, run over the dataset's archive of stream records. Each returns what it stored.
 
-Jobs without state stream the archive where it lies. Those with state get it replayed in order of arrival,
-and are stopped and resumed on the way.
+Most jobs take records in any order and stream the archive's files as they lie. Those that go by the time of
+arrival get the archive replayed in that order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.analytics.quality import rows_per_post
-from corkboard.records import GEO, KINDS, PIN, USER, RecordKind
+from corkboard.records import GEO, KINDS, PIN, USER
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.plain_tables import open_table
 from corkboard.sources.scratch import scratch_path
@@ -17,134 +21,104 @@ from corkboard.sources.stream import open_record_files
 from corkboard.sources.tables import SnapshotTable
 from corkboard.streaming import assembly, ingest, live_reports, windows
 from corkboard.streaming.replay import replay
-from corkboard.streaming.sinks import append_stream
-
-
-def _locations(spark: SparkSession) -> tuple[str, str]:
-    return scratch_path(spark, "table"), scratch_path(spark, "checkpoint")
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_record_files(spark, Dataset(spark, data_dir).path("stream_records"))
+def _locations(spark: SparkSession) -> dict[str, str]:
+    return {purpose: scratch_path(spark, purpose) for purpose in ("table", "checkpoint")}
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).stream_records()
+def _run(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, **options) -> str:
+    """Stream the archive through ``job`` and return the path of its table."""
+    locations = _locations(spark)
+    job(open_record_files(spark, Dataset(spark, data_dir).stream_path), **locations, **options).awaitTermination()
+    return locations["table"]
 
 
-def _stream_to_table(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    table, checkpoint = _locations(spark)
-    ingest.ingest_kind(_stream(spark, data_dir), kind, table, checkpoint).awaitTermination()
-    return open_table(spark, table)
+def _run_in_order(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, **options) -> str:
+    """Replay the archive through ``job`` and return the path of its table."""
+    locations = _locations(spark)
+    replay(spark, Dataset(spark, data_dir).stream_path, partial(job, **locations, **options))
+    return locations["table"]
 
 
 def stream_pins_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only table of cleaned pin records from the stream."""
-    return _stream_to_table(spark, data_dir, PIN)
+    return open_table(spark, _run(ingest.ingest_kind, spark, data_dir, kind=PIN))
 
 
 def stream_geo_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only table of cleaned geo records from the stream."""
-    return _stream_to_table(spark, data_dir, GEO)
+    return open_table(spark, _run(ingest.ingest_kind, spark, data_dir, kind=GEO))
 
 
 def stream_users_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only table of cleaned user records from the stream."""
-    return _stream_to_table(spark, data_dir, USER)
+    return open_table(spark, _run(ingest.ingest_kind, spark, data_dir, kind=USER))
 
 
 def stream_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's rows in the pin, geo and user tables that one pass over the stream fills."""
-    tables, checkpoint = _locations(spark)
-    ingest.ingest_all(spark, _stream(spark, data_dir), tables, checkpoint).awaitTermination()
-    return rows_per_post(
-        {kind.name: ingest.ingested_table(spark, tables, kind).read("ind bigint") for kind in KINDS}
-    )
+    tables, checkpoint = scratch_path(spark, "tables"), scratch_path(spark, "checkpoint")
+    ingest.ingest_all(spark, Dataset(spark, data_dir).stream_path, tables, checkpoint).awaitTermination()
+    return rows_per_post({kind.name: ingest.ingested_table(spark, tables, kind).read("ind bigint") for kind in KINDS})
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: records that have no route, can't be parsed or lack a post id."""
-    table, checkpoint = _locations(spark)
-    append_stream(ingest.dead_letters(_stream(spark, data_dir)), table, checkpoint).awaitTermination()
-    return open_table(spark, table)
+    return open_table(spark, _run(ingest.divert_dead_letters, spark, data_dir))
 
 
 def stream_dedupe_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that holds each version of a pin once, however often the stream delivers it."""
-    table, checkpoint = _locations(spark)
-    replay(
-        _archive(spark, data_dir),
-        lambda records: append_stream(ingest.new_pin_versions(records), table, checkpoint),
-    )
-    return open_table(spark, table)
+    return open_table(spark, _run(ingest.append_pin_versions, spark, data_dir))
 
 
 def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each post's latest user record."""
-    table, checkpoint = _locations(spark)
-    replay(_archive(spark, data_dir), lambda records: ingest.upsert_users(records, table, checkpoint))
-    return ingest.latest_users_table(spark, table).read()
+    return ingest.latest_users_table(spark, _run(ingest.upsert_users, spark, data_dir)).read()
 
 
 def stream_route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's records and bytes per route and hour."""
-    table, checkpoint = _locations(spark)
-    replay(_archive(spark, data_dir), lambda records: windows.monitor_routes(records, table, checkpoint))
-    return windows.route_traffic_table(spark, table).read()
+    return windows.route_traffic_table(spark, _run_in_order(windows.monitor_routes, spark, data_dir)).read()
 
 
 def stream_hourly_posts_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per country and hour of posting; records that aren't on time go to a table of their own."""
-    (table, checkpoint), (late_table, late_checkpoint) = _locations(spark), _locations(spark)
+    counts, late = _locations(spark), _locations(spark)
     replay(
-        _archive(spark, data_dir),
-        lambda records: windows.count_hourly_posts(records, table, checkpoint),
-        lambda records: append_stream(windows.late_geo(records), late_table, late_checkpoint),
+        spark,
+        Dataset(spark, data_dir).stream_path,
+        partial(windows.count_hourly_posts, **counts),
+        partial(windows.set_aside_late_geo, **late),
     )
-    return windows.hourly_posts_table(spark, table).read()
+    return windows.hourly_posts_table(spark, counts["table"]).read()
 
 
 def stream_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used tags of the last 24 hours, every six hours."""
-    table, checkpoint = _locations(spark)
-    replay(_archive(spark, data_dir), lambda records: windows.rank_trending_tags(records, table, checkpoint))
-    return SnapshotTable(spark, table).read()
+    return SnapshotTable(spark, _run_in_order(windows.rank_trending_tags, spark, data_dir)).read()
 
 
 def stream_post_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pin joined with the geo and user records of its post that arrive within ten minutes of it."""
-    table, checkpoint = _locations(spark)
-    replay(
-        _archive(spark, data_dir),
-        lambda records: append_stream(assembly.assembled_posts(records), table, checkpoint),
-    )
-    return open_table(spark, table)
+    traffic = Dataset(spark, data_dir).stream_records()
+    return open_table(spark, _run_in_order(assembly.assemble_posts, spark, data_dir, traffic=traffic))
 
 
 def stream_incomplete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each post whose three records haven't all arrived within ten minutes."""
-    folder, checkpoint = _locations(spark)
-    watch = assembly.IncompletePostAlerts(spark, folder)
-    replay(_archive(spark, data_dir), lambda records: watch.start(records, checkpoint))
+    watch = assembly.IncompletePostAlerts(spark, _run_in_order(assembly.alert_on_incomplete_posts, spark, data_dir))
     watch.close()
     return watch.alerts.read()
 
 
 def stream_category_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live category-by-country report, which matches pins and geo records however late either comes."""
-    (table, checkpoint), ledger = _locations(spark), scratch_path(spark, "ledger")
-    replay(
-        _archive(spark, data_dir),
-        lambda records: live_reports.follow_category_by_country(records, table, ledger, checkpoint),
-    )
-    return SnapshotTable(spark, table).read()
+    return SnapshotTable(spark, _run(live_reports.follow_category_by_country, spark, data_dir)).read()
 
 
 def stream_category_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live category-by-age report, which looks up each streamed pin's user in the source table."""
-    (table, checkpoint), users = _locations(spark), Dataset(spark, data_dir).source(USER)
-    replay(
-        _archive(spark, data_dir),
-        lambda records: live_reports.follow_category_by_age_group(records, users, table, checkpoint),
-    )
-    return SnapshotTable(spark, table).read()
+    users = Dataset(spark, data_dir).source(USER)
+    return SnapshotTable(spark, _run(live_reports.follow_category_by_age_group, spark, data_dir, users=users)).read()

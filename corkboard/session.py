@@ -26,16 +26,31 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that can only be made before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more than the default 100 classes, and each streaming query would compile its own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(app_name: str = "corkboard", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Whatever ``settings`` or the cluster set wins over the recommendations."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. ``settings`` win over all others, and the cluster's over the recommended ones."""
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle, or a stream's state, over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from corkboard.operators.cleaning import clean
-from corkboard.records import GEO, KINDS, PIN, STREAM_RECORD, TOPIC_LINE, USER, RecordKind
+from corkboard.records import GEO, KINDS, PIN, TOPIC_LINE, USER, RecordKind
+from corkboard.sources.stream import read_records
 
 _TABLE_SUFFIX = {"pin": "pins", "geo": "geo", "user": "users"}
 
@@ -16,7 +17,15 @@ _TABLE_SUFFIX = {"pin": "pins", "geo": "geo", "user": "users"}
 _TIME_FIELDS = ("timestamp", "date_joined")
 
 
+def source_schema(kind: RecordKind) -> StructType:
+    """The columns of a kind's table in the source database."""
+    return StructType(
+        [StructField(field.name, TimestampType()) if field.name in _TIME_FIELDS else field for field in kind.schema]
+    )
+
+
 def raw_table_name(kind: RecordKind) -> str:
+    """The name of the table with a kind's delivered records."""
     return f"raw_{_TABLE_SUFFIX[kind.name]}"
 
 
@@ -51,11 +60,7 @@ class Dataset:
 
     def source(self, kind: RecordKind) -> DataFrame:
         """A table of the database that the producers read, with one row per post."""
-        fields = [
-            StructField(field.name, TimestampType()) if field.name in _TIME_FIELDS else field
-            for field in kind.schema
-        ]
-        return self._read(f"source_{_TABLE_SUFFIX[kind.name]}", StructType(fields))
+        return self._read(f"source_{_TABLE_SUFFIX[kind.name]}", source_schema(kind))
 
     def sources(self) -> dict[RecordKind, DataFrame]:
         """All three source tables."""
@@ -67,4 +72,9 @@ class Dataset:
 
     def stream_records(self) -> DataFrame:
         """The archive of the records that the stream carried."""
-        return self._read("stream_records", STREAM_RECORD)
+        return read_records(self.spark, self.stream_path)
+
+    @property
+    def stream_path(self) -> str:
+        """Where that archive lies, for the jobs that stream it."""
+        return self.path("stream_records")

@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._location).isFile()
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         if not self._files.mkdirs(self._location):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.records import STREAM_RECORD
+from corkboard.sources.folders import Folder
 
 # Caps a micro-batch when a file source has a backlog, so that a failure repeats a bounded amount of work.
 BYTES_PER_BATCH = 256 * 2**30
@@ -20,15 +21,21 @@ ANY_FILE_AGE = "36500d"
 DISORDER = timedelta(minutes=10)
 
 
-def open_record_files(
-    spark: SparkSession, path: str, bytes_per_batch: int | None = BYTES_PER_BATCH
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records in a Parquet file or folder, as a table."""
+    return spark.read.schema(STREAM_RECORD).option("recursiveFileLookup", True).parquet(path)
+
+
+def open_record_files(spark: SparkSession, path: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
     """Stream the records of a Parquet folder as files appear in or below it, or those of a single file."""
     reader = spark.readStream.schema(STREAM_RECORD).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    source = Folder(spark, path)
+    if not source.is_file():
+        return reader.parquet(source.path)
     # The file source takes a single file only if it is named by a pattern.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    parent, slash, name = source.path.rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

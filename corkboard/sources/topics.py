@@ -55,18 +55,19 @@ def publish_topic(source: DataFrame, root: str, kind: RecordKind) -> None:
     records.write.options(**JSON_OPTIONS).mode("append").json(topic_path(root, kind))
 
 
-def land_lines(lines: DataFrame, root: str) -> None:
-    """Restore archived topic lines as files, next to any that are there, named after their landing date.
+def land_lines(lines: DataFrame, root: str, by_day: bool = False) -> None:
+    """Restore archived topic lines as files, next to any that are there.
+
+    With ``by_day``, a file holds the lines of one landing date and is named after it, for ``follow_topic``.
 
     Executors write the files. Spark's text writer can't name them ``*.json``, so they are written to a
     hidden folder and renamed, which also means that no reader sees half a file.
     """
     spark = lines.sparkSession
     topics, staged = Folder(spark, f"{root}/topics"), Folder(spark, f"{root}/_landing/{uuid4().hex}")
-    dated = lines.select(
-        "topic", F.col("partition_no").alias("partition"), utc_date(F.col("landed_at")).alias("day"), "line"
-    )
-    dated.write.partitionBy("topic", "partition", "day").text(staged.path)
+    landing_day = utc_date(F.col("landed_at")) if by_day else F.lit("restored")
+    placed = lines.select("topic", F.col("partition_no").alias("partition"), landing_day.alias("day"), "line")
+    placed.write.partitionBy("topic", "partition", "day").text(staged.path)
 
     def publish_partition(place: tuple[str, str]) -> None:
         topic, partition = place

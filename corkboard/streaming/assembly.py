@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from corkboard.analytics.posts import identified
 from corkboard.functions.times import interval, micros, time_slot
 from corkboard.operators.decoding import decode_stream, stream_post_ids
-from corkboard.records import GEO, KINDS, PIN, USER, RecordKind
+from corkboard.operators.joins import ROWS_PER_TASK, HotKeys
+from corkboard.records import GEO, KINDS, PIN, STREAM_RECORD, USER, RecordKind
 from corkboard.sources.stream import DISORDER
 from corkboard.sources.tables import AppendTable, SnapshotTable
-from corkboard.streaming.sinks import for_each_batch
+from corkboard.streaming.sinks import append_stream, for_each_batch
 
 # How long a post's records wait for each other.
 WAIT = timedelta(minutes=10)
@@ -23,16 +24,42 @@ _ASSEMBLED = {PIN: ("category", "follower_count"), GEO: ("country", "timestamp")
 _WAITS_PER_SLOT = 6
 
 
-def assembled_posts(
-    records: DataFrame, wait: timedelta = WAIT, disorder: timedelta = DISORDER, spread: int = 4
-) -> DataFrame:
-    """Each pin with each geo and each user record of its post that arrived within ``wait`` of it.
+def _busy_posts(traffic: DataFrame, checkpoint: str, pins_per_task: int) -> HotKeys:
+    """The join's state is laid out by these, so they are measured once and then kept with its checkpoint."""
+    fraction = HotKeys.sampled_share(pins_per_task)
+    sample = identified(decode_stream(traffic.sample(fraction, seed=0), PIN))
+    sizes = sample.groupBy("ind").agg((F.count("*") / fraction).alias("count"))
+    kept = SnapshotTable(traffic.sparkSession, f"{checkpoint}/busy_posts")
+    kept.replace(sizes.where(F.col("count") > pins_per_task), label="first-start")
+    return HotKeys(kept.read(sizes.schema), pins_per_task)
+
+
+def assemble_posts(
+    records: DataFrame,
+    table: str,
+    checkpoint: str,
+    traffic: DataFrame | None = None,
+    pins_per_task: int = ROWS_PER_TASK,
+    wait: timedelta = WAIT,
+    disorder: timedelta = DISORDER,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append each pin, joined with each geo and each user record of its post that arrived within ``wait`` of it.
 
     These are two watermarked stream-stream joins, so Spark drops a record once it can no longer match.
-    To split a post that is sent over and over, pins are also keyed by their slot of time and one of
-    ``spread`` parts. A partner is copied to every key where a matching pin could be.
+    To split a post that is sent over and over, pins are also keyed by their slot of time. A post with more
+    than ``pins_per_task`` pins in ``traffic``, a table of typical records, is dealt out further. A partner
+    is copied to every key where a matching pin could be.
     """
+    if traffic is None:
+        traffic = records.sparkSession.createDataFrame([], STREAM_RECORD)
+    posts = _join_records(records, _busy_posts(traffic, checkpoint, pins_per_task), wait, disorder)
+    return append_stream(posts, table, f"{checkpoint}/progress", every=every)
+
+
+def _join_records(records: DataFrame, busy: HotKeys, wait: timedelta, disorder: timedelta) -> DataFrame:
     slot_width = _WAITS_PER_SLOT * wait
+    keys = {"ind": "for_ind", "slot": "for_slot", "_part": "for_part"}
 
     def arriving(kind: RecordKind) -> DataFrame:
         keep = [F.col("sequence_number").alias(f"{kind.name}_sequence"), F.col("arrived_at").alias(f"{kind.name}_at")]
@@ -41,21 +68,14 @@ def assembled_posts(
         return narrow.withWatermark(f"{kind.name}_at", interval(disorder))
 
     pin_at = F.col("pin_at")
-    posts = arriving(PIN).withColumns(
-        {"slot": time_slot(pin_at, slot_width), "part": F.pmod(F.hash("pin_sequence"), spread)}
-    )
+    posts = busy.deal(arriving(PIN)).withColumn("slot", time_slot(pin_at, slot_width))
     for kind in (GEO, USER):
         at = F.col(f"{kind.name}_at")
         slots = F.sequence(time_slot(at - wait, slot_width), time_slot(at + wait, slot_width))
-        partners = (
-            arriving(kind)
-            .withColumnRenamed("ind", "for_ind")
-            .withColumn("for_slot", F.explode(slots))
-            .withColumn("for_part", F.explode(F.lit(list(range(spread)))))
-        )
-        matches = [F.col(key) == F.col(f"for_{key}") for key in ("ind", "slot", "part")]
+        partners = busy.copy(arriving(kind)).withColumn("slot", F.explode(slots)).withColumnsRenamed(keys)
+        matches = [F.col(key) == F.col(partner_key) for key, partner_key in keys.items()]
         posts = posts.join(partners, [*matches, at.between(pin_at - wait, pin_at + wait)])
-        posts = posts.drop(f"{kind.name}_at", "for_ind", "for_slot", "for_part")
+        posts = posts.drop(f"{kind.name}_at", *keys.values())
     sequences = [f"{kind.name}_sequence" for kind in KINDS]
     return posts.select(*sequences, "ind", *(name for names in _ASSEMBLED.values() for name in names))
 
@@ -109,7 +129,8 @@ class IncompletePostAlerts:
             .agg(*(F.min(name).alias(name) for name in self._ARRIVALS), F.bool_or("is_open").alias("is_open"))
         )
         incomplete = posts.where(F.col("is_open") & ~F.least(*self._came_in_time())).drop("is_open")
-        self._settle(incomplete, self._deadline() + micros(self.grace) < F.lit(clock), label)
+        is_over = self._deadline() + micros(self.grace) < F.lit(clock)
+        self._settle(incomplete, is_over.eqNullSafe(True), label)
 
     def _settle(self, incomplete: DataFrame, is_over: Column, label: str) -> None:
         # Alerts go first: a repeat after a failure in between still finds the earlier waiting posts.
@@ -125,3 +146,10 @@ class IncompletePostAlerts:
             (F.unix_micros(name) <= self._deadline()).eqNullSafe(True).alias(f"has_{kind.name}")
             for kind, name in zip(KINDS, self._ARRIVALS)
         ]
+
+
+def alert_on_incomplete_posts(
+    records: DataFrame, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start ``IncompletePostAlerts`` in the folder ``table`` with the standard wait."""
+    return IncompletePostAlerts(records.sparkSession, table).start(records, checkpoint, every)

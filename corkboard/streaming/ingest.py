@@ -68,13 +68,19 @@ def dead_letters(records: DataFrame) -> DataFrame:
     return rejected.select("sequence_number", "partition_key", "reason", "data")
 
 
-def new_pin_versions(records: DataFrame) -> DataFrame:
-    """Each different cleaned pin once, however long after it a repeat comes.
+def divert_dead_letters(records: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append the stream's ``dead_letters`` to a table."""
+    return append_stream(dead_letters(records), table, checkpoint, every=every)
+
+
+def append_pin_versions(records: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append each different cleaned pin to a table once, however long after it a repeat comes.
 
     That rules out a watermark, so the state holds a 32-byte digest of each version rather than its text.
     """
     pins = identified(decode_stream(records, PIN, keep=["sequence_number"]))
-    return drop_repeats(pins.withColumn("digest", fingerprint(*PIN_COLUMNS)), ["digest"]).select(*PIN_COLUMNS)
+    versions = drop_repeats(pins.withColumn("digest", fingerprint(*PIN_COLUMNS)), ["digest"])
+    return append_stream(versions.select(*PIN_COLUMNS), table, checkpoint, every=every)
 
 
 def latest_users_table(spark: SparkSession, path: str) -> UpsertTable:

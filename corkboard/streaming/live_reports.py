@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.analytics.pairs import pin_user_pairs
 from corkboard.analytics.report_changes import LEDGER_SCHEMA, count_changes, ledger_entries
 from corkboard.analytics.reports import category_by_age_group
 from corkboard.operators.decoding import decode_stream
@@ -21,21 +22,23 @@ def _add_counts(report: SnapshotTable, changes: DataFrame, label: str) -> None:
 
 
 def follow_category_by_country(
-    records: DataFrame, table: str, ledger_table: str, checkpoint: str, every: str | None = None
+    records: DataFrame, table: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the category-by-country report in the snapshot table at ``table``.
 
     A partner may come any time later, and then takes its pins out of the null country. A stream-stream
     join can neither wait without bound nor take a row back, so the job keeps a ledger of tallies at
-    ``ledger_table`` and works out each batch's changes from the entries of the posts in that batch.
+    ``<table>/_ledger`` and works out each batch's changes from the entries of the posts in that batch.
     """
-    report, ledger = SnapshotTable(records.sparkSession, table), AppendTable(records.sparkSession, ledger_table)
+    spark = records.sparkSession
+    report, ledger = SnapshotTable(spark, table), AppendTable(spark, f"{table}/_ledger")
 
     def update(batch: DataFrame, label: str) -> None:
         pins, geo = (decode_stream(batch, kind, keep=[F.lit(0).alias("period")]) for kind in (PIN, GEO))
         ledger.append(ledger_entries(pins, geo), label)
         *before, latest = ledger.commits()
-        changes = count_changes(ledger.read_commits(before, LEDGER_SCHEMA), ledger.read_commits([latest], LEDGER_SCHEMA))
+        earlier, new = ledger.read_commits(before, LEDGER_SCHEMA), ledger.read_commits([latest], LEDGER_SCHEMA)
+        changes = count_changes(earlier, new)
         _add_counts(report, changes.select("country", "category", F.col("change").alias("category_count")), label)
 
     routed = records.where(F.col("partition_key").isin(PIN.route, GEO.route)).select("partition_key", "data")
@@ -43,7 +46,7 @@ def follow_category_by_country(
 
 
 def follow_category_by_age_group(
-    records: DataFrame, users: DataFrame, table: str, checkpoint: str, every: str | None = None
+    records: DataFrame, table: str, checkpoint: str, users: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the category-by-age report in the snapshot table at ``table``, with ages from the stored ``users``.
 
@@ -54,6 +57,6 @@ def follow_category_by_age_group(
 
     def update(pins: DataFrame, label: str) -> None:
         their_users = users.join(pins.select("ind").distinct(), "ind", "left_semi")
-        _add_counts(report, category_by_age_group(pins, their_users), label)
+        _add_counts(report, category_by_age_group(pin_user_pairs(pins, their_users, "category", "age_group")), label)
 
     return for_each_batch(decode_stream(records, PIN).select("ind", "category"), checkpoint, update, every=every)

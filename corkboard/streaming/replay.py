@@ -6,49 +6,59 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.functions.times import micros
 from corkboard.operators.sequences import even_cuts, with_stretch
+from corkboard.session import shuffle_partitions
 from corkboard.sources.folders import Folder
 from corkboard.sources.scratch import scratch_path
-from corkboard.sources.stream import open_record_files
+from corkboard.sources.stream import open_record_files, read_records
 
-RECORDS_PER_DELIVERY = 500_000_000
+# Bounds what one delivery adds to each partition of a job's state before a watermark can clear it.
+RECORDS_PER_PARTITION = 500_000
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
-def deliveries(archive: DataFrame, cut_at: Sequence[datetime] | None = None) -> Iterator[DataFrame]:
-    """Yield the same stream again and again, each time after the next part of ``archive`` has arrived.
+def deliveries(spark: SparkSession, archive: str, cut_at: Sequence[datetime] | None = None) -> Iterator[DataFrame]:
+    """Yield the same stream again and again, each time after the next part of the table ``archive`` has arrived.
 
-    The archive is cut at the rising, zoned times ``cut_at``, or else into two or more equal parts of
-    bounded size. A part is one micro-batch, so no record overtakes an earlier one.
+    The archive is cut at the rising, zoned times ``cut_at``, or else into equal parts of bounded size. A
+    part is one micro-batch, so no record overtakes an earlier one, whatever order the files are in. An
+    archive that needs no cut is streamed where it lies.
     """
-    spark, arrival = archive.sparkSession, F.unix_micros("arrived_at")
+    records, arrival = read_records(spark, archive), F.unix_micros("arrived_at")
     if cut_at is None:
-        cuts = even_cuts(archive, arrival, max(2, math.ceil(archive.count() / RECORDS_PER_DELIVERY)))
+        parts = math.ceil(records.count() / (RECORDS_PER_PARTITION * shuffle_partitions(spark)))
+        cuts = even_cuts(records, arrival, parts)
     else:
         cuts = [float(micros(instant - _EPOCH)) for instant in cut_at]
+    if not cuts:
+        yield open_record_files(spark, archive, bytes_per_batch=None)
+        return
 
     folder = Folder(spark, scratch_path(spark, "replay"))
     waiting, arrived = folder / "waiting", (folder / "arrived").create()
-    with_stretch(archive, arrival, cuts).write.partitionBy("stretch").parquet(waiting.path)
+    with_stretch(records, arrival, cuts).write.partitionBy("stretch").parquet(waiting.path)
     stream = open_record_files(spark, arrived.path, bytes_per_batch=None)
     for number in range(len(cuts) + 1):
         part = waiting / f"stretch={number}"
         if not part.exists():
-            archive.limit(0).write.parquet(part.path)
+            records.limit(0).write.parquet(part.path)
         part.rename_to(arrived / f"part-{number}")
         yield stream
 
 
 def replay(
-    archive: DataFrame, *jobs: Callable[[DataFrame], StreamingQuery], cut_at: Sequence[datetime] | None = None
+    spark: SparkSession,
+    archive: str,
+    *jobs: Callable[[DataFrame], StreamingQuery],
+    cut_at: Sequence[datetime] | None = None,
 ) -> None:
     """Run ``jobs`` over all of ``archive``. They stop after each delivery and resume from their checkpoints."""
-    for stream in deliveries(archive, cut_at):
+    for stream in deliveries(spark, archive, cut_at):
         for query in [start(stream) for start in jobs]:
             query.awaitTermination()

@@ -22,7 +22,7 @@ from corkboard.records import GEO, PIN
 from corkboard.sources.stream import DISORDER
 from corkboard.sources.tables import SnapshotTable, UpsertTable
 from corkboard.streaming.repeats import drop_repeats, thin_repeats
-from corkboard.streaming.sinks import for_each_batch
+from corkboard.streaming.sinks import append_stream, for_each_batch
 
 # How far a geo record's time of posting may be from its arrival for it to be on time.
 ON_TIME = timedelta(hours=1)
@@ -32,6 +32,11 @@ def _by_window_start(counts: DataFrame, name: str) -> DataFrame:
     return counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
 
 
+def _upsert_hours(counts: DataFrame, table: UpsertTable, checkpoint: str, every: str | None) -> StreamingQuery:
+    hours = _by_window_start(counts, "hour_start")
+    return for_each_batch(hours, checkpoint, table.upsert, output_mode="update", every=every)
+
+
 def route_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of ``monitor_routes``. Counts only grow, so the row with the most records is the latest."""
     return UpsertTable(spark, path, keys=["hour_start", "partition_key"], version="records")
@@ -48,8 +53,7 @@ def monitor_routes(
         .groupBy(F.window("arrived_at", "1 hour"), "partition_key")
         .agg(F.count("*").alias("records"), F.sum("size").alias("total_bytes"), F.max("size").alias("max_bytes"))
     )
-    upsert = route_traffic_table(records.sparkSession, table).upsert
-    return for_each_batch(_by_window_start(traffic, "hour_start"), checkpoint, upsert, output_mode="update", every=every)
+    return _upsert_hours(traffic, route_traffic_table(records.sparkSession, table), checkpoint, every)
 
 
 def _is_on_time(tolerance: timedelta) -> Column:
@@ -61,9 +65,11 @@ def _arriving_geo(records: DataFrame) -> DataFrame:
     return decode_stream(records, GEO, keep=["sequence_number", "arrived_at"])
 
 
-def late_geo(records: DataFrame, tolerance: timedelta = ON_TIME) -> DataFrame:
-    """The geo records that ``count_hourly_posts`` leaves out: too late, too early or without a time."""
-    return _arriving_geo(records).where(~_is_on_time(tolerance))
+def set_aside_late_geo(
+    records: DataFrame, table: str, checkpoint: str, tolerance: timedelta = ON_TIME, every: str | None = None
+) -> StreamingQuery:
+    """Append the geo records that ``count_hourly_posts`` leaves out: too late, too early or without a time."""
+    return append_stream(_arriving_geo(records).where(~_is_on_time(tolerance)), table, checkpoint, every=every)
 
 
 def hourly_posts_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -96,8 +102,7 @@ def count_hourly_posts(
     counts = counted.groupBy("window", "country").agg(
         F.count_if(F.col("ind").isNull()).alias("records"), F.count("ind").alias("posts")
     )
-    upsert = hourly_posts_table(records.sparkSession, table).upsert
-    return for_each_batch(_by_window_start(counts, "hour_start"), checkpoint, upsert, output_mode="update", every=every)
+    return _upsert_hours(counts, hourly_posts_table(records.sparkSession, table), checkpoint, every)
 
 
 def rank_trending_tags(

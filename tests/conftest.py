@@ -5,6 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from corkboard.session import STARTUP_SETTINGS
+from tests.odd_rows import odd_tables
+from tests.support import write_dataset
+
 # Collected timestamps are naive and in the process's zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -14,10 +18,14 @@ time.tzset()
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        # Tests run many plans over few rows, which the optimizing compiler only slows down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC, off the whole hour and with summer time, as no result may depend on it.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
@@ -29,5 +37,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def datasets(tmp_path_factory) -> dict[str, str]:
+    """Dataset folders by name: the sample data at three scales, made-up odd rows, and no rows at all."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }

@@ -11,24 +11,26 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from corkboard.operators.cleaning import clean
-from corkboard.records import STREAM_RECORD, TOPIC_LINE, RecordKind
-
-TABLES = (
-    "raw_pins",
-    "raw_geo",
-    "raw_users",
-    "topic_lines",
-    "stream_records",
-    "source_pins",
-    "source_geo",
-    "source_users",
-)
+from corkboard.records import GEO, PIN, STREAM_RECORD, TOPIC_LINE, USER, RecordKind
+from corkboard.sources.dataset import source_schema
+
+TABLES = {
+    "raw_pins": PIN.schema,
+    "raw_geo": GEO.schema,
+    "raw_users": USER.schema,
+    "topic_lines": TOPIC_LINE,
+    "stream_records": STREAM_RECORD,
+    "source_pins": source_schema(PIN),
+    "source_geo": source_schema(GEO),
+    "source_users": source_schema(USER),
+}
 
 NOON = datetime(2025, 1, 20, 12, tzinfo=UTC)
 
@@ -49,6 +51,14 @@ def arrow_table(rows, schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
+def write_dataset(folder: Path, **rows_by_table) -> str:
+    """Write a dataset folder in which the tables that aren't named are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(rows_by_table.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def table(spark, rows, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
@@ -58,13 +68,15 @@ def cleaned(spark, kind: RecordKind, rows) -> DataFrame:
     return clean(table(spark, rows, kind.schema), kind)
 
 
-def stream_archive(spark, records) -> DataFrame:
-    """Records are (minutes after noon, partition key, payload); a dict is sent as JSON."""
+def deliver(folder: Path, records) -> None:
+    """Add a file to a stream folder. Records are (minutes after noon, partition key, payload or dict)."""
+    folder.mkdir(exist_ok=True)
+    first = 1000 * len(list(folder.iterdir()))
     rows = [
         (number, key, json.dumps(data).encode() if isinstance(data, dict) else data, at(minutes))
-        for number, (minutes, key, data) in enumerate(records, 1)
+        for number, (minutes, key, data) in enumerate(records, first + 1)
     ]
-    return table(spark, rows, STREAM_RECORD)
+    pq.write_table(arrow_table(rows, STREAM_RECORD), folder / f"{first}.parquet")
 
 
 def line_archive(spark, lines) -> DataFrame:
@@ -109,6 +121,10 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir) -> list[tuple]:
+    return duckdb_over(data_dir).sql(sql).fetchall()
+
+
 def sql_of(query) -> str | None:
     """The SQL that stands beside a named query, if any does."""
     try:

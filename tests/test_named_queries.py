@@ -1,14 +1,48 @@
 """Every named query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corkboard.plans import named_queries
 from tests.support import assert_matches_sql, sql_of
 
-WITH_SQL = {name: query for name, query in named_queries().items() if sql_of(query)}
+QUERIES = named_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+
+_UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, datasets, request):
+    """The selected cases, checked several at a time because one small query leaves most cores idle."""
+
+    def check(name: str, dataset: str) -> None:
+        query, folder = QUERIES[name], datasets[dataset]
+        result = query(spark, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert [step for step in _UNWANTED_STEPS if step in plan] == []
+        if name in WITH_SQL:
+            assert_matches_sql(result, sql_of(query), folder)
+        else:
+            assert result.collect() == []
 
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["dataset"]): pool.submit(check, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    query, folder = WITH_SQL[name], str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, folder), sql_of(query), folder)
+def test_query_matches_its_sql(outcomes, name, dataset):
+    outcomes[name, dataset].result()
+
+
+@pytest.mark.parametrize("name, dataset", [(name, "empty") for name in QUERIES if name not in WITH_SQL])
+def test_query_without_sql_gives_no_rows_for_empty_tables(outcomes, name, dataset):
+    outcomes[name, dataset].result()
+
+
+def test_every_query_says_what_it_returns():
+    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
