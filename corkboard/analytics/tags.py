@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import categorized, identified
 from corkboard.functions.text import split_tags
-from corkboard.operators.graphs import with_component
+from corkboard.operators.graphs import communities
 from corkboard.operators.joins import HotKeys, with_group_totals
 from corkboard.operators.ranking import leader, top_rows
 from corkboard.sources.scratch import materialize, materialize_and_measure
@@ -91,27 +91,22 @@ def tag_pairs(pins: DataFrame, min_posts: int = 3, tags_per_task: int = TAGS_PER
     return pairs.where(F.col("posts") >= min_posts).select("tag_a", "tag_b", "posts", "posts_a", "posts_b", lift)
 
 
-def tag_communities(pins: DataFrame, min_posts: int = 3) -> DataFrame:
-    """Group the tags that are used together more often than chance into communities of interest.
+def tag_communities(pins: DataFrame, min_posts: int = 3, min_lift: float = 2.0) -> DataFrame:
+    """Group the tags that are used together over ``min_lift`` times as often as by chance into communities.
 
-    Each tag is linked to the one partner with which it has the most posts beyond chance, and a community
-    is a connected group of these links. A tag can't bridge two communities, as it has only one link of
-    its own. ``community`` is the group's most used tag; ``posts`` counts the posts of the tag itself.
+    Two tags are linked by their posts beyond that mark, so a tag that goes with everything pulls nothing
+    together; a higher ``min_lift`` gives finer communities. ``community`` is the group's most used tag
+    and ``posts`` counts the posts of the tag itself.
     """
-    pairs = tag_pairs(pins, min_posts).where(F.col("lift") > 1)
-    views = [
-        F.struct(*(F.col(old).alias(new) for old, new in zip(names, ("tag", "tag_posts", "partner"))))
-        for names in (("tag_a", "posts_a", "tag_b"), ("tag_b", "posts_b", "tag_a"))
-    ]
-    beyond_chance = (F.col("posts") * (1 - 1 / F.col("lift"))).alias("beyond_chance")
-    partners = pairs.select(F.inline(F.array(*views)), beyond_chance)
-    closest = materialize(top_rows(partners, ["tag"], [F.desc("beyond_chance"), "partner"], 1))
-
-    links = closest.select(F.col("tag").alias("src"), F.col("partner").alias("dst"))
-    communities = with_group_totals(
-        with_component(closest, "tag", links),
-        ["component"],
-        leader("tag", "tag_posts").alias("community"),
+    pairs = materialize(tag_pairs(pins, min_posts).where(F.col("lift") > min_lift))
+    # In thousandths of a post, because sums of integers don't depend on the order of the rows.
+    weight = F.ceil(1000 * F.col("posts") * (1 - min_lift / F.col("lift")))
+    groups = communities(pairs.select("tag_a", "tag_b", weight).toDF("src", "dst", "weight")).toDF("tag", "group")
+    tags = pairs.select("tag_a", "posts_a").union(pairs.select("tag_b", "posts_b")).toDF("tag", "posts").distinct()
+    named = with_group_totals(
+        materialize(groups.join(tags, "tag")),
+        ["group"],
+        leader("tag", "posts").alias("community"),
         F.count("*").alias("community_size"),
     )
-    return communities.select("tag", "community", "community_size", F.col("tag_posts").alias("posts"))
+    return named.select("tag", "community", "community_size", "posts")

@@ -98,7 +98,7 @@ def _follow(spark: SparkSession, args: Namespace, start: Callable[[DataFrame], S
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Route, parse and clean the record stream into the pin, geo and user tables."""
     options = {"kinds": (PIN.with_text_fields(*args.pin_field), GEO, USER), "start": args.start, "every": args.every}
-    _follow(spark, args, partial(ingest.ingest_all, spark, tables=args.tables, checkpoint=args.checkpoint, **options))
+    _follow(spark, args, partial(ingest.ingest_all, tables=args.tables, checkpoint=args.checkpoint, **options))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -1,48 +1,136 @@
-"""The themes of titles and descriptions, found by latent Dirichlet allocation."""
+"""The themes of titles and descriptions.
+
+A post has about fifteen words, too few for latent Dirichlet allocation to tell its themes apart. The model
+here is the usual one for short texts, a mixture of multinomials: a post's words come partly from one theme
+and partly from everyday language. It is learned by expectation-maximization. In each pass, tasks weigh
+their posts against every theme and Spark sums the weights by word.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import split_words
 from corkboard.operators.sampling import SEED
-from corkboard.sources.scratch import materialize_and_measure
-
-# The model, which every task gets, has one weight per theme and word of the vocabulary.
-VOCABULARY_SIZE = 2**15
-
-_COLUMNS = "ind bigint, theme int, share double, leading_words string"
-
-
-def _vocabulary(texts: DataFrame, most_posts: float) -> list[str]:
-    """The commonest words that recur, but are in too few posts to be the filler of every theme."""
-    posts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = posts.where(F.col("count").between(2, most_posts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def description_themes(
-    posts: DataFrame, themes: int = 20, leading_words: int = 10, iterations: int = 30, seed: int = SEED
-) -> DataFrame:
-    """Each deduplicated pin's mix of themes, with each theme's ``leading_words``."""
-    texts = posts.select("ind", split_words("title", "description").alias("words"))
-    texts, measured = materialize_and_measure(texts, posts=F.count("*"))
-    vocabulary = _vocabulary(texts, measured["posts"] / themes)
-    if not vocabulary:
-        return posts.sparkSession.createDataFrame([], _COLUMNS)
-
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    described = counting.transform(texts)
-    model = LDA(k=themes, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed).fit(described)
-    words = [
-        " ".join(vocabulary[index] for index in theme.termIndices)
-        for theme in sorted(model.describeTopics(leading_words).collect())
-    ]
-    mixes = model.transform(described).select(
-        "ind", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
-    )
-    return mixes.withColumn("leading_words", F.get(F.lit(words), "theme"))
+from corkboard.sources.scratch import materialize
+
+# The model, which every task gets, has one weight per theme and word: 10 MiB for twenty themes.
+VOCABULARY_SIZE = 2**16
+
+# The share of a post's words that are everyday language, whatever its theme.
+_EVERYDAY_SHARE = 0.5
+
+# A post's words aren't independent, so together they count as the evidence of at most this many.
+_WORDS_OF_EVIDENCE = 8
+
+_SMOOTHING = 0.001
+_UNMIXING_STEPS = 10
+
+
+def _as_shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class ThemeModel:
+    """A vocabulary, each word's share of everyday language and, with one row per theme, of each theme."""
+
+    vocabulary: Sequence[str]
+    everyday: np.ndarray
+    word_shares: np.ndarray
+
+    def leading_words(self, count: int) -> list[list[str]]:
+        """For each theme, the words that do most to set it apart from everyday language."""
+        telling = self.word_shares * np.log(self.word_shares / self.everyday)
+        return [[self.vocabulary[word] for word in np.argsort(-theme, kind="stable")[:count]] for theme in telling]
+
+    def mixes(self, texts: DataFrame) -> DataFrame:
+        """``ind`` and ``theme_shares``, which sum to 1. A post without known ``words`` gets equal shares."""
+        weigh = self._weigher()
+
+        def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _, _, shares = weigh(batch["words"])
+                by_post = pa.FixedSizeListArray.from_arrays(shares.T.ravel(), len(shares))
+                yield pa.record_batch({"ind": batch["ind"], "theme_shares": by_post.cast(pa.list_(pa.float64()))})
+
+        return texts.select("ind", "words").mapInArrow(mix, "ind bigint, theme_shares array<double>")
+
+    def improved(self, texts: DataFrame) -> ThemeModel:
+        """The model after one pass over the ``words`` of all posts."""
+        weigh, shape = self._weigher(), self.word_shares.shape
+        themes = [f"theme_{number}" for number in range(shape[0])]
+
+        def weigh_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights = np.zeros(shape)
+            for batch in batches:
+                post, word, shares = weigh(batch["words"])
+                weights += [np.bincount(word, of_theme[post], shape[1]) for of_theme in shares]
+            seen = np.flatnonzero(weights.any(axis=0))
+            yield pa.record_batch({"word": seen, **dict(zip(themes, weights[:, seen]))})
+
+        schema = ", ".join(["word bigint", *(f"{theme} double" for theme in themes)])
+        # One row per word of the vocabulary.
+        word, *sums = texts.select("words").mapInArrow(weigh_words, schema).groupBy("word").sum(*themes).toArrow()
+        uses = np.zeros(shape)
+        uses[:, word.to_numpy()] = [column.to_numpy() for column in sums]
+        return replace(self, word_shares=self._beyond_everyday(uses))
+
+    def _beyond_everyday(self, uses: np.ndarray) -> np.ndarray:
+        """The word shares that, mixed with everyday language, best explain each theme's ``uses`` of words."""
+        shares = _as_shares(uses + _SMOOTHING)
+        for _ in range(_UNMIXING_STEPS):
+            shares = _as_shares(uses * (1 - _EVERYDAY_SHARE) * shares / self._chances(shares) + _SMOOTHING)
+        return shares
+
+    def _chances(self, word_shares: np.ndarray) -> np.ndarray:
+        return (1 - _EVERYDAY_SHARE) * word_shares + _EVERYDAY_SHARE * self.everyday
+
+    def _weigher(self) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A function from lists of words to each use's post and word, and each theme's share of each post.
+
+        It is a closure over arrays, so executors don't need this package installed.
+        """
+        vocabulary = pa.array(self.vocabulary, pa.string())
+        log_chances = np.log(self._chances(self.word_shares))
+
+        def weigh(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            places = pc.index_in(lists.flatten(), vocabulary)
+            post, word = lists.value_parent_indices().filter(places.is_valid()), places.drop_null()
+            post, word = post.to_numpy(), word.to_numpy().astype(np.intp)
+            evidence = _WORDS_OF_EVIDENCE / np.bincount(post, minlength=len(lists)).clip(min=_WORDS_OF_EVIDENCE)
+            fit = evidence * [np.bincount(post, of_theme[word], len(lists)) for of_theme in log_chances]
+            odds = np.exp(fit - fit.max(axis=0))
+            return post, word, odds / odds.sum(axis=0)
+
+        return weigh
+
+
+def learn_themes(texts: DataFrame, themes: int = 20, passes: int = 12, seed: int = SEED) -> ThemeModel:
+    """Learn from a stored table with each post's different ``words``, using the commonest that recur."""
+    recurring = texts.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
+    posts_by_word = dict(recurring.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
+    everyday = _as_shares(np.array(list(posts_by_word.values())))
+    # Themes start as slight variations of everyday language, so that the data rather than chance parts them.
+    start = everyday * np.random.default_rng(seed).uniform(0.5, 1.5, (themes, len(everyday)))
+    model = ThemeModel(list(posts_by_word), everyday, _as_shares(start))
+    for _ in range(passes if posts_by_word else 0):
+        model = model.improved(texts)
+    return model
+
+
+def description_themes(posts: DataFrame, themes: int = 20, leading_words: int = 10, seed: int = SEED) -> DataFrame:
+    """For each deduplicated pin: its ``main_theme``, that theme's ``leading_words`` and all ``theme_shares``."""
+    texts = materialize(posts.select("ind", F.array_distinct(split_words("title", "description")).alias("words")))
+    model = learn_themes(texts, themes, seed=seed)
+    main_theme = (F.array_position("theme_shares", F.array_max("theme_shares")) - 1).cast("int")
+    labels = F.lit([" ".join(words) for words in model.leading_words(leading_words)])
+    mixes = model.mixes(texts).withColumn("main_theme", main_theme)
+    return mixes.select("ind", "main_theme", F.get(labels, "main_theme").alias("leading_words"), "theme_shares")

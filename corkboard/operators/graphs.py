@@ -1,11 +1,11 @@
-"""Connected components and PageRank over a table of links, ``src`` and ``dst``."""
+"""Connected components, communities and PageRank over a table of links, ``src`` and ``dst``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.operators.joins import HotKeys
+from corkboard.operators.joins import HotKeys, union_all
 from corkboard.sources.scratch import materialize, materialize_and_measure
 
 # PageRank steps that run as one Spark job before their result is stored and tested for convergence.
@@ -14,7 +14,7 @@ _STEPS_PER_JOB = 8
 
 def _both_directions(links: DataFrame) -> DataFrame:
     backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return links.select(F.inline(F.array(F.struct("src", "dst"), backward)))
+    return links.select(F.inline(F.array(F.struct("src", "dst"), backward)), *links.drop("src", "dst").columns)
 
 
 def _precedence(node: str) -> Column:
@@ -58,6 +58,33 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return materialize(labelled.withColumn("component", F.coalesce("component", node)))
 
 
+def communities(links: DataFrame, max_passes: int = 10) -> DataFrame:
+    """``node`` and ``community`` for every linked node, by label propagation over links with an integer ``weight``.
+
+    Every node founds a community. In each pass it then joins the one to which it has the most weight,
+    until none wants to move. All move at once, so two could swap places for ever; to break that, every
+    other pass allows only moves to a community with a better linked founder.
+    """
+    links = materialize(_both_directions(links.select("src", "dst", "weight")))
+    hubs = HotKeys.of(links, ["src"])
+    founded = F.struct(F.sum("weight").alias("strength"), F.col("src").alias("founder"))
+    members = links.groupBy("src").agg(founded.alias("community"))
+    for number in range(max_passes):
+        offered = hubs.join(links, members).select(F.col("dst").alias("src"), "community", "weight")
+        votes = union_all([offered, members.withColumn("is_current", F.lit(True))]).groupBy("src", "community")
+        tallied = votes.agg(F.sum("weight").alias("weight"), F.bool_or("is_current").alias("is_current"))
+        choices = tallied.groupBy("src").agg(
+            F.max(F.struct("weight", "community"))["community"].alias("wanted"),
+            F.max(F.when(F.col("is_current"), F.col("community"))).alias("current"),
+        )
+        choices, measured = materialize_and_measure(choices, moves=F.count_if(F.col("wanted") != F.col("current")))
+        allowed = F.col("wanted") if number % 2 else F.greatest("wanted", "current")
+        members = choices.select("src", allowed.alias("community"))
+        if not measured["moves"]:
+            break
+    return members.select("src", "community.founder").toDF("node", "community")
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node``, ``links_in`` and ``score`` for each end of the distinct ``links``. Scores sum to 1.
 

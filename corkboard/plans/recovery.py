@@ -36,7 +36,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: dateti
 
     def run(records: DataFrame, number: int) -> None:
         keep = ["sequence_number", F.lit(number).alias("run_no")]
-        ingest_all(spark, records, tables, checkpoint, keep=keep).awaitTermination()
+        ingest_all(records, tables, checkpoint, keep=keep).awaitTermination()
 
     arrivals = deliveries(spark, Dataset(spark, data_dir).stream_path, [stop_at])
     run(next(arrivals), 1)
@@ -53,7 +53,7 @@ def stream_fresh_start_at_latest(
     tables = scratch_path(spark, "tables")
 
     def run(records: DataFrame, checkpoint: str, start: str) -> None:
-        ingest_all(spark, records, tables, checkpoint, keep=["sequence_number"], start=start).awaitTermination()
+        ingest_all(records, tables, checkpoint, keep=["sequence_number"], start=start).awaitTermination()
 
     arrivals = deliveries(spark, Dataset(spark, data_dir).stream_path, [stop_at, restart_at])
     run(next(arrivals), scratch_path(spark, "checkpoint"), "earliest")
@@ -71,5 +71,5 @@ def stream_schema_evolution(
     table, checkpoint = scratch_path(spark, "table"), scratch_path(spark, "checkpoint")
     arrivals = deliveries(spark, Dataset(spark, data_dir).stream_path, [restart_at])
     for kind, records in zip((PIN, PIN.with_text_fields(new_field)), arrivals):
-        ingest_kind(records, kind, table, checkpoint).awaitTermination()
+        ingest_kind(records, table, checkpoint, kind).awaitTermination()
     return open_table(spark, table)

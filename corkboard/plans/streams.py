@@ -59,7 +59,7 @@ def stream_users_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's rows in the pin, geo and user tables that one pass over the stream fills."""
     tables, checkpoint = scratch_path(spark, "tables"), scratch_path(spark, "checkpoint")
-    ingest.ingest_all(spark, Dataset(spark, data_dir).stream_path, tables, checkpoint).awaitTermination()
+    ingest.ingest_folder(spark, Dataset(spark, data_dir).stream_path, tables, checkpoint).awaitTermination()
     return rows_per_post({kind.name: ingest.ingested_table(spark, tables, kind).read("ind bigint") for kind in KINDS})
 
 

@@ -21,8 +21,7 @@ from corkboard.streaming.sinks import StartPosition, append_stream, for_each_bat
 
 
 def ingest_all(
-    spark: SparkSession,
-    source: str | DataFrame,
+    records: DataFrame,
     tables: str,
     checkpoint: str,
     *,
@@ -33,28 +32,32 @@ def ingest_all(
 ) -> StreamingQuery:
     """Route, parse and clean one stream into the append tables ``<tables>/<kind>``.
 
-    ``source`` is a folder of record files or any stream of records. ``keep`` names columns to store beside
+    ``records`` comes from ``open_record_files`` or ``open_connector``. ``keep`` names columns to store beside
     the cleaned ones. One query reads the stream once for all tables and saves its position only when all
     have the batch, so no table can hide records from another. A table that already has a repeated batch
-    skips it. A new checkpoint adds to the rows that the tables hold.
+    skips it. A new checkpoint adds to the rows that the tables hold, from the position ``start`` on.
     """
-    records = source if isinstance(source, DataFrame) else open_record_files(spark, source)
 
     def write(batch: DataFrame, label: str) -> None:
         def append(kind: RecordKind) -> None:
-            ingested_table(spark, tables, kind).append(decode_stream(batch, kind, keep), label)
+            ingested_table(batch.sparkSession, tables, kind).append(decode_stream(batch, kind, keep), label)
 
         run_side_by_side(batch.sparkSession, append, kinds)
 
     return for_each_batch(records, checkpoint, write, start=start, every=every)
 
 
+def ingest_folder(spark: SparkSession, source: str, tables: str, checkpoint: str, **options) -> StreamingQuery:
+    """``ingest_all`` for the record files at ``source``."""
+    return ingest_all(open_record_files(spark, source), tables, checkpoint, **options)
+
+
 def ingested_table(spark: SparkSession, tables: str, kind: RecordKind) -> AppendTable:
     """One of the tables that ``ingest_all`` fills."""
     return AppendTable(spark, f"{tables}/{kind.name}")
 
 
-def ingest_kind(records: DataFrame, kind: RecordKind, table: str, checkpoint: str, **sink) -> StreamingQuery:
+def ingest_kind(records: DataFrame, table: str, checkpoint: str, kind: RecordKind, **sink) -> StreamingQuery:
     """Append the cleaned records of one kind to a table; ``sink`` takes the options of ``append_stream``.
 
     Restarting with ``kind.with_text_fields(...)`` adds columns and leaves the earlier files as they are.

@@ -76,7 +76,8 @@ def deliver(folder: Path, records) -> None:
         (number, key, json.dumps(data).encode() if isinstance(data, dict) else data, at(minutes))
         for number, (minutes, key, data) in enumerate(records, first + 1)
     ]
-    pq.write_table(arrow_table(rows, STREAM_RECORD), folder / f"{first}.parquet")
+    pq.write_table(arrow_table(rows, STREAM_RECORD), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{first}.parquet")
 
 
 def line_archive(spark, lines) -> DataFrame:
