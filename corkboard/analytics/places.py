@@ -77,6 +77,19 @@ def hotspots(geo: DataFrame, cells_per_degree: int = 4, min_posts: int = 5) -> D
     )
 
 
+def _telling_points(geo: DataFrame, within: timedelta) -> DataFrame:
+    """``ind``, the place and ``time`` in microseconds, without the records that can't add a pair.
+
+    Of a post's records at one place in one slot of length ``within``, only the first and the last are
+    needed: whatever is near a record between them is near one of them.
+    """
+    timed = located(geo, "timestamp").where(F.col("timestamp").isNotNull())
+    time = F.unix_micros("timestamp")
+    slots = timed.groupBy("ind", "latitude", "longitude", time - F.pmod(time, max(micros(within), 1)))
+    ends = slots.agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
+    return ends.select("ind", "latitude", "longitude", F.explode("times").alias("time"))
+
+
 def nearby_posts(
     geo: DataFrame,
     radius_km: float = 1.0,
@@ -90,13 +103,12 @@ def nearby_posts(
     between two places is never longer than the way over the surface.
     """
     reach, span = radius_km * (1 + 1e-6), micros(within)
-    points = materialize(located(geo, "timestamp").where(F.col("timestamp").isNotNull()).distinct())
-    points = points.withColumn("time", F.unix_micros("timestamp")).drop("timestamp")
+    points = materialize(_telling_points(geo, within))
 
     # Each axis: a point's position, the start and end of its range, and the width of a cell.
     space = cartesian_km(F.col("latitude"), F.col("longitude"))
     axes = {name: (at, at - reach, at + reach, _CELL_RADII * reach) for name, at in space.items()}
-    axes["slot"] = (F.col("time"), F.col("time"), F.col("time") + span, 2 * span)
+    axes["slot"] = (F.col("time"), F.col("time"), F.col("time") + span, max(2 * span, 1))
 
     filed = points.withColumns({name: F.floor(at / width) for name, (at, _, _, width) in axes.items()})
     searching = points

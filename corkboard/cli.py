@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corkboard.jobs import daily, incremental, merge, publish, quarantine, refresh
 from corkboard.operators.sampling import SEED
 from corkboard.plans import named_queries
-from corkboard.records import GEO, PIN, TOPIC_LINE, USER
+from corkboard.records import GEO, KINDS, PIN, TOPIC_LINE, USER, RecordKind
 from corkboard.session import build_session
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.stream import open_connector, open_record_files, read_records
@@ -88,19 +88,29 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace, start: Callable[[DataFrame], StreamingQuery]) -> None:
     if args.replay:
-        replay(spark, args.replay, start)
+        replay(spark, args.replay, start, folder=f"{args.checkpoint}/replay")
     elif args.connector:
         start(open_connector(spark, args.connector, dict(args.option), dict(args.column))).awaitTermination()
     else:
         start(open_record_files(spark, args.source)).awaitTermination()
 
 
+def _kinds(args: Namespace) -> dict[str, RecordKind]:
+    return {kind.name: kind for kind in (PIN.with_text_fields(*args.pin_field), GEO, USER)}
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Route, parse and clean the record stream into the pin, geo and user tables."""
-    options = {"kinds": (PIN.with_text_fields(*args.pin_field), GEO, USER), "start": args.start, "every": args.every}
+    options = {"kinds": list(_kinds(args).values()), "start": args.start, "every": args.every}
     _follow(spark, args, partial(ingest.ingest_all, tables=args.tables, checkpoint=args.checkpoint, **options))
 
 
+def _ingest_kind(spark: SparkSession, args: Namespace) -> None:
+    """Append one kind's cleaned stream records to a table in any format, which may have a catalog name."""
+    sink = {"table": args.table, "table_format": args.format, "catalog_name": args.catalog_name, "every": args.every}
+    _follow(spark, args, partial(ingest.ingest_kind, kind=_kinds(args)[args.kind], checkpoint=args.checkpoint, **sink))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep one derived table up to date from the record stream."""
     options = {"table": args.table, "checkpoint": args.checkpoint, "every": args.every}
@@ -126,7 +136,7 @@ def _add_stream_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", metavar="PATH", help="a folder in which files of records appear")
     source.add_argument("--connector", metavar="FORMAT", help="a streaming source of the cluster, such as kafka")
-    source.add_argument("--replay", metavar="PATH", help="an archive of records, to feed to a new checkpoint")
+    source.add_argument("--replay", metavar="PATH", help="an archive of records, to feed in order of arrival")
     _add_assignments(parser, "--option", "an option of the connector")
     _add_assignments(parser, "--column", "the connector's name for a record column, such as data=value")
     parser.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '30 seconds'")
@@ -166,8 +176,13 @@ def _parser() -> ArgumentParser:
 
     ingesting = command("ingest", _ingest, "--tables", "--checkpoint")
     ingesting.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for a new checkpoint")
-    ingesting.add_argument("--pin-field", action="append", default=[], metavar="NAME", help="a new text field of pins")
-    _add_stream_source(ingesting)
+    one_kind = command("ingest-kind", _ingest_kind, "--table", "--checkpoint")
+    one_kind.add_argument("kind", choices=[kind.name for kind in KINDS])
+    one_kind.add_argument("--format", default="parquet", help="a table format of the cluster, such as delta")
+    one_kind.add_argument("--catalog-name", metavar="NAME", help="register the table under this name")
+    for either in (ingesting, one_kind):
+        either.add_argument("--pin-field", action="append", default=[], metavar="NAME", help="a new text field of pins")
+        _add_stream_source(either)
 
     streaming = command("stream", _stream, "--table", "--checkpoint")
     streaming.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help=", ".join(STREAM_JOBS))

@@ -22,19 +22,18 @@ _SMOOTHING = 0.05
 
 
 def _described(posts: DataFrame, held_out: Column) -> DataFrame:
-    """Each post's hashed terms as ``features``, and as ``answer`` its category if that may be learned from."""
-    # Each term counts once per post, so that a very long description can't outweigh the tags.
-    words, tags = F.array_distinct(split_words("title", "description")), split_tags(F.ifnull("tag_list", F.lit("")))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS)
-    described = hashing.transform(posts.withColumn("terms", F.concat(words, tags)))
-    answer = F.when(~held_out, F.col("category")).alias("answer")
-    return described.select("ind", "category", held_out.alias("held_out"), answer, "features")
+    """Each post's words and tags as ``terms``, and as ``answer`` its category if that may be learned from."""
+    terms = F.concat(split_words("title", "description"), split_tags(F.ifnull("tag_list", F.lit(""))))
+    answer = F.when(~held_out, F.col("category"))
+    return posts.select("ind", "category", held_out.alias("held_out"), answer.alias("answer"), terms.alias("terms"))
 
 
 def _improve_guesses(posts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Learn the categories in ``sizes``, and put one of them in place of each less likely ``guess``."""
     names = F.lit(list(sizes))
-    training = posts.select("features", (F.array_position(names, F.col("answer")) - 1).alias("label"))
+    # Each term counts once per post, so that a very long description can't outweigh the tags.
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True).transform(posts)
+    training = hashed.select("features", (F.array_position(names, F.col("answer")) - 1).alias("label"))
     # Every task sends on a full set of weights, so there should be no more tasks than cores.
     cores = posts.sparkSession.sparkContext.defaultParallelism
     model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="").fit(training.where("label >= 0").coalesce(cores))
@@ -45,7 +44,7 @@ def _improve_guesses(posts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         (F.array_max(vector_to_array("rawPrediction")) + scale).alias("score"),
         F.get(names, F.col("prediction").cast("int")).alias("category"),
     )
-    return model.transform(posts).withColumn("guess", F.greatest("guess", guess)).select(*posts.columns)
+    return model.transform(hashed).withColumn("guess", F.greatest("guess", guess)).select(*posts.columns)
 
 
 def predict_category(posts: DataFrame, held_out: Column, categories_per_model: int = CATEGORIES_PER_MODEL) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from corkboard.sources.scratch import materialize
 
-ROWS_PER_TASK = 250_000
+# A key with more rows than this is hot, and is cut into parts of about this size.
+ROWS_PER_TASK = 50_000
 
 # These bound the broadcast list of hot keys and the copies made of their partners. Keys beyond the list
 # are joined the ordinary way; each of them has less than a thousandth of the rows.

@@ -113,8 +113,8 @@ CONFLICTING_FIELDS = statement(
 RECORD_ARRIVAL_LAG = statement(
     """SELECT kind, wait_seconds, count(*) FILTER (lag <= to_seconds(wait_seconds)) AS posts,
         posts / nullif((SELECT count(DISTINCT ind) FROM lags), 0) AS share
-    FROM unnest(['pin', 'geo', 'user', 'all']) AS kinds(kind)
-        CROSS JOIN unnest([1, 10, 60, 600, 3600, 86400, 604800]) AS waits(wait_seconds)
+    FROM (SELECT kind, unnest([1, 10, 60, 600, 3600, 86400, 604800]) AS wait_seconds
+            FROM unnest(['pin', 'geo', 'user', 'all']) AS kinds(kind))
         LEFT JOIN (FROM lags UNION ALL SELECT ind, 'all', max(lag) FROM lags GROUP BY ind HAVING count(*) = 3)
             USING (kind)
     GROUP BY kind, wait_seconds""",

@@ -13,9 +13,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = self._hadoop("fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -41,7 +44,10 @@ class Folder:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, because asking for each name is a round trip and a table can have very many commits.
+        entries = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        paths = self.spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in paths.split("\0") if path)
 
     def rename_to(self, target: Folder) -> None:
         """Move this entry to ``target``, which must not exist yet."""

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from corkboard.sources.folders import Folder
 
-_own_folders: dict[str, str] = {}
+# The folder that each application has made in each shared root.
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,11 +26,11 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, in a folder that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    if application not in _own_folders:
-        folder = Folder(spark, _shared_root(spark)).create_temporary("corkboard")
-        _own_folders[application] = folder.path
-    return f"{_own_folders[application]}/{purpose}-{uuid4().hex}"
+    root = _shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, root).create_temporary("corkboard").path
+    return f"{_own_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def land_lines(lines: DataFrame, root: str, by_day: bool = False) -> None:
     spark = lines.sparkSession
     topics, staged = Folder(spark, f"{root}/topics"), Folder(spark, f"{root}/_landing/{uuid4().hex}")
     landing_day = utc_date(F.col("landed_at")) if by_day else F.lit("restored")
-    placed = lines.select("topic", F.col("partition_no").alias("partition"), landing_day.alias("day"), "line")
+    # To JSON a carriage return is the same as a line feed, but it doesn't end the line.
+    line = F.replace("line", F.lit("\n"), F.lit("\r")).alias("line")
+    placed = lines.select("topic", F.col("partition_no").alias("partition"), landing_day.alias("day"), line)
     placed.write.partitionBy("topic", "partition", "day").text(staged.path)
 
     def publish_partition(place: tuple[str, str]) -> None:

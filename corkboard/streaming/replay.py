@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,49 +17,65 @@ from corkboard.session import shuffle_partitions
 from corkboard.sources.folders import Folder
 from corkboard.sources.scratch import scratch_path
 from corkboard.sources.stream import open_record_files, read_records
+from corkboard.sources.tables import SnapshotTable
 
 # Bounds what one delivery adds to each partition of a job's state before a watermark can clear it.
 RECORDS_PER_PARTITION = 500_000
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
+_PART = "stretch="
 
 
-def deliveries(spark: SparkSession, archive: str, cut_at: Sequence[datetime] | None = None) -> Iterator[DataFrame]:
+def _cuts(records: DataFrame, cut_at: Sequence[datetime] | None) -> list[float]:
+    if cut_at is not None:
+        return [float(micros(instant - _EPOCH)) for instant in cut_at]
+    parts = math.ceil(records.count() / (RECORDS_PER_PARTITION * shuffle_partitions(records.sparkSession)))
+    return even_cuts(records, F.unix_micros("arrived_at"), parts)
+
+
+def _write_parts(records: DataFrame, cuts: list[float], path: str) -> None:
+    with_stretch(records, F.unix_micros("arrived_at"), cuts).write.partitionBy("stretch").parquet(path)
+    for number in range(len(cuts) + 1):
+        part = Folder(records.sparkSession, f"{path}/{_PART}{number}")
+        if not part.exists():
+            records.limit(0).write.parquet(part.path)
+
+
+def deliveries(
+    spark: SparkSession, archive: str, cut_at: Sequence[datetime] | None = None, folder: str | None = None
+) -> Iterator[DataFrame]:
     """Yield the same stream again and again, each time after the next part of the table ``archive`` has arrived.
 
     The archive is cut at the rising, zoned times ``cut_at``, or else into equal parts of bounded size. A
     part is one micro-batch, so no record overtakes an earlier one, whatever order the files are in. An
     archive that needs no cut is streamed where it lies.
+
+    The parts are kept in ``folder``, by default in scratch space. Given the same folder again, the
+    deliveries carry on with the part that was in hand when they were interrupted.
     """
-    records, arrival = read_records(spark, archive), F.unix_micros("arrived_at")
-    if cut_at is None:
-        parts = math.ceil(records.count() / (RECORDS_PER_PARTITION * shuffle_partitions(spark)))
-        cuts = even_cuts(records, arrival, parts)
-    else:
-        cuts = [float(micros(instant - _EPOCH)) for instant in cut_at]
-    if not cuts:
-        yield open_record_files(spark, archive, bytes_per_batch=None)
-        return
-
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    waiting, arrived = folder / "waiting", (folder / "arrived").create()
-    with_stretch(records, arrival, cuts).write.partitionBy("stretch").parquet(waiting.path)
+    folder = folder or scratch_path(spark, "replay")
+    prepared = SnapshotTable(spark, f"{folder}/waiting")
+    if not prepared.exists():
+        records = read_records(spark, archive)
+        cuts = _cuts(records, cut_at)
+        if not cuts:
+            yield open_record_files(spark, archive, bytes_per_batch=None)
+            return
+        prepared.commit(partial(_write_parts, records, cuts))
+
+    waiting, arrived = Folder(spark, prepared.current()[0].path), Folder(spark, f"{folder}/arrived").create()
     stream = open_record_files(spark, arrived.path, bytes_per_batch=None)
-    for number in range(len(cuts) + 1):
-        part = waiting / f"stretch={number}"
-        if not part.exists():
-            records.limit(0).write.parquet(part.path)
-        part.rename_to(arrived / f"part-{number}")
+    if arrived.names():
+        yield stream
+    for number in sorted(int(name.removeprefix(_PART)) for name in waiting.names() if name.startswith(_PART)):
+        (waiting / f"{_PART}{number}").rename_to(arrived / f"part-{number}")
         yield stream
 
 
 def replay(
-    spark: SparkSession,
-    archive: str,
-    *jobs: Callable[[DataFrame], StreamingQuery],
-    cut_at: Sequence[datetime] | None = None,
+    spark: SparkSession, archive: str, *jobs: Callable[[DataFrame], StreamingQuery], folder: str | None = None
 ) -> None:
-    """Run ``jobs`` over all of ``archive``. They stop after each delivery and resume from their checkpoints."""
-    for stream in deliveries(spark, archive, cut_at):
+    """Run ``jobs`` over all ``deliveries`` of ``archive``. They stop after each and resume from their checkpoints."""
+    for stream in deliveries(spark, archive, folder=folder):
         for query in [start(stream) for start in jobs]:
             query.awaitTermination()

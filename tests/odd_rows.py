@@ -18,6 +18,7 @@ HOT_ID = 7
 _TEXT = [None, "", " ", ERROR_MARKER, f"{ERROR_MARKER} ", 'say "hi"\nand \\ go', "züm 🧶", "￮"]
 _TIMES = [
     *(None, "", "unknown", "31/12/2020", "2021-02-30T00:00:00", "1969-12-31T23:59:59.5", "2036-01-01"),
+    *("0001-01-03", "1582-10-10T12:00:00", "9999-12-30T23:59:59"),
     *("2014-12-31T23:59:59.999999", "2015-01-01", "2017-12-31T23:30:00-01:00", "2018-01-01T00:30:00+01:00"),
     *(" 2019-06-01 12:00:00 ", "2019-06-01T12:30:00Z", "2019-06-01T13:00:00", "2019-06-01T13:30:00.000001"),
     *("2020-06-15T08:00:00", "2020-12-31T23:59:59", "2021-01-01T00:00:00", "2022-12-31T23:59:59", "2023-01-01"),
@@ -25,6 +26,7 @@ _TIMES = [
 _PLACES = [
     *((None, 3.0), (3.0, None), (90.5, 0.0), (0.0, -180.5), (0.0, 0.0), (-0.001, -0.001), (90.0, 10.0)),
     *((89.999, -170.0), (10.0, 180.0), (10.0, 179.999), (10.0, -179.999), (10.3, -179.7)),
+    *((-0.0, -0.0), (-90.0, -180.0), (1e300, 5e-324)),
 ]
 _VALUES = {
     "unique_id": [None, "a", "b"],

@@ -1,4 +1,7 @@
-"""The cleaning rules and the column functions behind them, with ANSI mode on and off."""
+"""The cleaning rules and the column functions behind them, with ANSI mode on and off.
+
+The garbled values are made up for the tests.
+"""
 
 from datetime import UTC, date, datetime
 

@@ -69,6 +69,14 @@ def test_a_stream_job_replays_an_archive(spark, datasets, tmp_path, run):
     assert_matches_sql(report, streams_sql.STREAM_CATEGORY_BY_AGE_GROUP, datasets["odd"])
 
 
+def test_one_kind_is_ingested_into_a_catalog_table_of_another_format(spark, datasets, run):
+    run(
+        "ingest-kind pin --source {data}/stream_records.parquet --table {out}/pins --checkpoint {out}/checkpoint"
+        " --format orc --catalog-name orc_pins"
+    )
+    assert_matches_sql(spark.table("orc_pins"), streams_sql.STREAM_PINS_TO_TABLE, datasets["odd"])
+
+
 def test_a_connector_may_name_the_columns_differently(spark, datasets, tmp_path, run):
     records = Dataset(spark, datasets["odd"]).stream_records()
     records.toDF("offset", "key", "value", "arrived_at").write.orc(f"{tmp_path}/broker")

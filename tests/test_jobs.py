@@ -1,4 +1,4 @@
-"""The scheduled jobs, run again and again and failing in between."""
+"""The scheduled jobs, run again and again and failing in between. The broken lines are made up for the tests."""
 
 from datetime import date
 

@@ -11,7 +11,7 @@ from corkboard.plans.common_sql import statement
 from corkboard.records import GEO, PIN
 from corkboard.sources.dataset import Dataset
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, cleaned, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, cleaned, rows_of, sql_rows
 
 _USES_IN_ORDER = statement(
     """SELECT image_src, ind, poster_name FROM attributed_pins LEFT JOIN post_times USING (ind)
@@ -73,6 +73,15 @@ def test_nearby_posts_are_exact_when_every_cell_counts_as_crowded(spark, dataset
     assert_matches_sql(pairs, places_sql.NEARBY_POSTS, datasets["odd"])
 
 
+def test_a_post_that_is_sent_again_every_second_is_not_compared_with_itself(spark):
+    def posted(ind, seconds):
+        return {"ind": ind, "latitude": 1.0, "longitude": 2.0, "timestamp": at(seconds / 60).isoformat()}
+
+    others = [posted(2, -3600), posted(3, -3601), posted(4, 5000), posted(5, 103_600), posted(6, 103_601)]
+    geo = cleaned(spark, GEO, [*(posted(1, second) for second in range(100_001)), *others])
+    assert_same_rows(places.nearby_posts(geo), [(*pair, 0.0) for pair in ((1, 2), (1, 4), (1, 5), (2, 3), (5, 6))])
+
+
 def test_a_hotspot_reaches_through_corners_and_across_the_date_line(spark):
     spots = [(10.0, 179.9), (10.25, 180.0), (10.5, -179.7), (11.0, -179.7)]
     rows = [{"ind": ind, "latitude": north, "longitude": east} for north, east in spots for ind in range(5)]

@@ -87,6 +87,11 @@ def test_only_the_json_files_of_the_first_partition_are_read(spark, tmp_path):
     assert_same_rows(read_topic(spark, str(tmp_path), GEO).select("ind"), [(0,), (1,)])
 
 
+def test_an_archived_line_with_line_breaks_stays_one_record(spark, tmp_path):
+    land_lines(line_archive(spark, [(0, GEO.topic, '{\r\n"ind": 1\n}')]), str(tmp_path))
+    assert rows_of(read_topic(spark, str(tmp_path), GEO), "ind") == [(1,)]
+
+
 def test_no_topic_name_leads_out_of_the_topics_folder(spark, tmp_path):
     # Hostile topic names, made up for the test.
     lines = line_archive(spark, [(0, topic, {"index": 1}) for topic in ("..", "../../elsewhere", "", PIN.topic)])

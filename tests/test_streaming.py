@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from corkboard.analytics.quality import rows_per_post
-from corkboard.plans import streams, streams_sql
+from corkboard.plans import streams_sql
 from corkboard.plans.common_sql import statement
 from corkboard.records import GEO, KINDS, PIN, USER
 from corkboard.session import RECOMMENDED_SETTINGS, run_side_by_side
@@ -71,9 +71,9 @@ def after_crashes(spark, datasets, tmp_path_factory):
     }
     commit, crashed = Table.commit, set()
 
-    def commit_and_crash(table, write, label):
+    def commit_and_crash(table, write, label=None):
         commit(table, write, label)
-        if (table.folder.path, label) not in crashed:
+        if label and (table.folder.path, label) not in crashed:
             crashed.add((table.folder.path, label))
             raise SimulatedCrash("simulated crash")
 
@@ -102,10 +102,22 @@ def test_neither_batches_nor_crashes_change_the_result(spark, datasets, after_cr
     assert_matches_sql(read(spark, f"{after_crashes}/{job.__name__}"), sql, datasets["odd"])
 
 
-def test_a_large_unsorted_archive_is_replayed_in_bounded_parts_and_in_order(spark, datasets, monkeypatch):
+def test_a_large_unsorted_archive_is_replayed_in_order_across_a_crash(spark, datasets, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "RECORDS_PER_PARTITION", 20)
-    assert len(list(replay.deliveries(spark, Dataset(spark, datasets["odd"]).stream_path))) == 3
-    traffic = streams.stream_route_traffic(spark, datasets["odd"])
+    archive, table, starts = Dataset(spark, datasets["odd"]).stream_path, f"{tmp_path}/table", []
+
+    def start(records):
+        starts.append(records)
+        if len(starts) == 2:
+            raise SimulatedCrash
+        return windows.monitor_routes(records, table, f"{tmp_path}/checkpoint")
+
+    with pytest.raises(SimulatedCrash):
+        replay.replay(spark, archive, start, folder=f"{tmp_path}/parts")
+    replay.replay(spark, archive, start, folder=f"{tmp_path}/parts")
+
+    assert len(starts) == 4
+    traffic = windows.route_traffic_table(spark, table).read()
     assert_matches_sql(traffic, streams_sql.STREAM_ROUTE_TRAFFIC, datasets["odd"])
 
 
