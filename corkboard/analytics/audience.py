@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.analytics.posts import attributed
+from corkboard.analytics.posts import attributed, busy_posts
 from corkboard.functions.times import utc_year
 
 # A sketch has 2 ** 14 registers: 16 KiB at most, and a standard error of 0.8%.
@@ -14,10 +14,11 @@ SKETCH_BITS = 14
 
 def poster_sketches(pins: DataFrame, geo: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """One ``sketch`` of the poster names for each ``country`` and ``post_year``."""
+    pins = attributed(pins)
     # Hashes are narrower to shuffle than names, and the sketch would skip an empty name.
-    posters = attributed(pins).select("ind", F.xxhash64("poster_name").alias("poster")).distinct()
+    posters = pins.select("ind", F.xxhash64("poster_name").alias("poster")).distinct()
     places = geo.select("ind", "country", utc_year(F.col("timestamp")).alias("post_year")).dropna().distinct()
-    placed = posters.join(places, "ind").groupBy("country", "post_year")
+    placed = busy_posts(pins).join(posters, places).groupBy("country", "post_year")
     return placed.agg(F.hll_sketch_agg("poster", sketch_bits).alias("sketch"))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.analytics.pairs import pin_geo_pairs, summed_over_posts
-from corkboard.analytics.posts import categorized, identified, post_years, with_post_time
+from corkboard.analytics.posts import busy_posts, categorized, identified, post_years, with_post_time
 from corkboard.analytics.reports import POST_YEARS
 from corkboard.functions.ages import AGE_LABELS, OTHER_AGES, age_group
 from corkboard.functions.text import without_marker
 from corkboard.functions.times import Years, in_years, month_number, utc_date
-from corkboard.operators.joins import HotKeys, union_all
+from corkboard.operators.joins import union_all
 from corkboard.operators.ranking import leader, top_rows
 from corkboard.operators.sampling import SEED, sample_posts
 
@@ -65,7 +65,7 @@ def distinct_post_cube(pins: DataFrame, geo: DataFrame, users: DataFrame) -> Dat
     age_flags = users.groupBy("ind").agg(
         *(F.bool_or(age_group(F.col("age")) == label).alias(label) for label in AGE_LABELS)
     )
-    hot_posts = HotKeys.of(pins, ["ind"])
+    hot_posts = busy_posts(identified(pins))
     placed = hot_posts.join(identified(pins).select("ind", "category", "poster_name").distinct(), countries, "left")
     reach = hot_posts.join(placed, age_flags, "left").fillna({OTHER_AGES: True})
 

@@ -12,15 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.analytics.posts import busy_posts
 from corkboard.functions.ages import OTHER_AGES, age_group
 from corkboard.functions.times import utc_year
 from corkboard.operators.joins import count_pairs, tally
 
+# Tallied by these pin columns, a post has few rows however often it came. By others, such as the poster,
+# it can have as many as it has records, and the work of joining them has to be spread.
+_COARSE_COLUMNS = {"category", "follower_count", "is_image_or_video"}
+
 
 def _pairs(pins: DataFrame, partners: DataFrame, columns: Sequence[str]) -> DataFrame:
     of_partner = [name for name in columns if name in partners.columns]
     of_pin = [name for name in columns if name not in of_partner]
-    return count_pairs(tally(pins, *of_pin), tally(partners, *of_partner))
+    hot_posts = None if _COARSE_COLUMNS.issuperset(of_pin) else busy_posts(pins)
+    return count_pairs(tally(pins, *of_pin), tally(partners, *of_partner), hot_posts)
 
 
 def pin_geo_pairs(pins: DataFrame, geo: DataFrame, *columns: str) -> DataFrame:

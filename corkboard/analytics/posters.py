@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.analytics.posts import attributed, post_years, with_post_time
+from corkboard.analytics.posts import attributed, busy_posts, post_years, with_post_time
 from corkboard.analytics.reports import JOIN_YEARS
 from corkboard.functions.times import Years, in_years, utc_year
 from corkboard.operators.decoding import decode_stream
@@ -45,7 +45,7 @@ def poster_profiles(pins: DataFrame, geo: DataFrame) -> DataFrame:
     interest = by_category.groupBy("poster_name").agg(leader("category", "posts").alias("main_category"))
 
     places = geo.groupBy("ind", "country").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    placed = pins.select("ind", "poster_name").distinct().join(places, "ind", "left")
+    placed = busy_posts(pins).join(pins.select("ind", "poster_name").distinct(), places, "left")
     reach = placed.groupBy("poster_name").agg(
         F.count_distinct("country").alias("countries"),
         F.min("first").alias("first_post_at"),
@@ -85,9 +85,8 @@ def cohort_activity(geo: DataFrame, users: DataFrame, years: Years = JOIN_YEARS)
     joiners = named.where(in_years("join_year", years))
     cohorts = joiners.groupBy("join_year").agg(F.count_distinct(*person).alias("cohort_people"))
     active = (
-        joiners.select("ind", "join_year", *person)
-        .distinct()
-        .join(post_years(geo), "ind")
+        busy_posts(users)
+        .join(joiners.select("ind", "join_year", *person).distinct(), post_years(geo))
         .withColumn("years_after", F.col("post_year") - F.col("join_year"))
         .where(F.col("years_after") >= 0)
         .groupBy("join_year", "years_after")

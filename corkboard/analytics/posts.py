@@ -14,6 +14,9 @@ from corkboard.operators.ranking import greatest_row
 # Of a post's pins the one with the most followers is kept; the other columns break ties.
 PIN_PREFERENCE = ("follower_count", *(name for name in PIN_COLUMNS if name not in ("ind", "follower_count")))
 
+# Each version of a post meets each of its places or users in a join, so fewer fit a task than of other rows.
+VERSIONS_PER_TASK = 10_000
+
 
 def identified(records: DataFrame) -> DataFrame:
     """The records that have a post id."""
@@ -30,6 +33,11 @@ def categorized(pins: DataFrame) -> DataFrame:
     return identified(pins).where(F.col("category").isNotNull())
 
 
+def busy_posts(records: DataFrame) -> HotKeys:
+    """The posts with so many records that a join by post has to spread them."""
+    return HotKeys.of(records, ["ind"], VERSIONS_PER_TASK)
+
+
 def unpacked_coordinates() -> tuple[Column, Column]:
     """``latitude`` and ``longitude`` of a cleaned geo record."""
     return F.get("coordinates", 0).alias("latitude"), F.get("coordinates", 1).alias("longitude")
@@ -43,7 +51,7 @@ def post_years(geo: DataFrame) -> DataFrame:
 def with_post_time(pins: DataFrame, geo: DataFrame, *columns: str) -> DataFrame:
     """The different ``ind`` and ``columns`` of pins, with the post's earliest time as ``posted_at``, if any."""
     times = geo.groupBy("ind").agg(F.min("timestamp").alias("posted_at"))
-    return HotKeys.of(pins, ["ind"]).join(pins.select("ind", *columns).distinct(), times, "left")
+    return busy_posts(pins).join(pins.select("ind", *columns).distinct(), times, "left")
 
 
 def best_pins(pins: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def tag_pairs(pins: DataFrame, min_posts: int = 3, tags_per_task: int = TAGS_PER
         usable.select("ind", *(F.col(name).alias(f"{name}_{side}") for name in ("tag", "posts", "mask")))
         for side in "ab"
     )
-    together = HotKeys(lengths, tags_per_task).join(a, b).where(F.col("tag_a") < F.col("tag_b"))
+    together = HotKeys.from_sizes(lengths, tags_per_task).join(a, b).where(F.col("tag_a") < F.col("tag_b"))
     in_longest = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     pairs = together.groupBy("tag_a", "tag_b", "posts_a", "posts_b").agg(
         (F.count("*") + F.max(in_longest)).alias("posts")

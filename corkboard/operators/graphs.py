@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.operators.joins import HotKeys, union_all
+from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, union_all
 from corkboard.sources.scratch import materialize, materialize_and_measure
 
 # PageRank steps that run as one Spark job before their result is stored and tested for convergence.
@@ -22,34 +22,48 @@ def _precedence(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _with_merged(rows: DataFrame, column: str, merge: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add ``merged_<column>``: the component that ``merge`` gives the node in ``column``, or else that node."""
+    targets = merge.select(F.col("node").alias("hub"), F.col("component").alias("target"))
+    found = hubs.join(rows.withColumn("hub", F.col(column)), targets, "left")
+    return found.select(*rows.columns, F.coalesce("target", column).alias(f"merged_{column}"))
+
+
+def _merge_neighbours(links: DataFrame, links_per_task: int) -> tuple[DataFrame, HotKeys]:
+    """Each ``node`` with the first of itself and its neighbours as ``component``, and the nodes that are hubs."""
+    first = F.min(F.least(_precedence("src"), _precedence("dst")))["node"]
+    neighbours = _both_directions(links).groupBy(F.col("src").alias("node"))
+    merge = neighbours.agg(first.alias("component"), F.count("*").alias("count"))
+    merge, measured = materialize_and_measure(merge, most_links=F.max("count"))
+    if measured["most_links"] <= links_per_task:
+        return merge, HotKeys(["hub"])
+    return merge, HotKeys.from_sizes(merge.select(F.col("node").alias("hub"), "count"), links_per_task)
+
+
+def connected_components(links: DataFrame, links_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another; direction doesn't matter.
 
     ``component`` is some node of the component. Each pass merges every node into the first of its
     neighbours and keeps only the links between different merged nodes, so passes get cheaper and a chain
-    takes about as many as the logarithm of its length. Every join is between stored tables, which lets
-    adaptive execution split the partitions of nodes with very many links.
+    takes about as many as the logarithm of its length. The merges are then followed from last to first.
     """
-    merges = []
+    passes = []
     while True:
         between = links.where(F.col("src") != F.col("dst"))
         undirected = between.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         links, measured = materialize_and_measure(undirected.distinct(), links=F.count("*"))
         if not measured["links"]:
             break
-        first = F.min(F.least(_precedence("src"), _precedence("dst")))["node"]
-        merge = materialize(
-            _both_directions(links).groupBy(F.col("src").alias("node")).agg(first.alias("component"))
-        )
-        merges.append(merge)
-        for end in ("src", "dst"):
-            links = links.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-
-    components = merges.pop() if merges else links.toDF("node", "component")
-    for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "later"), "component", "left")
-        components = followed.select("node", F.coalesce("later", "component").alias("component"))
-    return components
+        merge, hubs = _merge_neighbours(links, links_per_task)
+        passes.append((merge, hubs))
+        moved = _with_merged(_with_merged(links, "src", merge, hubs), "dst", merge, hubs)
+        links = moved.select("merged_src", "merged_dst").toDF("src", "dst")
+
+    components = passes.pop()[0] if passes else links.toDF("node", "component")
+    for merge, hubs in reversed(passes):
+        followed = _with_merged(merge, "component", components, hubs)
+        components = followed.select("node", F.col("merged_component").alias("component"))
+    return components.select("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:

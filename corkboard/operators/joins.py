@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,65 +28,54 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
-def tally(records: DataFrame, *columns: str | Column) -> DataFrame:
-    """How many records each post has with each value of ``columns``, in the column ``copies``."""
-    return records.groupBy("ind", *columns).agg(F.count("*").alias("copies"))
-
-
-def count_pairs(pins: DataFrame, partners: DataFrame) -> DataFrame:
-    """Left-join two tallies by post. ``pairs`` is the number of rows that joining the records would give.
-
-    A post that was delivered a million times on each side gives one row here instead of a trillion.
-    A pin without a partner, or without an id, counts once, with null partner columns.
-    """
-    # Pins without an id match nothing, but would all be shuffled to the same task.
-    spread = pins.withColumn("_part", F.when(F.col("ind").isNull(), F.hash(*pins.columns)).otherwise(0))
-    matchable = partners.withColumn("_part", F.when(F.col("ind").isNotNull(), 0))
-    joined = spread.join(matchable.withColumnRenamed("copies", "partners"), ["ind", "_part"], "left")
-    pairs = F.col("copies") * F.coalesce("partners", F.lit(1))
-    return joined.withColumn("pairs", pairs).drop("copies", "partners", "_part")
+def sampled_share(rows_per_task: int) -> float:
+    """A share of rows that is enough to tell which keys have more than ``rows_per_task``."""
+    return min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_task)
 
 
+@dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that have too many rows for one task, and a join that spreads them.
+    """The values of the columns ``on`` that have too many rows for one task, and a join that spreads them.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and it looks
     at input bytes, not at the rows that come out. This is for the other cases, such as a join with
-    per-key totals. ``sizes`` has the key columns and a ``count``; it decides where rows are joined and
-    nothing else, so estimates will do.
+    per-key totals. ``parts`` lists each hot key with its number of ``_parts``, or is None if no key is hot.
+    It decides where rows are joined and nothing else, so estimates will do.
     """
 
-    def __init__(self, sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK):
-        self.on = [name for name in sizes.columns if name != "count"]
+    on: list[str]
+    parts: DataFrame | None = None
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
+        """The hot keys in a table of key columns and a ``count``."""
+        on = sizes.drop("count").columns
         parts = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_PARTS)).alias("_parts")
-        hot = sizes.where(F.col("count") > rows_per_task).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        hot = sizes.where(F.col("count") > rows_per_task).orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
         # Stored, because both sides of a join must see the same list even if a task is run again.
-        self.parts = None if hot.isEmpty() else materialize(hot.select(*self.on, parts))
-
-    @staticmethod
-    def sampled_share(rows_per_task: int) -> float:
-        """A share of rows that is enough to tell which keys are hot."""
-        return min(1.0, _SAMPLED_ROWS_PER_PART / rows_per_task)
+        return cls(on, None if hot.isEmpty() else materialize(hot.select(*on, parts)))
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
         """Find the hot keys of ``rows`` in a sample of their key columns."""
-        fraction = cls.sampled_share(rows_per_task)
-        sample = rows.select(*on).sample(fraction, seed=0).dropna()
-        return cls(sample.groupBy(*on).agg((F.count("*") / fraction).alias("count")), rows_per_task)
+        share = sampled_share(rows_per_task)
+        sample = rows.select(*on).sample(share, seed=0)
+        return cls.from_sizes(sample.groupBy(*on).agg((F.count("*") / share).alias("count")), rows_per_task)
 
     def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join that deals out a hot key's ``rows`` and copies only its ``partners``.
-
-        Rows are dealt by their content, so reduce equal rows to one first.
-        """
+        """An inner or left join that deals out a hot key's ``rows`` and copies only its ``partners``."""
         if self.parts is None:
             return rows.join(partners, self.on, how)
         return self.deal(rows).join(self.copy(partners), [*self.on, "_part"], how).drop("_part")
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Add ``_part``, one of the parts of each row's key. A key that isn't hot has only part 0."""
-        return self._with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_parts").alias("_part"))
+        """Add ``_part``, one of the parts of each row's key. It goes by content, so reduce equal rows first.
+
+        A key that isn't hot has only part 0. Null keys match nothing, so their rows go to any part.
+        """
+        content, unmatchable = F.xxhash64(*rows.columns), reduce(or_, map(F.isnull, self.on))
+        part = F.when(unmatchable, content).otherwise(F.pmod(content, "_parts"))
+        return self._with_parts(rows).select(*rows.columns, part.alias("_part"))
 
     def copy(self, partners: DataFrame) -> DataFrame:
         """Repeat each row for every ``_part`` of its key."""
@@ -103,3 +94,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     ``rows`` is read three times, so pass a stored table. Keys must not be null.
     """
     return HotKeys.of(rows, keys).join(rows, rows.groupBy(*keys).agg(*totals))
+
+
+def tally(records: DataFrame, *columns: str | Column) -> DataFrame:
+    """How many records each post has with each value of ``columns``, in the column ``copies``."""
+    return records.groupBy("ind", *columns).agg(F.count("*").alias("copies"))
+
+
+def count_pairs(pins: DataFrame, partners: DataFrame, hot_posts: HotKeys | None = None) -> DataFrame:
+    """Left-join two tallies by post. ``pairs`` is the number of rows that joining the records would give.
+
+    A post that was delivered a million times on each side gives one row here instead of a trillion.
+    A pin without a partner, or without an id, counts once, with null partner columns.
+    """
+    # Even without hot posts the pins are dealt, or all those without an id would go to the same task.
+    hot_posts = hot_posts or HotKeys(["ind"])
+    copied = hot_posts.copy(partners.withColumnRenamed("copies", "partners"))
+    joined = hot_posts.deal(pins).join(copied, ["ind", "_part"], "left")
+    pairs = F.col("copies") * F.coalesce("partners", F.lit(1))
+    return joined.withColumn("pairs", pairs).drop("copies", "partners", "_part")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corkboard.analytics.posts import identified
 from corkboard.functions.times import interval, micros, time_slot
 from corkboard.operators.decoding import decode_stream, stream_post_ids
-from corkboard.operators.joins import ROWS_PER_TASK, HotKeys
+from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, sampled_share
 from corkboard.records import GEO, KINDS, PIN, STREAM_RECORD, USER, RecordKind
 from corkboard.sources.stream import DISORDER
 from corkboard.sources.tables import AppendTable, SnapshotTable
@@ -24,14 +24,14 @@ _ASSEMBLED = {PIN: ("category", "follower_count"), GEO: ("country", "timestamp")
 _WAITS_PER_SLOT = 6
 
 
-def _busy_posts(traffic: DataFrame, checkpoint: str, pins_per_task: int) -> HotKeys:
+def _kept_busy_posts(traffic: DataFrame, checkpoint: str, pins_per_task: int) -> HotKeys:
     """The join's state is laid out by these, so they are measured once and then kept with its checkpoint."""
-    fraction = HotKeys.sampled_share(pins_per_task)
-    sample = identified(decode_stream(traffic.sample(fraction, seed=0), PIN))
-    sizes = sample.groupBy("ind").agg((F.count("*") / fraction).alias("count"))
+    share = sampled_share(pins_per_task)
+    sample = identified(decode_stream(traffic.sample(share, seed=0), PIN))
+    sizes = sample.groupBy("ind").agg((F.count("*") / share).alias("count"))
     kept = SnapshotTable(traffic.sparkSession, f"{checkpoint}/busy_posts")
     kept.replace(sizes.where(F.col("count") > pins_per_task), label="first-start")
-    return HotKeys(kept.read(sizes.schema), pins_per_task)
+    return HotKeys.from_sizes(kept.read(sizes.schema), pins_per_task)
 
 
 def assemble_posts(
@@ -53,7 +53,7 @@ def assemble_posts(
     """
     if traffic is None:
         traffic = records.sparkSession.createDataFrame([], STREAM_RECORD)
-    posts = _join_records(records, _busy_posts(traffic, checkpoint, pins_per_task), wait, disorder)
+    posts = _join_records(records, _kept_busy_posts(traffic, checkpoint, pins_per_task), wait, disorder)
     return append_stream(posts, table, f"{checkpoint}/progress", every=every)
 
 

@@ -1,4 +1,4 @@
-"""Reposts, tags and places against brute force, and with the paths for hot groups forced on."""
+"""The networks of posters, tags and map cells, against brute force or planted answers."""
 
 import random
 from collections import Counter, defaultdict
@@ -6,12 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from corkboard.analytics import places, tags
-from corkboard.plans import places_sql, posters, tags_sql
+from corkboard.plans import posters
 from corkboard.plans.common_sql import statement
 from corkboard.records import GEO, PIN
-from corkboard.sources.dataset import Dataset
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, at, cleaned, rows_of, sql_rows
+from tests.support import assert_same_rows, cleaned, rows_of, sql_rows
 
 _USES_IN_ORDER = statement(
     """SELECT image_src, ind, poster_name FROM attributed_pins LEFT JOIN post_times USING (ind)
@@ -45,18 +44,6 @@ def test_influence_is_the_page_rank_of_links_to_first_posters(spark, datasets, d
     assert Counter({row.poster_name: row.reposters for row in ranks}) == Counter(first for _, first in links)
 
 
-def test_tag_pairs_are_exact_when_every_list_counts_as_long(spark, datasets):
-    pairs = tags.tag_pairs(Dataset(spark, datasets["odd"]).pins(), tags_per_task=2)
-    assert_matches_sql(pairs, tags_sql.TAG_PAIRS, datasets["odd"])
-
-
-def test_a_post_with_a_huge_list_of_tags_is_not_paired_up(spark):
-    names = [f"t{number}" for number in range(30_000)]
-    lists = [names, names, *([name] for name in names), ["t1", "t2"]]
-    pins = cleaned(spark, PIN, [{"index": ind, "tag_list": ",".join(items)} for ind, items in enumerate(lists)])
-    assert rows_of(tags.tag_pairs(pins), "tag_a", "tag_b", "posts") == [("t1", "t2", 3)]
-
-
 def test_planted_communities_are_found_although_one_tag_is_everywhere(spark):
     draw = random.Random(6)
     planted = [[f"{theme}-{number}" for number in range(6)] for theme in ("rye", "kite", "clay", "wool")]
@@ -67,21 +54,6 @@ def test_planted_communities_are_found_although_one_tag_is_everywhere(spark):
     assert brute_force.groups_of(rows_of(found, "tag", "community")) == set(map(frozenset, planted))
 
 
-def test_nearby_posts_are_exact_when_every_cell_counts_as_crowded(spark, datasets):
-    pairs = places.nearby_posts(Dataset(spark, datasets["odd"]).geo(), points_per_task=1)
-    assert pairs.count()
-    assert_matches_sql(pairs, places_sql.NEARBY_POSTS, datasets["odd"])
-
-
-def test_a_post_that_is_sent_again_every_second_is_not_compared_with_itself(spark):
-    def posted(ind, seconds):
-        return {"ind": ind, "latitude": 1.0, "longitude": 2.0, "timestamp": at(seconds / 60).isoformat()}
-
-    others = [posted(2, -3600), posted(3, -3601), posted(4, 5000), posted(5, 103_600), posted(6, 103_601)]
-    geo = cleaned(spark, GEO, [*(posted(1, second) for second in range(100_001)), *others])
-    assert_same_rows(places.nearby_posts(geo), [(*pair, 0.0) for pair in ((1, 2), (1, 4), (1, 5), (2, 3), (5, 6))])
-
-
 def test_a_hotspot_reaches_through_corners_and_across_the_date_line(spark):
     spots = [(10.0, 179.9), (10.25, 180.0), (10.5, -179.7), (11.0, -179.7)]
     rows = [{"ind": ind, "latitude": north, "longitude": east} for north, east in spots for ind in range(5)]

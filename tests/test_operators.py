@@ -36,6 +36,7 @@ def test_a_join_that_spreads_hot_keys_gives_the_rows_of_a_plain_join(spark, how)
     assert_same_rows(hot.join(rows, partners, how), rows.join(partners, "key", how))
     parts = Counter(rows_of(hot.deal(rows).where("key = 7"), "_part"))
     assert len(parts) == 7 and max(parts.values()) < 70
+    assert hot.deal(rows).where("key IS NULL").select("_part").distinct().count() == 100
     assert hot.copy(partners).where("key = 3").count() == 1
 
 
@@ -127,7 +128,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     hub = [(1000, leaf) for leaf in range(1001, 1300)]
     scattered = [tuple(draw.sample(range(2000, 2300), 2)) for _ in range(150)]
     links = chain + hub + scattered + hub[:5]
-    found = connected_components(table(spark, [*links, (9999, 9999), (5, None)], LINKS))
+    found = connected_components(table(spark, [*links, (9999, 9999), (5, None)], LINKS), links_per_task=50)
     assert brute_force.groups_of(rows_of(found, "node", "component")) == brute_force.components(links)
 
 
