@@ -24,16 +24,21 @@ from corkboard.records import KINDS, TOPIC_PARTITION, RecordKind
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "__end_of_text"
 
+# A control character or a backslash that starts no escape, either of which may break off a string.
+_BREAK_IN_STRING = r'[\x00-\x1f\\](?!["\\/bfnrt]|u\p{XDigit}{4})'
+
 
 def _with_object(rows: DataFrame, text: Column, shape: DataType, name: str) -> DataFrame:
     """Add the column ``name``: ``text`` parsed as ``shape``, or null unless it is one JSON object in UTF-8.
 
     ``from_json`` stops at the first closing brace and would accept whatever follows. Parsing the text as
-    the first of two array items makes it read to the end.
+    the first of two array items makes it read to the end. It also takes a string that breaks off for a bad
+    field and reads on, so the few texts in which one might are checked a second time.
     """
     framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_END}":true}}]'))
     items = F.col(name)
-    complete = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+    strings_are_whole = ~text.rlike(_BREAK_IN_STRING) | F.json_array_length(framed).isNotNull()
+    complete = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull() & strings_are_whole
     parsed = rows.withColumn(name, F.from_json(framed, ArrayType(shape), _STANDARD_JSON))
     # Filters aren't pushed through a generator, so they can't make Spark parse the text a second time.
     return parsed.withColumn(name, F.explode_outer(F.when(complete, F.slice(items, 1, 1))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,6 @@ from corkboard.records import PIN, RecordKind
 # The seed that the producers draw with.
 SEED = 100
 
-_NUMBERING_BANDS = 2**16
-
 
 def sample_posts(records: DataFrame, one_in: int, seed: int = SEED) -> DataFrame:
     """The records of about one post in ``one_in``. Equal seeds choose the same posts in every table."""
@@ -35,7 +34,8 @@ def draw_posts(sources: Mapping[RecordKind, DataFrame], draws: int | None = None
     if draws and not population:
         raise ValueError("there are no pins to draw from")
 
-    band = F.pmod(F.xxhash64("ind"), _NUMBERING_BANDS)
+    # With as many bands as ids in each, no task sorts more than the square root of the population.
+    band = F.pmod(F.xxhash64("ind"), math.isqrt(population) + 1)
     numbered = with_running_total(ids, [], band, ["ind"], F.lit(1))
     picks = ids.sparkSession.range(1, draws + 1).select(
         F.col("id").alias("draw_no"),

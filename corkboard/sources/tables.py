@@ -43,6 +43,7 @@ class Table:
         return [Commit(int(name[1]), name[2], f"{self.folder.path}/{name[0]}") for name in names]
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return bool(self.commits())
 
     def commit(self, write: Callable[[str], None], label: str | None = None) -> None:
@@ -83,6 +84,7 @@ class AppendTable(Table):
     """A table that only grows. New columns may appear in later appends; earlier rows read them as null."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, unless ``label`` is published."""
         self.commit(rows.write.parquet, label)
 
 
@@ -90,6 +92,7 @@ class SnapshotTable(Table):
     """A table whose rows are replaced as a whole. The new rows may be computed from the current ones."""
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the current rows, unless ``label`` is published."""
         self.commit(rows.write.parquet, label)
 
     def current(self) -> list[Commit]:
@@ -111,6 +114,7 @@ class UpsertTable(Table):
         self.version = version
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Let ``rows``, whose keys may repeat, replace those of a lower version, unless ``label`` is published."""
         commits = self.commits()
         if commits and self._holds_all_rows(commits[-1].number + 1):
             rows = rows.unionByName(super().read(rows.schema))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corkboard.analytics.pairs import pin_user_pairs
+from corkboard.analytics.pairs import pin_user_pairs, summed_over_posts
 from corkboard.analytics.report_changes import LEDGER_SCHEMA, count_changes, ledger_entries
-from corkboard.analytics.reports import category_by_age_group
 from corkboard.operators.decoding import decode_stream
 from corkboard.records import GEO, PIN
 from corkboard.sources.tables import AppendTable, SnapshotTable
@@ -50,13 +49,14 @@ def follow_category_by_age_group(
 ) -> StreamingQuery:
     """Keep the category-by-age report in the snapshot table at ``table``, with ages from the stored ``users``.
 
-    Each batch goes through the batch report, which tallies its pins before the join; a stream-static join
-    would send all copies of a pin to one task.
+    Each batch goes through the join of the batch report, which tallies its pins first; a stream-static
+    join would send all copies of a pin to one task.
     """
     report = SnapshotTable(records.sparkSession, table)
 
     def update(pins: DataFrame, label: str) -> None:
         their_users = users.join(pins.select("ind").distinct(), "ind", "left_semi")
-        _add_counts(report, category_by_age_group(pin_user_pairs(pins, their_users, "category", "age_group")), label)
+        counts = summed_over_posts(pin_user_pairs(pins, their_users, "category", "age_group"))
+        _add_counts(report, counts.withColumnRenamed("pairs", "category_count"), label)
 
     return for_each_batch(decode_stream(records, PIN).select("ind", "category"), checkpoint, update, every=every)

@@ -19,6 +19,8 @@ NOT_ONE_OBJECT = [
     b"{'ind': 1}",
     b'{"ind": 1, "age": NaN}',
     b'{"ind": 1, "first_name": "a\\qb"}',
+    b'{"first_name": "a\\q, "ind": 1}',
+    b'{"first_name": "a\t, "ind": 1}',
     b'{"ind": 1, "first_name": "\xff"}',
     b"null",
     b"7",
