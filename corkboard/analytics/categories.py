@@ -9,7 +9,7 @@ from corkboard.analytics.pairs import pin_geo_pairs, summed_over_posts
 from corkboard.analytics.posts import busy_posts, categorized, identified, post_years, with_post_time
 from corkboard.analytics.reports import POST_YEARS
 from corkboard.functions.ages import AGE_LABELS, OTHER_AGES, age_group
-from corkboard.functions.text import without_marker
+from corkboard.functions.text import ERROR_MARKER
 from corkboard.functions.times import Years, in_years, month_number, utc_date
 from corkboard.operators.joins import union_all
 from corkboard.operators.ranking import leader, top_rows
@@ -92,7 +92,8 @@ def media_mix(raw_pins: DataFrame) -> DataFrame:
     }
     posts = (
         raw_pins.where(F.col("index").isNotNull())
-        .groupBy("index", without_marker(F.col("category")).alias("category"))
+        .replace(ERROR_MARKER, None, "category")
+        .groupBy("index", "category")
         .agg(*(F.bool_or(flag).alias(name) for name, flag in flags.items()))
     )
     counts = posts.groupBy("category").agg(

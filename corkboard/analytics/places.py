@@ -39,7 +39,9 @@ def map_cell(cells_per_degree: int = 1) -> list[Column]:
 def grid_density(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Different posts in each cell of a one-degree grid, with the cell's leading category."""
     keys = ["cell_lat", "cell_lon"]
+    # No cell is null, but saying so gives both uses of ``visits`` the same filters, and so one scan and shuffle.
     visits = located(geo).select("ind", *map_cell()).toDF("ind", *keys).distinct()
+    visits = visits.where("cell_lat IS NOT NULL AND cell_lon IS NOT NULL")
     density = visits.groupBy(*keys).agg(F.count("*").alias("posts"))
     categories = categorized(pins).select("ind", "category").distinct()
     by_category = visits.join(categories, "ind").groupBy(*keys, "category").count()
@@ -83,11 +85,11 @@ def _telling_points(geo: DataFrame, within: timedelta) -> DataFrame:
     Of a post's records at one place in one slot of length ``within``, only the first and the last are
     needed: whatever is near a record between them is near one of them.
     """
-    timed = located(geo, "timestamp").where(F.col("timestamp").isNotNull())
-    time = F.unix_micros("timestamp")
+    time = F.col("time")
+    timed = located(geo, "timestamp").withColumn("time", F.unix_micros("timestamp"))
     slots = timed.groupBy("ind", "latitude", "longitude", time - F.pmod(time, max(micros(within), 1)))
     ends = slots.agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
-    return ends.select("ind", "latitude", "longitude", F.explode("times").alias("time"))
+    return ends.select("ind", "latitude", "longitude", F.explode("times").alias("time")).where(time.isNotNull())
 
 
 def nearby_posts(
@@ -137,7 +139,7 @@ def daily_spikes(geo: DataFrame, days: int = 28, factor: int = 3, min_posts: int
     # A country's window has one row per calendar day.
     preceding = Window.partitionBy("country").orderBy(F.unix_date("post_date")).rangeBetween(-days, -1)
     earlier = f"posts_{days}_days_before"
-    compared = daily.where(F.col("post_date").isNotNull()).withColumn(
-        earlier, F.coalesce(F.sum("posts").over(preceding), F.lit(0))
-    )
-    return compared.where((F.col("posts") >= min_posts) & (days * F.col("posts") > factor * F.col(earlier)))
+    compared = daily.withColumn(earlier, F.coalesce(F.sum("posts").over(preceding), F.lit(0)))
+    is_spike = (F.col("posts") >= min_posts) & (days * F.col("posts") > factor * F.col(earlier))
+    # Dropping the unknown dates any sooner would parse every time twice.
+    return compared.where(is_spike & F.col("post_date").isNotNull())

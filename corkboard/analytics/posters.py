@@ -21,6 +21,9 @@ from corkboard.session import shuffle_partitions
 
 SESSION_GAP = timedelta(minutes=30)
 
+# Keeps the quantile sketch that finds the cuts small.
+_MOST_STRETCHES = 4096
+
 
 def top_poster_by_country(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Each country's poster with the highest single follower count, and the country's rank by that count."""
@@ -65,7 +68,7 @@ def follower_history(records: DataFrame, stretches: int | None = None) -> DataFr
 
     The archive is cut into ``stretches`` of equal size, by default four for each shuffle partition.
     """
-    stretches = stretches or 4 * shuffle_partitions(records.sparkSession)
+    stretches = stretches or min(4 * shuffle_partitions(records.sparkSession), _MOST_STRETCHES)
     cuts = even_cuts(records, F.col("sequence_number"), stretches)
     pins = decode_stream(records, PIN, keep=["sequence_number", "arrived_at"])
     counted = pins.dropna(subset=["poster_name", "follower_count"])

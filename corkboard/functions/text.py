@@ -13,11 +13,6 @@ _PATH = r"/\S+"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def without_marker(text: Column) -> Column:
-    """Null where the whole cell is the error marker, otherwise the cell."""
-    return F.when(text != ERROR_MARKER, text)
-
-
 def first_path(text: Column) -> Column:
     """The first path in ``text``, or empty text if there is none."""
     return F.regexp_extract(text, _PATH, 0)

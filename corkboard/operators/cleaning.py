@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from corkboard.functions.followers import literal_follower_count
-from corkboard.functions.text import first_path, without_marker
+from corkboard.functions.text import ERROR_MARKER, first_path
 from corkboard.functions.times import parse_iso_time
 from corkboard.records import GEO, PIN, USER, RecordKind
 
@@ -37,14 +37,12 @@ NAME_SEPARATOR = "  "
 
 def clean_pins(raw: DataFrame) -> DataFrame:
     """Null the error marker in all text, read follower counts and reduce ``save_location`` to its path."""
-    cells = {
-        field.name: without_marker(raw[field.name]) if field.dataType == StringType() else raw[field.name]
-        for field in raw.schema
+    converted = {
+        "ind": F.col(PIN.id_field).try_cast("bigint"),
+        "follower_count": literal_follower_count(F.col("follower_count")),
+        "save_location": first_path(F.col("save_location")),
     }
-    cells["ind"] = cells[PIN.id_field].try_cast("bigint")
-    cells["follower_count"] = literal_follower_count(cells["follower_count"])
-    cells["save_location"] = first_path(cells["save_location"])
-    return raw.select(*(cells[name].alias(name) for name in (*PIN_COLUMNS, *_undeclared(raw, PIN))))
+    return raw.replace(ERROR_MARKER, None).withColumns(converted).select(*PIN_COLUMNS, *_undeclared(raw, PIN))
 
 
 def clean_geo(raw: DataFrame) -> DataFrame:
