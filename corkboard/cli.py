@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -18,7 +19,7 @@ from corkboard.records import GEO, KINDS, PIN, TOPIC_LINE, USER, RecordKind
 from corkboard.session import build_session
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.stream import open_connector, open_record_files, read_records
-from corkboard.streaming import assembly, ingest, live_reports, windows
+from corkboard.streaming import alerts, assembly, ingest, live_reports, windows
 from corkboard.streaming.replay import replay
 
 # Each takes a stream of records, a table, a checkpoint and a trigger interval.
@@ -31,7 +32,7 @@ STREAM_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "late-geo": windows.set_aside_late_geo,
     "trending-tags": windows.rank_trending_tags,
     "assembled-posts": assembly.assemble_posts,
-    "incomplete-posts": assembly.alert_on_incomplete_posts,
+    "incomplete-posts": alerts.alert_on_incomplete_posts,
     "category-by-country": live_reports.follow_category_by_country,
     "category-by-age-group": live_reports.follow_category_by_age_group,
 }
@@ -119,6 +120,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.traffic:
         options["traffic"] = read_records(spark, args.traffic)
     _follow(spark, args, partial(STREAM_JOBS[args.job], **options))
+    if args.replay and args.job == "incomplete-posts":
+        alerts.IncompletePostAlerts(spark, args.table).close()
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -198,7 +201,7 @@ def _conflict(args: Namespace) -> str | None:
         return f"there is no query {args.name!r}; see 'corkboard list'"
     if args.command == "publish" and not (args.topics or args.stream):
         return "publish needs --topics, --stream or both"
-    if args.command in ("ingest", "stream") and args.replay and args.every:
+    if args.command in ("ingest", "ingest-kind", "stream") and args.replay and args.every:
         return "a replay stops at the end of its archive, so it takes no --every"
     if args.command == "stream" and bool(args.users) != (args.job == "category-by-age-group"):
         return "category-by-age-group needs --users, and no other job takes it"
@@ -217,4 +220,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("corkboard").setLevel(logging.INFO)
         args.run(build_session(f"corkboard {args.command}", dict(args.conf)), args)

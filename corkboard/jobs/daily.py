@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from corkboard.operators.joins import union_all
 from corkboard.records import GEO, KINDS, PIN, USER, RecordKind
 from corkboard.session import run_side_by_side
 from corkboard.sources.folders import Folder
-from corkboard.sources.scratch import materialize
+from corkboard.sources.scratch import materialize, materialize_and_measure
 from corkboard.sources.tables import SnapshotTable
 from corkboard.sources.topics import read_topic
 
@@ -24,6 +25,8 @@ _REPORT_INPUTS = {
     USER: ("ind", "age", "date_joined"),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def standard_reports(pins: DataFrame, geo: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """The eight reports over cleaned records, by name. Six of them share two joins, which run right away."""
@@ -53,7 +56,10 @@ def run_daily_reports(spark: SparkSession, topics_root: str, output: str) -> Non
     """
 
     def cleaned(kind: RecordKind) -> DataFrame:
-        return materialize(clean(read_topic(spark, topics_root, kind), kind).select(*_REPORT_INPUTS[kind]))
+        records = clean(read_topic(spark, topics_root, kind), kind).select(*_REPORT_INPUTS[kind])
+        records, measured = materialize_and_measure(records, all=F.count("*"), identified=F.count("ind"))
+        _log.info("read %d %s records, %d with a post id", measured["all"], kind.name, measured["identified"])
+        return records
 
     by_name = standard_reports(*run_side_by_side(spark, cleaned, KINDS))
 

@@ -19,7 +19,7 @@ from corkboard.sources.plain_tables import open_table
 from corkboard.sources.scratch import scratch_path
 from corkboard.sources.stream import open_record_files
 from corkboard.sources.tables import SnapshotTable
-from corkboard.streaming import assembly, ingest, live_reports, windows
+from corkboard.streaming import alerts, assembly, ingest, live_reports, windows
 from corkboard.streaming.replay import replay
 
 
@@ -108,7 +108,7 @@ def stream_post_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_incomplete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each post whose three records haven't all arrived within ten minutes."""
-    watch = assembly.IncompletePostAlerts(spark, _run_in_order(assembly.alert_on_incomplete_posts, spark, data_dir))
+    watch = alerts.IncompletePostAlerts(spark, _run_in_order(alerts.alert_on_incomplete_posts, spark, data_dir))
     watch.close()
     return watch.alerts.read()
 

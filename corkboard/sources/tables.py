@@ -10,6 +10,7 @@ deleted: ``superseded`` tells a retention policy what may go.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from corkboard.sources.folders import Folder
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)_(.+)")
 
+_log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     number: int
@@ -51,11 +54,13 @@ class Table:
         label = label or uuid4().hex
         earlier = self.commits()
         if any(commit.label == label for commit in earlier):
+            _log.info("%s already has %s", self.folder.path, label)
             return
         staged = self.folder / f"_staging/{uuid4().hex}"
         write(staged.path)
         number = earlier[-1].number + 1 if earlier else 1
         staged.rename_to(self.folder / f"commit={number:010d}_{label}")
+        _log.info("published commit %d of %s", number, self.folder.path)
 
     def current(self) -> list[Commit]:
         """The commits that hold the current rows."""

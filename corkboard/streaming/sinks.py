@@ -6,11 +6,12 @@ records that are there and stops.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -18,6 +19,8 @@ from corkboard.sources.folders import Folder
 
 StartPosition = Literal["earliest", "latest"]
 
+_log = logging.getLogger(__name__)
+
 
 def _writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
@@ -39,6 +42,7 @@ def append_stream(
     With ``catalog_name`` the table is also registered, and gains any column that ``rows`` has and it
     lacks. Spark's file sink ties a table to one checkpoint for good; ``for_each_batch`` does not.
     """
+    _refuse_new_checkpoint(rows.sparkSession, table, checkpoint)
     writer = _writer(rows, checkpoint, every).format(table_format).options(path=table, mergeSchema=True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,6 +52,12 @@ def append_stream(
     return writer.toTable(catalog_name)
 
 
+def _refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """A file sink skips the batch numbers that it has seen, and a new checkpoint counts from 0 again."""
+    if not Folder(spark, f"{checkpoint}/metadata").exists() and Folder(spark, f"{table}/_spark_metadata").names():
+        raise ValueError(f"{table} was written with another checkpoint, and would silently lose records with this one")
+
+
 def _add_missing_columns(rows: DataFrame, catalog_name: str) -> None:
     spark = rows.sparkSession
     if not spark.catalog.tableExists(catalog_name):
@@ -87,7 +97,10 @@ def for_each_batch(
         # Counting reads the source and advances any state exactly once, whatever ``write`` goes on to do.
         batch.persist()
         try:
-            if batch.count() or number == 0:
+            size = batch.count()
+            _log.info("batch %d of %s has %d rows", number, checkpoint, size)
+            # The first batch is written even if it is empty, so that the tables exist.
+            if size or number == 0:
                 write(batch, f"{checkpoint_id}-{number}")
         finally:
             batch.unpersist()

@@ -11,6 +11,7 @@ from corkboard.records import KINDS, PIN
 from corkboard.session import RECOMMENDED_SETTINGS
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.tables import SnapshotTable
+from corkboard.streaming.alerts import IncompletePostAlerts
 from corkboard.streaming.ingest import ingested_table
 from tests.support import assert_matches_sql, assert_same_rows, settings
 
@@ -34,7 +35,7 @@ def test_a_query_is_shown_or_written(spark, datasets, tmp_path, run, capsys):
     assert_matches_sql(spark.read.orc(f"{tmp_path}/result"), reports_sql.USERS_JOINED_BY_YEAR, datasets["odd"])
 
 
-def test_published_posts_reach_the_same_tables_through_both_lanes_and_the_reports(spark, tmp_path, run):
+def test_published_posts_reach_the_same_tables_through_both_lanes_and_the_reports(spark, tmp_path, run, caplog):
     run("publish --data {data} --draws 60 --topics {out}/landed --stream {out}/stream")
     run("load --topics {out}/landed --tables {out}/loaded --checkpoint {out}/load")
     run("ingest --source {out}/stream --tables {out}/streamed --checkpoint {out}/ingest")
@@ -46,6 +47,7 @@ def test_published_posts_reach_the_same_tables_through_both_lanes_and_the_report
     assert ingested_table(spark, f"{tmp_path}/streamed", PIN).read().count() == 60
     by_country = read_daily_reports(spark, f"{tmp_path}/reports")["category_by_country"]
     assert by_country.agg(F.sum("category_count")).first()[0] > 60
+    assert "read 60 pin records, 60 with a post id" in caplog.messages
 
 
 def test_jobs_over_a_table_of_lines(spark, datasets, tmp_path, run):
@@ -69,6 +71,13 @@ def test_a_stream_job_replays_an_archive(spark, datasets, tmp_path, run):
     assert_matches_sql(report, streams_sql.STREAM_CATEGORY_BY_AGE_GROUP, datasets["odd"])
 
 
+def test_the_end_of_a_replay_closes_all_waits(spark, datasets, tmp_path, run):
+    run("stream incomplete-posts --replay {data}/stream_records.parquet --table {out}/watch --checkpoint {out}/saved")
+    alerts = IncompletePostAlerts(spark, f"{tmp_path}/watch")
+    assert alerts.waiting.read().isEmpty()
+    assert_matches_sql(alerts.alerts.read(), streams_sql.STREAM_INCOMPLETE_POSTS, datasets["odd"])
+
+
 def test_one_kind_is_ingested_into_a_catalog_table_of_another_format(spark, datasets, run):
     run(
         "ingest-kind pin --source {data}/stream_records.parquet --table {out}/pins --checkpoint {out}/checkpoint"

@@ -1,6 +1,6 @@
 """The streaming jobs across batches, restarts and crashes."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -14,12 +14,14 @@ from corkboard.sources.dataset import Dataset
 from corkboard.sources.plain_tables import open_table
 from corkboard.sources.stream import open_record_files
 from corkboard.sources.tables import SnapshotTable, Table
-from corkboard.streaming import assembly, ingest, live_reports, replay, windows
+from corkboard.streaming import alerts, assembly, ingest, live_reports, replay, windows
 from tests.support import assert_matches_sql, assert_same_rows, at, deliver, naive, rows_of, settings
 
 # In the middle of bursts of the odd rows, so that windows, waits and joins reach across the cuts.
 CUTS = [datetime(2025, 1, 20, 23, 42, tzinfo=UTC), datetime(2025, 1, 24, 0, 12, tzinfo=UTC)]
 
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
+
 LATE_GEO = statement(
     """SELECT ind, country, coordinates, timestamp, sequence_number, arrived_at FROM streamed_geo
     WHERE (timestamp BETWEEN arrived_at - INTERVAL 1 HOUR AND arrived_at + INTERVAL 1 HOUR) IS NOT TRUE"""
@@ -35,7 +37,7 @@ def ingested_rows(spark, path):
 
 
 def all_alerts(spark, path):
-    watch = assembly.IncompletePostAlerts(spark, path)
+    watch = alerts.IncompletePostAlerts(spark, path)
     watch.close()
     return watch.alerts.read()
 
@@ -51,7 +53,7 @@ JOBS = {
     windows.set_aside_late_geo: (open_table, LATE_GEO),
     windows.rank_trending_tags: (reading(SnapshotTable), streams_sql.STREAM_TRENDING_TAGS),
     assembly.assemble_posts: (open_table, streams_sql.STREAM_POST_ASSEMBLY),
-    assembly.alert_on_incomplete_posts: (all_alerts, streams_sql.STREAM_INCOMPLETE_POSTS),
+    alerts.alert_on_incomplete_posts: (all_alerts, streams_sql.STREAM_INCOMPLETE_POSTS),
     live_reports.follow_category_by_country: (reading(SnapshotTable), streams_sql.STREAM_CATEGORY_BY_COUNTRY),
     live_reports.follow_category_by_age_group: (reading(SnapshotTable), streams_sql.STREAM_CATEGORY_BY_AGE_GROUP),
 }
@@ -87,8 +89,7 @@ def after_crashes(spark, datasets, tmp_path_factory):
                 if "simulated crash" not in str(error):
                     raise
 
-    two_state_partitions = {"spark.sql.shuffle.partitions": "2"}
-    with pytest.MonkeyPatch.context() as patch, settings(spark, RECOMMENDED_SETTINGS | two_state_partitions):
+    with pytest.MonkeyPatch.context() as patch, settings(spark, RECOMMENDED_SETTINGS | FEW_STATE_STORES):
         patch.setattr(Table, "commit", commit_and_crash)
         for records in replay.deliveries(spark, data.stream_path, CUTS):
             run_side_by_side(spark, partial(finish, records), JOBS)
@@ -132,7 +133,8 @@ def feed(spark, tmp_path):
         query.awaitTermination()
         return query
 
-    return run
+    with settings(spark, FEW_STATE_STORES):
+        yield run
 
 
 def test_a_running_job_picks_up_records_as_they_come(spark, tmp_path):
@@ -154,6 +156,12 @@ def test_an_unknown_start_position_is_refused(feed):
         feed(ingest.ingest_all, start="yesterday")
 
 
+def test_a_file_sink_refuses_a_new_checkpoint_rather_than_lose_records(feed):
+    feed(ingest.divert_dead_letters, (0, "other", b""))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        feed(ingest.divert_dead_letters, (1, "other", b""), checkpoint="new-checkpoint")
+
+
 def test_a_catalog_table_gains_a_column_and_keeps_its_files(spark, feed):
     feed(ingest.ingest_kind, (0, PIN.route, {"index": 1, "board_name": "a"}), kind=PIN, catalog_name="growing_pins")
     first_files = set(spark.table("growing_pins").inputFiles())
@@ -176,17 +184,28 @@ def test_a_geo_record_moves_its_pins_out_of_the_null_country_however_late_it_is(
 
 
 def test_an_alert_is_raised_once_and_only_when_its_wait_is_over(spark, tmp_path, feed):
-    job, alerts = assembly.alert_on_incomplete_posts, assembly.IncompletePostAlerts(spark, tmp_path / "table").alerts
+    job, raised = alerts.alert_on_incomplete_posts, alerts.IncompletePostAlerts(spark, tmp_path / "table").alerts
     feed(job, (0, PIN.route, {"index": 1}), (0, PIN.route, {"index": 2}), (9, GEO.route, {"ind": 2}))
-    assert rows_of(alerts.read()) == []
+    assert rows_of(raised.read()) == []
 
     alert = [(1, naive(at(0)), True, False, False)]
     feed(job, (10, USER.route, {"ind": 2}), (12, GEO.route, {"ind": 1}))
-    assert rows_of(alerts.read()) == alert
+    assert rows_of(raised.read()) == alert
     feed(job, (500, PIN.route, {"index": 1}), (600, PIN.route, {"index": 2}))
     assert rows_of(all_alerts(spark, tmp_path / "table")) == alert
 
 
+def test_assembly_keeps_a_record_for_as_long_as_it_can_match(spark, tmp_path, feed):
+    def others(minutes):
+        return [(minutes, kind.route, {kind.id_field: 100 + number}) for number, kind in enumerate(KINDS)]
+
+    job = partial(assembly.assemble_posts, disorder=timedelta(seconds=1))
+    feed(job, (-10, USER.route, {"ind": 1}), (-10, GEO.route, {"ind": 2}))
+    feed(job, (0, PIN.route, {"index": 1}), (0, PIN.route, {"index": 2}), *others(10))
+    feed(job, (10, GEO.route, {"ind": 1}), (10, USER.route, {"ind": 2}), (10.001, GEO.route, {"ind": 1}))
+    assert_same_rows(open_table(spark, str(tmp_path / "table")).select("ind"), [(1,), (2,)])
+
+
 def test_assembly_lets_go_of_records_that_can_no_longer_match(spark, tmp_path, feed):
     posts = [(ind, kind.route, {kind.id_field: ind}) for ind in range(20) for kind in KINDS]
     next_day = [(1470, kind.route, {kind.id_field: 100 + number}) for number, kind in enumerate(KINDS)]
