@@ -102,35 +102,34 @@ def communities(links: DataFrame, max_passes: int = 10) -> DataFrame:
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node``, ``links_in`` and ``score`` for each end of the distinct ``links``. Scores sum to 1.
 
-    Every node starts with one unit, and each step passes on ``damping`` of what has just arrived. A
-    node's score is its share of all that has ever arrived. That equals PageRank where nodes without
-    outgoing links spread their score evenly, but needs no global sum between steps. It stops once the
-    absolute errors of all scores together are below ``tolerance``.
+    In each step a node passes ``damping`` of its score along its links, and all that isn't passed on is
+    shared evenly. That share needs a global sum, so it is worked out once per job rather than per step,
+    which has the same solution. It stops once the errors of all scores together are below ``tolerance``.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     links = materialize(links.select("src", "dst"))
     hubs = HotKeys.of(links, ["src"])
-    shares = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    weighted = materialize(hubs.join(links, shares))
-
-    ends = links.select(F.posexplode(F.array("src", "dst")).alias("links_in", "node"))
-    nodes = ends.groupBy("node").agg(F.sum("links_in").alias("links_in"))
-    nodes, measured = materialize_and_measure(nodes, score=F.count("*"), latest=F.count("*"))
-    own_unit = nodes.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("latest"))
-
-    def step(ranks: DataFrame) -> DataFrame:
-        passed_on = hubs.join(weighted, ranks.withColumnRenamed("node", "src")).select(
-            "dst", F.col("score") * F.col("share"), F.col("latest") * F.col("share")
-        )
-        arrived = own_unit.union(passed_on).groupBy("node")
-        return arrived.agg(F.sum("score").alias("score"), F.sum("latest").alias("latest"))
-
-    ranks = own_unit.withColumn("latest", F.col("score"))
-    # What is yet to arrive is at most a geometric series that starts with what arrived last.
-    while 2 * measured["latest"] * damping / (1 - damping) > tolerance * measured["score"]:
+    weighted = materialize(hubs.join(links, links.groupBy("src").agg((damping / F.count("*")).alias("share"))))
+
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "node")).groupBy("node")
+    nodes = ends.agg(F.sum("is_dst").alias("links_in"), (F.min("is_dst") == 0).alias("has_links_out"))
+    sums = {
+        "nodes": F.count("*"),
+        "score": F.sum("score"),
+        "passed_on": F.sum(F.when(F.col("has_links_out"), damping * F.col("score"))),
+        "change": F.sum(F.abs(F.col("score") - F.col("previous"))),
+    }
+    ranks, total = materialize_and_measure(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)}), **sums)
+
+    # All later changes are at most a geometric series that starts with the last one.
+    while total["nodes"] and 2 * total["change"] * damping / (1 - damping) > tolerance * total["score"]:
+        even_share = ranks.select("node", F.lit((total["score"] - total["passed_on"]) / total["nodes"]).alias("score"))
+        scores = ranks.select("node", "score")
         for _ in range(_STEPS_PER_JOB):
-            ranks = step(ranks)
-        ranks, measured = materialize_and_measure(ranks, score=F.sum("score"), latest=F.sum("latest"))
-    score = F.try_divide("score", F.lit(float(measured["score"])))
-    return nodes.join(ranks, "node").select("node", "links_in", score.alias("score"))
+            previous = scores
+            passed = hubs.join(weighted, previous.toDF("src", "score")).select("dst", F.col("score") * F.col("share"))
+            scores = even_share.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
+        compared = scores.join(previous.toDF("node", "previous"), "node").join(ranks.drop("score", "previous"), "node")
+        ranks, total = materialize_and_measure(compared, **sums)
+    return ranks.select("node", "links_in", (F.col("score") / F.lit(total["score"])).alias("score"))
