@@ -48,8 +48,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _daily_reports(spark: SparkSession, args: Namespace) -> None:
-    """Read and clean the landed topics, and replace the eight standard reports."""
-    daily.run_daily_reports(spark, args.topics, args.output)
+    """Replace the eight standard reports, from the landed topics or from cleaned tables."""
+    if args.topics:
+        daily.run_daily_reports(spark, args.topics, args.output)
+    else:
+        daily.run_reports_from_tables(spark, args.tables, args.output)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +167,10 @@ def _parser() -> ArgumentParser:
     querying.add_argument("--format", default="parquet", help="the format to write")
     querying.add_argument("--rows", type=int, default=20, help="the number of rows to show")
 
-    command("daily-reports", _daily_reports, "--topics", "--output")
+    report_input = command("daily-reports", _daily_reports, "--output").add_mutually_exclusive_group(required=True)
+    report_input.add_argument("--topics", metavar="PATH", help="the folder that holds topics/")
+    report_input.add_argument("--tables", metavar="PATH", help="the tables of 'load' or 'ingest'")
+
     command("load", _load, "--topics", "--tables", "--checkpoint")
     command("merge-pins", _merge_pins, "--lines", "--table")
     command("quarantine", _quarantine, "--lines", "--output")

@@ -1,4 +1,4 @@
-"""The daily batch job: from the three landed topics to the eight standard reports."""
+"""The daily batch job: from the three landed topics, or the tables loaded from them, to the eight reports."""
 
 from __future__ import annotations
 
@@ -61,8 +61,18 @@ def run_daily_reports(spark: SparkSession, topics_root: str, output: str) -> Non
         _log.info("read %d %s records, %d with a post id", measured["all"], kind.name, measured["identified"])
         return records
 
-    by_name = standard_reports(*run_side_by_side(spark, cleaned, KINDS))
+    _publish(spark, standard_reports(*run_side_by_side(spark, cleaned, KINDS)), output)
 
+
+def run_reports_from_tables(spark: SparkSession, tables: str, output: str) -> None:
+    """Replace the reports under ``output`` from the cleaned tables that the daily load or the stream fills.
+
+    This reads a few narrow columns instead of parsing all JSON that ever landed, so it suits a long history.
+    """
+    _publish(spark, standard_reports(*(spark.read.parquet(f"{tables}/{kind.name}") for kind in KINDS)), output)
+
+
+def _publish(spark: SparkSession, by_name: Mapping[str, DataFrame], output: str) -> None:
     def write_reports(folder: str) -> None:
         run_side_by_side(spark, lambda name: by_name[name].write.parquet(f"{folder}/{name}"), by_name)
 

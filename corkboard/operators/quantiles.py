@@ -17,10 +17,11 @@ _BAND_BITS = 16
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per key, ``known_counts`` and each named quantile of a 32-bit integer, interpolated linearly.
+    """Per key, ``known_counts`` and each named quantile of an integer, interpolated linearly.
 
     Null values are skipped; a key that has no others gets null quantiles. Spark's own ``percentile``
-    holds all different values of a key in one task's memory. Here no window is longer than 65,536 rows.
+    holds all different values of a key in one task's memory. Here a task gets one band of at most 65,536
+    values, or the totals of a key's bands, of which 32-bit values have no more than that.
     """
     known = F.sum(F.when(F.col(value).isNotNull(), F.col(weight)).otherwise(0))
     histogram = rows.groupBy(*keys, value).agg(known.alias(weight))

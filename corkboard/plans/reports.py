@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corkboard.analytics import reports
 from corkboard.analytics.pairs import pin_geo_pairs, pin_user_pairs, summed_over_posts
+from corkboard.functions.followers import true_follower_count
+from corkboard.records import PIN
 from corkboard.sources.dataset import Dataset
 
 
@@ -50,6 +53,14 @@ def median_followers_by_age_group(spark: SparkSession, data_dir: str) -> DataFra
     return reports.median_followers_by_age_group(_with_users(spark, data_dir, "follower_count", "age_group"))
 
 
+def median_true_followers_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same medians with follower counts at their true size, to see how far reading 1.5k as 1 moves them."""
+    data = Dataset(spark, data_dir)
+    pins = data.raw(PIN).select(PIN.id_field, true_follower_count(F.col("follower_count")))
+    pairs = pin_user_pairs(pins.toDF("ind", "follower_count"), data.users(), "follower_count", "age_group")
+    return reports.median_followers_by_age_group(pairs)
+
+
 def users_joined_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user records have a sign-up in each year from 2015 to 2020."""
     return reports.users_joined_by_year(Dataset(spark, data_dir).users())

@@ -1,5 +1,6 @@
 """The results of ``corkboard.plans.reports`` in DuckDB SQL."""
 
+from corkboard.plans.cleaning_sql import FOLLOWER_COUNT_MAGNITUDES
 from corkboard.plans.common_sql import AGE_GROUP, statement
 
 _WITH_GEO = "FROM pins LEFT JOIN geo USING (ind)"
@@ -34,6 +35,11 @@ USERS_JOINED_BY_YEAR = statement(REPORT_SELECTS["users_joined_by_year"])
 MEDIAN_FOLLOWERS_BY_JOIN_YEAR = statement(REPORT_SELECTS["median_followers_by_join_year"])
 MEDIAN_FOLLOWERS_BY_JOINER_AGE = statement(REPORT_SELECTS["median_followers_by_joiner_age"])
 
+MEDIAN_TRUE_FOLLOWERS_BY_AGE_GROUP = statement(
+    REPORT_SELECTS["median_followers_by_age_group"],
+    pins=f"SELECT ind, true_count AS follower_count FROM ({FOLLOWER_COUNT_MAGNITUDES})",
+)
+
 FOLLOWERS_BY_POSTER_FILLED = statement(
     f"""SELECT country, poster_name, sum(coalesce(follower_count, 0))::BIGINT AS follower_count
     {_WITH_GEO} GROUP BY ALL"""

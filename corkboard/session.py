@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from pyspark.util import inheritable_thread_target
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These affect speed and memory only; results are the same without them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,7 +51,28 @@ def build_session(app_name: str = "corkboard", settings: Mapping[str, str] | Non
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle, or a stream's state, over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """A stream started in this block has one partition per core if the session is local and sets no number.
+
+    Adaptive execution doesn't merge state stores, so Spark's default would commit 200 of them per batch.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def run_side_by_side(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from corkboard.session import state_sized_to_machine
 from corkboard.sources.folders import Folder
 
 StartPosition = Literal["earliest", "latest"]
@@ -46,10 +47,10 @@ def append_stream(
     writer = _writer(rows, checkpoint, every).format(table_format).options(path=table, mergeSchema=True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if catalog_name is None:
-        return writer.start()
-    _add_missing_columns(rows, catalog_name)
-    return writer.toTable(catalog_name)
+    if catalog_name:
+        _add_missing_columns(rows, catalog_name)
+    with state_sized_to_machine(rows.sparkSession):
+        return writer.toTable(catalog_name) if catalog_name else writer.start()
 
 
 def _refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
@@ -105,4 +106,5 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    return _writer(rows, progress, every).outputMode(output_mode).foreachBatch(handle).start()
+    with state_sized_to_machine(rows.sparkSession):
+        return _writer(rows, progress, every).outputMode(output_mode).foreachBatch(handle).start()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard.cli import main
-from corkboard.jobs.daily import read_daily_reports
+from corkboard.jobs.daily import read_daily_reports, stack_reports
 from corkboard.jobs.refresh import read_reports
 from corkboard.plans import landing_sql, named_queries, reports_sql, streams_sql
 from corkboard.records import KINDS, PIN
@@ -49,6 +49,11 @@ def test_published_posts_reach_the_same_tables_through_both_lanes_and_the_report
     assert by_country.agg(F.sum("category_count")).first()[0] > 60
     assert "read 60 pin records, 60 with a post id" in caplog.messages
 
+    from_topics = stack_reports(read_daily_reports(spark, f"{tmp_path}/reports")).collect()
+    for tables in ("loaded", "streamed"):
+        run(f"daily-reports --tables {tmp_path}/{tables} --output {tmp_path}/from-{tables}")
+        assert_same_rows(stack_reports(read_daily_reports(spark, f"{tmp_path}/from-{tables}")), from_topics)
+
 
 def test_jobs_over_a_table_of_lines(spark, datasets, tmp_path, run):
     run("refresh --lines {data}/topic_lines.parquet --output {out}/daily --through 2025-02-01")

@@ -151,6 +151,17 @@ def test_a_running_job_picks_up_records_as_they_come(spark, tmp_path):
     assert_same_rows(ingest.ingested_table(spark, tables, PIN).read().select("ind"), [(2,), (3,)])
 
 
+def test_a_local_stream_has_a_state_store_per_core_unless_told_otherwise(spark, feed):
+    def state_stores(checkpoint):
+        query = feed(windows.monitor_routes, (0, PIN.route, b""), checkpoint=checkpoint)
+        return query.lastProgress.stateOperators[0].numShufflePartitions
+
+    assert state_stores("told") == 2
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    assert state_stores("not-told") == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_an_unknown_start_position_is_refused(feed):
     with pytest.raises(ValueError, match="earliest"):
         feed(ingest.ingest_all, start="yesterday")
