@@ -1,3 +1,6 @@
+"""Runs the command line for ``python -m corkboard`` and ``spark-submit``."""
+
 from corkboard.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

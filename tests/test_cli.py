@@ -13,7 +13,7 @@ from corkboard.sources.dataset import Dataset
 from corkboard.sources.tables import SnapshotTable
 from corkboard.streaming.alerts import IncompletePostAlerts
 from corkboard.streaming.ingest import ingested_table
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, deliver, settings
 
 
 @pytest.fixture
@@ -55,6 +55,17 @@ def test_published_posts_reach_the_same_tables_through_both_lanes_and_the_report
         assert_same_rows(stack_reports(read_daily_reports(spark, f"{tmp_path}/from-{tables}")), from_topics)
 
 
+def test_ingest_learns_a_new_pin_field_and_an_idle_start_adds_nothing(spark, tmp_path, run):
+    ingest = "ingest --source {out}/stream --tables {out}/tables --checkpoint {out}/checkpoint"
+    deliver(tmp_path / "stream", [(0, PIN.route, {"index": 1, "board_name": "Soups"})])
+    run(ingest)
+    deliver(tmp_path / "stream", [(1, PIN.route, {"index": 2, "board_name": "Kites"})])
+    for _ in range(2):
+        run(f"{ingest} --pin-field board_name")
+    pins = ingested_table(spark, f"{tmp_path}/tables", PIN).read()
+    assert_same_rows(pins.select("ind", "board_name"), [(1, None), (2, "Kites")])
+
+
 def test_jobs_over_a_table_of_lines(spark, datasets, tmp_path, run):
     run("refresh --lines {data}/topic_lines.parquet --output {out}/daily --through 2025-02-01")
     run("merge-pins --lines {data}/topic_lines.parquet --table {out}/pins")
