@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.sources.scratch import materialize
+from corkboard.sources.scratch import materialize, materialize_and_measure
 
 # A key with more rows than this is hot, and is cut into parts of about this size.
 ROWS_PER_TASK = 50_000
@@ -88,6 +88,16 @@ class HotKeys:
         return rows.join(F.broadcast(self.parts), self.on, "left").fillna({"_parts": 1})
 
 
+def with_hot_keys(
+    totals: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, HotKeys]:
+    """Store per-key ``totals`` that include a ``count`` of rows, and tell from it which keys are hot."""
+    stored, measured = materialize_and_measure(totals, largest=F.max("count"))
+    if (measured["largest"] or 0) <= rows_per_task:
+        return stored, HotKeys(list(keys))
+    return stored, HotKeys.from_sizes(stored.select(*keys, "count"), rows_per_task)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without bringing the group to one task.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,9 @@ Result = TypeVar("Result")
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Streams that start side by side take turns, so that none takes a setting away from under another.
+_starting_stream = RLock()
+
 # These affect speed and memory only; results are the same without them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,20 +63,30 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give ``key`` a value for the length of a block, unless the session has one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 @contextmanager
 def state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
     """A stream started in this block has one partition per core if the session is local and sets no number.
 
     Adaptive execution doesn't merge state stores, so Spark's default would commit 200 of them per batch.
     """
-    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+    if not is_local(spark):
         yield
         return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
+    with _starting_stream, default_setting(spark, _PARTITIONS, str(spark.sparkContext.defaultParallelism)):
         yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
 
 
 def run_side_by_side(

@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same to every process."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -40,6 +45,10 @@ class Folder:
         self._files.deleteOnExit(made._location)
         return made
 
+    def remove(self) -> None:
+        """Delete the entry and all below it. Only for what this run has made itself."""
+        self._files.delete(self._location, True)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():

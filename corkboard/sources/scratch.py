@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from corkboard.session import is_local
+from corkboard.session import default_setting, is_local
 from corkboard.sources.folders import Folder
 
 # The folder that each application has made in each shared root.
 _own_folders: dict[tuple[str, str], str] = {}
 
+# Where ``materialize`` has put each table, and those of them that the current ``stored_result`` call has made.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -43,7 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _paths[stored] = path
+    _working_tables.get([]).append(stored)
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -51,3 +64,36 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def discard(table: DataFrame) -> None:
+    """Free the files of a table that ``materialize`` returned. Any other DataFrame is left alone."""
+    if table in _paths:
+        Folder(table.sparkSession, _paths.pop(table)).remove()
+
+
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many steps, from DataFrames to a DataFrame, so that only its result takes up disk.
+
+    Each step's shuffle files go when the step ends, and the working tables once the result is stored.
+    """
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
+        working, result = [], None
+        outer = _working_tables.set(working)
+        try:
+            with default_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+                built = build(*args, **kwargs)
+                result = built if built in _paths else materialize(built)
+        finally:
+            _working_tables.reset(outer)
+            for table in working:
+                if table is result:
+                    _working_tables.get([]).append(table)
+                else:
+                    discard(table)
+        return result
+
+    return run
