@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, union_all
-from corkboard.sources.scratch import materialize, materialize_and_measure
+from corkboard.sources.scratch import materialize, materialize_and_measure, stored_result
 
 # PageRank steps that run as one Spark job before their result is stored and tested for convergence.
 _STEPS_PER_JOB = 8
@@ -40,6 +40,7 @@ def _merge_neighbours(links: DataFrame, links_per_task: int) -> tuple[DataFrame,
     return merge, HotKeys.from_sizes(merge.select(F.col("node").alias("hub"), "count"), links_per_task)
 
 
+@stored_result
 def connected_components(links: DataFrame, links_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another; direction doesn't matter.
 
