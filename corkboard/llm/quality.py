@@ -32,7 +32,7 @@ _SHORT_WORD, _LONG_WORD = 3, 20
 _FEATURES = len(_CHARACTER_KINDS) + 3 + 7
 
 # Each feature bends at these distances from the trusted documents' mean, in standard deviations.
-_BENDS = (1.0, 2.0, 4.0)
+_BENDS = (3.0, 6.0)
 _LEAST_SPREAD = 0.02
 
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.05, 1e-4
@@ -129,19 +129,18 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good rows among the unlabelled ones, from scores that rank trusted-looking rows first.
 
     Above a high enough score all rows are good, so there the ratio of the two shares is the prior. The cut is
-    the one with the least upper confidence bound. The estimate is lowered by its standard error, because a
-    prior that is too high lets bad documents pass while one that is a little low changes no decision.
+    the one with the least upper confidence bound.
     """
     cuts = np.quantile(trusted, np.linspace(0, 0.9, 91))
     of_trusted, of_unlabelled = ((scores >= cuts[:, None]).mean(axis=1) for scores in (trusted, unlabelled))
-    error = np.sqrt(0.25 / len(trusted) + 0.25 / len(unlabelled))
-    best = np.argmin((of_unlabelled + 4 * error) / of_trusted)
-    return float(np.clip((of_unlabelled[best] - error) / of_trusted[best], 0.01, 0.99))
+    margin = 1.5 * (len(trusted) ** -0.5 + len(unlabelled) ** -0.5)
+    best = np.argmin((of_unlabelled + margin) / of_trusted)
+    return float(np.clip(of_unlabelled[best] / of_trusted[best], 0.01, 0.99))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """About a hundred weights over ``text_features``, and the estimated share of good documents."""
+    """Some dozens of weights over ``text_features``, and the estimated share of good documents."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -156,18 +155,14 @@ class QualityModel:
         prior = estimate_prior(trusted @ ranking, unlabelled @ ranking)
         return cls(centre, spread, _minimise(trusted, unlabelled, non_negative_risk(prior)), prior)
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        margins = (_basis(text_features(texts), self.centre, self.spread) * self.weights).sum(axis=1, dtype=float)
-        return _sigmoid(margins)
-
-
-def _sampled_ids(ids: DataFrame, rows: int, seed: int) -> DataFrame:
-    return ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows)
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return _sigmoid((_basis(features, self.centre, self.spread) * self.weights).sum(axis=1, dtype=float))
 
 
 def _sampled_features(documents: DataFrame, ids: DataFrame, rows: int, seed: int) -> np.ndarray:
     """The features of at most ``rows`` documents, chosen by a hash of their ids and in a fixed order."""
-    chosen = documents.join(F.broadcast(_sampled_ids(ids, rows, seed)), "doc_id", "semi")
+    drawn = ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows)
+    chosen = documents.join(F.broadcast(drawn), "doc_id", "semi")
 
     def packed(texts: pa.Array) -> list[pa.Array]:
         return [binaries(text_features(texts).ravel(), np.arange(len(texts) + 1) * _FEATURES)]
@@ -193,11 +188,13 @@ def score_quality(
 ) -> DataFrame:
     """The columns ``keep`` with a score from 0 to 1 for every row, which depends on its text alone.
 
-    A null text scores as an empty one. Without a model nothing speaks against any text, and all score 1.
+    A text without words, as a null one, scores 0. Without a model nothing speaks against the others: all score 1.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        return [model.score(texts) if model else np.ones(len(texts))]
+        features = text_features(texts)
+        has_words = features[:, -1] > 0
+        return [has_words * (model.score(features) if model else 1.0)]
 
     return derive(documents, keep, [whole_text()], score, f"{name} double")
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from corkboard.llm import packing, quality, warc
 from corkboard.llm.byte_bpe import ByteBpe, read_ranks
+from corkboard.llm.columns import whole_text
 from corkboard.llm.corpus import Corpus
+from corkboard.llm.minhash import Similarity
+from corkboard.llm.near_duplicates import near_duplicate_classes
+from corkboard.llm.neighbours import NeighbourGraph
+from corkboard.llm.repeated_spans import remove_repeated_spans
+from corkboard.llm.secret_examples import starter_findings
+from corkboard.llm.secret_scan import SecretFilter
 from corkboard.llm.token_counts import CountCache, TokenCounter, count_tokens
 from corkboard.llm.tokens import Encoder, load_tokenizer, packed_length, tokenizer_file, unpacked
 from corkboard.sources.scratch import scratch_path
@@ -32,6 +39,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(training_pieces(Corpus(spark, data_dir).documents()).drop("ids"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the greatest inner product."""
+    vectors = Corpus(spark, data_dir).embeddings()
+    return NeighbourGraph.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each possible credential stands and how it was judged, with a digest in place of its value."""
+    findings = SecretFilter.fit(starter_findings(spark)).find_secrets(Corpus(spark, data_dir).documents(), "source")
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return findings.select("doc_id", "start", "length", digest, "score", "is_secret")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the bytes that they decode to, and how far its offsets reach."""
     codec = ByteBpe(read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
@@ -46,6 +66,19 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share four fifths of their pairs of consecutive words."""
+    similarity = Similarity(shingle_words=2, threshold=0.8)
+    return near_duplicate_classes(Corpus(spark, data_dir).documents(), similarity).drop("version")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words or more, and a digest of the rest."""
+    kept_words = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\t-\r]", " "))
+    cut = remove_repeated_spans(Corpus(spark, data_dir).documents().select("doc_id", "text"), min_words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of a quarter of the documents are held out for evaluation."""
     corpus = Corpus(spark, data_dir)

@@ -61,12 +61,13 @@ class CountCache:
 
 
 @stored_result
-def count_tokens(documents: DataFrame, counter: TokenCounter, cache: CountCache) -> DataFrame:
+def count_tokens(documents: DataFrame, counter: TokenCounter, cache: CountCache, instalments: int = 4) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, also a repeated one or one with a null id.
 
     Content is normalised only in ways that can't change a count: null is empty, and bytes are made valid UTF-8.
     The lookup moves digests, not texts. One copy of each text that the cache lacks is then encoded and its
-    count appended, so a second run over the same corpus starts no tokenizer.
+    count appended, so a second run over the same corpus starts no tokenizer. That is done in ``instalments``:
+    only one's texts are in a shuffle at a time, and a run that fails keeps the counts of those before.
     """
     contents = documents.select("doc_id", whole_text().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = materialize(contents.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")))
@@ -74,11 +75,13 @@ def count_tokens(documents: DataFrame, counter: TokenCounter, cache: CountCache)
     distinct, common_texts = with_hot_keys(copies, ["digest"])
 
     unknown = distinct.join(cache.counts(counter), "digest", "anti").select("first_id", F.col("digest").alias("missed"))
-    misses, measured = materialize_and_measure(unknown, texts=F.count("*"))
-    if measured["texts"]:
-        is_first_copy = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("missed"))
-        texts = contents.join(misses, is_first_copy, "semi")
-        shared = share(documents.sparkSession, counter)
+    instalment_of_miss = F.pmod(F.xxhash64("first_id"), F.lit(instalments))
+    misses, measured = materialize_and_measure(unknown, due=F.collect_set(instalment_of_miss))
+    is_first_copy = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("missed"))
+    shared = share(documents.sparkSession, counter)
+    for instalment in sorted(measured["due"]):
+        texts = contents.where(F.pmod(F.xxhash64("doc_id"), F.lit(instalments)) == instalment)
+        texts = texts.join(misses.where(instalment_of_miss == instalment), is_first_copy, "semi")
         counts = derive(texts, ["digest"], [F.col("text")], lambda text: [shared.value.count(text)], "n_tokens bigint")
         cache.append(counts, counter)
 
