@@ -96,15 +96,15 @@ def tag_communities(pins: DataFrame, min_posts: int = 3, min_lift: float = 2.0)
 
     Two tags are linked by their posts beyond that mark, so a tag that goes with everything pulls nothing
     together; a higher ``min_lift`` gives finer communities. ``community`` is the group's most used tag
-    and ``posts`` counts the posts of the tag itself.
+    and ``posts`` counts the posts of the tag itself. A tag without any link is a community of its own.
     """
     pairs = materialize(tag_pairs(pins, min_posts).where(F.col("lift") > min_lift))
     # In thousandths of a post, because sums of integers don't depend on the order of the rows.
     weight = F.ceil(1000 * F.col("posts") * (1 - min_lift / F.col("lift")))
     groups = communities(pairs.select("tag_a", "tag_b", weight).toDF("src", "dst", "weight")).toDF("tag", "group")
-    tags = pairs.select("tag_a", "posts_a").union(pairs.select("tag_b", "posts_b")).toDF("tag", "posts").distinct()
+    tags = with_tag(identified(pins), "ind").groupBy("tag").agg(F.count_distinct("ind").alias("posts"))
     named = with_group_totals(
-        materialize(groups.join(tags, "tag")),
+        materialize(tags.join(groups, "tag", "left").withColumn("group", F.coalesce("group", "tag"))),
         ["group"],
         leader("tag", "posts").alias("community"),
         F.count("*").alias("community_size"),

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import split_tags, split_words
+from corkboard.operators.joins import union_all
+from corkboard.session import run_side_by_side, shuffle_partitions
 from corkboard.sources.scratch import materialize, materialize_and_measure
 
 # A model, which every task gets, has one weight per category and term bucket: 64 MiB at most.
@@ -19,6 +21,7 @@ CATEGORIES_PER_MODEL = 128
 TERM_BUCKETS = 2**16
 
 _SMOOTHING = 0.05
+_KEPT_COLUMNS = ("ind", "category", "held_out")
 
 
 def _described(posts: DataFrame, held_out: Column) -> DataFrame:
@@ -28,15 +31,15 @@ def _described(posts: DataFrame, held_out: Column) -> DataFrame:
     return posts.select("ind", "category", held_out.alias("held_out"), answer.alias("answer"), terms.alias("terms"))
 
 
-def _improve_guesses(posts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Learn the categories in ``sizes``, and put one of them in place of each less likely ``guess``."""
+def _guesses(posts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Learn the categories in ``sizes``, and give each post the likeliest of them, with its score, as ``guess``."""
     names = F.lit(list(sizes))
     # Each term counts once per post, so that a very long description can't outweigh the tags.
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True).transform(posts)
     training = hashed.select("features", (F.array_position(names, F.col("answer")) - 1).alias("label"))
-    # Every task sends on a full set of weights, so there should be no more tasks than cores.
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="").fit(training.where("label >= 0").coalesce(cores))
+    # Every task sends on a full set of weights, so there should be no more of them than a shuffle has.
+    tasks = shuffle_partitions(posts.sparkSession)
+    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="").fit(training.where("label >= 0").coalesce(tasks))
 
     # The model's priors are shares of its own categories; undoing that makes all models' scores comparable.
     scale = math.log(sum(sizes.values()) + _SMOOTHING * len(sizes))
@@ -44,22 +47,26 @@ def _improve_guesses(posts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         (F.array_max(vector_to_array("rawPrediction")) + scale).alias("score"),
         F.get(names, F.col("prediction").cast("int")).alias("category"),
     )
-    return model.transform(hashed).withColumn("guess", F.greatest("guess", guess)).select(*posts.columns)
+    return model.transform(hashed).select(*_KEPT_COLUMNS, guess.alias("guess"))
 
 
 def predict_category(posts: DataFrame, held_out: Column, categories_per_model: int = CATEGORIES_PER_MODEL) -> DataFrame:
     """``ind``, ``category``, ``held_out`` and ``predicted_category`` for each of the deduplicated pins.
 
     The model is multinomial naive Bayes over hashed words and tags: one pass to learn and none to build a
-    vocabulary. It scores each category on its own, so more than ``categories_per_model`` are learned and
-    applied in turns, with the same result and without a larger model.
+    vocabulary. It scores each category on its own, so more than ``categories_per_model`` are shared out
+    among several models. These work side by side on the one table of terms, and only their guesses meet.
     """
     described = materialize(_described(posts, held_out))
     sizes = described.dropna(subset="answer").groupBy("answer").count()
     sizes, measured = materialize_and_measure(sizes, categories=F.count("*"))
 
-    guessed = described.withColumn("guess", F.lit(None).cast("struct<score: double, category: string>"))
-    for done in range(0, measured["categories"], categories_per_model):
-        turn = dict(sizes.orderBy("answer").offset(done).take(categories_per_model))
-        guessed = _improve_guesses(materialize(guessed) if done else guessed, turn)
-    return guessed.select("ind", "category", "held_out", F.col("guess.category").alias("predicted_category"))
+    def guess_from(first: int) -> DataFrame:
+        own_sizes = dict(sizes.orderBy("answer").offset(first).take(categories_per_model))
+        return materialize(_guesses(described, own_sizes))
+
+    firsts = range(0, measured["categories"], categories_per_model)
+    if not firsts:
+        return described.select(*_KEPT_COLUMNS, F.lit(None).cast("string").alias("predicted_category"))
+    guesses = union_all(run_side_by_side(posts.sparkSession, guess_from, firsts, at_once=4))
+    return guesses.groupBy(*_KEPT_COLUMNS).agg(F.max("guess")["category"].alias("predicted_category"))

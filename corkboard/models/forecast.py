@@ -3,64 +3,68 @@
 from __future__ import annotations
 
 import math
-import statistics
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.sources.scratch import materialize
 
-# Growth and seasons are learned from this many years, a category's level from the last few of them.
-HISTORY_YEARS = 5
-LEVEL_YEARS = 3
+# Every earlier year counts, each by this much of the year after it.
+DECAY = 0.5
 
-# Bounds on yearly growth, for a history that is too short or too thin to show it.
-GROWTH_RANGE = (0.5, 2.0)
+# A category's own seasons weigh as much as those of all categories once it has this many recent posts.
+_SEASON_PRIOR_POSTS = 300
 
-# A category's own seasons weigh as much as those of all categories once it has this many posts.
-_SEASON_PRIOR_POSTS = 500
+# Growth is drawn towards none with the weight of this many posts, so that a thin history can't run away.
+_GROWTH_PRIOR_POSTS = 20
 
 _MONTHS = range(1, 13)
 
 
-def _yearly_growth(posts_by_year: Counter) -> float:
-    if len(posts_by_year) < 2:
-        return 1.0
-    years = sorted(posts_by_year)
-    slope = statistics.linear_regression(years, [math.log(posts_by_year[year]) for year in years]).slope
-    return min(max(math.exp(slope), GROWTH_RANGE[0]), GROWTH_RANGE[1])
+def _yearly_growth(posts_by_age: Mapping[int, int]) -> float:
+    """The slope of a line through the years' logarithms, in which full and recent years weigh most."""
+    weights = {age: posts * DECAY**age for age, posts in posts_by_age.items()}
+    mean_age = sum(age * weight for age, weight in weights.items()) / (sum(weights.values()) or 1)
+    rise = sum(weight * (mean_age - age) * math.log(posts_by_age[age]) for age, weight in weights.items())
+    run = sum(weight * (mean_age - age) ** 2 for age, weight in weights.items())
+    return math.exp(rise / (run + _GROWTH_PRIOR_POSTS))
 
 
 def forecast_posts(monthly: DataFrame, year: int) -> DataFrame:
     """For each category with earlier posts and each month of ``year``: actual and forecast posts.
 
-    ``monthly`` has ``category``, ``month_start`` and ``posts``. Only earlier years shape the forecast.
-    Growth is shared by all categories, and a small category borrows most of its seasons from the rest.
+    ``monthly`` has ``category``, ``month_start`` and ``posts``. All earlier years, and only those, shape the
+    forecast, which is one year's growth on the last of them that has posts. Growth is shared by all
+    categories, and a small category borrows most of its seasons from the rest.
     """
     dated = materialize(monthly.withColumns({"year": F.year("month_start"), "month": F.month("month_start")}))
-    in_history = F.col("year").between(year - HISTORY_YEARS, year - 1)
+    in_history = F.col("year") < year
 
-    by_year, by_month = Counter(), Counter()
-    # One row for each month of the history.
-    for past_year, month, posts in dated.where(in_history).groupBy("year", "month").sum("posts").collect():
-        by_year[past_year] += posts
-        by_month[month] += posts
-    growth = _yearly_growth(by_year)
-    level_years = [past for past in sorted(by_year) if past >= year - LEVEL_YEARS]
+    # One row for each month of the calendar that has posts.
+    history = dated.where(in_history).groupBy("year", "month").sum("posts").collect()
+    latest = max((row.year for row in history), default=year)
+    by_age, by_month = Counter(), Counter()
+    for past_year, month, posts in history:
+        by_age[latest - past_year] += posts
+        by_month[month] += posts * DECAY ** (latest - past_year)
+    growth = _yearly_growth(by_age)
+    # In a decline old years are the fuller ones, and must fade faster so as not to outweigh the recent ones.
+    decay = DECAY * min(growth, 1)
 
-    def posts_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("posts")).otherwise(0))
+    def faded_posts_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("posts") * F.pow(decay, latest - F.col("year"))).otherwise(0))
 
-    level = posts_if(F.col("year").isin(level_years)) / (sum(growth ** (past - year) for past in level_years) or 1)
+    level = faded_posts_if(in_history) * growth / (sum((decay / growth) ** age for age in by_age) or 1)
 
     def forecast_of(month: int) -> Column:
         in_month = F.col("month") == month
         borrowed = _SEASON_PRIOR_POSTS * (by_month[month] + 1) / (by_month.total() + len(_MONTHS))
-        season = (posts_if(in_history & in_month) + borrowed) / (posts_if(in_history) + _SEASON_PRIOR_POSTS)
+        season = (faded_posts_if(in_history & in_month) + borrowed) / (faded_posts_if(in_history) + _SEASON_PRIOR_POSTS)
         return F.struct(
             F.make_date(F.lit(year), F.lit(month), F.lit(1)).alias("month_start"),
-            posts_if((F.col("year") == year) & in_month).alias("actual_posts"),
+            F.sum(F.when((F.col("year") == year) & in_month, F.col("posts")).otherwise(0)).alias("actual_posts"),
             (level * season).alias("forecast_posts"),
         )
 

@@ -48,7 +48,7 @@ def recommend_tags(pins: DataFrame, count: int = 5) -> DataFrame:
     pins = attributed(pins)
     uses = with_tag(pins, "poster_name", "ind").groupBy("poster_name", "tag")
     uses = materialize(uses.agg(F.count_distinct("ind").alias("posts")))
-    charts = materialize(_charts(uses, tag_communities(pins)))
+    charts = materialize(_charts(uses, tag_communities(pins).where(F.col("community_size") > 1)))
 
     weight = F.when(F.col("chart") == _OVERALL, _OVERALL_WEIGHT).otherwise(1.0)
     interests = (

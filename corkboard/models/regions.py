@@ -9,26 +9,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.analytics.places import located, map_cell
+from corkboard.analytics.places import located
 from corkboard.operators.sampling import SEED
 from corkboard.sources.scratch import materialize_and_measure
 
 Centre = tuple[float, float]
 
-# Centres are settled once none lies further than this, in degrees, from the mean of its points.
-SETTLED_DEGREES = 0.1
+# Centres are settled once none lies further from the mean of its points than this share of the points' spread.
+SETTLED = 0.002
 
-_CELLS_PER_DEGREE = 4
+# In degrees, about a tenth of a millimetre: less than this is rounding.
+_NO_DISTANCE = 1e-9
 
 
-def _rough_centres(points: DataFrame, regions: int, seed: int) -> list[Centre]:
-    """Cluster weighted map cells, of which there are a million at most however many points there are."""
-    cells = points.groupBy(*map_cell(_CELLS_PER_DEGREE)).agg(
-        array_to_vector(F.array(F.avg("latitude"), F.avg("longitude"))).alias("features"),
-        F.count("*").alias("weight"),
-    )
-    model = KMeans(k=regions, weightCol="weight", tol=SETTLED_DEGREES / 2, maxIter=100, seed=seed).fit(cells)
-    return sorted((float(latitude), float(longitude)) for latitude, longitude in model.clusterCenters())
+def _learn_centres(points: DataFrame, middle: Centre, spread: float, regions: int, seed: int) -> list[Centre]:
+    """Cluster the different places, weighted by their points and scaled so that any spread is handled alike."""
+    scaled = F.array((F.col("latitude") - middle[0]) / spread, (F.col("longitude") - middle[1]) / spread)
+    places = points.groupBy("latitude", "longitude").count().select(array_to_vector(scaled).alias("features"), "count")
+    model = KMeans(k=regions, weightCol="count", tol=SETTLED / 2, maxIter=100, seed=seed).fit(places)
+    return sorted(tuple((centre * spread + middle).tolist()) for centre in model.clusterCenters())
 
 
 def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
@@ -41,16 +40,23 @@ def _with_nearest(points: DataFrame, centres: list[Centre]) -> DataFrame:
 def posting_regions(geo: DataFrame, regions: int = 20, seed: int = SEED) -> DataFrame:
     """Each different posted place with its nearest of at most ``regions`` centres, on the plane of degrees.
 
-    The centres are first learned from map cells, then refined on the points, usually in a single pass.
+    If all points are in one place, that is the only centre.
     """
-    points, measured = materialize_and_measure(located(geo).distinct(), points=F.count("*"))
-    centres = _rough_centres(points, regions, seed) if measured["points"] else [(0.0, 0.0)]
+    points, measured = materialize_and_measure(
+        located(geo).distinct(),
+        north=F.avg("latitude"),
+        east=F.avg("longitude"),
+        spread=F.sqrt(F.var_pop("latitude") + F.var_pop("longitude")),
+    )
+    middle, spread = (measured["north"] or 0.0, measured["east"] or 0.0), measured["spread"] or 0.0
+    can_split = spread > _NO_DISTANCE and regions > 1
+    centres = _learn_centres(points, middle, spread, regions, seed) if can_split else [middle]
     while True:
         assigned = _with_nearest(points, centres)
         means = list(centres)
         for cluster, *mean in assigned.groupBy("cluster").avg("latitude", "longitude").collect():
             means[cluster] = tuple(mean)
-        if max(map(math.dist, centres, means)) <= SETTLED_DEGREES:
+        if max(map(math.dist, centres, means)) <= SETTLED * spread + _NO_DISTANCE:
             break
         centres = means
 

@@ -4,6 +4,8 @@ A post has about fifteen words, too few for latent Dirichlet allocation to tell
 here is the usual one for short texts, a mixture of multinomials: a post's words come partly from one theme
 and partly from everyday language. It is learned by expectation-maximization. In each pass, tasks weigh
 their posts against every theme and Spark sums the weights by word.
+
+Words are hashed into a fixed number of buckets, so that every word counts and the model still has a bound.
 """
 
 from __future__ import annotations
@@ -14,21 +16,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import split_words
+from corkboard.operators.ranking import top_rows
 from corkboard.operators.sampling import SEED
 from corkboard.sources.scratch import materialize
 
-# The model, which every task gets, has one weight per theme and word: 10 MiB for twenty themes.
-VOCABULARY_SIZE = 2**16
+# The model, which every task gets, has one weight per theme and occupied bucket: at most 40 MiB for twenty themes.
+WORD_BUCKETS = 2**18
 
 # The share of a post's words that are everyday language, whatever its theme.
 _EVERYDAY_SHARE = 0.5
 
-# A post's words aren't independent, so together they count as the evidence of at most this many.
-_WORDS_OF_EVIDENCE = 8
+# A post's words aren't independent. With this correlation fifteen of them are worth about eight that are.
+_WORD_CORRELATION = 1 / 16
 
 _SMOOTHING = 0.001
 _UNMIXING_STEPS = 10
@@ -40,45 +43,41 @@ def _as_shares(weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """A vocabulary, each word's share of everyday language and, with one row per theme, of each theme."""
+    """The occupied buckets, each one's share of everyday language and, with one row per theme, of each theme."""
 
-    vocabulary: Sequence[str]
+    buckets: Sequence[int]
     everyday: np.ndarray
     word_shares: np.ndarray
 
-    def leading_words(self, count: int) -> list[list[str]]:
-        """For each theme, the words that do most to set it apart from everyday language."""
-        telling = self.word_shares * np.log(self.word_shares / self.everyday)
-        return [[self.vocabulary[word] for word in np.argsort(-theme, kind="stable")[:count]] for theme in telling]
-
     def mixes(self, texts: DataFrame) -> DataFrame:
-        """``ind`` and ``theme_shares``, which sum to 1. A post without known ``words`` gets equal shares."""
+        """``ind``, ``words`` and ``theme_shares``, which sum to 1. A post without words gets equal shares."""
         weigh = self._weigher()
 
         def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                _, _, shares = weigh(batch["words"])
+                _, _, shares = weigh(batch)
                 by_post = pa.FixedSizeListArray.from_arrays(shares.T.ravel(), len(shares))
-                yield pa.record_batch({"ind": batch["ind"], "theme_shares": by_post.cast(pa.list_(pa.float64()))})
+                yield batch.select(["ind", "words"]).append_column("theme_shares", by_post.cast(pa.list_(pa.float64())))
 
-        return texts.select("ind", "words").mapInArrow(mix, "ind bigint, theme_shares array<double>")
+        return texts.mapInArrow(mix, "ind bigint, words array<string>, theme_shares array<double>")
 
     def improved(self, texts: DataFrame) -> ThemeModel:
-        """The model after one pass over the ``words`` of all posts."""
+        """The model after one pass over the ``buckets`` of all posts."""
         weigh, shape = self._weigher(), self.word_shares.shape
         themes = [f"theme_{number}" for number in range(shape[0])]
 
         def weigh_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights = np.zeros(shape)
             for batch in batches:
-                post, word, shares = weigh(batch["words"])
-                weights += [np.bincount(word, of_theme[post], shape[1]) for of_theme in shares]
+                post, word, shares = weigh(batch)
+                weights += [np.bincount(word, of_theme[post], shape[1]) for of_theme in shares * batch["evidence"]]
             seen = np.flatnonzero(weights.any(axis=0))
             yield pa.record_batch({"word": seen, **dict(zip(themes, weights[:, seen]))})
 
         schema = ", ".join(["word bigint", *(f"{theme} double" for theme in themes)])
-        # One row per word of the vocabulary.
-        word, *sums = texts.select("words").mapInArrow(weigh_words, schema).groupBy("word").sum(*themes).toArrow()
+        # One row per occupied bucket.
+        by_task = texts.select("buckets", "evidence").mapInArrow(weigh_words, schema)
+        word, *sums = by_task.groupBy("word").sum(*themes).toArrow()
         uses = np.zeros(shape)
         uses[:, word.to_numpy()] = [column.to_numpy() for column in sums]
         return replace(self, word_shares=self._beyond_everyday(uses))
@@ -93,19 +92,17 @@ class ThemeModel:
     def _chances(self, word_shares: np.ndarray) -> np.ndarray:
         return (1 - _EVERYDAY_SHARE) * word_shares + _EVERYDAY_SHARE * self.everyday
 
-    def _weigher(self) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A function from lists of words to each use's post and word, and each theme's share of each post.
+    def _weigher(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A function from a batch of posts to each use's post and bucket, and each theme's share of each post.
 
         It is a closure over arrays, so executors don't need this package installed.
         """
-        vocabulary = pa.array(self.vocabulary, pa.string())
+        buckets = pa.array(self.buckets, pa.int32())
         log_chances = np.log(self._chances(self.word_shares))
 
-        def weigh(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            places = pc.index_in(lists.flatten(), vocabulary)
-            post, word = lists.value_parent_indices().filter(places.is_valid()), places.drop_null()
-            post, word = post.to_numpy(), word.to_numpy().astype(np.intp)
-            evidence = _WORDS_OF_EVIDENCE / np.bincount(post, minlength=len(lists)).clip(min=_WORDS_OF_EVIDENCE)
+        def weigh(posts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            lists, evidence = posts["buckets"], posts["evidence"].to_numpy()
+            post, word = lists.value_parent_indices().to_numpy(), pc.index_in(lists.flatten(), buckets).to_numpy()
             fit = evidence * [np.bincount(post, of_theme[word], len(lists)) for of_theme in log_chances]
             odds = np.exp(fit - fit.max(axis=0))
             return post, word, odds / odds.sum(axis=0)
@@ -114,23 +111,40 @@ class ThemeModel:
 
 
 def learn_themes(texts: DataFrame, themes: int = 20, passes: int = 12, seed: int = SEED) -> ThemeModel:
-    """Learn from a stored table with each post's different ``words``, using the commonest that recur."""
-    recurring = texts.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    posts_by_word = dict(recurring.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
-    everyday = _as_shares(np.array(list(posts_by_word.values())))
+    """Learn from a stored table with the ``buckets`` of each post's different words and the ``evidence`` of each."""
+    by_bucket = texts.select(F.explode("buckets").alias("bucket"), "evidence").groupBy("bucket")
+    uses = dict(sorted(by_bucket.sum("evidence").collect()))
+    everyday = _as_shares(np.array(list(uses.values())))
     # Themes start as slight variations of everyday language, so that the data rather than chance parts them.
     start = everyday * np.random.default_rng(seed).uniform(0.5, 1.5, (themes, len(everyday)))
-    model = ThemeModel(list(posts_by_word), everyday, _as_shares(start))
-    for _ in range(passes if posts_by_word else 0):
+    model = ThemeModel(list(uses), everyday, _as_shares(start))
+    for _ in range(passes if uses else 0):
         model = model.improved(texts)
     return model
 
 
+def _leading_words(mixes: DataFrame, themes: int, count: int) -> list[str]:
+    """For each theme, the words that do most to set its posts apart from all posts."""
+    sizes = dict(mixes.groupBy("main_theme").count().dropna().collect())
+    theme_share = F.get(F.lit([sizes.get(theme, 0) / (sum(sizes.values()) or 1) for theme in range(themes)]), "theme")
+    uses = mixes.select("main_theme", F.explode("words")).toDF("theme", "word").groupBy("theme", "word").count()
+    by_chance = F.sum("count").over(Window.partitionBy("word")) * theme_share
+    telling = uses.withColumn("telling", F.col("count") * F.log(F.col("count") / by_chance))
+    leaders = top_rows(telling, ["theme"], [F.desc("telling"), "word"], count).orderBy("position").collect()
+    return [" ".join(row.word for row in leaders if row.theme == theme) for theme in range(themes)]
+
+
 def description_themes(posts: DataFrame, themes: int = 20, leading_words: int = 10, seed: int = SEED) -> DataFrame:
-    """For each deduplicated pin: its ``main_theme``, that theme's ``leading_words`` and all ``theme_shares``."""
-    texts = materialize(posts.select("ind", F.array_distinct(split_words("title", "description")).alias("words")))
-    model = learn_themes(texts, themes, seed=seed)
-    main_theme = (F.array_position("theme_shares", F.array_max("theme_shares")) - 1).cast("int")
-    labels = F.lit([" ".join(words) for words in model.leading_words(leading_words)])
-    mixes = model.mixes(texts).withColumn("main_theme", main_theme)
+    """For each deduplicated pin: its ``main_theme``, that theme's ``leading_words`` and all ``theme_shares``.
+
+    A post without words has no main theme and no leading words.
+    """
+    words = posts.select("ind", F.array_distinct(split_words("title", "description")).alias("words"))
+    buckets = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
+    evidence = 1 / (1 + _WORD_CORRELATION * (F.size("words") - 1))
+    texts = materialize(words.withColumns({"buckets": buckets, "evidence": evidence}))
+    greatest_share = (F.array_position("theme_shares", F.array_max("theme_shares")) - 1).cast("int")
+    mixes = learn_themes(texts, themes, seed=seed).mixes(texts)
+    mixes = materialize(mixes.withColumn("main_theme", F.when(F.size("words") > 0, greatest_share)))
+    labels = F.lit(_leading_words(mixes, themes, leading_words))
     return mixes.select("ind", "main_theme", F.get(labels, "main_theme").alias("leading_words"), "theme_shares")

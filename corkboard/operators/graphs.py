@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, union_all
-from corkboard.sources.scratch import materialize, materialize_and_measure, stored_result
+from corkboard.sources.scratch import discard, materialize, materialize_and_measure, stored_result
 
 # PageRank steps that run as one Spark job before their result is stored and tested for convergence.
 _STEPS_PER_JOB = 8
@@ -73,18 +75,21 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return materialize(labelled.withColumn("component", F.coalesce("component", node)))
 
 
-def communities(links: DataFrame, max_passes: int = 10) -> DataFrame:
+@stored_result
+def communities(links: DataFrame) -> DataFrame:
     """``node`` and ``community`` for every linked node, by label propagation over links with an integer ``weight``.
 
     Every node founds a community. In each pass it then joins the one to which it has the most weight,
     until none wants to move. All move at once, so two could swap places for ever; to break that, every
-    other pass allows only moves to a community with a better linked founder.
+    other pass allows only moves to a community with a better linked founder. Should a state still come round
+    again, each node from then on tosses a coin before it moves, which no cycle survives.
     """
     links = materialize(_both_directions(links.select("src", "dst", "weight")))
     hubs = HotKeys.of(links, ["src"])
     founded = F.struct(F.sum("weight").alias("strength"), F.col("src").alias("founder"))
     members = links.groupBy("src").agg(founded.alias("community"))
-    for number in range(max_passes):
+    stored, states, has_cycled = members, set(), False
+    for number in count():
         offered = hubs.join(links, members).select(F.col("dst").alias("src"), "community", "weight")
         votes = union_all([offered, members.withColumn("is_current", F.lit(True))]).groupBy("src", "community")
         tallied = votes.agg(F.sum("weight").alias("weight"), F.bool_or("is_current").alias("is_current"))
@@ -92,14 +97,24 @@ def communities(links: DataFrame, max_passes: int = 10) -> DataFrame:
             F.max(F.struct("weight", "community"))["community"].alias("wanted"),
             F.max(F.when(F.col("is_current"), F.col("community"))).alias("current"),
         )
-        choices, measured = materialize_and_measure(choices, moves=F.count_if(F.col("wanted") != F.col("current")))
+        choices, measured = materialize_and_measure(
+            choices,
+            moves=F.count_if(F.col("wanted") != F.col("current")),
+            state=F.bit_xor(F.xxhash64("src", "current", F.lit(number % 2))),
+        )
+        discard(stored)
+        stored, has_cycled = choices, has_cycled or measured["state"] in states
+        states.add(measured["state"])
         allowed = F.col("wanted") if number % 2 else F.greatest("wanted", "current")
+        if has_cycled:
+            allowed = F.when(F.xxhash64("src", F.lit(number)) < 0, F.col("wanted")).otherwise(F.col("current"))
         members = choices.select("src", allowed.alias("community"))
         if not measured["moves"]:
             break
     return members.select("src", "community.founder").toDF("node", "community")
 
 
+@stored_result
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node``, ``links_in`` and ``score`` for each end of the distinct ``links``. Scores sum to 1.
 

@@ -1,6 +1,7 @@
 """Models beat the obvious baseline on held-out posts, never learn from those, and answer for odd rows."""
 
 import random
+from datetime import date
 
 import numpy as np
 import pytest
@@ -12,14 +13,15 @@ from corkboard.models.categories import predict_category
 from corkboard.models.followers import estimate_followers
 from corkboard.models.forecast import forecast_posts
 from corkboard.models.holdout import is_held_out
+from corkboard.models.regions import posting_regions
 from corkboard.models.themes import description_themes
 from corkboard.plans import categories_sql, cleaning_sql, models
 from corkboard.plans.common_sql import ON_EARTH, statement, tagged
-from corkboard.records import PIN
+from corkboard.records import GEO, PIN
 from corkboard.sources.dataset import Dataset
 from tests import brute_force
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, cleaned, duckdb_over, rows_of, sql_rows, write_dataset
+from tests.support import assert_same_rows, cleaned, duckdb_over, rows_of, sql_rows, table, write_dataset
 
 
 def with_other_answers(posts, column, answer):
@@ -132,12 +134,15 @@ def test_every_earlier_category_gets_twelve_months_that_later_posts_do_not_shape
     assert_same_rows(without_later, [(*row[:2], row.forecast_posts) for row in forecast])
 
 
-@pytest.mark.parametrize("dataset", ["odd", "sf0.001", "sf0.1"])
-def test_every_place_gets_its_nearest_centre_and_the_regions_are_tight(spark, datasets, dataset):
-    regions = models.location_clusters(spark, datasets[dataset])
-    places = f"SELECT DISTINCT ind, latitude, longitude FROM raw_geo WHERE ind IS NOT NULL AND {ON_EARTH}"
-    assert_same_rows(regions.select("ind", "latitude", "longitude"), sql_rows(places, datasets[dataset]))
+def test_every_earlier_year_shapes_the_forecast_and_recent_ones_most(spark):
+    years = {"old": range(2016, 2019), "recent": range(2021, 2024), "steady": range(2016, 2024)}
+    rows = [(name, date(year, month, 1), 1000) for name in years for year in years[name] for month in range(1, 13)]
+    monthly = table(spark, [*rows, ("stray", date(1970, 1, 1), 1)], "category string, month_start date, posts long")
+    totals = dict(forecast_posts(monthly, 2024).groupBy("category").sum("forecast_posts").collect())
+    assert 0 < totals["stray"] < totals["old"] < totals["recent"] < totals["steady"] == pytest.approx(12_000, rel=0.2)
 
+
+def assert_tight_regions(regions) -> None:
     found = regions.toPandas()
     points, centres = found[["latitude", "longitude"]], found[["centre_latitude", "centre_longitude"]].to_numpy()
     distinct_centres = np.unique(centres, axis=0)
@@ -148,6 +153,32 @@ def test_every_place_gets_its_nearest_centre_and_the_regions_are_tight(spark, da
     assert squared.sum() <= 0.1 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001", "sf0.1"])
+def test_every_place_gets_its_nearest_centre_and_the_regions_are_tight(spark, datasets, dataset):
+    regions = models.location_clusters(spark, datasets[dataset])
+    places = f"SELECT DISTINCT ind, latitude, longitude FROM raw_geo WHERE ind IS NOT NULL AND {ON_EARTH}"
+    assert_same_rows(regions.select("ind", "latitude", "longitude"), sql_rows(places, datasets[dataset]))
+    assert_tight_regions(regions)
+
+
+@pytest.mark.parametrize("points, side", [(1, 0), (5, 0), (2, 0.1), (3000, 0.0001), (3000, 0.2), (3000, 0.45)])
+def test_regions_are_as_tight_among_places_that_lie_close_together(spark, points, side):
+    draw = random.Random(3)
+    rows = [(ind, None, 50 + side * draw.random(), 8 + side * draw.random(), None) for ind in range(points)]
+    regions = posting_regions(cleaned(spark, GEO, rows))
+    assert regions.count() == points
+    assert_tight_regions(regions)
+
+
+def test_a_theme_is_found_among_seventy_thousand_commoner_words(spark):
+    planted = [f"rye{number}" for number in range(12)]
+    rows = [{"index": n, "description": " ".join((planted * 2)[n : n + 4])} for n in range(12)]
+    wordy = [{"index": -n, "description": " ".join(f"w{word}" for word in range(70_000))} for n in range(1, 6)]
+    found = description_themes(cleaned(spark, PIN, rows + wordy), themes=2).where("ind >= 0")
+    ((words,),) = set(rows_of(found, "leading_words"))
+    assert len(words.split()) == 10 and set(words.split()) <= set(planted)
+
+
 def test_planted_themes_are_told_apart_and_every_post_gets_a_mix(spark):
     draw = random.Random(7)
     planted = [[f"{theme}{number}" for number in range(30)] for theme in ("rye", "kite", "clay")]
@@ -156,6 +187,7 @@ def test_planted_themes_are_told_apart_and_every_post_gets_a_mix(spark):
     mixes = description_themes(cleaned(spark, PIN, rows + odd_rows), themes=3).toPandas().set_index("ind")
 
     assert mixes.theme_shares.map(sum).to_dict() == pytest.approx(dict.fromkeys(range(-2, 600), 1.0))
+    assert mixes.loc[[-1, -2], ["main_theme", "leading_words"]].isna().all(axis=None)
     main = mixes.query("ind >= 0")
     assert brute_force.groups_of(main.main_theme.items()) == {frozenset(range(first, 600, 3)) for first in range(3)}
     assert all(set(words.split()) <= set(planted[ind % 3]) for ind, words in main.leading_words.items())
