@@ -19,7 +19,7 @@ from corkboard.operators.joins import count_pairs, tally
 
 # Tallied by these pin columns, a post has few rows however often it came. By others, such as the poster,
 # it can have as many as it has records, and the work of joining them has to be spread.
-_COARSE_COLUMNS = {"category", "follower_count", "is_image_or_video"}
+_COARSE_COLUMNS = {"category", "is_image_or_video"}
 
 
 def _pairs(pins: DataFrame, partners: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,17 @@ from corkboard.operators.ranking import with_running_total
 # Cuts the 32-bit integers into 65,536 bands of 65,536 values.
 _BAND_BITS = 16
 
+# Beyond 32 bits bands widen with the values, so that all 64-bit integers make only as many bands again.
+_BANDS_PER_DOUBLING = 1024
+
+
+def value_band(value: Column) -> Column:
+    """A number that never falls as an integer rises, and that takes about 131,000 values."""
+    even = F.shiftright(value, _BAND_BITS)
+    last_even = 2 ** (31 - _BAND_BITS)
+    widening = F.signum(even) * F.floor(last_even + _BANDS_PER_DOUBLING * F.log2(F.abs(even) / last_even))
+    return F.when(F.abs(even) <= last_even, even).otherwise(widening.cast("int"))
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float]
@@ -20,12 +31,12 @@ def exact_quantiles(
     """Per key, ``known_counts`` and each named quantile of an integer, interpolated linearly.
 
     Null values are skipped; a key that has no others gets null quantiles. Spark's own ``percentile``
-    holds all different values of a key in one task's memory. Here a task gets one band of at most 65,536
-    values, or the totals of a key's bands, of which 32-bit values have no more than that.
+    holds all different values of a key in one task's memory. Here a task gets the totals of a key's bands,
+    or the different values of one band: at most 65,536, or beyond 32 bits those within 0.07% of each other.
     """
     known = F.sum(F.when(F.col(value).isNotNull(), F.col(weight)).otherwise(0))
     histogram = rows.groupBy(*keys, value).agg(known.alias(weight))
-    ranked = with_running_total(histogram, keys, F.shiftright(value, _BAND_BITS), [value], F.col(weight))
+    ranked = with_running_total(histogram, keys, value_band(F.col(value)), [value], F.col(weight))
 
     def value_at(place: Column) -> Column:
         return F.max(F.when(F.col("weight_before") <= place, F.col(value))).cast("double")

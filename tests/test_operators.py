@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corkboard.operators.graphs import connected_components, page_rank
 from corkboard.operators.joins import HotKeys, count_pairs, tally
-from corkboard.operators.quantiles import approximate_median, exact_quantiles
+from corkboard.operators.quantiles import approximate_median, exact_quantiles, value_band
 from corkboard.operators.ranking import greatest_row, leader, top_rows, with_running_total
 from corkboard.operators.sequences import sessions, value_runs
 from tests import brute_force
@@ -55,6 +55,15 @@ def test_exact_quantiles_equal_those_of_the_repeated_values(spark):
     assert_same_rows(exact_quantiles(weighted, ["key"], "value", "weight", shares), expected)
 
 
+def test_64_bit_values_fall_into_a_bounded_number_of_bands_and_keep_their_median(spark):
+    spread = F.xxhash64("id") / F.pow(2, F.col("id") % 3 * 16)
+    rows = spark.range(400_001).select(spread.try_cast("bigint").alias("value"), F.lit(1).alias("weight"))
+    values, bands = rows.select("value", value_band(F.col("value"))).orderBy("value").toArrow().columns
+    assert (np.diff(bands) >= 0).all() and len(bands.unique()) < 2**17
+    median = exact_quantiles(rows, [], "value", "weight", {"median": 0.5}).first().median
+    assert median == values[200_000].as_py()
+
+
 def test_exact_medians_tell_weights_apart_that_a_double_cannot(spark):
     rows = [("even", 1, 2**60), ("even", 3, 2**60), ("odd", 1, 2**60), ("odd", 3, 2**60 + 1)]
     medians = exact_quantiles(table(spark, rows, WEIGHTED), ["key"], "value", "weight", {"median": 0.5})
