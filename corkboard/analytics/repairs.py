@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.analytics.places import located, map_cell
@@ -13,22 +13,36 @@ from corkboard.operators.ranking import leader
 from corkboard.records import KINDS
 from corkboard.sources.scratch import materialize
 
-_ID_FIELDS = "|".join(sorted({kind.id_field for kind in KINDS}))
-_QUOTED_ID = rf'("(?:{_ID_FIELDS})"\s*:\s*)"(-?\d+)"'
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _unquoted(text: Column, field: str) -> Column:
+    """JSON text with a number in place of the quoted digits of a top-level ``field``. All else stays as it is."""
+    name = rf'"{field}"\s*:\s*'
+    parts = F.split(text, rf'(?={name}"-?\d+")')
+
+    def mended(part: Column, number: Column) -> Column:
+        outline = F.regexp_replace(F.array_join(F.slice(parts, 1, number), ""), _JSON_STRING, "")
+        depth = F.regexp_count(outline, F.lit(r"[{\[]")) - F.regexp_count(outline, F.lit(r"[}\]]"))
+        is_top_level = (depth == 1) & ~outline.contains('"')
+        return F.when(is_top_level, F.regexp_replace(part, rf'^({name})"(-?)0*(\d+)"', "$1$2$3")).otherwise(part)
+
+    return F.array_join(F.transform(parts, mended), "")
 
 
 def recover_dead_letters(dead_letters: DataFrame) -> DataFrame:
     """The dead letters that are usable once their route is trimmed and in lower case and their id unquoted.
 
-    They come with the corrected ``partition_key`` and ``data``, ready to be published again, and with the
-    ``reason`` for which they were rejected.
+    Only the top-level id of the record's own kind is touched. They come with the corrected ``partition_key``
+    and ``data``, ready to be published again, and with the ``reason`` for which they were rejected.
     """
-    text = F.try_validate_utf8(F.col("data").cast("string"))
+    text, route = F.try_validate_utf8(F.col("data").cast("string")), F.lower(F.trim("partition_key"))
+    data = F.coalesce(*(F.when(route == kind.route, _unquoted(text, kind.id_field)) for kind in KINDS))
     corrected = dead_letters.select(
         "sequence_number",
-        F.lower(F.trim("partition_key")).alias("partition_key"),
+        route.alias("partition_key"),
         F.col("reason").alias("rejected_for"),
-        F.regexp_replace(text, _QUOTED_ID, "$1$2").cast("binary").alias("data"),
+        data.cast("binary").alias("data"),
     )
     usable = screen_stream(corrected).where(F.col("reason").isNull())
     return usable.drop("reason").withColumnRenamed("rejected_for", "reason")

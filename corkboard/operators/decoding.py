@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from corkboard.operators.cleaning import clean
 from corkboard.records import KINDS, TOPIC_PARTITION, RecordKind
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "__end_of_text"
+
+# The field that marks the end of a text. Its name is random, so that no record can pretend to have ended.
+_END = f"_{uuid4().hex[:12]}"
 
 # A control character or a backslash that starts no escape, either of which may break off a string.
 _BREAK_IN_STRING = r'[\x00-\x1f\\](?!["\\/bfnrt]|u\p{XDigit}{4})'
@@ -102,16 +105,34 @@ def _with_post_id(rows: DataFrame, text: Column, is_kind: Callable[[RecordKind],
     )
 
 
+def with_stated_id(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``ind``: the id that a JSON object of any kind states, be it quoted. A pin's field goes first."""
+    id_fields = list(dict.fromkeys(kind.id_field for kind in KINDS))
+    parsed = _with_record(rows, text, [StructField(name, LongType()) for name in id_fields])
+    parsed = parsed.withColumnRenamed("record", "numbers")
+    parsed = _with_record(parsed, text, [StructField(name, StringType()) for name in id_fields])
+
+    def stated(name: str) -> Column:
+        quoted = F.col("record")[name]
+        return F.coalesce(F.col("numbers")[name], F.when(quoted.rlike(r"^[0-9]+\z"), quoted.try_cast("bigint")))
+
+    return parsed.select(*rows.columns, F.coalesce(*map(stated, id_fields)).alias("ind"))
+
+
 def line_post_ids(lines: DataFrame) -> DataFrame:
     """Just the ``kind`` and ``ind`` of every row that ``decode_lines`` gives for any kind."""
     line = F.col("line")
     return _with_post_id(lines.where(~_is_blank(line)), line, _in_topic).select("kind", "ind").dropna(subset="kind")
 
 
+def with_post_ids(records: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """The ``kind``, ``ind`` and ``keep`` of every stream record. One without a known route has no kind or id."""
+    return _with_post_id(records, F.col("data").cast("string"), _on_route).select("kind", "ind", *keep)
+
+
 def stream_post_ids(records: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """Just the ``kind``, ``ind`` and ``keep`` of every row that ``decode_stream`` gives for any kind."""
-    parsed = _with_post_id(records, F.col("data").cast("string"), _on_route)
-    return parsed.select("kind", "ind", *keep).dropna(subset="kind")
+    return with_post_ids(records, keep).dropna(subset="kind")
 
 
 def _reason(without_kind: str, is_empty: Column, empty: str) -> Column:

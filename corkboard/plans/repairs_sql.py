@@ -6,7 +6,9 @@ from corkboard.plans.streams_sql import STREAM_DEAD_LETTERS
 RECOVER_DEAD_LETTERS = rf"""
     WITH corrected AS (
         SELECT sequence_number, lower(trim(partition_key, ' ')) AS route, reason,
-            regexp_replace(TRY(decode(data)), '("(?:ind|index)"\s*:\s*)"(-?\d+)"', '\1\2', 'g') AS text,
+            if(route = 'df_pin', 'index', 'ind') AS id_field,
+            regexp_replace(TRY(decode(data)), '^(\s*\{{[^{{]*"' || id_field || '"\s*:\s*)"(-?)0*(\d+)"', '\1\2\3')
+                AS text,
             {json_object("text")} AS doc
         FROM ({STREAM_DEAD_LETTERS}))
     SELECT sequence_number, route AS partition_key, reason, encode(text) AS data FROM corrected
