@@ -6,14 +6,39 @@ live report both keep one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import identified
 from corkboard.operators.joins import tally, union_all
+from corkboard.sources.tables import FoldingTable
 
 LEDGER_SCHEMA = "ind bigint, is_pin boolean, value string, period int, copies bigint"
 
+_LEDGER_SHARDS = 4096
+
+
+def _shard() -> Column:
+    return F.pmod(F.hash("ind"), F.lit(_LEDGER_SHARDS)).alias("shard")
+
+
+class Ledger(FoldingTable):
+    """The stored tallies of all posts, sorted by a hash of the id, so that a scan can skip the posts not asked for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, self._summed)
+
+    @staticmethod
+    def _summed(entries: DataFrame) -> DataFrame:
+        tallies = identified(entries).groupBy(_shard(), "ind", "is_pin", "value")
+        return tallies.agg(F.sum("copies").alias("copies")).sortWithinPartitions("shard", "ind")
+
+    def entries_beside(self, new: DataFrame) -> DataFrame:
+        """The stored entries of the shards that hold a post of ``new``."""
+        shards = [shard for (shard,) in new.select(_shard()).distinct().collect()]
+        is_touched = f"shard IN ({', '.join(map(str, shards))})" if shards else "false"
+        return self.read(f"{LEDGER_SCHEMA}, shard int").where(is_touched).drop("shard")
+
 
 def ledger_entries(pins: DataFrame, geo: DataFrame) -> DataFrame:
     """Tally cleaned records that carry a ``period``, a number that rises with their time of delivery."""

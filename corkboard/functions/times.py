@@ -71,6 +71,12 @@ def in_years(year_column: str, years: Years) -> Column:
     return F.col(year_column).isin(*range(first, last + 1))
 
 
+def during(time_column: str, years: Years) -> Column:
+    """``in_years`` for a stored timestamp, as a range that the scan can skip files by."""
+    first, beyond = (F.lit(f"{year:04}-01-01T00:00:00Z").cast(TimestampType()) for year in (years[0], years[1] + 1))
+    return (F.col(time_column) >= first) & (F.col(time_column) < beyond)
+
+
 def month_number(date: Column) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(date) * 12 + F.month(date) - 1

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from corkboard.analytics import reports
 from corkboard.analytics.pairs import pin_geo_pairs, pin_user_pairs, summed_over_posts
+from corkboard.functions.times import Years, during
 from corkboard.operators.cleaning import clean
 from corkboard.operators.joins import union_all
 from corkboard.records import GEO, KINDS, PIN, USER, RecordKind
 from corkboard.session import run_side_by_side
-from corkboard.sources.folders import Folder
+from corkboard.sources.releases import Releases
 from corkboard.sources.scratch import materialize, materialize_and_measure
-from corkboard.sources.tables import SnapshotTable
 from corkboard.sources.topics import read_topic
 
 _REPORT_INPUTS = {
@@ -28,7 +28,13 @@ _REPORT_INPUTS = {
 _log = logging.getLogger(__name__)
 
 
-def standard_reports(pins: DataFrame, geo: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+def standard_reports(
+    pins: DataFrame,
+    geo: DataFrame,
+    users: DataFrame,
+    post_years: Years = reports.POST_YEARS,
+    join_years: Years = reports.JOIN_YEARS,
+) -> dict[str, DataFrame]:
     """The eight reports over cleaned records, by name. Six of them share two joins, which run right away."""
     joins = [
         pin_geo_pairs(pins, geo, "category", "country", "post_year"),
@@ -36,57 +42,64 @@ def standard_reports(pins: DataFrame, geo: DataFrame, users: DataFrame) -> dict[
     ]
     by_place, by_user = run_side_by_side(pins.sparkSession, materialize, map(summed_over_posts, joins))
     by_poster = pin_geo_pairs(pins, geo, "poster_name", "follower_count", "country")
+    joiners = users.where(during("date_joined", join_years))
     return {
         "category_by_country": reports.category_by_country(by_place),
-        "category_by_year": reports.category_by_year(by_place),
+        "category_by_year": reports.category_by_year(by_place, post_years),
         "followers_by_poster": reports.followers_by_poster(by_poster),
         "category_by_age_group": reports.category_by_age_group(by_user),
         "median_followers_by_age_group": reports.median_followers_by_age_group(by_user),
-        "users_joined_by_year": reports.users_joined_by_year(users),
-        "median_followers_by_join_year": reports.median_followers_by_join_year(by_user),
-        "median_followers_by_joiner_age": reports.median_followers_by_joiner_age(by_user),
+        "users_joined_by_year": reports.users_joined_by_year(joiners, join_years),
+        "median_followers_by_join_year": reports.median_followers_by_join_year(by_user, join_years),
+        "median_followers_by_joiner_age": reports.median_followers_by_joiner_age(by_user, join_years),
     }
 
 
-def run_daily_reports(spark: SparkSession, topics_root: str, output: str) -> None:
-    """Read and clean the topics under ``topics_root``, and replace the reports under ``output``.
-
-    The JSON is parsed once, and all reports read that one copy even if files land meanwhile. They are
-    published together or not at all, so a failed run leaves those of the day before.
+def release_reports(
+    spark: SparkSession,
+    output: str,
+    *,
+    topics_root: str | None = None,
+    archive: Mapping[RecordKind, DataFrame] | None = None,
+    label: str | None = None,
+    **years: Years,
+) -> None:
+    """Publish the reports over the topics under ``topics_root``, the raw records in ``archive``, or both together.
+
+    The records are parsed and cleaned once, and all reports read that one copy even if files land meanwhile.
+    They become the next of the ``Releases`` at ``output`` together or not at all, so a failed run leaves those
+    of the day before, and a run whose ``label`` is published adds nothing. ``years`` go to ``standard_reports``.
     """
 
     def cleaned(kind: RecordKind) -> DataFrame:
-        records = clean(read_topic(spark, topics_root, kind), kind).select(*_REPORT_INPUTS[kind])
+        raw = [read_topic(spark, topics_root, kind)] if topics_root else []
+        records = clean(union_all([*raw, archive[kind]] if archive else raw), kind).select(*_REPORT_INPUTS[kind])
         records, measured = materialize_and_measure(records, all=F.count("*"), identified=F.count("ind"))
         _log.info("read %d %s records, %d with a post id", measured["all"], kind.name, measured["identified"])
         return records
 
-    _publish(spark, standard_reports(*run_side_by_side(spark, cleaned, KINDS)), output)
-
+    Releases(spark, output).publish(standard_reports(*run_side_by_side(spark, cleaned, KINDS), **years), label)
 
-def run_reports_from_tables(spark: SparkSession, tables: str, output: str) -> None:
-    """Replace the reports under ``output`` from the cleaned tables that the daily load or the stream fills.
 
-    This reads a few narrow columns instead of parsing all JSON that ever landed, so it suits a long history.
-    """
-    _publish(spark, standard_reports(*(spark.read.parquet(f"{tables}/{kind.name}") for kind in KINDS)), output)
+def run_daily_reports(spark: SparkSession, topics_root: str, output: str, **options) -> None:
+    """``release_reports`` for the landed topics."""
+    release_reports(spark, output, topics_root=topics_root, **options)
 
 
-def _publish(spark: SparkSession, by_name: Mapping[str, DataFrame], output: str) -> None:
-    def write_reports(folder: str) -> None:
-        run_side_by_side(spark, lambda name: by_name[name].write.parquet(f"{folder}/{name}"), by_name)
+def run_reports_from_tables(
+    spark: SparkSession, tables: str, output: str, label: str | None = None, **years: Years
+) -> None:
+    """``release_reports`` from the cleaned tables that the daily load or the stream fills.
 
-    SnapshotTable(spark, output).commit(write_reports)
+    This reads a few narrow columns instead of parsing all JSON that ever landed, so it suits a long history.
+    """
+    cleaned = (spark.read.parquet(f"{tables}/{kind.name}") for kind in KINDS)
+    Releases(spark, output).publish(standard_reports(*cleaned, **years), label)
 
 
-def read_daily_reports(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The reports of the last complete run, by name."""
-    runs = SnapshotTable(spark, output).current()
-    if not runs:
-        raise FileNotFoundError(f"no run has finished in {output}")
-    folder = runs[0].path
-    names = Folder(spark, folder).names()
-    return dict(zip(names, run_side_by_side(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), names)))
+def read_daily_reports(spark: SparkSession, output: str, release: int | None = None) -> dict[str, DataFrame]:
+    """The reports of a release, by default the latest, by name."""
+    return Releases(spark, output).read(release)
 
 
 def stack_reports(by_name: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,3 +116,14 @@ def stack_reports(by_name: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return union_all(map(as_long_rows, by_name))
+
+
+def compare_reports(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Each stacked row of either release with both values and its ``change``: added, removed, same or changed."""
+    # A value is wrapped, so that a null value differs from a row that isn't there.
+    value = F.struct("value")
+    sides = stack_reports(before).withColumn("old", value), stack_reports(after).withColumn("new", value)
+    rows = union_all(sides).groupBy("report", "key_1", "key_2")
+    old, new = F.max("old"), F.max("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old == new, "same").otherwise("changed")
+    return rows.agg(old["value"].alias("value_before"), new["value"].alias("value_after"), change.alias("change"))

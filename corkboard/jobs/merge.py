@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from corkboard.analytics.posts import identified
 from corkboard.operators.cleaning import PIN_COLUMNS
 from corkboard.operators.decoding import decode_lines
+from corkboard.operators.joins import split_by_posts
 from corkboard.operators.ranking import greatest_row
 from corkboard.records import PIN
+from corkboard.sources.scratch import discard, materialize
 from corkboard.sources.tables import SnapshotTable
 
 
 def merged_pins(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace or insert whole rows by ``ind``, which is unique on both sides, and say so in ``action``."""
+    """Replace or insert whole rows by ``ind``, which is unique on both sides, and say so in ``action``.
+
+    Only the rows that may have a change are shuffled; the others go straight from the scan to the result.
+    """
+    touched, untouched = split_by_posts(current.select(*PIN_COLUMNS), changes)
 
     def whole_rows(pins: DataFrame, name: str) -> DataFrame:
         return pins.select("ind", F.struct(*PIN_COLUMNS).alias(name))
@@ -23,8 +29,9 @@ def merged_pins(current: DataFrame, changes: DataFrame) -> DataFrame:
     action = (
         F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
     )
-    both = whole_rows(current, "old").join(whole_rows(changes, "new"), "ind", "full")
-    return both.select(F.coalesce(new, old).alias("pin"), action.alias("action")).select("pin.*", "action")
+    both = whole_rows(touched, "old").join(whole_rows(changes, "new"), "ind", "full")
+    merged = both.select(F.coalesce(new, old).alias("pin"), action.alias("action")).select("pin.*", "action")
+    return merged.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def merge_landed_pins(lines: DataFrame, table: str) -> None:
@@ -33,6 +40,7 @@ def merge_landed_pins(lines: DataFrame, table: str) -> None:
     The result is published as a new snapshot, so a merge that fails leaves the earlier one in place.
     """
     delivered = identified(decode_lines(lines, PIN, keep=["line_offset"]))
-    changes = greatest_row(delivered, ["ind"], ["line_offset"]).drop("line_offset")
+    changes = materialize(greatest_row(delivered, ["ind"], ["line_offset"]).drop("line_offset"))
     pins = SnapshotTable(lines.sparkSession, table)
     pins.replace(merged_pins(pins.read(changes.schema), changes))
+    discard(changes)

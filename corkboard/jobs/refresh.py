@@ -1,7 +1,8 @@
 """The category-by-country report as of each day, extended from the lines that have landed since.
 
-The job's folder holds two tables. ``ledger`` tallies the records and ``reports`` follows from it. Each run
-appends to both under the label of its last date, so a run that failed in between is finished by the next.
+The job's folder holds three tables: each run's tallies in ``entries``, the ``reports`` that follow from them,
+and the sum of all tallies in ``ledger``. A run adds to them in that order under the label of its last date, so
+a run that failed in between is finished by the next.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corkboard.analytics.report_changes import LEDGER_SCHEMA, count_changes, ledger_entries
+from corkboard.analytics.report_changes import LEDGER_SCHEMA, Ledger, count_changes, ledger_entries
 from corkboard.functions.times import utc_date
 from corkboard.operators.decoding import decode_lines
 from corkboard.operators.joins import union_all
@@ -27,14 +28,15 @@ def refresh_reports(lines: DataFrame, folder: str, through: date) -> None:
     However many days are due, they take one pass, and only their lines are parsed.
     """
     spark = lines.sparkSession
-    ledger, reports = AppendTable(spark, f"{folder}/ledger"), AppendTable(spark, f"{folder}/reports")
-    _extend_ledger(ledger, lines, through)
+    entries, reports = AppendTable(spark, f"{folder}/entries"), AppendTable(spark, f"{folder}/reports")
+    ledger = Ledger(spark, f"{folder}/ledger")
+    _tally_due_lines(entries, lines, through)
 
-    runs = ledger.commits()
-    for done in range(len(reports.commits()), len(runs)):
-        earlier = ledger.read_commits(runs[:done], LEDGER_SCHEMA)
-        new = ledger.read_commits([runs[done]], LEDGER_SCHEMA)
-        reports.append(_next_reports(reports.read(_REPORT_SCHEMA), earlier, new), runs[done].label)
+    for run in entries.commits(after=ledger.last_number()):
+        new, label = entries.read_commits([run], LEDGER_SCHEMA), entries.label_of(run)
+        if not reports.has(label):
+            reports.append(_next_reports(_latest_reports(reports), ledger.entries_beside(new), new), label)
+        ledger.add(new, label)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,16 +48,22 @@ def _end_of(day: date) -> Column:
     return F.lit(f"{day + timedelta(days=1)}T00:00:00Z").cast("timestamp_ltz")
 
 
-def _extend_ledger(ledger: AppendTable, lines: DataFrame, through: date) -> None:
+def _latest_reports(reports: AppendTable) -> DataFrame:
+    """What the last run that had any report stored."""
+    runs = (reports.read_commits([run], _REPORT_SCHEMA) for run in reversed(reports.commits()))
+    return next((stored for stored in runs if not stored.isEmpty()), reports.read_commits([], _REPORT_SCHEMA))
+
+
+def _tally_due_lines(entries: AppendTable, lines: DataFrame, through: date) -> None:
     due = F.col("landed_at") < _end_of(through)
-    for last_run in ledger.commits()[-1:]:
-        covered = date.fromisoformat(last_run.label)
+    for last_run in entries.commits()[-1:]:
+        covered = date.fromisoformat(entries.label_of(last_run))
         if covered >= through:
             return
         due &= F.col("landed_at") >= _end_of(covered)
     period = [F.unix_date(utc_date(F.col("landed_at"))).alias("period")]
     pins, geo = (decode_lines(lines.where(due), kind, keep=period) for kind in (PIN, GEO))
-    ledger.append(ledger_entries(pins, geo), through.isoformat())
+    entries.append(ledger_entries(pins, geo), through.isoformat())
 
 
 def _next_reports(stored: DataFrame, earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ MAX_PARTS = 4096
 
 _SAMPLED_ROWS_PER_PART = 100
 
+# The 64-bit words of the broadcast filter of post ids. It stays useful up to some tens of millions of ids.
+_FILTER_WORDS = 2**21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null there."""
@@ -40,11 +43,13 @@ class HotKeys:
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and it looks
     at input bytes, not at the rows that come out. This is for the other cases, such as a join with
     per-key totals. ``parts`` lists each hot key with its number of ``_parts``, or is None if no key is hot.
-    It decides where rows are joined and nothing else, so estimates will do.
+    It decides where rows are joined and nothing else, so estimates will do. Where keys may turn hot later, as
+    in a stream, ``least_parts`` splits every other key as well.
     """
 
     on: list[str]
     parts: DataFrame | None = None
+    least_parts: int = 1
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
@@ -71,7 +76,7 @@ class HotKeys:
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add ``_part``, one of the parts of each row's key. It goes by content, so reduce equal rows first.
 
-        A key that isn't hot has only part 0. Null keys match nothing, so their rows go to any part.
+        Null keys match nothing, so their rows go to any part.
         """
         content, unmatchable = F.xxhash64(*rows.columns), reduce(or_, map(F.isnull, self.on))
         part = F.when(unmatchable, content).otherwise(F.pmod(content, "_parts"))
@@ -83,9 +88,11 @@ class HotKeys:
         return self._with_parts(partners).select(*partners.columns, every_part)
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
+        least = F.lit(self.least_parts).cast("bigint")
         if self.parts is None:
-            return rows.withColumn("_parts", F.lit(1).cast("bigint"))
-        return rows.join(F.broadcast(self.parts), self.on, "left").fillna({"_parts": 1})
+            return rows.withColumn("_parts", least)
+        listed = rows.join(F.broadcast(self.parts), self.on, "left")
+        return listed.withColumn("_parts", F.greatest("_parts", least))
 
 
 def with_hot_keys(
@@ -106,6 +113,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return HotKeys.of(rows, keys).join(rows, rows.groupBy(*keys).agg(*totals))
 
 
+def split_by_posts(records: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records whose ``ind`` may be among that of ``posts``, and those whose isn't, without a shuffle of either.
+
+    A bitmap of the ids' hashes decides, so the first part has a few records too many and needs an exact join.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("ind"), 6), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(ind) & 63))")
+    bitmap = posts.where(F.isnotnull("ind")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = records.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.isnotnull("ind") & (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
+    return marked.where(is_marked).select(*records.columns), marked.where(~is_marked).select(*records.columns)
+
+
 def tally(records: DataFrame, *columns: str | Column) -> DataFrame:
     """How many records each post has with each value of ``columns``, in the column ``copies``."""
     return records.groupBy("ind", *columns).agg(F.count("*").alias("copies"))

@@ -8,17 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.analytics.quality import rows_per_post
+from corkboard.operators.cleaning import clean
+from corkboard.operators.joins import union_all
 from corkboard.records import GEO, KINDS, PIN, USER
+from corkboard.sources.catalog import LOAD_COLUMN
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.plain_tables import open_table
 from corkboard.sources.scratch import scratch_path
-from corkboard.sources.stream import open_record_files
-from corkboard.sources.tables import SnapshotTable
+from corkboard.sources.stream import as_records, open_record_files
+from corkboard.sources.tables import AppendTable, SnapshotTable
 from corkboard.streaming import alerts, assembly, ingest, live_reports, windows
 from corkboard.streaming.replay import replay
 
@@ -63,6 +68,18 @@ def stream_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_post({kind.name: ingest.ingested_table(spark, tables, kind).read("ind bigint") for kind in KINDS})
 
 
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of three catalog tables that are filled from the archive and then from a stream of keys and data."""
+    data, run = Dataset(spark, data_dir), uuid4().hex
+    source = open_record_files(spark, data.stream_path).select(F.col("partition_key").alias("partitionKey"), "data")
+    records = as_records(source, {"partition_key": "partitionKey"})
+    names = {kind: f"{kind.name}_records_{run}" for kind in KINDS}
+    archive = {kind: clean(data.raw(kind), kind) for kind in KINDS}
+    ingest.ingest_into_catalog(records, *_locations(spark).values(), names, archive=archive).awaitTermination()
+    stored = union_all(spark.table(name).withColumn("kind", F.lit(kind.name)) for kind, name in names.items())
+    return stored.select("kind", "origin", *stored.drop("kind", "origin", LOAD_COLUMN).columns)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: records that have no route, can't be parsed or lack a post id."""
     return open_table(spark, _run(ingest.divert_dead_letters, spark, data_dir))
@@ -70,7 +87,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that holds each version of a pin once, however often the stream delivers it."""
-    return open_table(spark, _run(ingest.append_pin_versions, spark, data_dir))
+    return AppendTable(spark, _run(ingest.append_pin_versions, spark, data_dir)).read()
 
 
 def stream_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:

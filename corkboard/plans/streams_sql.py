@@ -14,6 +14,20 @@ STREAM_INGEST_ALL = statement(
     FROM streamed_ids GROUP BY ind"""
 )
 
+_STORED_COLUMNS = {
+    ("pin", "pins"): PIN_COLUMNS,
+    ("geo", "geo"): "ind, country, coordinates, timestamp",
+    ("user", "users"): "ind, user_name, age, date_joined",
+}
+
+BACKFILL_THEN_STREAM = statement(
+    " UNION ALL BY NAME ".join(
+        f"SELECT '{kind}' AS kind, '{origin}' AS origin, {columns} FROM {prefix}{records}"
+        for (kind, records), columns in _STORED_COLUMNS.items()
+        for origin, prefix in (("archive", ""), ("stream", "streamed_"))
+    )
+)
+
 STREAM_DEAD_LETTERS = statement(
     f"""SELECT sequence_number, partition_key,
         CASE WHEN partition_key NOT IN ('df_pin', 'df_geo', 'df_user') THEN 'unknown_route'

@@ -20,6 +20,8 @@ ANY_FILE_AGE = "36500d"
 # How far out of their order of arrival records may reach a job, as when one shard lags behind another.
 DISORDER = timedelta(minutes=10)
 
+_OPTIONAL_COLUMNS = ("sequence_number", "arrived_at")
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records in a Parquet file or folder, as a table."""
@@ -40,23 +42,34 @@ def open_record_files(spark: SparkSession, path: str, bytes_per_batch: int | Non
 
 
 def open_connector(
-    spark: SparkSession,
-    source_format: str,
-    options: Mapping[str, str],
-    columns: Mapping[str, str] | None = None,
+    spark: SparkSession, source_format: str, options: Mapping[str, str], columns: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream records from any connector on the cluster.
+    """Stream records from any connector on the cluster, with ``columns`` as for ``as_records``."""
+    return as_records(spark.readStream.format(source_format).options(**options).load(), columns)
+
+
+def as_records(source: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """A connector's rows with the columns of stream records.
 
     ``columns`` gives the connector's name for each record column that it calls something else, for Kafka
     ``{"sequence_number": "offset", "partition_key": "key", "data": "value", "arrived_at": "timestamp"}``.
+
+    Only the key and the data are needed. A sequence number or time of arrival that the connector lacks, or
+    that doesn't fit its type, is null; the jobs that go by one then stop with an error that says so.
     """
-    source = spark.readStream.format(source_format).options(**options).load()
     names = {field.name: field.name for field in STREAM_RECORD} | dict(columns or {})
-    return source.select(
-        *(F.col(names[field.name]).cast(field.dataType).alias(field.name) for field in STREAM_RECORD)
+    absent = {name: F.lit(None) for name in _OPTIONAL_COLUMNS if names[name] == name and name not in source.columns}
+    return source.withColumns(absent).select(
+        *(F.col(names[field.name]).try_cast(field.dataType).alias(field.name) for field in STREAM_RECORD)
     )
 
 
+def requiring(records: DataFrame, column: str) -> DataFrame:
+    """The records for a job that would go wrong, without a word, on one whose ``column`` is null."""
+    complaint = F.raise_error(f"this job goes by {column}, but a record has none that fits 64 bits")
+    return records.withColumn(column, F.coalesce(column, complaint))
+
+
 def publish_records(records: DataFrame, path: str) -> None:
     """Add records to a folder that ``open_record_files`` reads."""
     records.write.mode("append").parquet(path)

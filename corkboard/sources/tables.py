@@ -1,17 +1,18 @@
 """Stored tables that a job can write again after a failure without losing or doubling a row.
 
-A table is a folder of Parquet subfolders named ``commit=<number>_<label>``. Spark writes each under a
-hidden name and one rename then publishes it, so readers never see half a write. The label names the work
-that was written, such as a micro-batch; writing a label again does nothing.
+A table is a folder of Parquet subfolders named ``commit=<number>``. Spark writes each under a hidden name and
+one rename then publishes it, so readers never see half a write. A commit's label names the work that was
+written, such as a micro-batch; writing a label again does nothing. The folder is never listed, so a commit
+costs no more after a year than on the first day.
 
-A table has one writer at a time and needs a file system with atomic folder renames. Nothing is ever
-deleted: ``superseded`` tells a retention policy what may go.
+A table has one writer at a time and needs a file system with atomic folder renames; ``Releases`` and
+``CatalogTable`` do without. Nothing is ever deleted: ``superseded`` tells a retention policy what may go.
 """
 
 from __future__ import annotations
 
 import logging
-import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,14 +23,14 @@ from pyspark.sql.types import StructType
 from corkboard.operators.ranking import greatest_row
 from corkboard.sources.folders import Folder
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)_(.+)")
+# The schemes of the stores that rename a folder file by file.
+_OBJECT_STORES = ("s3:", "s3a:", "s3n:", "gs:", "wasb:", "wasbs:")
 
 _log = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
     number: int
-    label: str
     path: str
 
 
@@ -40,27 +41,50 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def commits(self) -> list[Commit]:
-        """All published commits, oldest first."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [Commit(int(name[1]), name[2], f"{self.folder.path}/{name[0]}") for name in names]
+    def _commit(self, number: int) -> Commit:
+        return Commit(number, f"{self.folder.path}/commit={number:010d}")
 
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return bool(self.commits())
+    def _is_free(self, number: int) -> bool:
+        """A commit that retention has removed is still known to have been, because the next number is claimed."""
+        return not (self.folder / f"commit={number:010d}").exists() and not self._claims(number + 1).exists()
+
+    def _claims(self, number: int) -> Folder:
+        return self.folder / f"_claims/{number}"
+
+    def last_number(self) -> int:
+        """The number of the latest commit, found by bisection; 0 if there is none."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
+
+    def label_of(self, commit: Commit) -> str:
+        return Folder(self.spark, f"{commit.path}/_label").names()[0]
+
+    def has(self, label: str) -> bool:
+        """Whether ``label`` is published."""
+        tried = (self._commit(int(number)) for number in (self.folder / f"_labels/{label}").names())
+        return any(Folder(self.spark, f"{commit.path}/_label/{label}").exists() for commit in tried)
 
     def commit(self, write: Callable[[str], None], label: str | None = None) -> None:
         """Let ``write`` fill a new folder, then publish it. Does nothing if ``label`` is published."""
+        if self.folder.uri.startswith(_OBJECT_STORES):
+            raise ValueError(f"{self.folder.path} is on a store that can't rename a folder atomically")
         label = label or uuid4().hex
-        earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
+        if self.has(label):
             _log.info("%s already has %s", self.folder.path, label)
             return
-        staged = self.folder / f"_staging/{uuid4().hex}"
+        staged, new = self.folder / f"_staging/{uuid4().hex}", self._commit(self.last_number() + 1)
         write(staged.path)
-        number = earlier[-1].number + 1 if earlier else 1
-        staged.rename_to(self.folder / f"commit={number:010d}_{label}")
-        _log.info("published commit %d of %s", number, self.folder.path)
+        (staged / f"_label/{label}").create()
+        (self.folder / f"_labels/{label}/{new.number}").create()
+        self._claims(new.number).create()
+        staged.rename_to(Folder(self.spark, new.path))
+        _log.info("published commit %d of %s", new.number, self.folder.path)
+
+    def commits(self, after: int = 0) -> list[Commit]:
+        """The published commits with a number above ``after``, oldest first."""
+        return [self._commit(number) for number in range(after + 1, self.last_number() + 1)]
 
     def current(self) -> list[Commit]:
         """The commits that hold the current rows."""
@@ -68,8 +92,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The paths of the commits that no new reader will open."""
-        current = self.current()
-        return [commit.path for commit in self.commits() if current and commit < current[0]]
+        return [commit.path for commit in sorted(set(self.commits()) - set(self.current()))]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Without ``schema``, they have every column that any commit has."""
@@ -101,43 +124,56 @@ class SnapshotTable(Table):
         self.commit(rows.write.parquet, label)
 
     def current(self) -> list[Commit]:
-        return self.commits()[-1:]
+        return [self._commit(number)] if (number := self.last_number()) else []
 
 
-class UpsertTable(Table):
-    """A table with one row per key: the one with the greatest ``version``.
+class FoldingTable(Table):
+    """A table of changes that ``fold`` can sum up.
 
-    Most commits hold only the changed rows, which reading merges. Commits 16, 32, 64 and so on hold all
-    rows, so the work of rewriting the table stays in proportion to the work of filling it.
+    Every 16th commit folds the 15 before it into itself, every 256th the 15 such commits before it, and so on.
+    So the folders that a read opens, and the times that a row is rewritten, grow only with the digits of the
+    number of commits: after a million, they are at most 75 and 4.
     """
 
-    FIRST_FULL_COMMIT = 16
+    FOLDED_COMMITS = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: str):
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
-        self.keys = keys
-        self.version = version
+        self.fold = fold
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Let ``rows``, whose keys may repeat, replace those of a lower version, unless ``label`` is published."""
-        commits = self.commits()
-        if commits and self._holds_all_rows(commits[-1].number + 1):
-            rows = rows.unionByName(super().read(rows.schema))
-        self.commit(self._latest(rows).write.parquet, label)
+    def add(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add the changes ``rows``, unless ``label`` is published."""
+        last = self.last_number()
+        if absorbed := sorted(set(self._covering(last)) - set(self._covering(last + 1))):
+            rows = rows.unionByName(self.read_commits(absorbed, rows.schema))
+        self.commit(self.fold(rows).write.parquet, label)
 
     def current(self) -> list[Commit]:
-        commits = self.commits()
-        full = [place for place, commit in enumerate(commits) if self._holds_all_rows(commit.number)]
-        return commits[max(full, default=0) :]
+        return self._covering(self.last_number())
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        return self._latest(super().read(schema))
+    def _covering(self, number: int) -> list[Commit]:
+        """The fewest commits that hold all changes up to commit ``number``."""
+        commits, span = [], 1
+        while number:
+            while number % (span * self.FOLDED_COMMITS) == 0:
+                span *= self.FOLDED_COMMITS
+            commits.insert(0, self._commit(number))
+            number -= span
+        return commits
+
+
+class UpsertTable(FoldingTable):
+    """A table with one row per key: the one with the greatest ``version``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: str):
+        super().__init__(spark, path, lambda rows: greatest_row(rows, keys, [version]))
 
-    def _holds_all_rows(self, number: int) -> bool:
-        return number >= self.FIRST_FULL_COMMIT and number.bit_count() == 1
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Let ``rows``, whose keys may repeat, replace those of a lower version, unless ``label`` is published."""
+        self.add(rows, label)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return greatest_row(rows, self.keys, [self.version])
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        return self.fold(super().read(schema))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

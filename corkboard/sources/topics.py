@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import utc_date
 from corkboard.operators.decoding import parse_lines
 from corkboard.operators.encoding import JSON_OPTIONS, wire_fields
 from corkboard.records import KINDS, TOPIC_PARTITION, RecordKind
-from corkboard.session import run_side_by_side
 from corkboard.sources.folders import Folder
 from corkboard.sources.stream import ANY_FILE_AGE, BYTES_PER_BATCH
+from corkboard.sources.task_files import create_file
 
 _LINE_OPTIONS = {"pathGlobFilter": "*.json", "lineSep": "\n"}
 _DATE_IN_FILE_NAME = r"^(\d{4}-\d{2}-\d{2})-"
+_UNNAMED_TOPIC = "%"
 
 
 def topic_path(root: str, kind: RecordKind) -> str:
@@ -34,6 +41,27 @@ def read_topic(spark: SparkSession, root: str, kind: RecordKind) -> DataFrame:
     return parse_lines(read_topic_lines(spark, root, kind), kind)
 
 
+def _landing_date() -> Column:
+    named_date = F.regexp_extract("_metadata.file_name", _DATE_IN_FILE_NAME, 1)
+    written_on = utc_date(F.col("_metadata.file_modification_time"))
+    return F.coalesce(F.when(named_date != "", named_date).try_cast("date"), written_on)
+
+
+def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``topic``, ``partition_no``, ``landed_date``, ``line`` and ``file_name`` for all topics and partitions."""
+    lines = spark.read.options(**_LINE_OPTIONS, recursiveFileLookup=True).text(f"{root}/topics")
+    file_name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -3), F.lit("+"), F.lit("%2B")))
+    topic = F.substring_index(file_name, "/", 1)
+    topic = F.when(topic == _UNNAMED_TOPIC, "").otherwise(F.coalesce(F.try_url_decode(topic), topic))
+    return lines.select(
+        topic.alias("topic"),
+        F.regexp_extract(file_name, r"/partition=(-?\d+)/", 1).try_cast("int").alias("partition_no"),
+        _landing_date().alias("landed_date"),
+        F.col("value").alias("line"),
+        file_name.alias("file_name"),
+    )
+
+
 def follow_topic(spark: SparkSession, root: str, kind: RecordKind) -> DataFrame:
     """``read_topic`` as a stream of the files not seen yet, with the date each landed as ``load_date``.
 
@@ -41,12 +69,7 @@ def follow_topic(spark: SparkSession, root: str, kind: RecordKind) -> DataFrame:
     """
     reader = spark.readStream.options(**_LINE_OPTIONS, maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
     lines = reader.text(topic_path(root, kind))
-    named_date = F.regexp_extract("_metadata.file_name", _DATE_IN_FILE_NAME, 1)
-    load_date = F.coalesce(
-        F.when(named_date != "", named_date).try_cast("date"),
-        utc_date(F.col("_metadata.file_modification_time")),
-    )
-    return parse_lines(lines.select(F.col("value").alias("line"), load_date.alias("load_date")), kind)
+    return parse_lines(lines.select(F.col("value").alias("line"), _landing_date().alias("load_date")), kind)
 
 
 def publish_topic(source: DataFrame, root: str, kind: RecordKind) -> None:
@@ -55,39 +78,46 @@ def publish_topic(source: DataFrame, root: str, kind: RecordKind) -> None:
     records.write.options(**JSON_OPTIONS).mode("append").json(topic_path(root, kind))
 
 
-def land_lines(lines: DataFrame, root: str, by_day: bool = False) -> None:
-    """Restore archived topic lines as files, next to any that are there.
+def _topic_folder(topic: Column) -> Column:
+    """A topic's name, escaped so that it neither leads out of the topics folder nor hides its own."""
+    escaped = F.replace(F.url_encode(topic), F.lit("+"), F.lit("%20"))
+    visible = F.regexp_replace(F.regexp_replace(escaped, r"^\.", "%2E"), "^_", "%5F")
+    return F.when(topic != "", visible).otherwise(_UNNAMED_TOPIC)
 
-    With ``by_day``, a file holds the lines of one landing date and is named after it, for ``follow_topic``.
 
-    Executors write the files. Spark's text writer can't name them ``*.json``, so they are written to a
-    hidden folder and renamed, which also means that no reader sees half a file.
+def write_topic_files(lines: DataFrame, root: str, prefix: Column) -> None:
+    """Add ``topic``, ``partition_no`` and ``line`` to the topics under ``root``, in files named by ``prefix``.
+
+    Spark's text writer can't name its files ``*.json``, so each task writes and names its own, one for each
+    topic, partition and prefix that it has lines of. A task that is run again replaces them.
     """
     spark = lines.sparkSession
-    topics, staged = Folder(spark, f"{root}/topics"), Folder(spark, f"{root}/_landing/{uuid4().hex}")
-    landing_day = utc_date(F.col("landed_at")) if by_day else F.lit("restored")
+    topics, run = Folder(spark, f"{root}/topics").uri, uuid4().hex
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            files = pc.run_end_encode(batch["file"])
+            for file, (start, end) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()])):
+                yield file, b"".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, parts in groupby(stretches(batches), itemgetter(0)):
+            with create_file(f"{topics}/{file}-{run}-{TaskContext.get().partitionId()}.json") as stream:
+                stream.writelines(text for _, text in parts)
+            yield pa.record_batch({"file": [file]})
+
+    file = F.format_string("%s/partition=%d/%s", _topic_folder(F.col("topic")), "partition_no", prefix)
     # To JSON a carriage return is the same as a line feed, but it doesn't end the line.
-    line = F.replace("line", F.lit("\n"), F.lit("\r")).alias("line")
-    placed = lines.select("topic", F.col("partition_no").alias("partition"), landing_day.alias("day"), line)
-    placed.write.partitionBy("topic", "partition", "day").text(staged.path)
-
-    def publish_partition(place: tuple[str, str]) -> None:
-        topic, partition = place
-        written = staged / f"{topic}/{partition}"
-        target = (topics / f"{_topic_folder_name(topic)}/{partition}").create()
-        for day in written.names():
-            for file in (written / day).names():
-                name = f"{day.removeprefix('day=')}-{file.removesuffix('.txt')}.json"
-                (written / f"{day}/{file}").rename_to(target / name)
-
-    landed = [name for name in staged.names() if name.startswith("topic=")]
-    places = [(topic, partition) for topic in landed for partition in (staged / topic).names()]
-    run_side_by_side(spark, publish_partition, places)
+    line = F.concat(F.replace("line", F.lit("\n"), F.lit("\r")), F.lit("\n")).cast("binary")
+    placed = lines.select(file.alias("file"), line.alias("line")).dropna().sortWithinPartitions("file")
+    placed.mapInArrow(write, "file string").write.format("noop").mode("append").save()
     for kind in KINDS:
         Folder(spark, topic_path(root, kind)).create()
 
 
-def _topic_folder_name(partition_folder: str) -> str:
-    """Spark has escaped slashes in the topic; dots alone would still lead out of the topics folder."""
-    name = partition_folder.removeprefix("topic=")
-    return name if name.strip(".") else name.replace(".", "%2E")
+def land_lines(lines: DataFrame, root: str, by_day: bool = False) -> None:
+    """Restore archived topic lines as files, next to any that are there.
+
+    With ``by_day``, a file holds the lines of one landing date and is named after it, for ``follow_topic``.
+    """
+    write_topic_files(lines, root, utc_date(F.col("landed_at")).cast("string") if by_day else F.lit("restored"))

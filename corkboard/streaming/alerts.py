@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.analytics.posts import identified
 from corkboard.functions.times import micros
-from corkboard.operators.decoding import stream_post_ids
+from corkboard.operators.decoding import with_post_ids
 from corkboard.records import KINDS
+from corkboard.sources.stream import requiring
 from corkboard.sources.tables import AppendTable, SnapshotTable
 from corkboard.streaming.assembly import WAIT
+from corkboard.streaming.repeats import is_first_seen, with_batch_time
 from corkboard.streaming.sinks import for_each_batch
 
 
@@ -38,8 +40,8 @@ class IncompletePostAlerts:
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Watch a stream whose records come in order of arrival."""
-        # In a stream the current time is the batch's, and stays the same when the batch is repeated.
-        seen = identified(stream_post_ids(records, keep=["arrived_at"])).withColumn("batch", F.current_timestamp())
+        # Records without a usable id stay, as one group, because they tell the time as well.
+        seen = with_batch_time(with_post_ids(requiring(records, "arrived_at"), keep=["arrived_at"]))
         posts = seen.groupBy("ind").agg(
             *(
                 F.min(F.when(F.col("kind") == kind.name, F.col("arrived_at"))).alias(name)
@@ -47,7 +49,7 @@ class IncompletePostAlerts:
             ),
             F.max(F.unix_micros("arrived_at")).alias("latest"),
             # A post's wait opens in the batch that first sees it, and only then.
-            (F.min("batch") == F.max("batch")).alias("is_open"),
+            is_first_seen().alias("is_open"),
         )
         return for_each_batch(posts, checkpoint, self._advance, output_mode="update", every=every)
 
@@ -62,7 +64,7 @@ class IncompletePostAlerts:
         clock = changed.agg(F.max("latest")).first()[0]
         waiting = self.waiting.read(self._WAITING_SCHEMA).withColumn("is_open", F.lit(True))
         posts = (
-            changed.drop("latest")
+            identified(changed.drop("latest"))
             .unionByName(waiting)
             .groupBy("ind")
             .agg(*(F.min(name).alias(name) for name in self._ARRIVALS), F.bool_or("is_open").alias("is_open"))

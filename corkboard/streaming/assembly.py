@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from corkboard.functions.times import interval, time_slot
 from corkboard.operators.decoding import decode_stream
 from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, sampled_share
 from corkboard.records import GEO, KINDS, PIN, STREAM_RECORD, USER, RecordKind
-from corkboard.sources.stream import DISORDER
+from corkboard.sources.stream import DISORDER, requiring
 from corkboard.sources.tables import SnapshotTable
+from corkboard.streaming.lateness import counting_late_rows
 from corkboard.streaming.sinks import append_stream
 
 # How long a post's records wait for each other.
@@ -23,6 +26,9 @@ WAIT = timedelta(minutes=10)
 _ASSEMBLED = {PIN: ("category", "follower_count"), GEO: ("country", "timestamp"), USER: ("user_name", "age")}
 _WAITS_PER_SLOT = 6
 
+# Any post may turn busy, so the pins of each are shared by this many tasks. It is part of the state's layout.
+LEAST_PARTS = 4
+
 
 def _kept_busy_posts(traffic: DataFrame, checkpoint: str, pins_per_task: int) -> HotKeys:
     """The join's state is laid out by these, so they are measured once and then kept with its checkpoint."""
@@ -31,7 +37,7 @@ def _kept_busy_posts(traffic: DataFrame, checkpoint: str, pins_per_task: int) ->
     sizes = sample.groupBy("ind").agg((F.count("*") / share).alias("count"))
     kept = SnapshotTable(traffic.sparkSession, f"{checkpoint}/busy_posts")
     kept.replace(sizes.where(F.col("count") > pins_per_task), label="first-start")
-    return HotKeys.from_sizes(kept.read(sizes.schema), pins_per_task)
+    return replace(HotKeys.from_sizes(kept.read(sizes.schema), pins_per_task), least_parts=LEAST_PARTS)
 
 
 def assemble_posts(
@@ -47,14 +53,17 @@ def assemble_posts(
     """Append each pin, joined with each geo and each user record of its post that arrived within ``wait`` of it.
 
     These are two watermarked stream-stream joins, so Spark drops a record once it can no longer match.
-    To split a post that is sent over and over, pins are also keyed by their slot of time. A post with more
-    than ``pins_per_task`` pins in ``traffic``, a table of typical records, is dealt out further. A partner
-    is copied to every key where a matching pin could be.
+    To split a post that is sent over and over, pins are also keyed by their slot of time and dealt into
+    ``LEAST_PARTS``, or into more if the post has over ``pins_per_task`` pins in ``traffic``, a table of typical
+    records. A partner is copied to every key where a matching pin could be. Records that are over ``disorder``
+    late are left out and counted in ``lateness.late_rows``.
     """
     if traffic is None:
         traffic = records.sparkSession.createDataFrame([], STREAM_RECORD)
-    posts = _join_records(records, _kept_busy_posts(traffic, checkpoint, pins_per_task), wait, disorder)
-    return append_stream(posts, table, f"{checkpoint}/progress", every=every)
+    busy = _kept_busy_posts(traffic, checkpoint, pins_per_task)
+    posts = _join_records(requiring(records, "arrived_at"), busy, wait, disorder)
+    start = partial(append_stream, posts, table, f"{checkpoint}/progress", every=every)
+    return counting_late_rows(records.sparkSession, checkpoint, start)
 
 
 def _join_records(records: DataFrame, busy: HotKeys, wait: timedelta, disorder: timedelta) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,29 @@ from corkboard.operators.cleaning import PIN_COLUMNS
 from corkboard.operators.decoding import decode_stream, screen_stream
 from corkboard.records import KINDS, PIN, USER, RecordKind
 from corkboard.session import run_side_by_side
-from corkboard.sources.stream import open_record_files
+from corkboard.sources.catalog import CatalogTable
+from corkboard.sources.stream import open_record_files, requiring
 from corkboard.sources.tables import AppendTable, UpsertTable
-from corkboard.streaming.repeats import drop_repeats
+from corkboard.streaming.repeats import is_first_seen, with_batch_time
 from corkboard.streaming.sinks import StartPosition, append_stream, for_each_batch
 
 
+def _fan_out(
+    records: DataFrame,
+    tables: Mapping[RecordKind, AppendTable | CatalogTable],
+    checkpoint: str,
+    keep: Sequence[str | Column],
+    **trigger,
+) -> StreamingQuery:
+    def write(batch: DataFrame, label: str) -> None:
+        def append(kind: RecordKind) -> None:
+            tables[kind].append(decode_stream(batch, kind, keep), label)
+
+        run_side_by_side(batch.sparkSession, append, tables)
+
+    return for_each_batch(records, checkpoint, write, **trigger)
+
+
 def ingest_all(
     records: DataFrame,
     tables: str,
@@ -37,14 +54,34 @@ def ingest_all(
     have the batch, so no table can hide records from another. A table that already has a repeated batch
     skips it. A new checkpoint adds to the rows that the tables hold, from the position ``start`` on.
     """
+    by_kind = {kind: ingested_table(records.sparkSession, tables, kind) for kind in kinds}
+    return _fan_out(records, by_kind, checkpoint, keep, start=start, every=every)
 
-    def write(batch: DataFrame, label: str) -> None:
-        def append(kind: RecordKind) -> None:
-            ingested_table(batch.sparkSession, tables, kind).append(decode_stream(batch, kind, keep), label)
 
-        run_side_by_side(batch.sparkSession, append, kinds)
+def ingest_into_catalog(
+    records: DataFrame,
+    tables: str,
+    checkpoint: str,
+    names: Mapping[RecordKind, str],
+    *,
+    table_format: str = "parquet",
+    archive: Mapping[RecordKind, DataFrame] | None = None,
+    start: StartPosition = "earliest",
+    every: str | None = None,
+) -> StreamingQuery:
+    """``ingest_all`` into catalog tables of any format that have the given ``names`` and lie under ``tables``.
+
+    The cleaned records in ``archive`` are loaded first, and only by the first run that is given them. Each row
+    is stored with its ``origin``, ``archive`` or ``stream``; a record that is in both is stored for each.
+    """
+    spark = records.sparkSession
+    by_kind = {kind: CatalogTable(spark, name, f"{tables}/{kind.name}", table_format) for kind, name in names.items()}
+
+    def backfill(kind: RecordKind) -> None:
+        by_kind[kind].append(archive[kind].withColumn("origin", F.lit("archive")), "archive")
 
-    return for_each_batch(records, checkpoint, write, start=start, every=every)
+    run_side_by_side(spark, backfill, archive or ())
+    return _fan_out(records, by_kind, checkpoint, [F.lit("stream").alias("origin")], start=start, every=every)
 
 
 def ingest_folder(spark: SparkSession, source: str, tables: str, checkpoint: str, **options) -> StreamingQuery:
@@ -77,13 +114,17 @@ def divert_dead_letters(records: DataFrame, table: str, checkpoint: str, every:
 
 
 def append_pin_versions(records: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append each different cleaned pin to a table once, however long after it a repeat comes.
+    """Add each different cleaned pin to an ``AppendTable`` once, however long after it a repeat comes.
 
-    That rules out a watermark, so the state holds a 32-byte digest of each version rather than its text.
+    That rules out a watermark, so the state has one row per version. It is an aggregate, so each task merges
+    the copies that it has read before they are shuffled.
     """
-    pins = identified(decode_stream(records, PIN, keep=["sequence_number"]))
-    versions = drop_repeats(pins.withColumn("digest", fingerprint(*PIN_COLUMNS)), ["digest"])
-    return append_stream(versions.select(*PIN_COLUMNS), table, checkpoint, every=every)
+    pins = with_batch_time(identified(decode_stream(records, PIN)))
+    versions = pins.groupBy(fingerprint(*PIN_COLUMNS)).agg(
+        F.first(F.struct(*PIN_COLUMNS)).alias("pin"), is_first_seen().alias("is_new")
+    )
+    new, append = versions.where("is_new").select("pin.*"), AppendTable(records.sparkSession, table).append
+    return for_each_batch(new, checkpoint, append, output_mode="update", every=every)
 
 
 def latest_users_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -93,5 +134,5 @@ def latest_users_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def upsert_users(records: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep the ``latest_users_table`` at ``table`` up to date; the order of batches doesn't matter."""
-    users = identified(decode_stream(records, USER, keep=["sequence_number"]))
+    users = identified(decode_stream(requiring(records, "sequence_number"), USER, keep=["sequence_number"]))
     return for_each_batch(users, checkpoint, latest_users_table(records.sparkSession, table).upsert, every=every)

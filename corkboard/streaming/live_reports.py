@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.analytics.pairs import pin_user_pairs, summed_over_posts
-from corkboard.analytics.report_changes import LEDGER_SCHEMA, count_changes, ledger_entries
+from corkboard.analytics.report_changes import Ledger, count_changes, ledger_entries
 from corkboard.operators.decoding import decode_stream
 from corkboard.records import GEO, PIN
-from corkboard.sources.tables import AppendTable, SnapshotTable
+from corkboard.sources.scratch import discard, materialize
+from corkboard.sources.tables import SnapshotTable
 from corkboard.streaming.sinks import for_each_batch
 
 
@@ -30,15 +31,16 @@ def follow_category_by_country(
     ``<table>/_ledger`` and works out each batch's changes from the entries of the posts in that batch.
     """
     spark = records.sparkSession
-    report, ledger = SnapshotTable(spark, table), AppendTable(spark, f"{table}/_ledger")
+    report, ledger = SnapshotTable(spark, table), Ledger(spark, f"{table}/_ledger")
 
     def update(batch: DataFrame, label: str) -> None:
         pins, geo = (decode_stream(batch, kind, keep=[F.lit(0).alias("period")]) for kind in (PIN, GEO))
-        ledger.append(ledger_entries(pins, geo), label)
-        *before, latest = ledger.commits()
-        earlier, new = ledger.read_commits(before, LEDGER_SCHEMA), ledger.read_commits([latest], LEDGER_SCHEMA)
-        changes = count_changes(earlier, new)
+        new = materialize(ledger_entries(pins, geo))
+        changes = count_changes(ledger.entries_beside(new), new)
+        # The report goes first: a repeat after a failure in between still finds the ledger without this batch.
         _add_counts(report, changes.select("country", "category", F.col("change").alias("category_count")), label)
+        ledger.add(new, label)
+        discard(new)
 
     routed = records.where(F.col("partition_key").isin(PIN.route, GEO.route)).select("partition_key", "data")
     return for_each_batch(routed, checkpoint, update, every=every)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The number of tasks that share the copies of one key. It is part of the state: don't change it in place.
@@ -15,11 +15,21 @@ SPREAD = 256
 
 
 def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep between one and ``SPREAD`` rows of each key, dealing the rows out by ``sequence_number``."""
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("sequence_number"), SPREAD))
+    """Keep between one and ``SPREAD`` rows of each key, dealing them out by ``sequence_number`` and ``arrival``."""
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("sequence_number", "arrival"), SPREAD))
     return dealt.dropDuplicates([*keys, "_part"]).drop("_part")
 
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row of each key. A watermarked window among ``keys`` lets Spark forget old ones."""
     return thin_repeats(rows, keys).dropDuplicates(list(keys))
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Prepare for ``is_first_seen``. In a stream the current time is the batch's, also when that is repeated."""
+    return rows.withColumn("_batch", F.current_timestamp())
+
+
+def is_first_seen() -> Column:
+    """Aggregate: whether the current batch is the first with a row of the group."""
+    return F.min("_batch") == F.max("_batch")

@@ -16,12 +16,14 @@ from corkboard.operators.sequences import even_cuts, with_stretch
 from corkboard.session import shuffle_partitions
 from corkboard.sources.folders import Folder
 from corkboard.sources.scratch import scratch_path
-from corkboard.sources.stream import open_record_files, read_records
-from corkboard.sources.tables import SnapshotTable
+from corkboard.sources.stream import open_record_files, requiring
+from corkboard.sources.tables import AppendTable
+from corkboard.streaming.sinks import for_each_batch
 
 # Bounds what one delivery adds to each partition of a job's state before a watermark can clear it.
 RECORDS_PER_PARTITION = 500_000
 
+_LEAST_PARTS = 2
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _PART = "stretch="
 
@@ -30,10 +32,11 @@ def _cuts(records: DataFrame, cut_at: Sequence[datetime] | None) -> list[float]:
     if cut_at is not None:
         return [float(micros(instant - _EPOCH)) for instant in cut_at]
     parts = math.ceil(records.count() / (RECORDS_PER_PARTITION * shuffle_partitions(records.sparkSession)))
-    return even_cuts(records, F.unix_micros("arrived_at"), parts)
+    return even_cuts(records, F.unix_micros("arrived_at"), max(parts, _LEAST_PARTS))
 
 
-def _write_parts(records: DataFrame, cuts: list[float], path: str) -> None:
+def _write_parts(records: DataFrame, cut_at: Sequence[datetime] | None, path: str) -> None:
+    cuts = _cuts(records, cut_at)
     with_stretch(records, F.unix_micros("arrived_at"), cuts).write.partitionBy("stretch").parquet(path)
     for number in range(len(cuts) + 1):
         part = Folder(records.sparkSession, f"{path}/{_PART}{number}")
@@ -47,29 +50,28 @@ def deliveries(
     """Yield the same stream again and again, each time after the next part of the table ``archive`` has arrived.
 
     The archive is cut at the rising, zoned times ``cut_at``, or else into equal parts of bounded size. A
-    part is one micro-batch, so no record overtakes an earlier one, whatever order the files are in. An
-    archive that needs no cut is streamed where it lies.
+    part is one micro-batch, so no record overtakes an earlier one, whatever order the files are in.
 
-    The parts are kept in ``folder``, by default in scratch space. Given the same folder again, the
-    deliveries carry on with the part that was in hand when they were interrupted.
+    The parts are kept in ``folder``, by default in scratch space. Given the same folder again, the deliveries
+    carry on with the part that was in hand, and then with the files that the archive has gained since.
     """
     folder = folder or scratch_path(spark, "replay")
-    prepared = SnapshotTable(spark, f"{folder}/waiting")
-    if not prepared.exists():
-        records = read_records(spark, archive)
-        cuts = _cuts(records, cut_at)
-        if not cuts:
-            yield open_record_files(spark, archive, bytes_per_batch=None)
-            return
-        prepared.commit(partial(_write_parts, records, cuts))
-
-    waiting, arrived = Folder(spark, prepared.current()[0].path), Folder(spark, f"{folder}/arrived").create()
+    prepared, arrived = AppendTable(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/arrived").create()
+
+    def prepare(records: DataFrame, label: str) -> None:
+        prepared.commit(partial(_write_parts, records, cut_at), label)
+
+    new_files = requiring(open_record_files(spark, archive, bytes_per_batch=None), "arrived_at")
+    for_each_batch(new_files, f"{folder}/intake", prepare, read_once=False).awaitTermination()
+
     stream = open_record_files(spark, arrived.path, bytes_per_batch=None)
     if arrived.names():
         yield stream
-    for number in sorted(int(name.removeprefix(_PART)) for name in waiting.names() if name.startswith(_PART)):
-        (waiting / f"{_PART}{number}").rename_to(arrived / f"part-{number}")
-        yield stream
+    for commit in prepared.commits():
+        waiting = Folder(spark, commit.path)
+        for number in sorted(int(name.removeprefix(_PART)) for name in waiting.names() if name.startswith(_PART)):
+            (waiting / f"{_PART}{number}").rename_to(arrived / f"part-{commit.number}-{number}")
+            yield stream
 
 
 def replay(

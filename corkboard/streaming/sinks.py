@@ -13,9 +13,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
 from corkboard.session import state_sized_to_machine
+from corkboard.sources.catalog import add_missing_columns
 from corkboard.sources.folders import Folder
 
 StartPosition = Literal["earliest", "latest"]
@@ -48,7 +48,7 @@ def append_stream(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if catalog_name:
-        _add_missing_columns(rows, catalog_name)
+        add_missing_columns(rows, catalog_name)
     with state_sized_to_machine(rows.sparkSession):
         return writer.toTable(catalog_name) if catalog_name else writer.start()
 
@@ -59,17 +59,6 @@ def _refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) ->
         raise ValueError(f"{table} was written with another checkpoint, and would silently lose records with this one")
 
 
-def _add_missing_columns(rows: DataFrame, catalog_name: str) -> None:
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(catalog_name):
-        return
-    known = spark.table(catalog_name).columns
-    missing = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in known]
-    if missing:
-        columns = StructType(missing).toDDL()
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({columns})", {"name": catalog_name})
-
-
 def for_each_batch(
     rows: DataFrame,
     checkpoint: str,
@@ -78,11 +67,13 @@ def for_each_batch(
     output_mode: str = "append",
     start: StartPosition = "earliest",
     every: str | None = None,
+    read_once: bool = True,
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and a label to commit it under.
 
     The label is the same when a batch is repeated after a failure, and never that of a batch from
     another checkpoint. ``start`` applies only to a new checkpoint; ``latest`` needs stateless ``rows``.
+    Turn ``read_once`` off for batches of files that are too large to cache.
     """
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
@@ -95,6 +86,10 @@ def for_each_batch(
     checkpoint_id = identity.names()[0]
 
     def handle(batch: DataFrame, number: int) -> None:
+        label = f"{checkpoint_id}-{number}"
+        if not read_once:
+            write(batch, label)
+            return
         # Counting reads the source and advances any state exactly once, whatever ``write`` goes on to do.
         batch.persist()
         try:
@@ -102,7 +97,7 @@ def for_each_batch(
             _log.info("batch %d of %s has %d rows", number, checkpoint, size)
             # The first batch is written even if it is empty, so that the tables exist.
             if size or number == 0:
-                write(batch, f"{checkpoint_id}-{number}")
+                write(batch, label)
         finally:
             batch.unpersist()
 

@@ -1,12 +1,15 @@
 """Counts over windows of time.
 
 All run in update mode: a window is in its table from its first record on and is corrected as more
-arrive, so the last one needs no flush. Watermarks only tell Spark when to forget a window.
+arrive, so the last one needs no flush. Watermarks tell Spark when to forget a window; what comes even
+later is left out and counted in ``lateness.late_rows``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +22,9 @@ from corkboard.operators.decoding import decode_stream
 from corkboard.operators.joins import union_all
 from corkboard.operators.ranking import top_rows
 from corkboard.records import GEO, PIN
-from corkboard.sources.stream import DISORDER
+from corkboard.sources.stream import DISORDER, requiring
 from corkboard.sources.tables import SnapshotTable, UpsertTable
+from corkboard.streaming.lateness import counting_late_rows
 from corkboard.streaming.repeats import drop_repeats, thin_repeats
 from corkboard.streaming.sinks import append_stream, for_each_batch
 
@@ -32,9 +36,16 @@ def _by_window_start(counts: DataFrame, name: str) -> DataFrame:
     return counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
 
 
-def _upsert_hours(counts: DataFrame, table: UpsertTable, checkpoint: str, every: str | None) -> StreamingQuery:
-    hours = _by_window_start(counts, "hour_start")
-    return for_each_batch(hours, checkpoint, table.upsert, output_mode="update", every=every)
+def _arrival() -> Column:
+    """The time of arrival as a plain number, which carries no watermark."""
+    return F.unix_micros("arrived_at").alias("arrival")
+
+
+def _follow_windows(
+    counts: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    start = partial(for_each_batch, counts, checkpoint, write, output_mode="update", every=every)
+    return counting_late_rows(counts.sparkSession, checkpoint, start)
 
 
 def route_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -42,18 +53,19 @@ def route_traffic_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, keys=["hour_start", "partition_key"], version="records")
 
 
-def monitor_routes(
-    records: DataFrame, table: str, checkpoint: str, disorder: timedelta = DISORDER, every: str | None = None
-) -> StreamingQuery:
-    """Keep the records and bytes per partition key and hour of arrival, for unknown keys too."""
+def monitor_routes(records: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the records and bytes per partition key and hour of arrival, for unknown keys too.
+
+    The state is no larger than the table, so it needs no watermark, and a record counts however late it is.
+    """
     size = F.coalesce(F.length("data"), F.lit(0)).cast("bigint")
     traffic = (
-        records.select("partition_key", "arrived_at", size.alias("size"))
-        .withWatermark("arrived_at", interval(disorder))
+        requiring(records, "arrived_at")
         .groupBy(F.window("arrived_at", "1 hour"), "partition_key")
-        .agg(F.count("*").alias("records"), F.sum("size").alias("total_bytes"), F.max("size").alias("max_bytes"))
+        .agg(F.count("*").alias("records"), F.sum(size).alias("total_bytes"), F.max(size).alias("max_bytes"))
     )
-    return _upsert_hours(traffic, route_traffic_table(records.sparkSession, table), checkpoint, every)
+    hours, upsert = _by_window_start(traffic, "hour_start"), route_traffic_table(records.sparkSession, table).upsert
+    return for_each_batch(hours, checkpoint, upsert, output_mode="update", every=every)
 
 
 def _is_on_time(tolerance: timedelta) -> Column:
@@ -62,7 +74,7 @@ def _is_on_time(tolerance: timedelta) -> Column:
 
 
 def _arriving_geo(records: DataFrame) -> DataFrame:
-    return decode_stream(records, GEO, keep=["sequence_number", "arrived_at"])
+    return decode_stream(requiring(records, "arrived_at"), GEO, keep=["sequence_number", "arrived_at"])
 
 
 def set_aside_late_geo(
@@ -94,7 +106,7 @@ def count_hourly_posts(
         _arriving_geo(records)
         .where(_is_on_time(tolerance))
         .withWatermark("timestamp", interval(2 * tolerance + disorder))
-        .select(F.window("timestamp", "1 hour"), "country", "ind", "sequence_number")
+        .select(F.window("timestamp", "1 hour"), "country", "ind", "sequence_number", _arrival())
     )
     # Streams can't count distinct values, so each post's first record joins the rest once more, with its id.
     first_records = drop_repeats(identified(on_time), ["window", "country", "ind"])
@@ -102,7 +114,8 @@ def count_hourly_posts(
     counts = counted.groupBy("window", "country").agg(
         F.count_if(F.col("ind").isNull()).alias("records"), F.count("ind").alias("posts")
     )
-    return _upsert_hours(counts, hourly_posts_table(records.sparkSession, table), checkpoint, every)
+    upsert = hourly_posts_table(records.sparkSession, table).upsert
+    return _follow_windows(_by_window_start(counts, "hour_start"), upsert, checkpoint, every)
 
 
 def rank_trending_tags(
@@ -122,9 +135,9 @@ def rank_trending_tags(
     if length % step:
         raise ValueError("length must be a multiple of step")
     pins = (
-        identified(decode_stream(records, PIN, keep=["sequence_number", "arrived_at"]))
+        identified(decode_stream(requiring(records, "arrived_at"), PIN, keep=["sequence_number", "arrived_at"]))
         .withWatermark("arrived_at", interval(disorder))
-        .select(F.window("arrived_at", interval(step)).alias("slot"), "ind", "tag_list", "sequence_number")
+        .select(F.window("arrived_at", interval(step)).alias("slot"), "ind", "tag_list", "sequence_number", _arrival())
     )
     uses = with_tag(thin_repeats(pins, ["slot", "ind", "tag_list"]), "slot", "ind")
     windowed = uses.select(F.window("slot", interval(length), interval(step)), "tag", "ind")
@@ -137,4 +150,4 @@ def rank_trending_tags(
         leading = top_rows(latest, ["window_start"], [F.desc("posts"), "tag"], count)
         leaders.replace(leading.select("window_start", "position", "tag", "posts"), label)
 
-    return for_each_batch(_by_window_start(counts, "window_start"), checkpoint, rank, output_mode="update", every=every)
+    return _follow_windows(_by_window_start(counts, "window_start"), rank, checkpoint, every)

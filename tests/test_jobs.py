@@ -6,11 +6,13 @@ import pytest
 
 from corkboard.analytics import reports
 from corkboard.jobs import daily, incremental, merge, quarantine, refresh
+from corkboard.operators.joins import split_by_posts
 from corkboard.records import GEO, PIN, USER
 from corkboard.sources.dataset import Dataset
+from corkboard.sources.scratch import materialize
 from corkboard.sources.tables import AppendTable, SnapshotTable
 from corkboard.sources.topics import land_lines
-from tests.support import assert_same_rows, cleaned, line_archive, rows_of
+from tests.support import assert_same_rows, cleaned, final_plan, line_archive, rows_of
 
 SOUP = {"index": 1, "category": "soups", "follower_count": "5k"}
 IN_YS = {"ind": 1, "country": "Ys", "timestamp": "2020-05-01"}
@@ -27,7 +29,8 @@ def test_a_failed_daily_run_leaves_the_earlier_reports_and_its_retry_replaces_th
 
     land_lines(line_archive(spark, [(1, GEO.topic, IN_YS)]), topics)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost a disk"):
-        patch.setattr(reports, "users_joined_by_year", lambda users: users.where("raise_error('lost a disk') IS NULL"))
+        failing = "raise_error('lost a disk') IS NULL"
+        patch.setattr(reports, "users_joined_by_year", lambda users, years: spark.range(1).where(failing))
         daily.run_daily_reports(spark, topics, output)
     assert rows_of(daily.read_daily_reports(spark, output)["category_by_country"]) == [(None, "soups", 1)]
 
@@ -96,6 +99,24 @@ def test_the_last_delivery_replaces_the_whole_pin_and_merging_again_alters_nothi
     assert_same_rows(pins.read().drop("action"), merged.drop("action"))
 
 
+def test_the_rows_that_a_merge_does_not_touch_are_not_shuffled(spark):
+    records, changed = spark.range(50_000).toDF("ind"), spark.range(0, 50_000, 100).toDF("ind")
+    touched, untouched = split_by_posts(records, changed)
+    assert changed.subtract(touched).isEmpty() and touched.count() == 50_000 - untouched.count() < 510
+    assert "Exchange hashpartitioning(ind" not in final_plan(untouched)
+
+
+def test_the_reports_take_other_years_and_push_them_into_the_scan(spark):
+    at_year_end = IN_YS | {"timestamp": "2024-12-31T23:59:59"}
+    records = {PIN: SOUP, GEO: at_year_end, USER: {"ind": 1, "date_joined": "2022-01-01"}}
+    stored = (materialize(cleaned(spark, kind, [record])) for kind, record in records.items())
+    by_name = daily.standard_reports(*stored, post_years=(2023, 2024), join_years=(2022, 2022))
+    assert rows_of(by_name["category_by_year"]) == [(2024, "soups", 1)]
+    assert rows_of(by_name["median_followers_by_join_year"]) == [(2022, 5000.0)]
+    assert rows_of(by_name["users_joined_by_year"]) == [(2022, 1)]
+    assert "GreaterThanOrEqual(date_joined" in final_plan(by_name["users_joined_by_year"])
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, datasets, tmp_path):
     lines = Dataset(spark, datasets["odd"]).topic_lines()
     accepted, quarantined = quarantine.quarantine_lines(lines, str(tmp_path))

@@ -6,9 +6,12 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from corkboard.analytics.report_changes import LEDGER_SCHEMA, Ledger
 from corkboard.records import GEO, PIN
 from corkboard.sources import scratch
+from corkboard.sources.folders import Folder
 from corkboard.sources.plain_tables import read_years, write_by_year
+from corkboard.sources.releases import Releases
 from corkboard.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from corkboard.sources.topics import land_lines, read_topic
 from tests.support import assert_same_rows, cleaned, final_plan, line_archive, rows_of, table
@@ -46,7 +49,7 @@ def test_a_write_that_fails_half_way_leaves_the_earlier_rows(spark, tmp_path):
 
 
 def test_upserts_keep_the_greatest_version_across_a_full_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "FIRST_FULL_COMMIT", 4)
+    monkeypatch.setattr(UpsertTable, "FOLDED_COMMITS", 4)
     latest = UpsertTable(spark, tmp_path, keys=["key"], version="version")
     for row in [("a", 5, "kept"), (None, 1, "old"), ("a", 4, "late"), ("b", 1, "only"), (None, 2, None)]:
         latest.upsert(table(spark, [row], "key string, version int, note string"))
@@ -54,6 +57,75 @@ def test_upserts_keep_the_greatest_version_across_a_full_rewrite(spark, tmp_path
     assert len(latest.superseded()) == 3
 
 
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The paths that this process has touched."""
+    paths, construct = [], Folder.__init__
+
+    def record(folder, spark, path):
+        paths.append(str(path))
+        construct(folder, spark, path)
+
+    monkeypatch.setattr(Folder, "__init__", record)
+    return paths
+
+
+def test_an_old_table_is_read_and_written_without_going_through_its_commits(spark, tmp_path, opened):
+    for number in range(1, 20_001):
+        (tmp_path / f"commit={number:010d}").mkdir()
+    latest = UpsertTable(spark, tmp_path, keys=["id"], version="version")
+    latest.upsert(spark.range(1).withColumn("version", F.lit(1)), "next")
+    assert len(opened) < 150 and len(latest.current()) == 21
+    assert latest.has("next") and latest.last_number() == 20_001
+
+
+def test_a_table_does_without_its_superseded_commits(spark, tmp_path):
+    numbers = SnapshotTable(spark, tmp_path / "table")
+    for size in range(1, 4):
+        numbers.replace(spark.range(size))
+    for path in map(Path, numbers.superseded()):
+        path.rename(tmp_path / path.name)
+    assert numbers.last_number() == numbers.read().count() == 3
+
+
+def test_a_ledger_folds_its_entries_and_scans_only_the_shards_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Ledger, "FOLDED_COMMITS", 2)
+    ledger = Ledger(spark, tmp_path)
+    entries = table(spark, [(ind, True, "soups", 0, 1) for ind in range(5)], LEDGER_SCHEMA)
+    for _ in range(5):
+        ledger.add(entries)
+    found = ledger.entries_beside(entries.where("ind = 3"))
+    assert_same_rows(found.select("ind", "copies"), [(3, 4), (3, 1)])
+    assert "EqualTo(shard," in final_plan(found)
+
+
+def test_releases_need_no_rename_and_a_label_is_published_once(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "rename_to")
+    releases = Releases(spark, tmp_path)
+    for size, label in ((1, "2025/01-a"), (2, "b"), (3, "2025/01-a")):
+        releases.publish({"numbers": spark.range(size)}, label)
+    assert [releases.read(number)["numbers"].count() for number in (1, 2, None)] == [1, 2, 2]
+
+
+def test_tasks_land_hundreds_of_files_on_their_own(spark, tmp_path, opened):
+    land_lines(line_archive(spark, [(day, GEO.topic, {"ind": day}) for day in range(300)]), str(tmp_path), by_day=True)
+    assert len(list(tmp_path.rglob("*.json"))) == 300 and len(opened) < 10
+
+
+def test_a_job_leaves_only_its_result_in_scratch_space(spark):
+    files = []
+
+    @scratch.stored_result
+    def doubled(rows):
+        working = scratch.materialize(rows)
+        files.extend(Path(file.removeprefix("file:")) for file in working.inputFiles())
+        return working.union(working)
+
+    given = scratch.materialize(spark.range(3))
+    assert doubled(given).count() == 6 and given.count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_given(spark, tmp_path):
     missing = AppendTable(spark, tmp_path / "missing")
     assert missing.read("id bigint").collect() == []

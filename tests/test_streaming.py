@@ -10,12 +10,13 @@ from corkboard.plans import streams_sql
 from corkboard.plans.common_sql import statement
 from corkboard.records import GEO, KINDS, PIN, USER
 from corkboard.session import RECOMMENDED_SETTINGS, run_side_by_side
+from corkboard.sources import catalog
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.plain_tables import open_table
-from corkboard.sources.stream import open_record_files
-from corkboard.sources.tables import SnapshotTable, Table
-from corkboard.streaming import alerts, assembly, ingest, live_reports, replay, windows
-from tests.support import assert_matches_sql, assert_same_rows, at, deliver, naive, rows_of, settings
+from corkboard.sources.stream import open_connector, open_record_files
+from corkboard.sources.tables import AppendTable, SnapshotTable, Table
+from corkboard.streaming import alerts, assembly, ingest, lateness, live_reports, replay, windows
+from tests.support import assert_matches_sql, assert_same_rows, at, cleaned, deliver, naive, rows_of, settings, table
 
 # In the middle of bursts of the odd rows, so that windows, waits and joins reach across the cuts.
 CUTS = [datetime(2025, 1, 20, 23, 42, tzinfo=UTC), datetime(2025, 1, 24, 0, 12, tzinfo=UTC)]
@@ -46,7 +47,7 @@ def all_alerts(spark, path):
 JOBS = {
     ingest.ingest_all: (ingested_rows, streams_sql.STREAM_INGEST_ALL),
     ingest.divert_dead_letters: (open_table, streams_sql.STREAM_DEAD_LETTERS),
-    ingest.append_pin_versions: (open_table, streams_sql.STREAM_DEDUPE_PINS),
+    ingest.append_pin_versions: (reading(AppendTable), streams_sql.STREAM_DEDUPE_PINS),
     ingest.upsert_users: (reading(ingest.latest_users_table), streams_sql.STREAM_UPSERT_USERS),
     windows.monitor_routes: (reading(windows.route_traffic_table), streams_sql.STREAM_ROUTE_TRAFFIC),
     windows.count_hourly_posts: (reading(windows.hourly_posts_table), streams_sql.STREAM_HOURLY_POSTS_ON_TIME),
@@ -91,7 +92,9 @@ def after_crashes(spark, datasets, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, settings(spark, RECOMMENDED_SETTINGS | FEW_STATE_STORES):
         patch.setattr(Table, "commit", commit_and_crash)
-        for records in replay.deliveries(spark, data.stream_path, CUTS):
+        with pytest.raises(Exception, match="simulated crash"):
+            next(replay.deliveries(spark, data.stream_path, CUTS, f"{folder}/replay"))
+        for records in replay.deliveries(spark, data.stream_path, CUTS, f"{folder}/replay"):
             run_side_by_side(spark, partial(finish, records), JOBS)
     assert len(crashed) > len(JOBS)
     return folder
@@ -222,7 +225,16 @@ def test_assembly_lets_go_of_records_that_can_no_longer_match(spark, tmp_path, f
     next_day = [(1470, kind.route, {kind.id_field: 100 + number}) for number, kind in enumerate(KINDS)]
     query = feed(assembly.assemble_posts, *posts, *next_day)
     assert open_table(spark, str(tmp_path / "table")).count() == 20
-    assert sum(join.numRowsTotal for join in query.lastProgress.stateOperators) == len(next_day)
+    assert sum(join.numRowsTotal for join in query.lastProgress.stateOperators) == 1 + 2 * assembly.LEAST_PARTS
+
+
+def test_a_post_that_turns_busy_after_the_start_is_shared_by_several_tasks(spark, tmp_path, feed):
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    feed(assembly.assemble_posts, (20, GEO.route, {"ind": 1}), (20, USER.route, {"ind": 1}))
+    feed(assembly.assemble_posts, *[(21, PIN.route, {"index": 1})] * 400)
+    by_task = open_table(spark, str(tmp_path / "table")).groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 400 and len(sizes) > 1
 
 
 def test_a_time_far_in_the_future_does_not_make_later_records_late(spark, tmp_path, feed):
@@ -233,3 +245,92 @@ def test_a_time_far_in_the_future_does_not_make_later_records_late(spark, tmp_pa
     feed(windows.count_hourly_posts, geo(1, at(-59).isoformat()))
     hours = windows.hourly_posts_table(spark, tmp_path / "table").read()
     assert_same_rows(hours, [(naive(at(-60)), "Ys", 1, 1), (naive(at(60)), "Ys", 1, 1)])
+
+
+def test_a_replay_of_a_grown_archive_neither_doubles_nor_skips_a_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "RECORDS_PER_PARTITION", 1)
+    job = partial(ingest.ingest_all, tables=f"{tmp_path}/tables", checkpoint=f"{tmp_path}/checkpoint", kinds=[PIN])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for posts in ([1], [4, 2, 3], [], [5, 6]):
+            deliver(tmp_path / "archive", [(ind, PIN.route, {"index": ind}) for ind in posts])
+            replay.replay(spark, f"{tmp_path}/archive", job, folder=f"{tmp_path}/parts")
+    stored = ingest.ingested_table(spark, f"{tmp_path}/tables", PIN).read()
+    assert_same_rows(stored.select("ind"), [(ind,) for ind in range(1, 7)])
+
+
+def test_traffic_counts_a_record_however_late_it_is(spark, tmp_path, feed):
+    for minutes in (0, 3000, 3001, 1):
+        feed(windows.monitor_routes, (minutes, PIN.route, b""))
+    assert rows_of(windows.route_traffic_table(spark, tmp_path / "table").read(), "records") == [(2,), (2,)]
+
+
+@pytest.mark.parametrize("job", [windows.count_hourly_posts, windows.rank_trending_tags, assembly.assemble_posts])
+def test_what_is_behind_the_watermark_is_counted(spark, tmp_path, feed, job):
+    for minutes in (3000, 0):
+        record = {"ind": 1, "index": 1, "timestamp": at(minutes).isoformat(), "tag_list": "rye"}
+        feed(job, *((minutes, kind.route, record) for kind in KINDS))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    (late,) = lateness.late_rows(spark, str(tmp_path / "checkpoint")).collect()
+    assert late.late_rows >= 1 and late.watermark > naive(at(2000))
+
+
+def test_any_record_moves_the_clock_of_the_alerts(spark, tmp_path, feed):
+    job, raised = alerts.alert_on_incomplete_posts, alerts.IncompletePostAlerts(spark, tmp_path / "table").alerts
+    feed(job, (0, PIN.route, {"index": 1}))
+    feed(job, (300, "other", b""), (300, GEO.route, {"country": "Ys"}))
+    assert rows_of(raised.read(), "ind") == [(1,)]
+
+
+def test_the_state_of_pin_versions_has_one_row_for_each(spark, tmp_path, feed):
+    for _ in range(2):
+        query = feed(ingest.append_pin_versions, *((n, PIN.route, {"index": n % 3}) for n in range(600)))
+    assert [step.numRowsTotal for step in query.lastProgress.stateOperators] == [3]
+    assert AppendTable(spark, tmp_path / "table").read().count() == 3
+
+
+def shard_records(spark, folder, posts, numbered: bool):
+    """A source in the shape of a sharded stream service, with made-up sequence numbers of 56 digits or none."""
+    rows = [(kind.route, b'{"%s": %d}' % (kind.id_field.encode(), ind), "4" * 56) for kind in KINDS for ind in posts]
+    records = table(spark, rows, "partitionKey string, data binary, sequence_number string")
+    (records if numbered else records.drop("sequence_number")).write.mode("append").parquet(str(folder))
+    with settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        return open_connector(spark, "parquet", {"path": str(folder)}, {"partition_key": "partitionKey"})
+
+
+@pytest.mark.parametrize("numbered, table_format", [(False, "orc"), (True, "parquet")])
+def test_named_tables_are_filled_once_from_keys_and_data_alone(spark, tmp_path, monkeypatch, numbered, table_format):
+    # Parquet stands in for a format with transactions of its own.
+    monkeypatch.setattr(catalog, "FILE_FORMATS", ("orc",))
+    names = {kind: f"{table_format}_{kind.name}_records" for kind in KINDS}
+    archive = {kind: cleaned(spark, kind, [{kind.id_field: 0}]) for kind in KINDS}
+
+    def run(*posts):
+        records = shard_records(spark, tmp_path / "shards", posts, numbered)
+        options = {"table_format": table_format, "archive": archive, "start": "latest"}
+        query = ingest.ingest_into_catalog(records, f"{tmp_path}/tables", f"{tmp_path}/saved", names, **options)
+        query.awaitTermination()
+
+    append = catalog.CatalogTable.append
+
+    def crash_on_streamed_users(stored, rows, label):
+        if stored.name == names[USER] and label != "archive":
+            raise SimulatedCrash("simulated crash")
+        append(stored, rows, label)
+
+    run(1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(catalog.CatalogTable, "append", crash_on_streamed_users)
+        run(2)
+    run(3)
+    for name in names.values():
+        assert_same_rows(spark.table(name).select("ind", "origin"), [(0, "archive"), (2, "stream"), (3, "stream")])
+        assert all(file.endswith(table_format) for file in spark.table(name).inputFiles())
+
+
+@pytest.mark.parametrize(
+    "job, column", [(ingest.upsert_users, "sequence_number"), (windows.monitor_routes, "arrived_at")]
+)
+def test_a_job_that_needs_an_order_says_so(spark, tmp_path, job, column):
+    records = shard_records(spark, tmp_path / "shards", [1], numbered=True)
+    with pytest.raises(Exception, match=f"this job goes by {column}"):
+        job(records, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
