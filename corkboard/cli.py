@@ -12,7 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corkboard.jobs import daily, incremental, merge, publish, quarantine, refresh
+from corkboard.analytics.reports import JOIN_YEARS, POST_YEARS
+from corkboard.jobs import compaction, daily, erasure, incremental, merge, publish, quarantine, refresh
+from corkboard.operators.cleaning import clean
 from corkboard.operators.sampling import SEED
 from corkboard.plans import named_queries
 from corkboard.records import GEO, KINDS, PIN, TOPIC_LINE, USER, RecordKind
@@ -48,11 +50,32 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _daily_reports(spark: SparkSession, args: Namespace) -> None:
-    """Replace the eight standard reports, from the landed topics or from cleaned tables."""
+    """Release the eight standard reports, from the landed topics or from cleaned tables."""
+    options = {"label": args.label, "post_years": tuple(args.post_years), "join_years": tuple(args.join_years)}
     if args.topics:
-        daily.run_daily_reports(spark, args.topics, args.output)
+        daily.run_daily_reports(spark, args.topics, args.output, archive=_archive(spark, args), **options)
     else:
-        daily.run_reports_from_tables(spark, args.tables, args.output)
+        daily.run_reports_from_tables(spark, args.tables, args.output, **options)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> dict[RecordKind, DataFrame]:
+    return {kind: Dataset(spark, args.archive).raw(kind) for kind in KINDS} if args.archive else {}
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy the landed topics into a few large files per day, and print the root of the copy."""
+    print(compaction.compact_topics(spark, args.topics, args.output, args.target_bytes))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Publish tables of records or lines without a list of posts, and write an account of their rows."""
+    tables = {name: spark.read.parquet(path) for name, path in args.table}
+    erasure.erase_posts(spark.read.parquet(args.ids), tables, args.output).write.parquet(args.account)
+
+
+def _resend(spark: SparkSession, args: Namespace) -> None:
+    """Continue a folder of stream records with the rows of a dataset's source tables that it lacks."""
+    publish.resend_missing(Dataset(spark, args.data).sources(), read_records(spark, args.stream), args.output)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -105,8 +128,14 @@ def _kinds(args: Namespace) -> dict[str, RecordKind]:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Route, parse and clean the record stream into the pin, geo and user tables."""
-    options = {"kinds": list(_kinds(args).values()), "start": args.start, "every": args.every}
-    _follow(spark, args, partial(ingest.ingest_all, tables=args.tables, checkpoint=args.checkpoint, **options))
+    kinds = list(_kinds(args).values())
+    options = {"tables": args.tables, "checkpoint": args.checkpoint, "start": args.start, "every": args.every}
+    if args.names:
+        archive = {kind: clean(raw, kind) for kind, raw in zip(kinds, _archive(spark, args).values())}
+        named = {"names": dict(zip(kinds, args.names)), "table_format": args.format or "parquet", "archive": archive}
+        _follow(spark, args, partial(ingest.ingest_into_catalog, **named, **options))
+    else:
+        _follow(spark, args, partial(ingest.ingest_all, kinds=kinds, **options))
 
 
 def _ingest_kind(spark: SparkSession, args: Namespace) -> None:
@@ -167,13 +196,22 @@ def _parser() -> ArgumentParser:
     querying.add_argument("--format", default="parquet", help="the format to write")
     querying.add_argument("--rows", type=int, default=20, help="the number of rows to show")
 
-    report_input = command("daily-reports", _daily_reports, "--output").add_mutually_exclusive_group(required=True)
+    reporting = command("daily-reports", _daily_reports, "--output")
+    reporting.add_argument("--archive", metavar="PATH", help="a dataset folder whose raw records count as well")
+    reporting.add_argument("--label", help="a name for the release, such as its date, that is published only once")
+    for flag, years in (("--post-years", POST_YEARS), ("--join-years", JOIN_YEARS)):
+        reporting.add_argument(flag, type=int, nargs=2, default=years, metavar=("FIRST", "LAST"))
+    report_input = reporting.add_mutually_exclusive_group(required=True)
     report_input.add_argument("--topics", metavar="PATH", help="the folder that holds topics/")
     report_input.add_argument("--tables", metavar="PATH", help="the tables of 'load' or 'ingest'")
 
     command("load", _load, "--topics", "--tables", "--checkpoint")
     command("merge-pins", _merge_pins, "--lines", "--table")
     command("quarantine", _quarantine, "--lines", "--output")
+    command("resend", _resend, "--data", "--stream", "--output")
+    compacting = command("compact", _compact, "--topics", "--output")
+    compacting.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    _add_assignments(command("erase", _erase, "--ids", "--output", "--account"), "--table", "a table's name and path")
     refreshing = command("refresh", _refresh, "--lines", "--output")
     refreshing.add_argument("--through", type=date.fromisoformat, required=True, help="the last complete UTC day")
 
@@ -185,6 +223,9 @@ def _parser() -> ArgumentParser:
 
     ingesting = command("ingest", _ingest, "--tables", "--checkpoint")
     ingesting.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for a new checkpoint")
+    ingesting.add_argument("--names", nargs=3, metavar=("PIN", "GEO", "USER"), help="fill these catalog tables")
+    ingesting.add_argument("--format", help="the format of the catalog tables, such as delta")
+    ingesting.add_argument("--archive", metavar="PATH", help="a dataset folder to load into the catalog tables first")
     one_kind = command("ingest-kind", _ingest_kind, "--table", "--checkpoint")
     one_kind.add_argument("kind", choices=[kind.name for kind in KINDS])
     one_kind.add_argument("--format", default="parquet", help="a table format of the cluster, such as delta")
@@ -209,6 +250,12 @@ def _conflict(args: Namespace) -> str | None:
         return "publish needs --topics, --stream or both"
     if args.command in ("ingest", "ingest-kind", "stream") and args.replay and args.every:
         return "a replay stops at the end of its archive, so it takes no --every"
+    if args.command == "ingest" and (args.format or args.archive) and not args.names:
+        return "--format and --archive are for catalog tables, so they need --names"
+    if args.command == "daily-reports" and args.archive and args.tables:
+        return "--archive goes with --topics"
+    if args.command == "erase" and not args.table:
+        return "erase needs at least one --table"
     if args.command == "stream" and bool(args.users) != (args.job == "category-by-age-group"):
         return "category-by-age-group needs --users, and no other job takes it"
     if args.command == "stream" and args.traffic and args.job != "assembled-posts":

@@ -5,16 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from corkboard.operators.decoding import stream_post_ids
 from corkboard.operators.encoding import encode_stream
 from corkboard.operators.joins import union_all
+from corkboard.operators.ranking import with_running_total
 from corkboard.operators.sampling import SEED, draw_posts, drawn_rows
+from corkboard.operators.sequences import even_cuts, with_stretch
 from corkboard.records import RecordKind
-from corkboard.session import run_side_by_side
+from corkboard.session import run_side_by_side, shuffle_partitions
 from corkboard.sources.scratch import materialize
 from corkboard.sources.stream import publish_records
+from corkboard.sources.tables import AppendTable
 from corkboard.sources.topics import publish_topic
 
+# When the stream lane was opened, and so where a stream without any record ends.
+STREAM_OPENED_AT = "2025-01-17T00:00:00Z"
+
 
 def drawn_sources(
     sources: Mapping[RecordKind, DataFrame], draws: int | None = None, seed: int = SEED
@@ -33,3 +41,48 @@ def publish_to_topics(sources: Mapping[RecordKind, DataFrame], topics_root: str)
 def publish_to_stream(sources: Mapping[RecordKind, DataFrame], path: str) -> None:
     """Add the rows of all sources, as keyed records, to a folder that the streaming jobs read."""
     publish_records(union_all(encode_stream(source, kind) for kind, source in sources.items()), path)
+
+
+def continuation(
+    sources: Mapping[RecordKind, DataFrame], stream: DataFrame, records_per_second: int = 1000
+) -> DataFrame:
+    """The rows of ``sources`` as numbered and timed records that carry on where ``stream`` ends.
+
+    Posts go out by rising id, and the records of a post together, in the order of ``sources``.
+    """
+    encoded = union_all(
+        encode_stream(source, kind, keep=[F.col(kind.id_field).alias("ind"), F.lit(turn).alias("turn")])
+        for turn, (kind, source) in enumerate(sources.items())
+    )
+    records = F.array_sort(F.collect_list(F.struct("turn", "partition_key", "data")))
+    posts = materialize(encoded.groupBy("ind").agg(records.alias("records")))
+    cuts = even_cuts(posts, F.col("ind"), shuffle_partitions(posts.sparkSession))
+    stretched = with_stretch(posts, F.col("ind"), cuts)
+    placed = with_running_total(stretched, [], F.col("stretch"), ["ind"], F.size("records"))
+
+    last_arrival = F.coalesce(F.max("arrived_at"), F.lit(STREAM_OPENED_AT).cast("timestamp_ltz"))
+    last_number, last_micros = stream.agg(F.max("sequence_number"), F.unix_micros(last_arrival)).first()
+    seconds = F.floor(F.col("weight_before") / records_per_second)
+    return placed.select("weight_before", F.posexplode("records").alias("place", "record")).select(
+        (F.col("weight_before") + F.col("place") + (last_number or 0) + 1).alias("sequence_number"),
+        "record.partition_key",
+        "record.data",
+        F.timestamp_micros(seconds * 1_000_000 + last_micros).alias("arrived_at"),
+    )
+
+
+def resend_missing(sources: Mapping[RecordKind, DataFrame], stream: DataFrame, path: str) -> None:
+    """Add to ``path`` the ``continuation`` of ``stream`` with each source row whose id it hasn't delivered.
+
+    Every streaming job can read the folder, which may lie inside that of the stream. One continuation is
+    written for each end of the stream, so a retry doubles neither a record nor a number.
+    """
+    delivered = materialize(stream_post_ids(stream).distinct())
+
+    def missing(kind: RecordKind) -> DataFrame:
+        ids = delivered.where(F.col("kind") == kind.name).select(F.col("ind").alias(kind.id_field))
+        return sources[kind].join(ids, kind.id_field, "anti")
+
+    label = f"after-{stream.agg(F.max('sequence_number')).first()[0] or 0}"
+    records = continuation({kind: missing(kind) for kind in sources}, stream)
+    AppendTable(stream.sparkSession, path).append(records, label)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -21,7 +23,7 @@ def wire_fields(source: DataFrame, kind: RecordKind) -> list[Column]:
     ]
 
 
-def encode_stream(source: DataFrame, kind: RecordKind) -> DataFrame:
+def encode_stream(source: DataFrame, kind: RecordKind, keep: Sequence[Column] = ()) -> DataFrame:
     """One stream record per source row: its route as ``partition_key`` and its UTF-8 JSON as ``data``."""
     text = F.to_json(F.struct(*wire_fields(source, kind)), JSON_OPTIONS)
-    return source.select(F.lit(kind.route).alias("partition_key"), text.cast("binary").alias("data"))
+    return source.select(F.lit(kind.route).alias("partition_key"), text.cast("binary").alias("data"), *keep)

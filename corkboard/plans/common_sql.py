@@ -79,7 +79,7 @@ _GEO_FIELDS = _fields("timestamp country", ind="BIGINT", latitude="DOUBLE", long
 _USER_FIELDS = _fields("first_name last_name date_joined", ind="BIGINT", age="INTEGER")
 
 # Each may use those above it.
-_NAMED_TABLES = {
+NAMED_TABLES = {
     "lines": f"""SELECT * REPLACE (landed_at AT TIME ZONE 'UTC' AS landed_at), {json_object("line")} AS doc,
         regexp_full_match(line, '[[:space:]]*') AS is_blank FROM topic_lines""",
     "read_lines": "FROM lines WHERE partition_no = 0 AND NOT is_blank",
@@ -131,7 +131,7 @@ def tagged(pins: str) -> str:
 def statement(select: str, **own_tables: str) -> str:
     """``select`` with a WITH clause for the named tables that it needs; ``own_tables`` add or replace some."""
     needed, definitions = select, []
-    for name, sql in reversed((_NAMED_TABLES | own_tables).items()):
+    for name, sql in reversed((NAMED_TABLES | own_tables).items()):
         if re.search(rf"\b(FROM|JOIN) {name}\b", needed):
             definitions.insert(0, f"{name} AS MATERIALIZED ({sql})")
             needed += f" {sql}"

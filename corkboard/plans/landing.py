@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import best_pins
-from corkboard.functions.times import utc_date
-from corkboard.jobs import daily, incremental, merge, quarantine, refresh
-from corkboard.records import GEO, PIN, USER, RecordKind
-from corkboard.sources.dataset import Dataset
-from corkboard.sources.scratch import scratch_path
+from corkboard.functions.times import format_iso_time, utc_date
+from corkboard.jobs import compaction, daily, erasure, incremental, merge, quarantine, refresh
+from corkboard.operators.decoding import decode_lines, decode_stream
+from corkboard.records import GEO, KINDS, PIN, USER, RecordKind
+from corkboard.sources.dataset import Dataset, raw_table_name
+from corkboard.sources.scratch import discard, materialize, scratch_path
 from corkboard.sources.tables import SnapshotTable
-from corkboard.sources.topics import land_lines, read_topic
+from corkboard.sources.topics import land_lines, read_all_lines, read_topic, write_topic_files
 
 
 def _land_and_read(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
@@ -87,3 +88,35 @@ def quarantine_topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Dataset(spark, data_dir).topic_lines()
     screened = quarantine.quarantine_lines(lines, scratch_path(spark, "screened"))
     return screened.quarantined.select("topic", "partition_no", "line_offset", "reason", "line")
+
+
+def release_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the reports from a release of the archive to one with the landed lines and later years."""
+    data, root, output = Dataset(spark, data_dir), scratch_path(spark, "landing"), scratch_path(spark, "reports")
+    archive = {kind: data.raw(kind) for kind in KINDS}
+    later_years = {"post_years": (2021, 2025), "join_years": (2018, 2023)}
+    daily.release_reports(spark, output, archive=archive, label="archive")
+    land_lines(data.topic_lines(), root)
+    daily.release_reports(spark, output, topics_root=root, archive=archive, label="with-landed", **later_years)
+    return daily.compare_reports(*(daily.read_daily_reports(spark, output, release) for release in (1, 2)))
+
+
+def compact_topic_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its file, after the topics have landed hour by hour and been compacted by day."""
+    root = scratch_path(spark, "landing")
+    hour = F.translate(F.substring_index(format_iso_time(F.col("landed_at")), ":", 1), "T", "-")
+    write_topic_files(Dataset(spark, data_dir).topic_lines(), root, hour)
+    return read_all_lines(spark, compaction.compact_topics(spark, root, scratch_path(spark, "compacted")))
+
+
+def erase_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's rows in stored copies of five tables, before and after the posts of minors are erased."""
+    data = Dataset(spark, data_dir)
+    lines, records = data.topic_lines(), data.stream_records()
+    given = {raw_table_name(kind): data.raw(kind) for kind in KINDS} | {"topic_lines": lines, "stream_records": records}
+    copies = {name: materialize(rows) for name, rows in given.items()}
+    ids = erasure.posts_of_minors(data.users(), decode_lines(lines, USER), decode_stream(records, USER))
+    account = erasure.erase_posts(ids, copies, scratch_path(spark, "erased"))
+    for copy in copies.values():
+        discard(copy)
+    return account

@@ -1,6 +1,6 @@
 """The results of ``corkboard.plans.landing`` in DuckDB SQL."""
 
-from corkboard.plans.common_sql import PIN_COLUMNS, lacks_id, statement
+from corkboard.plans.common_sql import NAMED_TABLES, PIN_COLUMNS, lacks_id, statement
 from corkboard.plans.reports_sql import REPORT_SELECTS
 
 READ_PIN_TOPIC = statement(
@@ -24,17 +24,26 @@ _LONG_COLUMNS = {
     "median_followers_by_joiner_age": "age_group, NULL, median_follower_count",
 }
 
-DAILY_BATCH_RUN = statement(
-    " UNION ALL ".join(
-        f"""SELECT '{name}' AS report, a::VARCHAR AS key_1, b::VARCHAR AS key_2, c::DOUBLE AS value
-        FROM (SELECT {columns} FROM ({REPORT_SELECTS[name]})) AS report_rows(a, b, c)"""
-        for name, columns in _LONG_COLUMNS.items()
-    ),
-    pins="FROM landed_pins",
-    geo="FROM landed_geo",
-    users="FROM landed_users",
+_STACKED_REPORTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report, a::VARCHAR AS key_1, b::VARCHAR AS key_2, c::DOUBLE AS value
+    FROM (SELECT {columns} FROM ({REPORT_SELECTS[name]})) AS report_rows(a, b, c)"""
+    for name, columns in _LONG_COLUMNS.items()
 )
 
+DAILY_BATCH_RUN = statement(_STACKED_REPORTS, pins="FROM landed_pins", geo="FROM landed_geo", users="FROM landed_users")
+
+_SECOND_RELEASE = statement(
+    _STACKED_REPORTS.replace("2018 AND 2022", "2021 AND 2025").replace("2015 AND 2020", "2018 AND 2023"),
+    **{name: f"{NAMED_TABLES[name]} UNION ALL BY NAME FROM landed_{name}" for name in ("pins", "geo", "users")},
+)
+
+RELEASE_REPORTS = f"""SELECT coalesce(a.report, b.report) AS report, coalesce(a.key_1, b.key_1) AS key_1,
+        coalesce(a.key_2, b.key_2) AS key_2, a.value AS value_before, b.value AS value_after,
+        CASE WHEN a.report IS NULL THEN 'added' WHEN b.report IS NULL THEN 'removed'
+            WHEN a.value IS DISTINCT FROM b.value THEN 'changed' ELSE 'same' END AS change
+    FROM ({statement(_STACKED_REPORTS)}) a FULL JOIN ({_SECOND_RELEASE}) b
+        ON a.report = b.report AND a.key_1 IS NOT DISTINCT FROM b.key_1 AND a.key_2 IS NOT DISTINCT FROM b.key_2"""
+
 DAILY_INCREMENTAL_LOAD = statement(
     """SELECT load_date, kind, count(*) AS rows_added,
         count(DISTINCT ind) FILTER (load_date = first_date) AS new_posts,
@@ -70,3 +79,20 @@ QUARANTINE_TOPIC_LINES = statement(
         line
     FROM lines WHERE reason IS NOT NULL"""
 )
+
+
+def _stated(field: str) -> str:
+    return f"""CASE WHEN json_type(doc, '{field}') LIKE '%BIGINT' OR regexp_full_match(doc ->> '{field}', '[0-9]+')
+        THEN TRY_CAST(doc ->> '{field}' AS BIGINT) END"""
+
+
+ERASE_POSTS = statement(
+    """SELECT table_name, ind, count(*) AS rows_before, count(*) FILTER (minors.ind IS NULL) AS rows_after
+    FROM held LEFT JOIN minors USING (ind) GROUP BY table_name, ind""",
+    minors="""SELECT DISTINCT ind FROM (SELECT ind, age FROM users UNION ALL SELECT ind, age FROM landed_users
+        UNION ALL SELECT ind, age FROM streamed_users) WHERE age BETWEEN 1 AND 17""",
+    held=f"""SELECT 'raw_pins' AS table_name, "index" AS ind FROM raw_pins
+        UNION ALL SELECT 'raw_geo', ind FROM raw_geo UNION ALL SELECT 'raw_users', ind FROM raw_users
+        UNION ALL SELECT 'topic_lines', coalesce({_stated("index")}, {_stated("ind")}) FROM lines
+        UNION ALL SELECT 'stream_records', coalesce({_stated("index")}, {_stated("ind")}) FROM arrivals""",
+)

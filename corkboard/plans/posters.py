@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corkboard.analytics import audience, posters, reposts
+from corkboard.analytics import audience, people, posters, reposts
+from corkboard.records import USER
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.scratch import scratch_path
 from corkboard.sources.tables import store
@@ -62,3 +63,9 @@ def poster_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posters scored by how much their images are reposted, and by whom."""
     data = Dataset(spark, data_dir)
     return reposts.poster_influence(data.pins(), data.geo())
+
+
+def resolve_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each post, found through names, times of sign-up and accounts despite their damage."""
+    data = Dataset(spark, data_dir)
+    return people.resolve_people(data.raw(USER), data.pins())

@@ -18,7 +18,7 @@ from corkboard.sources.stream import read_records
 from corkboard.sources.topics import read_topic, read_topic_lines
 
 
-def _with_id_and_time(published: DataFrame, address: str, payload: str) -> DataFrame:
+def _with_id_and_time(published: DataFrame, address: str, payload: str, *others: str) -> DataFrame:
     """Published records with the post id and the time text that a reader finds in each."""
     fields = "index bigint, ind bigint, timestamp string, date_joined string"
     parsed = published.withColumn("record", F.from_json(F.col(payload).cast("string"), fields))
@@ -27,6 +27,7 @@ def _with_id_and_time(published: DataFrame, address: str, payload: str) -> DataF
         F.coalesce("record.index", "record.ind").alias("ind"),
         payload,
         F.coalesce("record.timestamp", "record.date_joined").alias("time_text"),
+        *others,
     )
 
 
@@ -61,3 +62,13 @@ def publish_drawn_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         batch={kind: clean(read_topic(spark, root, kind), kind) for kind in KINDS},
         stream={kind: decode_stream(read_records(spark, stream), kind) for kind in KINDS},
     )
+
+
+def resend_missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that the stream never delivered, published as its numbered and timed continuation."""
+    data, path = Dataset(spark, data_dir), scratch_path(spark, "stream")
+    publish.resend_missing(data.sources(), data.stream_records(), path)
+    written = read_records(spark, path)
+    return _with_id_and_time(written, "partition_key", "data", "sequence_number", "arrived_at").select(
+        *written.columns, "ind", "time_text"
+    )

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.analytics import lanes, quality
+from corkboard.analytics import drift, lanes, quality
+from corkboard.functions.times import utc_date
 from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import decode_lines, decode_stream, line_post_ids, stream_post_ids
 from corkboard.operators.joins import union_all
-from corkboard.records import KINDS
+from corkboard.records import GEO, KINDS, PIN, USER
+from corkboard.session import run_side_by_side
 from corkboard.sources.dataset import Dataset, raw_table_name
 from corkboard.sources.scratch import scratch_path
 from corkboard.sources.tables import store
@@ -71,3 +73,21 @@ def source_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many streamed posts have each record within a second, a minute, an hour and so on of their first."""
     return lanes.arrival_lag(Dataset(spark, data_dir).stream_records())
+
+
+def daily_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's landed categories, countries, follower counts and ages lie from those of the archive."""
+    data, day = Dataset(spark, data_dir), utc_date(F.col("landed_at")).alias("landed_date")
+    watched = {
+        "category": (PIN, drift.variation_distance),
+        "country": (GEO, drift.variation_distance),
+        "follower_count": (PIN, drift.kolmogorov_distance),
+        "age": (USER, drift.kolmogorov_distance),
+    }
+
+    def distances(column: str) -> DataFrame:
+        kind, measure = watched[column]
+        days = measure(decode_lines(data.topic_lines(), kind, keep=[day]), clean(data.raw(kind), kind), column)
+        return days.select("landed_date", F.lit(column).alias("column_name"), "day_rows", "archive_rows", "distance")
+
+    return union_all(run_side_by_side(spark, distances, watched))

@@ -121,3 +121,27 @@ RECORD_ARRIVAL_LAG = statement(
     lags="""SELECT ind, kind, min(arrived_at) - min(min(arrived_at)) OVER (PARTITION BY ind) AS lag
         FROM streamed_ids WHERE ind IS NOT NULL GROUP BY ind, kind""",
 )
+
+_WATCHED_COLUMNS = {"category": "pins", "country": "geo", "follower_count": "pins", "age": "users"}
+
+DAILY_VALUE_DRIFT = statement(
+    """SELECT landed_date, column_name, day_rows::BIGINT AS day_rows, archive_rows::BIGINT AS archive_rows,
+        if(is_number, max(abs(gap_so_far)), sum(abs(gap)) / 2) / (day_rows * archive_rows) AS distance
+    FROM (SELECT *, sum(gap) OVER (PARTITION BY landed_date, column_name ORDER BY TRY_CAST(value AS INT)) AS gap_so_far
+        FROM (SELECT *, of_day * archive_rows - of_archive * day_rows AS gap FROM counts))
+    WHERE archive_rows > 0 GROUP BY landed_date, column_name, is_number, day_rows, archive_rows""",
+    all_cells=" UNION ALL ".join(
+        f"""SELECT landed_at::DATE AS day, '{column}' AS column_name, {column}::VARCHAR AS value FROM landed_{records}
+        UNION ALL SELECT NULL, '{column}', {column}::VARCHAR FROM {records}"""
+        for column, records in _WATCHED_COLUMNS.items()
+    ),
+    cells="""SELECT *, column_name IN ('follower_count', 'age') AS is_number FROM all_cells
+        WHERE value IS NOT NULL OR NOT is_number""",
+    counts="""SELECT landed_date, column_name, is_number, value, count(day) AS of_day,
+            count(*) - count(day) AS of_archive, sum(count(day)) OVER side AS day_rows,
+            sum(count(*) - count(day)) OVER side AS archive_rows
+        FROM cells JOIN (SELECT DISTINCT day AS landed_date, column_name FROM cells WHERE day IS NOT NULL)
+            USING (column_name)
+        WHERE day IS NULL OR day = landed_date GROUP BY landed_date, column_name, is_number, value
+        WINDOW side AS (PARTITION BY landed_date, column_name)""",
+)

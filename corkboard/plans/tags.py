@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corkboard.analytics import tags
+from corkboard.analytics import related, tags
 from corkboard.sources.dataset import Dataset
 
 
@@ -26,3 +26,8 @@ def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that are often used together, grouped into communities finer than the categories."""
     return tags.tag_communities(Dataset(spark, data_dir).pins())
+
+
+def related_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every post, the five posts with the most similar tags."""
+    return related.related_posts(Dataset(spark, data_dir).pins())

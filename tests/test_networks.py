@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from corkboard.analytics import places, tags
+from corkboard.analytics import places, related, tags
+from corkboard.operators.graphs import communities
 from corkboard.plans import posters
-from corkboard.plans.common_sql import statement
+from corkboard.plans.common_sql import statement, tagged
 from corkboard.records import GEO, PIN
+from corkboard.sources.dataset import Dataset
 from tests import brute_force
-from tests.support import assert_same_rows, cleaned, rows_of, sql_rows
+from tests.support import assert_same_rows, cleaned, rows_of, sql_rows, table
 
 _USES_IN_ORDER = statement(
     """SELECT image_src, ind, poster_name FROM attributed_pins LEFT JOIN post_times USING (ind)
@@ -54,6 +56,43 @@ def test_planted_communities_are_found_although_one_tag_is_everywhere(spark):
     assert brute_force.groups_of(rows_of(found, "tag", "community")) == set(map(frozenset, planted))
 
 
+def test_a_community_spreads_along_a_chain_however_many_passes_that_takes(spark):
+    chain = table(spark, [(node, node + 1, node + 1) for node in range(16)], "src int, dst int, weight bigint")
+    found = rows_of(communities(chain))
+    assert len(found) == 17 and len({community for _, community in found}) == 1
+
+
+def test_every_sample_tag_has_a_community_and_these_are_finer_than_the_categories(spark, datasets):
+    found = tags.tag_communities(Dataset(spark, datasets["sf0.1"]).pins()).toPandas().set_index("tag")
+    usage = f"SELECT tag, count(DISTINCT ind), mode(lower(trim(category))) FROM {tagged('pins')} GROUP BY tag"
+    rows = sql_rows(statement(usage), datasets["sf0.1"])
+    assert found.posts.to_dict() == {tag: posts for tag, posts, _ in rows} and found.index.is_unique
+
+    large = found.assign(category={tag: category for tag, _, category in rows}).query("community_size >= 5")
+    assert large.community.nunique() >= 2 * large.category.nunique()
+    assert large.groupby(["community", "category"]).size().groupby("community").max().sum() >= 0.85 * len(large)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_related_posts_are_scored_exactly_and_are_nearly_the_best(spark, datasets, dataset):
+    tags_of, posts_of, found = defaultdict(set), defaultdict(set), defaultdict(list)
+    for ind, tag in sql_rows(statement(f"SELECT ind, tag FROM {tagged('pins')}"), datasets[dataset]):
+        tags_of[ind].add(tag)
+        posts_of[tag].add(ind)
+    for ind, *row in sorted(rows_of(related.related_posts(Dataset(spark, datasets[dataset]).pins()))):
+        found[ind].append(row)
+
+    best_sum = 0
+    for ind, own in tags_of.items():
+        shared = Counter(other for tag in own for other in posts_of[tag] if other != ind)
+        similarity = {other: count / len(own | tags_of[other]) for other, count in shared.items()}
+        ranked = sorted({other for _, other, _, _ in found[ind]}, key=lambda other: (-similarity[other], other))
+        assert found[ind] == [[place, other, shared[other], similarity[other]] for place, other in enumerate(ranked, 1)]
+        assert len(ranked) == min(5, len(shared))
+        best_sum += sum(sorted(similarity.values())[-5:])
+    assert sum(row[-1] for rows in found.values() for row in rows) >= 0.99 * best_sum
+
+
 def test_a_hotspot_reaches_through_corners_and_across_the_date_line(spark):
     spots = [(10.0, 179.9), (10.25, 180.0), (10.5, -179.7), (11.0, -179.7)]
     rows = [{"ind": ind, "latitude": north, "longitude": east} for north, east in spots for ind in range(5)]
