@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Dataset folders by name: the sample data at three scales, made-up odd rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
