@@ -31,12 +31,16 @@ _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digit
 _SHORT_WORD, _LONG_WORD = 3, 20
 _FEATURES = len(_CHARACTER_KINDS) + 3 + 7
 
-# Each feature bends at these distances from the trusted documents' mean, in standard deviations.
-_BENDS = (3.0, 6.0)
+# Each feature bends at the trusted documents' mean, and where its tails begin, in standard deviations from it.
+_BENDS = (0.0, 3.0, 6.0)
+_CENTRAL_WEIGHTS, _TAIL_WEIGHTS = slice(1, 1 + 2 * _FEATURES), slice(1 + 2 * _FEATURES, None)
 _LEAST_SPREAD = 0.02
 
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.05, 1e-4
 
+# Central weights act on every document and overfit most easily, so they decay by this over the trusted rows.
+_CENTRAL_DECAY = 0.5
+
 # Given the margins of the trusted and the unlabelled rows, the slope of a loss at each of them.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -85,21 +89,23 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def _basis(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
     """A constant, and for each feature how far it lies above and below each bend, so that both can count."""
     standard = (features - centre) / spread
-    beyond = [np.log1p(np.maximum(side * standard - bend, 0)) for side in (1, -1) for bend in _BENDS]
+    beyond = [np.log1p(np.maximum(side * standard - bend, 0)) for bend in _BENDS for side in (1, -1)]
     return np.column_stack([np.ones(len(features)), *beyond]).astype(np.float32)
 
 
 def _minimise(trusted: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> np.ndarray:
-    """Linear weights by full-batch Adam. Straying from the trusted documents can only lower a score."""
+    """Linear weights by full-batch Adam. Straying far from the trusted documents can only lower a score."""
     weights, momentum, energy = np.zeros((3, trusted.shape[1]), np.float32)
+    decay = np.full_like(weights, _WEIGHT_DECAY)
+    decay[_CENTRAL_WEIGHTS] += _CENTRAL_DECAY / len(trusted)
     for step in range(1, _STEPS + 1):
         at_trusted, at_unlabelled = slopes(trusted @ weights, unlabelled @ weights)
         gradient = at_trusted @ trusted / len(trusted) + at_unlabelled @ unlabelled / len(unlabelled)
-        gradient += _WEIGHT_DECAY * weights
+        gradient += decay * weights
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        weights[1:] = np.minimum(weights[1:], 0)
+        weights[_TAIL_WEIGHTS] = np.minimum(weights[_TAIL_WEIGHTS], 0)
     return weights
 
 
@@ -108,6 +114,16 @@ def _telling_apart(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndar
     return _sigmoid(trusted) - 1, _sigmoid(unlabelled)
 
 
+def _ranked_by_other_half(*samples: np.ndarray) -> list[np.ndarray]:
+    """How trusted each trusted and each unlabelled row looks to a model that hasn't seen it."""
+    margins = [np.zeros(len(rows)) for rows in samples]
+    for half in (0, 1) if min(map(len, samples)) > 1 else ():
+        weights = _minimise(*(rows[1 - half :: 2] for rows in samples), _telling_apart)
+        for ranked, rows in zip(margins, samples, strict=True):
+            ranked[half::2] = rows[half::2] @ weights
+    return margins
+
+
 def non_negative_risk(prior: float) -> Slopes:
     """The risk ``prior * R(trusted as good) + max(0, R(unlabelled as bad) - prior * R(trusted as bad))``.
 
@@ -140,7 +156,7 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Some dozens of weights over ``text_features``, and the estimated share of good documents."""
+    """About a hundred weights over ``text_features``, and the estimated share of good documents."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -151,8 +167,7 @@ class QualityModel:
     def fit(cls, trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
         centre, spread = trusted.mean(axis=0), np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
         trusted, unlabelled = _basis(trusted, centre, spread), _basis(unlabelled, centre, spread)
-        ranking = _minimise(trusted, unlabelled, _telling_apart)
-        prior = estimate_prior(trusted @ ranking, unlabelled @ ranking)
+        prior = estimate_prior(*_ranked_by_other_half(trusted, unlabelled))
         return cls(centre, spread, _minimise(trusted, unlabelled, non_negative_risk(prior)), prior)
 
     def score(self, features: np.ndarray) -> np.ndarray:

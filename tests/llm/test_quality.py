@@ -37,6 +37,13 @@ def test_junk_is_learnt_without_one_labelled_example(spark, model):
     assert model.prior == pytest.approx(0.7, abs=0.05)
 
 
+def test_what_counts_as_good_comes_from_the_trusted_documents(spark):
+    documents = documents_of(spark, map(text_of, range(1500)))
+    junk_lover = quality.fit_quality_model(documents, documents.where("doc_id % 10 < 3 AND doc_id < 1200"))
+    kept = {doc_id for doc_id, _ in rows_of(quality.drop_low_quality(documents.where("doc_id >= 1200"), junk_lover))}
+    assert len(kept ^ {number for number in range(1200, 1500) if number % 10 < 3}) <= 5
+
+
 def test_a_negative_estimate_of_the_loss_on_bad_rows_is_pushed_back_up():
     slopes = quality.non_negative_risk(prior=0.5)
     assert slopes(np.array([2.0]), np.array([2.0]))[1] > 0
