@@ -32,9 +32,7 @@ from corkboard.llm.warc_records import (
     RECORD_END,
     DamagedArchive,
     Head,
-    create_file,
     format_record,
-    open_file,
     payload_of,
     read_block,
     read_head,
@@ -42,6 +40,7 @@ from corkboard.llm.warc_records import (
 from corkboard.operators.joins import HotKeys, with_hot_keys
 from corkboard.sources.folders import Folder
 from corkboard.sources.scratch import materialize, stored_result
+from corkboard.sources.task_files import create_file, open_file
 
 INDEX_SUFFIX = ".index.jsonl"
 

@@ -1,15 +1,10 @@
-"""The WARC 1.1 record format (ISO 28500), and the files that tasks keep records in."""
+"""The WARC 1.1 record format (ISO 28500)."""
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
-from uuid import uuid4
-
-from pyarrow import fs
 
 RECORD_END = b"\r\n\r\n"
 
@@ -74,27 +69,3 @@ def payload_of(head: Head, block: bytes) -> bytes:
     """A block without the HTTP header that it has if it holds an HTTP message."""
     is_http = head.fields.get("content-type", "").startswith("application/http")
     return block.partition(b"\r\n\r\n")[2] if is_http else block
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path with a scheme."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
-def open_file(uri: str) -> BinaryIO:
-    """A stored file's bytes as they are, with random access."""
-    files, path = _locate(uri)
-    return files.open_input_file(path)
-
-
-@contextmanager
-def create_file(uri: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name and move into place at the end, so that a lost task leaves no partial file."""
-    files, path = _locate(uri)
-    unfinished = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}")
-    with files.open_output_stream(unfinished, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
-    files.move(unfinished, path)

@@ -34,7 +34,8 @@ def tangled_texts() -> list[str | None]:
     texts = [footer[:14], prose(2, 2000, vocabulary=3), ["again"] * 1500, prose(3, 7) * 100]
     for seed in range(10, 130):
         start = chance.randrange(1500)
-        texts.append([*prose(seed, 30), *source[start : start + chance.randrange(400)], *footer, *prose(-seed, seed % 9)])
+        quotation = source[start : start + chance.randrange(400)]
+        texts.append([*prose(seed, 30), *quotation, *footer, *prose(-seed, seed % 9)])
     return [*ODD_TEXTS, *(chance.choice([" ", "\n", " \t"]).join(words) for words in [*texts, source, source])]
 
 
@@ -67,5 +68,6 @@ def test_no_documents_give_no_rows(spark):
 def test_the_sample_corpus(spark, datasets):
     rows = rows_of(Corpus(spark, datasets["sf0.01"]).documents(), "doc_id", "text")
     kept, sizes = brute_force.kept_words(rows, 20), {doc_id: len(brute_force.words_of(text)) for doc_id, text in rows}
-    expected = [(key, size, size - len(kept[key]), sha256(b" ".join(kept[key])).hexdigest()) for key, size in sizes.items()]
+    digests = {doc_id: sha256(b" ".join(words)).hexdigest() for doc_id, words in kept.items()}
+    expected = [(doc_id, size, size - len(kept[doc_id]), digests[doc_id]) for doc_id, size in sizes.items()]
     assert_same_rows(queries.repeated_passages(spark, datasets["sf0.01"]), expected)
