@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.llm.columns import named
 from corkboard.llm.corpus import Corpus
 from corkboard.llm.minhash import Similarity
 from corkboard.llm.near_duplicates import drop_near_duplicates
@@ -29,10 +30,11 @@ REPEATED_WORDS = 50
 
 def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that changes texts, and recount ``n_chars`` where it has. Other columns stay as they are."""
-    edited = edit(docs.select("doc_id", "text", "source", F.struct("*").alias("given")))
-    n_chars = F.when(F.col("text") != F.col("given.text"), F.length("text")).otherwise(F.col("given.n_chars"))
-    updated = F.col("given").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return edited.select(updated.alias("updated")).select("updated.*")
+    others = F.struct(*map(named, docs.drop("text").columns)).alias("others")
+    edited = edit(docs.select("doc_id", "text", "source", F.length("text").alias("chars_before"), others))
+    n_chars = F.when(F.length("text") != F.col("chars_before"), F.length("text")).otherwise(F.col("others.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return edited.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
