@@ -29,6 +29,9 @@ _CREDENTIAL_USES = ["Authorization: Bearer ", "the password is ", "use this api
 _HARMLESS_USES = ["commit ", "sha256: ", "md5 ", "checksum = ", "request id ", "etag: ", "revision ", "order number "]
 _PROSE = ["", "and then the ", "as shown in ", "de la ", "mit dem ", "(", "see "]
 
+# What the sentence before may have ended in, which says nothing about the value.
+_EARLIER = ["", "", "", "and so on. ", "its hash. ", "a number, ", "by id ", "for example "]
+
 _PATHS = ["", "web", "news/2024/05", "src/app.py", "deploy/.env", "config/settings.yaml", "docs/setup.md", "tests/a.py"]
 _AFTER = ["", '"', '" and so on', " in the next step", ".\nThe end", ",\n"]
 
@@ -85,12 +88,13 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     shape = one_of("shape", F.from_json(F.lit(shapes), f"array<struct<{shape_type}>>"))
     length = F.col("least") + draw("length", F.col("most") - F.col("least") + 1)
     body = F.array_join(F.transform(F.sequence(F.lit(1), length), lambda place: one_of(place, F.col("parts"))), "")
+    before = F.concat(one_of("earlier", F.lit(_EARLIER)), one_of("before", F.col("before")))
     return (
         spark.range(rows, numPartitions=4)
         .select("id", F.inline(F.array(shape)))
         .select(
             one_of("path", F.lit(_PATHS)).alias("path"),
-            sometimes_upper(one_of("before", F.col("before"))).alias("before"),
+            sometimes_upper(before).alias("before"),
             F.concat(one_of("prefix", F.col("prefixes")), sometimes_upper(body)).alias("value"),
             one_of("after", F.lit(_AFTER)).alias("after"),
             "is_secret",

@@ -77,7 +77,7 @@ def _features(path: Column, before: Column, value: Column, after: Column) -> Col
         share("[0-9a-fA-F]"),
         share("[^A-Za-z0-9]"),
         share(r"[a-z]+|[A-Z]+|\d+|[^A-Za-z0-9]+"),
-        share(r"(.)(?=\1)"),
+        share(r"(.)(?=\1{4})"),
         1 - F.length(F.regexp_replace(value, in_dictionary, "")) / length,
         value.rlike(f"^(?:{_ISSUER}|-----BEGIN)"),
         value.rlike(r"^[$<{\[]|\("),
