@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import identified
 from corkboard.operators.decoding import with_stated_id
-from corkboard.operators.joins import HotKeys, split_by_posts, union_all
+from corkboard.operators.joins import HotKeys, split_by_key, union_all
 from corkboard.records import PIN
 from corkboard.sources.releases import Releases
 from corkboard.sources.scratch import materialize, stored_result
@@ -32,7 +32,7 @@ def _by_post(rows: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    suspects, others = split_by_posts(_by_post(rows), ids)
+    suspects, others = split_by_key(_by_post(rows), "ind", ids)
     suspects = materialize(suspects.withColumn("number", F.monotonically_increasing_id()))
     checked = HotKeys.of(suspects, ["ind"]).join(suspects, ids.withColumn("is_erased", F.lit(True)), "left")
     return others.select("row.*").union(checked.where(F.isnull("is_erased")).select("row.*"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corkboard.analytics.posts import identified
 from corkboard.operators.cleaning import PIN_COLUMNS
 from corkboard.operators.decoding import decode_lines
-from corkboard.operators.joins import split_by_posts
+from corkboard.operators.joins import split_by_key
 from corkboard.operators.ranking import greatest_row
 from corkboard.records import PIN
 from corkboard.sources.scratch import discard, materialize
@@ -20,7 +20,7 @@ def merged_pins(current: DataFrame, changes: DataFrame) -> DataFrame:
 
     Only the rows that may have a change are shuffled; the others go straight from the scan to the result.
     """
-    touched, untouched = split_by_posts(current.select(*PIN_COLUMNS), changes)
+    touched, untouched = split_by_key(current.select(*PIN_COLUMNS), "ind", changes)
 
     def whole_rows(pins: DataFrame, name: str) -> DataFrame:
         return pins.select("ind", F.struct(*PIN_COLUMNS).alias(name))

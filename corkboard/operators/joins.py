@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ MAX_PARTS = 4096
 
 _SAMPLED_ROWS_PER_PART = 100
 
-# The 64-bit words of the broadcast filter of post ids. It stays useful up to some tens of millions of ids.
+# The 64-bit words of the broadcast filter of keys. It stays useful up to some tens of millions of keys.
 _FILTER_WORDS = 2**21
 
 
@@ -113,17 +114,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return HotKeys.of(rows, keys).join(rows, rows.groupBy(*keys).agg(*totals))
 
 
-def split_by_posts(records: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records whose ``ind`` may be among that of ``posts``, and those whose isn't, without a shuffle of either.
+def split_by_key(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among those of ``wanted``, and those whose isn't, without a shuffle of either.
 
-    A bitmap of the ids' hashes decides, so the first part has a few records too many and needs an exact join.
+    A bitmap of the keys' hashes decides, so the first part has a few rows too many and needs an exact join.
+    It spares wide rows the shuffle of a join that concerns few of them. Null is a key like any other.
     """
-    word = F.pmod(F.shiftright(F.xxhash64("ind"), 6), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, int(xxhash64(ind) & 63))")
-    bitmap = posts.where(F.isnotnull("ind")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = records.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    is_marked = F.isnotnull("ind") & (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
-    return marked.where(is_marked).select(*records.columns), marked.where(~is_marked).select(*records.columns)
+    digest = F.xxhash64(F.col(key).cast(wanted.schema[key].dataType))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    name = f"_{uuid4().hex}"
+    bitmap = wanted.groupBy(word.alias(f"{name}_word")).agg(F.bit_or(bit).alias(f"{name}_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col(f"{name}_word"), "left")
+    is_marked = F.coalesce(f"{name}_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_marked).drop(*bitmap.columns), marked.where(~is_marked).drop(*bitmap.columns)
 
 
 def tally(records: DataFrame, *columns: str | Column) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from corkboard.analytics import reports
 from corkboard.jobs import daily, incremental, merge, quarantine, refresh
-from corkboard.operators.joins import split_by_posts
+from corkboard.operators.joins import split_by_key
 from corkboard.records import GEO, PIN, USER
 from corkboard.sources.dataset import Dataset
 from corkboard.sources.scratch import materialize
@@ -101,7 +101,7 @@ def test_the_last_delivery_replaces_the_whole_pin_and_merging_again_alters_nothi
 
 def test_the_rows_that_a_merge_does_not_touch_are_not_shuffled(spark):
     records, changed = spark.range(50_000).toDF("ind"), spark.range(0, 50_000, 100).toDF("ind")
-    touched, untouched = split_by_posts(records, changed)
+    touched, untouched = split_by_key(records, "ind", changed)
     assert changed.subtract(touched).isEmpty() and touched.count() == 50_000 - untouched.count() < 510
     assert "Exchange hashpartitioning(ind" not in final_plan(untouched)
 
