@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.batches import map_batches, map_slices
 from corkboard.llm.vector_lists import (
+    LISTS,
     OFFERS,
     Matches,
     accept,
+    as_lists,
     as_matrix,
     as_offers,
     as_records,
+    fresh_links,
     one_each,
     parsed,
     products,
     record_type,
 )
-from corkboard.operators.joins import HotKeys, with_hot_keys
+from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, with_hot_keys
 from corkboard.operators.ranking import top_rows
 from corkboard.sources.scratch import discard, materialize, materialize_and_measure, stored_result
 
@@ -43,6 +46,8 @@ _OFFERS_PER_CIRCLE = 4
 # Every search scores this many nodes to begin with. It follows the best few, and then more at each step.
 _ENTRY_NODES, _FOLLOWED_FIRST, _FOLLOWED_GROWTH = 64, 4, 8
 
+_QUERIES_PER_BLOCK = 4096
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` in double precision and its hash, ``node``, for the rows that take part."""
@@ -167,11 +172,10 @@ class NeighbourGraph:
         asked = materialize(usable_vectors(queries))
         is_moving = F.coalesce(F.array_position("nodes", F.get("fresh", 0)) <= 2 * count, F.lit(False))
         lists, found = materialize_and_measure(self._enter(asked, beam, count), moving=F.count("*"))
-        blocks = found["moving"] // 4096 + 1
         while found["moving"]:
             follow = min(beam, follow * _FOLLOWED_GROWTH)
-            stepped = accept(lists, self._step(lists.where("is_moving"), beam, blocks), kind, beam, follow)
-            stepped = stepped.withColumn("is_moving", is_moving)
+            offers = self._step(lists.where("is_moving"), found["moving"], beam)
+            stepped = accept(lists, offers, kind, beam, follow).withColumn("is_moving", is_moving)
             stepped, found = materialize_and_measure(stepped, moving=F.count_if("is_moving"))
             discard(lists)
             lists = stepped
@@ -188,18 +192,15 @@ class NeighbourGraph:
         entries = as_records(nodes, as_matrix(vectors, dimensions))
 
         def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in batches if len(entries) else ():
-                records = np.sort(as_records(batch["vec_id"], as_matrix(batch["vector"], dimensions)), order="id")
-                owners, offered = np.repeat(records["id"], len(entries)), np.tile(entries["id"], len(records))
-                ids, links = as_offers([(owners, offered, products(records, entries).ravel())], beam)
-                yield [ids, one_each(records), links]
-
-        lists = map_batches(asked, enter, "id bigint, record binary, links binary")
-        lists = accept(lists, lists.limit(0), record_type(dimensions), beam, _FOLLOWED_FIRST)
-        with_own_node = lists.join(asked.select(F.col("vec_id").alias("id"), "node"), "id")
-        return with_own_node.withColumns({"fresh": F.array_append("fresh", F.col("node")), "is_moving": F.lit(True)})
-
-    def _step(self, lists: DataFrame, beam: int, blocks: int) -> DataFrame:
+            for batch in batches:
+                records = as_records(batch["vec_id"], as_matrix(batch["vector"], dimensions))
+                links = fresh_links(np.tile(entries["id"], len(records)), products(records, entries).ravel())
+                yield [*as_lists(records, links, len(entries), beam, _FOLLOWED_FIRST), batch["node"]]
+
+        lists = map_batches(asked, enter, f"{LISTS}, node bigint")
+        return lists.withColumns({"fresh": F.array_append("fresh", F.col("node")), "is_moving": F.lit(True)})
+
+    def _step(self, lists: DataFrame, queries: int, beam: int) -> DataFrame:
         """What the circles of its fresh nodes offer each query. A node meets its visitors block by block."""
         kind = record_type(self.dimensions)
 
@@ -214,8 +215,10 @@ class NeighbourGraph:
             return as_offers((matches(records[start:middle], records[middle:end]) for start, middle, end in each), beam)
 
         visits = lists.select("id", "record", F.explode("fresh").alias("hub"))
-        groups = visits.groupBy("hub", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        met = groups.agg(F.count("*").alias("size"), F.listagg("record").alias("visitors")).join(self.circles, "hub")
+        block = F.pmod(F.xxhash64("id"), F.lit(queries // _QUERIES_PER_BLOCK + 1)).alias("block")
+        blocks = visits.groupBy("hub", block).agg(F.count("*").alias("size"), F.listagg("record").alias("visitors"))
+        popular = HotKeys.of(visits, ["hub"]) if queries > ROWS_PER_TASK else HotKeys(["hub"])
+        met = popular.join(blocks, self.circles)
         return map_slices(met.select("size", F.concat("visitors", "members")), score, OFFERS)
 
     def recall(self, queries: DataFrame, found: DataFrame, count: int = 20, sample_rows: int = 256) -> float:

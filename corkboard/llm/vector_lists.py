@@ -7,7 +7,7 @@ to end by ``listagg``. The nodes of a graph and the queries that search it are b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from corkboard.llm.batches import binaries, bytes_of, map_slices
 
 OFFERS = "id bigint, links binary"
+LISTS = "id bigint, record binary, links binary, nodes array<bigint>, fresh array<bigint>"
 
 # A match is fresh until the list has handed it out to be followed.
 LINK = np.dtype([("node", "<i8"), ("score", "<f8"), ("is_fresh", "?")])
@@ -80,36 +81,44 @@ def _by_owner(owners: np.ndarray, links: np.ndarray, wanted: np.ndarray) -> pa.A
     return binaries(links.view(np.uint8), np.append(np.searchsorted(owners, wanted), len(owners)) * LINK.itemsize)
 
 
+def fresh_links(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    links = np.empty(len(nodes), LINK)
+    links["node"], links["score"], links["is_fresh"] = nodes, scores, True
+    return links
+
+
 def as_offers(matches: Iterable[Matches], width: int) -> list:
     """The columns of ``OFFERS``: for each owner only its best ``width`` matches, however many a task has found."""
     owners, nodes, scores = map(np.concatenate, zip(*matches, strict=True))
-    links = np.empty(len(nodes), LINK)
-    links["node"], links["score"], links["is_fresh"] = nodes, scores, True
-    owners, links = _best(owners, links, width)
+    owners, links = _best(owners, fresh_links(nodes, scores), width)
     distinct = np.unique(owners)
     return [distinct, _by_owner(owners, links, distinct)]
 
 
-def accept(lists: DataFrame, offers: DataFrame, kind: np.dtype, width: int, follow: int) -> DataFrame:
-    """The lists with the best ``width`` of their links and their ``offers``.
+def as_lists(records: np.ndarray, links: np.ndarray, counts: np.ndarray | int, width: int, follow: int) -> list:
+    """The columns of ``LISTS`` for records that have ``counts`` of the ``links`` each, and keep the best ``width``.
 
-    Adds all linked ``nodes``, best first, and hands out the best ``follow`` of those that are ``fresh``.
+    ``nodes`` are all linked nodes, best first. The best ``follow`` of those that are fresh are handed out.
     """
+    records, rows = records.copy(), np.arange(len(records))
+    owners, links = _best(np.repeat(rows, counts), links, width)
+    bounds = np.append(np.searchsorted(owners, rows), len(owners))
+    full = np.diff(bounds) == width
+    records["bar"][full] = links["score"][bounds[1:][full] - 1]
+    fresh = np.flatnonzero(links["is_fresh"])
+    fresh = fresh[np.arange(len(fresh)) - np.searchsorted(fresh, bounds)[owners[fresh]] < follow]
+    links["is_fresh"][fresh] = False
+    nodes = pa.ListArray.from_arrays(bounds, links["node"].copy())
+    handed_out = pa.ListArray.from_arrays(np.searchsorted(fresh, bounds), links["node"][fresh])
+    return [records["id"].copy(), one_each(records), _by_owner(owners, links, rows), nodes, handed_out]
+
+
+def accept(lists: DataFrame, offers: DataFrame, kind: np.dtype, width: int, follow: int) -> DataFrame:
+    """``as_lists`` for stored lists with their links and their ``offers``."""
 
-    def merge(ids: pa.Array, record: pa.Array, both: pa.Array) -> list:
-        records, rows = parsed(record, kind)[0].copy(), np.arange(len(ids))
+    def merge(record: pa.Array, both: pa.Array) -> list:
         links, bounds = parsed(both, LINK)
-        owners, links = _best(np.repeat(rows, np.diff(bounds)), links, width)
-        bounds = np.append(np.searchsorted(owners, rows), len(owners))
-        full = np.diff(bounds) == width
-        records["bar"][full] = links["score"][bounds[1:][full] - 1]
-        fresh = np.flatnonzero(links["is_fresh"])
-        fresh = fresh[np.arange(len(fresh)) - np.searchsorted(fresh, bounds)[owners[fresh]] < follow]
-        links["is_fresh"][fresh] = False
-        nodes = pa.ListArray.from_arrays(bounds, links["node"].copy())
-        handed_out = pa.ListArray.from_arrays(np.searchsorted(fresh, bounds), links["node"][fresh])
-        return [ids, one_each(records), _by_owner(owners, links, rows), nodes, handed_out]
+        return as_lists(parsed(record, kind)[0], links, np.diff(bounds), width, follow)
 
     offered = lists.join(offers.groupBy("id").agg(F.listagg("links").alias("offered")), "id", "left")
-    both = offered.select("id", "record", F.concat("links", F.coalesce("offered", F.lit(b""))))
-    return map_slices(both, merge, "id bigint, record binary, links binary, nodes array<bigint>, fresh array<bigint>")
+    return map_slices(offered.select("record", F.concat("links", F.coalesce("offered", F.lit(b"")))), merge, LISTS)
