@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.session import shuffle_partitions
 from corkboard.sources.scratch import materialize, materialize_and_measure
 
 # A key with more rows than this is hot, and is cut into parts of about this size.
@@ -22,6 +23,7 @@ MAX_HOT_KEYS = 1024
 MAX_PARTS = 4096
 
 _SAMPLED_ROWS_PER_PART = 100
+_LEAST_ROWS_PER_TASK = 256
 
 # The 64-bit words of the broadcast filter of keys. It stays useful up to some tens of millions of keys.
 _FILTER_WORDS = 2**21
@@ -96,11 +98,14 @@ class HotKeys:
         return listed.withColumn("_parts", F.greatest("_parts", least))
 
 
-def with_hot_keys(
-    totals: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> tuple[DataFrame, HotKeys]:
-    """Store per-key ``totals`` that include a ``count`` of rows, and tell from it which keys are hot."""
-    stored, measured = materialize_and_measure(totals, largest=F.max("count"))
+def with_hot_keys(totals: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys]:
+    """Store per-key ``totals`` that include a ``count`` of rows, and tell from it which keys are hot.
+
+    The counts are exact, so here a key is hot as soon as it has more than one task's share of all rows.
+    """
+    stored, measured = materialize_and_measure(totals, largest=F.max("count"), all=F.sum("count"))
+    share = (measured["all"] or 0) // shuffle_partitions(totals.sparkSession)
+    rows_per_task = min(max(share, _LEAST_ROWS_PER_TASK), ROWS_PER_TASK)
     if (measured["largest"] or 0) <= rows_per_task:
         return stored, HotKeys(list(keys))
     return stored, HotKeys.from_sizes(stored.select(*keys, "count"), rows_per_task)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard.operators.graphs import connected_components, page_rank
-from corkboard.operators.joins import HotKeys, count_pairs, tally
+from corkboard.operators.joins import HotKeys, count_pairs, tally, with_hot_keys
 from corkboard.operators.quantiles import approximate_median, exact_quantiles, value_band
 from corkboard.operators.ranking import greatest_row, leader, top_rows, with_running_total
 from corkboard.operators.sequences import sessions, value_runs
@@ -55,6 +55,13 @@ def test_exact_quantiles_equal_those_of_the_repeated_values(spark):
     assert_same_rows(exact_quantiles(weighted, ["key"], "value", "weight", shares), expected)
 
 
+def test_a_key_with_more_than_a_task_s_share_of_the_rows_is_split(spark):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    totals, hot = with_hot_keys(rows.groupBy("key").count(), ["key"])
+    assert rows_of(hot.parts) == [(0, 3)]
+    assert_same_rows(hot.join(rows, totals), rows.join(totals, "key"))
+
+
 def test_64_bit_values_fall_into_a_bounded_number_of_bands_and_keep_their_median(spark):
     spread = F.xxhash64("id") / F.pow(2, F.col("id") % 3 * 16)
     rows = spark.range(400_001).select(spread.try_cast("bigint").alias("value"), F.lit(1).alias("weight"))
