@@ -13,6 +13,7 @@ from corkboard.sources.dataset import Dataset
 from corkboard.sources.tables import SnapshotTable
 from corkboard.streaming.alerts import IncompletePostAlerts
 from corkboard.streaming.ingest import ingested_table
+from corkboard.streaming.windows import route_traffic_table
 from tests.support import assert_matches_sql, assert_same_rows, deliver, settings
 
 
@@ -128,3 +129,28 @@ def test_wrong_arguments_are_refused_before_spark_starts(capsys, line, complaint
     with pytest.raises(SystemExit):
         main(line.split())
     assert complaint in capsys.readouterr().err
+
+
+def test_the_archive_and_the_stream_fill_named_tables(spark, datasets, run):
+    run(
+        "ingest --source {data}/stream_records.parquet --tables {out}/tables --checkpoint {out}/checkpoint"
+        " --names all_pins all_geo all_users --archive {data}"
+    )
+    stored = spark.table("all_users").where("origin = 'stream'").drop("origin", "load_id")
+    assert_matches_sql(stored, streams_sql.STREAM_USERS_TO_TABLE, datasets["odd"])
+    assert spark.table("all_pins").where("origin = 'archive'").count() == Dataset(spark, datasets["odd"]).pins().count()
+
+
+def test_resent_records_feed_a_job_that_goes_by_time(spark, datasets, tmp_path, run):
+    run("resend --data {data} --stream {data}/stream_records.parquet --output {out}/resent")
+    run("stream route-traffic --source {out}/resent --table {out}/traffic --checkpoint {out}/checkpoint")
+    counted = route_traffic_table(spark, f"{tmp_path}/traffic").read().agg(F.sum("records")).first()[0]
+    assert counted == spark.read.parquet(f"{tmp_path}/resent").count() > 0
+
+
+def test_compacted_topics_give_the_reports_for_chosen_years(spark, tmp_path, run, capsys):
+    run("publish --data {data} --topics {out}/landed")
+    run("compact --topics {out}/landed --output {out}/compacted")
+    run(f"daily-reports --topics {capsys.readouterr().out.strip()} --output {{out}}/reports --post-years 1900 1901")
+    by_name = read_daily_reports(spark, f"{tmp_path}/reports")
+    assert by_name["category_by_year"].isEmpty() and not by_name["category_by_country"].isEmpty()
