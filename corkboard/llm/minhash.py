@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 from hashlib import blake2b
 from itertools import accumulate, pairwise
 from math import comb
@@ -22,8 +20,28 @@ SIGNATURE_VALUE = np.dtype("<u2")
 
 _HASHES_PER_LOOK = 32
 
+# Each shingle flips one of this many parity bits.
+_PARITY_BITS = 4096
+
+
+def _widest_band(threshold: float, miss_probability: float) -> int:
+    """The most hashes to a band, which gives the fewest false candidates, at which few enough pairs share none."""
+    fitting = [rows for rows in range(1, HASHES + 1) if (1 - threshold**rows) ** (HASHES // rows) <= miss_probability]
+    if not fitting:
+        raise ValueError(f"{HASHES} hashes can't reach that miss probability at so low a threshold")
+    return max(fitting)
+
+
+def _least_matches(n: int, threshold: float, miss_probability: float) -> int:
+    """The fewest matches in ``n`` hashes at which a pair may still reach the threshold.
+
+    From a flat prior, ``m`` matches give the similarity the posterior Beta(m + 1, n - m + 1). Its mass above
+    the threshold is the chance of at most ``m`` successes in ``n + 1`` trials.
+    """
+    above = accumulate(comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m) for m in range(n))
+    return sum(mass < miss_probability for mass in above)
+
 
-@dataclass(frozen=True)
 class Similarity:
     """When two lower-cased texts are linked: the Jaccard similarity of their shingle sets reaches ``threshold``.
 
@@ -32,45 +50,15 @@ class Similarity:
     pair far more seldom. No pair below the threshold is ever linked.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_probability: float = 1e-5
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_probability < 1:
+    def __init__(self, shingle_words: int = 5, threshold: float = 0.8, miss_probability: float = 1e-5):
+        if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_probability < 1:
             raise ValueError("shingles need a word, and threshold and miss probability lie between 0 and 1")
-        if not self.band_rows:
-            raise ValueError(f"{HASHES} hashes can't reach that miss probability at so low a threshold")
-
-    @cached_property
-    def band_rows(self) -> int:
-        """The widest band, which gives the fewest false candidates, that misses few enough pairs."""
-        misses = {rows: (1 - self.threshold**rows) ** (HASHES // rows) for rows in range(1, HASHES + 1)}
-        return max((rows for rows, miss in misses.items() if miss <= self.miss_probability / 2), default=0)
-
-    @property
-    def bands(self) -> int:
-        return HASHES // self.band_rows
-
-    @cached_property
-    def least_matches(self) -> dict[int, int]:
-        """After so many hashes, the fewest matches at which a pair may still reach the threshold.
-
-        From a flat prior, ``m`` matches in ``n`` hashes give the similarity the posterior Beta(m + 1, n - m + 1).
-        Its mass above the threshold is the chance of at most ``m`` successes in ``n + 1`` trials.
-        """
+        self.shingle_words = shingle_words
+        self.band_rows = _widest_band(threshold, miss_probability / 2)
+        self.bands = HASHES // self.band_rows
         looks = range(_HASHES_PER_LOOK, HASHES + 1, _HASHES_PER_LOOK)
-        allowed, chance = self.miss_probability / 2 / len(looks), self.threshold
-
-        def least(n: int) -> int:
-            above = accumulate(comb(n + 1, m) * chance**m * (1 - chance) ** (n + 1 - m) for m in range(n))
-            return sum(mass < allowed for mass in above)
-
-        return {n: least(n) for n in looks}
-
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+        self.least_matches = {n: _least_matches(n, threshold, miss_probability / 2 / len(looks)) for n in looks}
+        self._ratio = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
     def reaches(self, shared, first_size, second_size):
         """Whether sets of these sizes are linked if they share so much; for numbers, arrays and columns alike."""
@@ -124,6 +112,24 @@ class Similarity:
         digests = [blake2b(own, digest_size=16).digest() for own in sets]
         return [sizes, digests, binaries(signatures.T.ravel(), np.arange(len(sets) + 1) * HASHES)]
 
+    def parities(self, texts: pa.Array) -> list[list[bytes]]:
+        """For each text, whether an odd number of its shingles falls on each bit."""
+        bits = ((own % _PARITY_BITS).view(np.int64) for own in self.hashed_sets(texts))
+        return [[np.packbits(np.bincount(own, minlength=_PARITY_BITS) & 1).tobytes() for own in bits]]
+
+
+def most_shared(first_parities: np.ndarray, second_parities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """An exact bound on what two sets share whose ``sizes`` add up as given.
+
+    Every parity bit in which they differ needs a shingle of its own that only one of them has.
+    """
+    return (sizes - np.bitwise_count(first_parities ^ second_parities).sum(axis=-1, dtype=int)) // 2
+
+
+def parity_rows(parities: pa.Array) -> np.ndarray:
+    """Stored parities as a matrix."""
+    return bytes_of(parities)[0].view(np.uint64).reshape(-1, _PARITY_BITS // 64)
+
 
 def signature_rows(signatures: pa.Array) -> np.ndarray:
     """Stored signatures as a matrix."""

@@ -3,7 +3,8 @@
 Documents with equal shingle sets become one node, and nodes that agree on a band share a bucket. A bucket's
 pairs are never listed. Its members are first tried against its most central one, which joins nearly all of a
 group of copies. Only members that this leaves in different classes are then compared with each other, in
-tiles of bounded size, so that no link that would join two classes is lost.
+tiles of bounded size, so that no link that would join two classes is lost. A tile hands on only the few pairs
+that neither the signatures nor an exact bound can rule out.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.llm.batches import derive, map_batches, map_slices
-from corkboard.llm.columns import look_up, unused_name, version, whole_text
-from corkboard.llm.minhash import SIGNATURE_VALUE, Similarity, signature_rows
-from corkboard.operators.graphs import connected_components
-from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, with_hot_keys
+from corkboard.llm.columns import unused_name, version, whole_text
+from corkboard.llm.components import linked_components
+from corkboard.llm.minhash import SIGNATURE_VALUE, Similarity, most_shared, parity_rows, signature_rows
+from corkboard.operators.joins import ROWS_PER_TASK, HotKeys, split_by_key, with_hot_keys
 from corkboard.sources.scratch import materialize, materialize_and_measure, stored_result
 
 
@@ -85,7 +86,6 @@ def _unsettled(members: DataFrame) -> DataFrame:
     Adds whether each ``is_stray``, that is outside the bucket's largest component, and how many ``strays`` and
     members in all (``count``) the bucket has.
     """
-    members = members.drop("is_stray", "strays", "count")
     largest = F.max(F.struct("count", "component"))
     buckets = (
         members.groupBy("bucket", "component")
@@ -101,35 +101,12 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return crowded.join(members, mixed).withColumn("is_stray", F.col("component") != F.col("main")).drop("main")
 
 
-@stored_result
-def _hopeful(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could be linked within their bucket, with the most that they can share, ``shareable``.
-
-    A shingle that no other member has counts against every pair. This exact bound rules out the heavily edited
-    copies of a text without comparing each with all the other copies.
-    """
-
-    def shingles(nodes: pa.Array, texts: pa.Array) -> list:
-        sets = similarity.hashed_sets(texts)
-        return [np.repeat(nodes.to_numpy(), [len(own) for own in sets]), np.concatenate(sets).view(np.int64)]
-
-    texts = candidates.join(members.select("node").distinct(), "node", "semi").select("node", "text")
-    holders = map_slices(texts, shingles, "node bigint, shingle bigint").groupBy("shingle")
-    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where(F.col("holders") == 1)
-    counted = members.join(private.groupBy("node").agg(F.count("*").alias("private")), "node", "left")
-    bounded = materialize(counted.withColumn("shareable", F.col("size") - F.coalesce("private", F.lit(0))))
-    sizes = bounded.groupBy("bucket").agg(F.min("size").alias("smallest"), F.count("*").alias("count"))
-    sizes, crowded = with_hot_keys(sizes, ["bucket"])
-    has_hope = similarity.reaches(F.col("shareable"), F.col("size"), F.greatest("smallest", "shareable"))
-    return crowded.join(bounded, sizes.drop("count")).where(has_hope).drop("private", "smallest")
-
-
 def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """For each bucket, every block of its strays with every block of its members, as one list, strays first."""
     blocks = [F.ceil(F.col(count) / tile_rows) for count in ("strays", "count")]
     own = [F.pmod(F.xxhash64("node"), count) for count in blocks]
     every = [F.explode(F.sequence(F.lit(0), count - 1)) for count in blocks]
-    fields = ("node", "component", "is_stray", "size", "shareable", "signature")
+    fields = ("node", "component", "is_stray", "size", "signature", "parities")
 
     def copies(rows: DataFrame, side: int, tile: list) -> DataFrame:
         member = F.struct(F.lit(side).alias("side"), *fields).alias("member")
@@ -143,16 +120,14 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 def _survivors_in_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[np.ndarray]:
     """The pairs of nodes from different components that survive pruning, each only in its first common band."""
     members = tiles["members"].flatten()
-    side, node, component, is_stray, size, shareable = (
-        field.to_numpy(zero_copy_only=False) for field in members.flatten()[:-1]
-    )
-    signatures = signature_rows(members.field("signature"))
+    side, node, component, is_stray, size = (field.to_numpy(zero_copy_only=False) for field in members.flatten()[:5])
+    signatures, parities = signature_rows(members.field("signature")), parity_rows(members.field("parities"))
     for band, (start, end) in zip(tiles["band"].to_pylist(), pairwise(tiles["members"].offsets.to_pylist())):
         middle = end - side[start:end].sum()
         strays, others = np.arange(start, middle)[:, None], np.arange(middle, end)
         is_open = (component[strays] != component[others]) & (~is_stray[others] | (node[strays] < node[others]))
-        is_open &= similarity.reaches(np.minimum(shareable[strays], shareable[others]), size[strays], size[others])
-        pairs = np.argwhere(is_open) + (start, middle)
+        shared = most_shared(parities[strays], parities[others], size[strays] + size[others])
+        pairs = np.argwhere(is_open & similarity.reaches(shared, size[strays], size[others])) + (start, middle)
         pairs = pairs[similarity.survivors(signatures, *pairs.T)]
         earlier = signatures[pairs, : band * similarity.band_rows].reshape(len(pairs), 2, band, similarity.band_rows)
         yield node[pairs[~(earlier[:, 0] == earlier[:, 1]).all(axis=2).any(axis=1)]]
@@ -161,13 +136,11 @@ def _survivors_in_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterat
 def _pairs_across_components(
     members: DataFrame, candidates: DataFrame, similarity: Similarity, tile_rows: int
 ) -> DataFrame:
-    hopeful = _unsettled(_hopeful(_unsettled(members), candidates, similarity))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for tiles in filter(len, batches):
             yield list(np.concatenate(list(_survivors_in_tiles(tiles, similarity))).T)
 
-    tiles = _tiles(hopeful.join(candidates.select("node", "signature"), "node"), tile_rows)
+    tiles = _tiles(_unsettled(members).join(candidates.drop("text"), "node"), tile_rows)
     return map_batches(tiles, compare, "src bigint, dst bigint")
 
 
@@ -175,16 +148,19 @@ def _pairs_across_components(
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
     """``node`` and ``component`` for the nodes that are linked to another."""
     members = _bucket_members(nodes, similarity)
-    wanted = nodes.join(members.select("node").distinct(), "node", "semi")
+    wanted = materialize(split_by_key(nodes, "node", members)[0].join(members, "node", "semi"))
+    texts = split_by_key(texts, "doc_id", wanted.select("example.doc_id"))[0]
     is_example = F.col("doc_id").eqNullSafe(F.col("example.doc_id")) & (F.col("version") == F.col("example.version"))
     examples = texts.join(wanted, is_example).select("node", "signature", F.col("text").cast("binary"))
-    candidates = materialize(examples.dropDuplicates(["node"]))
+    examples = examples.dropDuplicates(["node"])
+    with_parities = derive(examples, examples.columns, [F.col("text")], similarity.parities, "parities binary")
+    candidates = materialize(with_parities)
 
     links = _verified(_pruned(_pairs_with_centres(members), candidates, similarity), candidates, similarity)
-    components = connected_components(links)
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more_links = _verified(_pairs_across_components(labelled, candidates, similarity, tile_rows), candidates, similarity)
-    return components if more_links.isEmpty() else connected_components(more_links.union(components))
+    labelled = members.join(linked_components(links), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    other_pairs = _pairs_across_components(labelled, candidates, similarity, tile_rows)
+    return linked_components(links.union(_verified(other_pairs, candidates, similarity)))
 
 
 @stored_result
@@ -225,8 +201,10 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class. Rows that are equal in id and text count as one."""
-    classes = near_duplicate_classes(documents, similarity)
-    dropped = classes.where(~F.col("kept")).select("doc_id", "version", "kept").distinct()
-    kept, text = unused_name(documents, "kept"), unused_name(documents, "version")
-    distinct = documents.withColumn(text, version()).dropDuplicates(["doc_id", text])
-    return look_up(distinct, [F.col("doc_id"), F.col(text)], dropped, kept).where(F.isnull(kept)).drop(kept, text)
+    rows = near_duplicate_classes(documents, similarity).groupBy("doc_id", "version", "kept").count()
+    exceptions = materialize(rows.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    affected, others = split_by_key(documents, "doc_id", exceptions)
+    key = unused_name(documents, "identity")
+    distinct = affected.withColumn(key, F.struct("doc_id", version().alias("version"))).dropDuplicates([key])
+    dropped = exceptions.where(~F.col("kept")).select(F.struct("doc_id", "version").alias(key))
+    return others.union(distinct.join(dropped, key, "anti").drop(key))

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard.llm import queries
+from corkboard.llm.components import linked_components
 from corkboard.llm.corpus import Corpus
-from corkboard.llm.minhash import Similarity, signature_rows
+from corkboard.llm.minhash import Similarity, most_shared, parity_rows, signature_rows
 from corkboard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tests.brute_force import components, groups_of
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents_of, prose
 from tests.support import assert_same_rows, rows_of, table
@@ -40,6 +42,22 @@ def test_a_smaller_miss_probability_prunes_less():
         Similarity(threshold=0.01)
 
 
+def test_parities_bound_the_shared_shingles_from_above_and_closely():
+    similarity, texts = Similarity(shingle_words=2), [" ".join(edited(prose(1, 300), seed, seed)) for seed in range(40)]
+    sets = [similarity.shingles(text.encode()) for text in texts]
+    parities = parity_rows(pa.array(*similarity.parities(pa.array(texts))))
+    bounds = most_shared(parities[0], parities, np.array([len(sets[0]) + len(own) for own in sets]))
+    assert all(0 <= bound - len(sets[0] & own) <= 5 for bound, own in zip(bounds, sets, strict=True))
+
+
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_components_do_not_depend_on_how_the_links_are_shared_out(spark, links_per_task):
+    chance = random.Random(1)
+    links = [(number % 3 and chance.randrange(400), chance.randrange(400)) for number in range(250)]
+    found = linked_components(table(spark, links, "src bigint, dst bigint").repartition(6), links_per_task)
+    assert groups_of(rows_of(found)) == set(map(frozenset, components(links)))
+
+
 def test_classes_are_those_of_all_pairs(spark):
     crowd = [edited(prose(1, 100), seed, 3 + seed % 8) for seed in range(150)]
     chain = [prose(2, 600)[start : start + 100] for start in range(0, 500, 9)]
@@ -53,7 +71,7 @@ def test_classes_are_those_of_all_pairs(spark):
 def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
     copied, single, other = (" ".join(prose(seed, 40)) for seed in range(3))
     rows = [(5, copied), (5, copied), (9, copied.upper()), (None, copied), (None, single), (9, other), (1, None)]
-    documents = table(spark, rows, DOCUMENT).withColumns({name: F.lit(7) for name in ("kept", "version", "key_0")})
+    documents = table(spark, rows, DOCUMENT).withColumns({name: F.lit(7) for name in ("kept", "version", "identity")})
     expected = [(5, copied), (None, single), (9, other), (1, None)]
     assert_same_rows(drop_near_duplicates(documents), [(*row, 7, 7, 7) for row in expected])
 
