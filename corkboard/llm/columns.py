@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.operators.joins import split_by_key
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
@@ -31,11 +31,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def look_up(rows: DataFrame, keys: Sequence[Column], table: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the last column of the row of ``table`` whose other columns equal ``keys``, else null.
+def look_up(rows: DataFrame, content: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the value that ``table`` has for a row's id and ``content``, or null if it has none.
 
-    Null keys match each other. ``table`` has one row per key, and its names may clash with those of ``rows``.
+    ``table`` has one row per id and content, in three columns: the id, named as in ``rows``, the content and the
+    value. Null ids match each other. The rows whose id is surely not in it aren't shuffled.
     """
-    names = [unused_name(rows, f"key_{number}") for number in range(len(keys))]
-    matches = [key.eqNullSafe(F.col(other)) for key, other in zip(keys, names, strict=True)]
-    return rows.join(table.toDF(*names, name), matches, "left").drop(*names)
+    key = table.columns[0]
+    listed, others = split_by_key(rows, key, table)
+    their_key, their_content = unused_name(rows, "key_0"), unused_name(rows, "key_1")
+    matches = [F.col(key).eqNullSafe(F.col(their_key)), content == F.col(their_content)]
+    found = listed.join(table.toDF(their_key, their_content, name), matches, "left").drop(their_key, their_content)
+    return found.union(others.withColumn(name, F.lit(None)))

@@ -5,19 +5,23 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from corkboard.llm.batches import binaries, bounds_of, map_slices, share
-from corkboard.llm.columns import unused_name, whole_text
+from corkboard.llm.batches import binaries, bounds_of, map_batches, map_slices, share
+from corkboard.llm.columns import named, whole_text
 from corkboard.llm.tokens import Encoder
-from corkboard.sources.scratch import materialize_and_measure
 
 SEQUENCE_TOKENS = 4096
 
+_POOL_BYTES = 32 << 20
+
 
 def cut_into_pieces(
     documents: DataFrame, encoder: Encoder, end_id: int, capacity: int = SEQUENCE_TOKENS
@@ -102,39 +106,46 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
         yield items
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: int = 50_000) -> DataFrame:
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """A task's rows in as few parts as fit its memory."""
+    pool = []
+    for batch in batches:
+        pool.append(batch)
+        if sum(part.nbytes for part in pool) >= _POOL_BYTES:
+            yield pool
+            pool = []
+    if pool:
+        yield pool
+
+
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: int = 25_000, about: int | None = None
+) -> DataFrame:
     """Add to each row a ``sequence_id`` and its ``offset`` there, going by its ``length``. Offsets leave no gaps.
 
-    Pieces are dealt at random into pools of about ``pieces_per_task``, whatever their source, id or length, so
-    every pool has the same mix and splitting costs about one sequence a pool. Only row numbers and lengths
-    reach the packing tasks. Repeated rows each get a place and a null length counts as 0. A length below 0
-    or above ``capacity`` is refused.
+    One shuffle deals the pieces out in turn into pools of about ``pieces_per_task``, whatever their source, id or
+    length, so every pool has the same mix and splitting costs less than a sequence a pool. Say ``about`` how many
+    pieces there are, and they needn't be computed twice to count them. Repeated rows each get a place and a null
+    length counts as 0. A length below 0 or above ``capacity`` fails the job.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    row, length = unused_name(pieces, "row"), F.coalesce(F.col("length").cast("bigint"), F.lit(0))
-    stored, measured = materialize_and_measure(
-        pieces.withColumn(row, F.monotonically_increasing_id()),
-        pieces=F.count("*"),
-        misfits=F.count_if(~length.between(0, capacity)),
-    )
-    if measured["misfits"]:
-        raise ValueError(f"{measured['misfits']} pieces have a length outside 0 to {capacity}")
-    pools = measured["pieces"] // pieces_per_task + 1
-
-    def place(key: tuple, pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(row)
-        lengths = pool["length"].to_numpy()
-        bins = list(best_two_fit(lengths.tolist(), capacity))
-        order, sizes = np.concatenate(bins), [len(items) for items in bins]
-        numbers = np.repeat(np.arange(len(bins)), sizes)
-        before = bounds_of(lengths[order])
-        offsets = before[:-1] - before[bounds_of(sizes)[numbers]]
-        sequences = numbers * pools + key[0].as_py()
-        return pa.table({row: pool[row].take(order), "sequence_id": sequences, "offset": offsets})
-
-    dealt = stored.select(row, length.alias("length"), F.pmod(F.xxhash64(row), F.lit(pools)).alias("pool"))
-    places = dealt.groupBy("pool").applyInArrow(place, f"{row} bigint, sequence_id bigint, offset bigint")
-    return stored.join(places, row).drop(row)
+    tasks = (pieces.count() if about is None else about) // pieces_per_task + 1
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        sequence_ids = count(TaskContext.get().partitionId(), tasks)
+        for pool in _pools(batches):
+            lengths = [length or 0 for batch in pool for length in batch["length"].to_pylist()]
+            if misfits := sum(not 0 <= length <= capacity for length in lengths):
+                raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
+            places = np.empty((2, len(lengths)), np.int64)
+            for items, sequence_id in zip(best_two_fit(lengths, capacity), sequence_ids, strict=False):
+                places[0, items], places[1, items] = sequence_id, bounds_of([lengths[item] for item in items])[:-1]
+            for batch, start in zip(pool, bounds_of([len(batch) for batch in pool]), strict=False):
+                yield [*batch.columns, *places[:, start : start + len(batch)]]
+
+    # Sorted, so that a task that is run again packs alike, and by a hash, so that the order doesn't skew a pool.
+    dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64(*map(named, pieces.columns)))
+    return map_batches(dealt, place, StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")]))
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from corkboard.llm.batches import derive, map_batches, map_slices, share
 from corkboard.llm.columns import look_up, unused_name, version, whole_text
 from corkboard.llm.suffix_automaton import SuffixAutomaton
 from corkboard.llm.words import Words, run_hashes, slide
-from corkboard.operators.joins import union_all, with_hot_keys
+from corkboard.operators.joins import split_by_key, union_all, with_hot_keys
 from corkboard.sources.scratch import discard, materialize, materialize_and_measure, stored_result
 
 SHARD_WORDS = 256
@@ -188,7 +188,7 @@ def _match_in_shards(passages: DataFrame, window: int, passages_per_part: int) -
 
 @stored_result
 def repeated_spans(
-    documents: DataFrame, min_words: int = 50, broadcast_shards: int = 256, passages_per_part: int = 256
+    documents: DataFrame, min_words: int = 50, broadcast_shards: int = 256, passages_per_part: int = 64
 ) -> DataFrame:
     """``doc_id``, ``version`` and ``spans`` of each document with a window of ``min_words`` that starts earlier too.
 
@@ -212,7 +212,8 @@ def repeated_spans(
     discard(anchors)
 
     automata = _most_wanted(texts, homes, min_words, broadcast_shards)
-    passages, repeats = _stream_documents(texts.join(routes, ["doc_id", "version"]), automata, min_words), []
+    routed = split_by_key(texts, "doc_id", routes)[0].join(routes, ["doc_id", "version"])
+    passages, repeats = _stream_documents(routed, automata, min_words), []
     while True:
         passages, measured = materialize_and_measure(passages, unsettled=F.count("words"))
         repeats.append(passages.where(F.isnull("words")))
@@ -253,7 +254,7 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50, **sizes: in
     so the first occurrence of every passage stays. A text without repeats, or a null one, is left as it is.
     """
     spans, cut = unused_name(documents, "spans"), unused_name(documents, "cut")
-    marked = look_up(documents, [F.col("doc_id"), version()], repeated_spans(documents, min_words, **sizes), spans)
+    marked = look_up(documents, version(), repeated_spans(documents, min_words, **sizes), spans)
     added = f"{cut} string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
     result = derive(marked, documents.columns, [F.col(spans), whole_text()], _cut_out, added)
     return result.withColumn("text", F.coalesce(cut, "text")).drop(cut)

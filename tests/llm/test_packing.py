@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from corkboard.llm import packing, queries
 from corkboard.llm.corpus import Corpus
@@ -74,8 +75,8 @@ def test_repeated_rows_and_clashing_columns_keep_their_rows(spark):
 
 def test_null_lengths_take_no_room_and_misfits_are_refused(spark):
     assert rows_of(packing.pack(table(spark, [(None,)], "length int")), "offset") == [(0,)]
-    with pytest.raises(ValueError, match="1 pieces"):
-        packing.pack(table(spark, [(11,), (10,)], "length int"), capacity=10)
+    with pytest.raises(PythonException, match="1 pieces"):
+        packing.pack(table(spark, [(11,), (10,)], "length int"), capacity=10).collect()
 
 
 def test_no_documents_give_no_pieces(spark):
