@@ -65,7 +65,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row with its token ids and its place in a sequence. A null text is an empty document."""
-    return pack(training_pieces(docs))
+    return pack(training_pieces(docs), about=docs.count())
 
 
 STAGES = [
