@@ -19,6 +19,7 @@ from corkboard.llm.tokens import PACKED, Encoder
 # What is encoded separately: contractions; letters, digits or symbols with one leading space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "ids binary, starts binary, ends binary"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -67,6 +68,12 @@ def _character_offsets(texts: pa.Array, token_sizes: np.ndarray, bounds: np.ndar
     return [binaries(begun[ends - token_sizes + 1] - earlier - 1, bounds), binaries(begun[ends] - earlier, bounds)]
 
 
+def _decoded(token_bytes: pa.Array, packed: pa.Array) -> pa.Array:
+    data, bounds = bytes_of(packed)
+    decoded, ends = bytes_of(token_bytes.take(np.minimum(data.view(PACKED), len(token_bytes) - 1)))
+    return binaries(decoded, ends[bounds // PACKED.itemsize])
+
+
 class ByteBpe:
     """A byte-level vocabulary, given as ranks. Both directions work row by row, without a shuffle."""
 
@@ -75,6 +82,11 @@ class ByteBpe:
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         self._encoder = Encoder(_tokenizer(ranks, pattern), by_word=pattern == SPLIT_PATTERN)
         self._token_bytes = _token_bytes(self._encoder.tokenizer)
+        self._token_sizes = np.diff(bytes_of(self._token_bytes)[1])
+
+    def _encode_batch(self, texts: pa.Array) -> list[pa.Array]:
+        ids, bounds = self._encoder.encode(texts)
+        return [binaries(ids, bounds), *_character_offsets(texts, self._token_sizes.take(ids), bounds)]
 
     def encode(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns ``keep`` with each text's ``ids``, and each token's ``starts`` and ``ends`` in code points.
@@ -82,15 +94,8 @@ class ByteBpe:
         All three are packed. A null or empty text has no tokens, and the spelling of a special token is
         ordinary text. Every row gives one row, also a repeated one.
         """
-        sizes = np.diff(bytes_of(self._token_bytes)[1])
-        shared = share(documents.sparkSession, (self._encoder, sizes))
-
-        def work(texts: pa.Array) -> list[pa.Array]:
-            encoder, token_sizes = shared.value
-            ids, bounds = encoder.encode(texts)
-            return [binaries(ids, bounds), *_character_offsets(texts, token_sizes.take(ids), bounds)]
-
-        return derive(documents, keep, [whole_text()], work, "ids binary, starts binary, ends binary")
+        shared = share(documents.sparkSession, self)
+        return derive(documents, keep, [whole_text()], lambda texts: shared.value._encode_batch(texts), _ENCODED)
 
     def decode(self, encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns ``keep`` with the bytes that the packed ``ids`` stand for, ``decoded``, and their ``text``.
@@ -100,10 +105,18 @@ class ByteBpe:
         ``decoded`` keeps the part, so that neighbouring pieces add up. An unknown id gives U+FFFD; null is empty.
         """
         shared = share(encoded.sparkSession, self._token_bytes)
+        decoded = derive(encoded, keep, [F.col("ids")], lambda ids: [_decoded(shared.value, ids)], "decoded binary")
+        return decoded.withColumn("text", whole_text("decoded"))
+
+    def round_trip(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """The columns of ``encode`` and the bytes ``decoded`` from its ids, to check that nothing is lost.
+
+        One Python worker does both, which takes far less memory than ``decode`` after ``encode``.
+        """
+        shared = share(documents.sparkSession, self)
 
-        def work(packed: pa.Array) -> list[pa.Array]:
-            data, bounds = bytes_of(packed)
-            decoded, ends = bytes_of(shared.value.take(np.minimum(data.view(PACKED), len(shared.value) - 1)))
-            return [binaries(decoded, ends[bounds // PACKED.itemsize])]
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids, *offsets = shared.value._encode_batch(texts)
+            return [ids, *offsets, _decoded(shared.value._token_bytes, ids)]
 
-        return derive(encoded, keep, [F.col("ids")], work, "decoded binary").withColumn("text", whole_text("decoded"))
+        return derive(documents, keep, [whole_text()], there_and_back, f"{_ENCODED}, decoded binary")

@@ -36,7 +36,8 @@ def training_pieces(documents: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 4,096 tokens."""
-    return packing.pack(training_pieces(Corpus(spark, data_dir).documents()).drop("ids"))
+    documents = Corpus(spark, data_dir).documents()
+    return packing.pack(training_pieces(documents).drop("ids"), about=documents.count())
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +57,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids and of the bytes that they decode to, and how far its offsets reach."""
     codec = ByteBpe(read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
     last_end = F.coalesce(F.get(unpacked(F.substring("ends", -4, 4)), 0), F.lit(0))
-    encoded = codec.encode(Corpus(spark, data_dir).documents()).withColumn("covered_chars", last_end)
-    return codec.decode(encoded, keep=["doc_id", "ids", "covered_chars"]).select(
+    return codec.round_trip(Corpus(spark, data_dir).documents()).select(
         "doc_id",
         packed_length("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "covered_chars",
+        last_end.alias("covered_chars"),
     )
 
 

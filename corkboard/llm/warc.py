@@ -38,6 +38,7 @@ from corkboard.llm.warc_records import (
     read_head,
 )
 from corkboard.operators.joins import HotKeys, with_hot_keys
+from corkboard.session import shuffle_partitions
 from corkboard.sources.folders import Folder
 from corkboard.sources.scratch import materialize, stored_result
 from corkboard.sources.task_files import create_file, open_file
@@ -111,7 +112,7 @@ def _with_originals(payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:
     repeated, common_payloads = with_hot_keys(copies.where(F.col("count") > 1), ["digest"])
     revisits = common_payloads.join(digests, repeated).where(~F.col("page_id").eqNullSafe(F.col("original")))
     revisits = materialize(revisits.select("page_id", "digest", "original").distinct())
-    return look_up(payloads, [F.col("page_id"), F.col("digest")], revisits, "original")
+    return look_up(payloads, F.col("digest"), revisits, "original")
 
 
 @stored_result
@@ -236,7 +237,9 @@ def read_records(index: DataFrame) -> DataFrame:
         while columns := list(zip(*islice(records, _RECORDS_PER_BATCH), strict=True)):
             yield columns
 
-    stretches = index.select("path", "offset", "length").repartition("path", F.floor(F.col("offset") / _STRETCH_BYTES))
+    # The number is given because adaptive execution would merge tasks by the size of the index, not the records.
+    tasks, stretch = shuffle_partitions(index.sparkSession), F.floor(F.col("offset") / _STRETCH_BYTES)
+    stretches = index.select("path", "offset", "length").repartition(tasks, "path", stretch)
     records = map_batches(stretches.sortWithinPartitions("path", "offset"), read, _RECORDS)
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
