@@ -7,15 +7,18 @@ Ids are stored packed: a binary value of little-endian unsigned 32-bit numbers,
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corkboard.llm.batches import binaries, bounds_of, bytes_of
-from corkboard.llm.words import is_space
+from corkboard.llm.words import is_space, stretch_hashes
 
 PACKED = np.dtype("<u4")
 
@@ -24,6 +27,7 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _BEGINS_WORD = np.array([byte > 32 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 
 _WORDS_PER_CALL = 1024
+_MEMORY_SLOTS = 1 << 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,20 +58,57 @@ def unpacked(packed: Column | str) -> Column:
     return F.transform(numbers, lambda digits: F.conv(digits, 16, 10).cast("bigint"))
 
 
+class _WordMemory:
+    """The packed ids of the first words seen, in flat arrays of at most ``room`` bytes and a table of fixed size.
+
+    A word's hash names its slot, which the first word to come keeps. Whether it is known goes by its bytes.
+    """
+
+    def __init__(self, room: int):
+        self._room = room
+        self._entry_in_slot = np.zeros(_MEMORY_SLOTS, np.int32)
+        # A free slot points at the empty word, which has no ids.
+        self._words = self._ids = pa.array([b""], pa.binary())
+
+    def look_up(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of different words, from ``encode`` for those that aren't known yet."""
+        data, bounds = bytes_of(distinct)
+        slots = stretch_hashes(data, bounds[:-1], bounds[1:]) % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+        is_new = pc.not_equal(self._words.take(entries), distinct)
+        new_words = distinct.filter(is_new)
+        new_ids = encode(new_words)
+        self._keep(slots[is_new.to_numpy(zero_copy_only=False)], new_words, new_ids)
+        return pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+
+    def _keep(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        sizes = pc.binary_length(words).to_numpy() + pc.binary_length(ids).to_numpy()
+        kept = np.flatnonzero((self._entry_in_slot[slots] == 0) & (sizes <= self._room))
+        kept = kept[np.cumsum(sizes[kept]) <= self._room]
+        if len(kept):
+            self._room -= int(sizes[kept].sum())
+            self._entry_in_slot[slots[kept]] = len(self._words) + np.arange(len(kept))
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` model, without special tokens.
 
     With ``by_word``, texts are cut before the white space that leads a word and each different word is encoded
     once, which is several times as fast. The ids are the same for every tokenizer that splits its input there
     itself, as word-level and byte-level BPE do; turn it off for one that merges across spaces. The first
-    ``remembered_bytes`` of words, which the common ones are among, are kept for later batches.
+    ``remembered_bytes`` of words and ids, which the common ones are among, are kept for later batches.
     """
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool = True, remembered_bytes: int = 6 << 20):
+    def __init__(self, tokenizer: Tokenizer, by_word: bool = True, remembered_bytes: int = 16 << 20):
         self.tokenizer = tokenizer
         self.by_word = by_word
         self._room = remembered_bytes if by_word else 0
-        self._known: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(self._room)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
@@ -80,23 +121,14 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        packed, ends = bytes_of(self._packed_ids(words.dictionary).take(words.indices))
+        packed, ends = bytes_of(self._memory.look_up(words.dictionary, self._encode_each).take(words.indices))
         return packed.view(PACKED), ends[np.searchsorted(cuts, bounds)] // PACKED.itemsize
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_each([words[place].decode() for place in places]), strict=True):
-                found[place] = ids
-                if len(words[place]) <= self._room:
-                    self._known[words[place]] = ids
-                    self._room -= len(words[place])
-        return pa.array(found, pa.large_binary())
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return binaries(np.array(encoding.ids, PACKED), bounds_of(lengths)).to_numpy(zero_copy_only=False).tolist()
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        parts = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+            parts.append(binaries(np.array(encoding.ids, PACKED), bounds_of(lengths)))
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()

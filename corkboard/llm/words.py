@@ -46,6 +46,25 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return slide(hashes, length, lambda left, right: mix(left * _GOLDEN + right))
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all the bytes from each start to its end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    first_bytes = eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(first_bytes + lengths.view(np.uint64) * _GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = lengths[longer] - done
+        next_bytes = eight_bytes[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = mix(hashes[longer] ^ next_bytes)
+        longer = longer[left > 8]
+    for word in longer:
+        digest = blake2b(data[starts[word] : ends[word]], digest_size=8).digest()
+        hashes[word] = int.from_bytes(digest)
+    return hashes
+
+
 class Words:
     """Where the words of ``texts`` lie in ``data``, the texts' bytes laid end to end.
 
@@ -74,18 +93,4 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        first_bytes = eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = mix(first_bytes + lengths.view(np.uint64) * _GOLDEN)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD, 8):
-            left = lengths[longer] - done
-            next_bytes = eight_bytes[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] ^ next_bytes)
-            longer = longer[left > 8]
-        for word in longer:
-            digest = blake2b(self.data[self.starts[word] : self.ends[word]], digest_size=8).digest()
-            hashes[word] = int.from_bytes(digest)
-        return hashes
+        return stretch_hashes(self.data, self.starts, self.ends)

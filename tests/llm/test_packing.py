@@ -2,12 +2,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from corkboard.llm import packing, queries
+from corkboard.llm import packing, queries, tokens
 from corkboard.llm.corpus import Corpus
 from corkboard.llm.tokens import Encoder, load_tokenizer, tokenizer_file
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents_of, numbers, prose
@@ -57,6 +58,16 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer, by_word):
     assert_same_rows(pieces, expected_pieces(tokenizer, rows, 64))
 
 
+@pytest.mark.parametrize(("slots", "room"), [(7, 10**6), (10**6, 200), (10**6, 0)])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, tokenizer, slots, room):
+    monkeypatch.setattr(tokens, "_MEMORY_SLOTS", slots)
+    encoder = Encoder(tokenizer, remembered_bytes=room)
+    for texts in ([], [None], ODD_TEXTS, ODD_TEXTS, *([" ".join(prose(seed, 200))] for seed in range(5))):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds)[1:-1]] == expected
+
+
 def test_sequences_are_their_pieces_end_to_end(spark, tokenizer):
     documents = documents_of(spark, [" ".join(prose(seed, seed)) for seed in range(60)])
     packed = packing.pack(packing.cut_into_pieces(documents, Encoder(tokenizer), 1, 50), 50, pieces_per_task=40)
