@@ -12,15 +12,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from corkboard.llm.batches import binaries, bounds_of, map_batches, map_slices, share
-from corkboard.llm.columns import named, whole_text
+from corkboard.llm.batches import binaries, bounds_of, map_slices, share
+from corkboard.llm.columns import named, unused_name, whole_text
 from corkboard.llm.tokens import Encoder
 
 SEQUENCE_TOKENS = 4096
 
-_POOL_BYTES = 32 << 20
+_POOL_PIECES = 500_000
 
 
 def cut_into_pieces(
@@ -106,12 +105,12 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
         yield items
 
 
-def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """A task's rows in as few parts as fit its memory."""
+def _pools(batches: Iterator[pa.Array]) -> Iterator[list[int]]:
+    """A task's lengths in as few parts as fit its memory. Null is 0."""
     pool = []
-    for batch in batches:
-        pool.append(batch)
-        if sum(part.nbytes for part in pool) >= _POOL_BYTES:
+    for lengths in batches:
+        pool += lengths.fill_null(0).to_pylist()
+        if len(pool) >= _POOL_PIECES:
             yield pool
             pool = []
     if pool:
@@ -127,25 +126,28 @@ def pack(
     length, so every pool has the same mix and splitting costs less than a sequence a pool. Say ``about`` how many
     pieces there are, and they needn't be computed twice to count them. Repeated rows each get a place and a null
     length counts as 0. A length below 0 or above ``capacity`` fails the job.
+
+    Only the lengths reach Python. The other columns, such as the ids, wait in memory that Spark manages and can spill.
     """
     pieces = pieces.drop("sequence_id", "offset")
     tasks = (pieces.count() if about is None else about) // pieces_per_task + 1
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sequence_ids = count(TaskContext.get().partitionId(), tasks)
-        for pool in _pools(batches):
-            lengths = [length or 0 for batch in pool for length in batch["length"].to_pylist()]
+        for lengths in _pools(batches):
             if misfits := sum(not 0 <= length <= capacity for length in lengths):
                 raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
             places = np.empty((2, len(lengths)), np.int64)
             for items, sequence_id in zip(best_two_fit(lengths, capacity), sequence_ids, strict=False):
                 places[0, items], places[1, items] = sequence_id, bounds_of([lengths[item] for item in items])[:-1]
-            for batch, start in zip(pool, bounds_of([len(batch) for batch in pool]), strict=False):
-                yield [*batch.columns, *places[:, start : start + len(batch)]]
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
     # Sorted, so that a task that is run again packs alike, and by a hash, so that the order doesn't skew a pool.
     dealt = pieces.repartition(tasks).sortWithinPartitions(F.xxhash64(*map(named, pieces.columns)))
-    return map_batches(dealt, place, StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")]))
+    # A place depends on the other rows too, so the optimizer must neither repeat the call nor filter before it.
+    placed, name = place.asNondeterministic()(F.col("length").cast("bigint")), unused_name(pieces, "place")
+    return dealt.withColumn(name, placed).select(*map(named, pieces.columns), f"{name}.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

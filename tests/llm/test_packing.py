@@ -84,6 +84,20 @@ def test_repeated_rows_and_clashing_columns_keep_their_rows(spark):
     assert len(filled(packed, 21)) <= 100 + 4
 
 
+def test_only_lengths_reach_python_and_a_later_filter_moves_no_piece(spark):
+    pieces = spark.range(500).selectExpr("id AS place", "id % 23 + 1 AS length", "repeat('x', id) AS `wide.ids`")
+    packed = packing.pack(pieces, capacity=50, pieces_per_task=200)
+    (call,) = (line for line in packed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Arrow" in line)
+    assert "wide" not in call
+    assert_same_rows(packed.where("length = 5"), [tuple(row) for row in packed.collect() if row.length == 5])
+
+
+def test_a_task_with_too_many_pieces_packs_them_in_several_pools(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_POOL_PIECES", 15_000)
+    packed = packing.pack(spark.range(35_000).selectExpr("id % 40 + 1 AS length"), capacity=500, about=0)
+    assert sum(filled(packed, 500)) == 35_000 * 41 // 2
+
+
 def test_null_lengths_take_no_room_and_misfits_are_refused(spark):
     assert rows_of(packing.pack(table(spark, [(None,)], "length int")), "offset") == [(0,)]
     with pytest.raises(PythonException, match="1 pieces"):
