@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -63,6 +65,13 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, end - start) for start, end in pairwise([0, *cuts, len(batch)]) if end > start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
@@ -71,9 +80,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            if columns:
-                yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        results = filter(None, work(batches))
+        yield from (pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema) for columns in results)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

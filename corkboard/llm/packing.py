@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.llm.batches import binaries, bounds_of, map_slices, share
+from corkboard.llm.batches import binaries, bounds_of, map_slices, release_memory, share
 from corkboard.llm.columns import named, unused_name, whole_text
 from corkboard.llm.tokens import Encoder
 
@@ -134,6 +134,7 @@ def pack(
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         sequence_ids = count(TaskContext.get().partitionId(), tasks)
         for lengths in _pools(batches):
             if misfits := sum(not 0 <= length <= capacity for length in lengths):
