@@ -20,6 +20,9 @@ from corkboard.llm.columns import named
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
+# A batch is held several times outside the JVM's heap, so Spark's default of 64 MB costs an executor hundreds.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 class _ByValue:
     """Pickles as its content, along with the code of the content's class."""
@@ -75,7 +78,12 @@ def release_memory() -> None:
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a ``work`` that yields lists of columns: Arrow arrays, NumPy arrays or Python lists."""
+    """``mapInArrow`` for a ``work`` that yields lists of columns: Arrow arrays, NumPy arrays or Python lists.
+
+    A session that sets no size for Arrow batches is given one, and keeps it, because the result is computed later.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
