@@ -1,68 +1,150 @@
-"""Each post's most similar posts by their tags, to show as "more like this"."""
+"""Each post's most similar posts by their tags, to show as "more like this".
 
-from __future__ import annotations
+Posts with equal tags are searched for once, as a ``set`` that is named by the least of their ids. A pair of sets
+may be met several times, each with some of its shared tags; a pair that matters is also met with all of them.
+"""
 
-from itertools import combinations
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import identified
 from corkboard.analytics.tags import with_tag
-from corkboard.operators.joins import HotKeys, with_group_totals
+from corkboard.operators.joins import HotKeys, union_all, with_group_totals
 from corkboard.operators.ranking import top_rows
-from corkboard.sources.scratch import materialize, stored_result
+from corkboard.sources.scratch import materialize, materialize_and_measure, stored_result
 
-# A post is looked up by each tag, alone and with one or two of the four tags that are next in rarity.
-_KEY_OFFSETS = [(0, *others) for count in range(3) for others in combinations(range(1, 5), count)]
+# These choose how a pair is compared, never whether it is: sets of up to so many tags meet by their subsets,
+# up to so many tags travel with a row, and a task compares about so many sets with as many others.
+_SHORT_SET = 8
+_CARRIED_TAGS = 256
+_SETS_PER_BLOCK = 1024
 
-# So many of the likeliest candidates are scored exactly for each related post that is wanted.
-_SCORED_PER_RESULT = 6
+_PAIR = ["set", "size", "related_set", "related_size"]
 
+# The sets of a group have the same upper bound on their similarity to any other.
+_GROUP = ["tag", "related_size", "related_left"]
 
-def _keys(posts: DataFrame) -> DataFrame:
-    """``ind`` and ``size`` with a hash, ``key``, of each small set of the post's tags, and that set's ``key_size``."""
 
-    def keys_from(_: Column, place: Column) -> Column:
-        def key(offsets: tuple[int, ...]) -> Column:
-            digest = F.xxhash64(*(F.get("tags", place + offset) for offset in offsets)).alias("key")
-            return F.when(place + offsets[-1] < F.col("size"), F.struct(digest, F.lit(len(offsets)).alias("key_size")))
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("related_size") - shared)
 
-        return F.array_compact(F.array(*map(key, _KEY_OFFSETS)))
 
-    return posts.select("ind", "size", F.inline(F.flatten(F.transform("tags", keys_from))))
+def _as_related(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name if name in ("tag", "subset") else f"related_{name}" for name in rows.columns))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("related_size") - shared)
+def _best(count: int, *found: DataFrame) -> DataFrame:
+    """The ``count`` most similar other sets that each set has met."""
+    met = union_all(found).where(F.col("set") != F.col("related_set"))
+    pairs = met.groupBy(*_PAIR).agg(F.max("shared_tags").alias("shared_tags"))
+    scored = pairs.withColumn("similarity", _jaccard(F.col("shared_tags")))
+    return materialize(top_rows(scored, ["set"], [F.desc("similarity"), "related_set"], count))
+
+
+def _short_pairs(sets: DataFrame, count: int) -> DataFrame:
+    """Pairs that include each short set's best short partners, with work in proportion to the number of sets.
+
+    If a partner shares exactly some subset, every set that has this subset and is no longer is at least as
+    similar. So the shortest sets of each subset are enough, given that all subsets are looked up.
+    """
+
+    def subset(mask: Column) -> Column:
+        chosen = F.filter("tags", lambda _, place: F.getbit(mask, place) == 1)
+        return F.struct(F.array_join(chosen, ",").alias("subset"), F.bit_count(mask).alias("shared_tags"))
+
+    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.col("size")) - 1)
+    short = sets.where(F.col("size") <= _SHORT_SET)
+    subsets = materialize(short.select("set", "size", F.inline(F.transform(masks, subset))))
+    shortest = top_rows(subsets, ["subset"], ["size", "set"], count + 1).select("subset", "set", "size")
+    return HotKeys.of(subsets, ["subset"]).join(subsets, _as_related(shortest))
+
+
+def _tails(sets: DataFrame) -> DataFrame:
+    """Each ``tag`` of each set, the number of tags ``left`` from it on, and these as ``tail`` if they are few."""
+    uses = sets.select("set", "size", "tags", F.posexplode("tags").alias("place", "tag"))
+    left = F.col("size") - F.col("place")
+    tail = F.when(left <= _CARRIED_TAGS, F.slice("tags", F.col("place") + 1, left))
+    return uses.select("set", "size", "tag", left.alias("left"), tail.alias("tail"))
+
+
+def _with_shared_tags(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count the tags that pairs share. The longer list is joined last, so it isn't shuffled once per pair."""
+    own, other, is_shorter = F.col("set"), F.col("related_set"), F.col("size") < F.col("related_size")
+    ids = {"shorter": F.when(is_shorter, own).otherwise(other), "longer": F.when(is_shorter, other).otherwise(own)}
+    both = pairs = materialize(pairs.select(*_PAIR).distinct().withColumns(ids))
+    for side in ids:
+        both = HotKeys.of(pairs, [side]).join(both, sets.select("set", "tags").toDF(side, f"{side}_tags"))
+    return both.select(*_PAIR, F.size(F.array_intersect("longer_tags", "shorter_tags")).alias("shared_tags"))
+
+
+def _long_pairs(sets: DataFrame, tails: DataFrame, partners: DataFrame, to_beat: DataFrame) -> DataFrame:
+    """The pairs of ``tails`` and ``partners`` that have a long set and may exceed a set's similarity ``to_beat``.
+
+    Tags are in the order of rarity, so two sets share no more than either has left at their first shared tag.
+    That bound rules out whole groups before any pair is formed. The others are compared in full, block by block.
+    """
+    blocks = F.ceil(F.count("*") / _SETS_PER_BLOCK).alias("blocks")
+    seeking = tails.join(to_beat, "set", "left").fillna(0.0, ["to_beat"])
+    prefixes = materialize(seeking.where(F.col("left") / F.col("size") > F.col("to_beat")))
+    groups = HotKeys.of(prefixes, ["tag"]).join(prefixes, partners.groupBy(*_GROUP).agg(blocks))
+    has_long_set = F.greatest("size", "related_size") > _SHORT_SET
+    promising = groups.where(has_long_set & (_jaccard(F.least("left", "related_left")) > F.col("to_beat")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visits = materialize(promising.withColumn("block", every_block).drop("blocks"))
+
+    own_block = F.pmod(F.xxhash64("related_set"), "blocks")
+    dealt = with_group_totals(partners, _GROUP, blocks).withColumn("block", own_block).drop("blocks")
+    met = HotKeys.of(visits, [*_GROUP, "block"], _SETS_PER_BLOCK).join(visits, dealt)
+    # Exploding the one count keeps Spark from repeating the intersection wherever the filter names it.
+    met = met.withColumn("shared_tags", F.explode(F.array(F.array_size(F.array_intersect("tail", "related_tail")))))
+    may_be_better = F.coalesce(_jaccard(F.col("shared_tags")) > F.col("to_beat"), F.lit(True))
+    better = met.where(may_be_better).select(*_PAIR, "shared_tags")
+    found, measured = materialize_and_measure(better, uncounted=F.count_if(F.isnull("shared_tags")))
+    if not measured["uncounted"]:
+        return found
+    return found.dropna().unionByName(_with_shared_tags(found.where(F.isnull("shared_tags")), sets))
+
+
+def _similar_sets(sets: DataFrame, count: int) -> DataFrame:
+    """Each set's ``count`` most similar others."""
+    best = _best(count, _short_pairs(sets, count))
+    if sets.where(F.col("size") > _SHORT_SET).isEmpty():
+        return best
+    tails = materialize(_tails(sets))
+    # A few sets of each group go first. They raise the similarities to beat, which spares most of the other pairs.
+    first = materialize(top_rows(_as_related(tails), _GROUP, ["related_set"], count + 1).drop("position"))
+    others = materialize(_as_related(tails).join(first, ["tag", "related_set"], "anti"))
+    for partners in (first, others):
+        to_beat = best.where(F.col("position") == count).select("set", F.col("similarity").alias("to_beat"))
+        best = _best(count, best, _long_pairs(sets, tails, partners, to_beat))
+    return best
 
 
 @stored_result
 def related_posts(pins: DataFrame, count: int = 5) -> DataFrame:
-    """For each post that shares a tag: up to ``count`` others by ``position``, with their exact ``similarity``.
+    """For each post that shares a tag: the ``count`` most similar others by ``position``, with their ``similarity``.
 
-    That is the share of their tags that both have. Of the posts that share given tags with a post, those with
-    the fewest tags are the most similar, so each small set of tags keeps only its few shortest posts, and a
-    post is compared with those of its own sets. The work grows with the uses of tags, however common one is.
-    A post that shares many tags may be missed where shorter ones share some of them.
+    That is the share of their tags that both have. No post that is left out is more similar than one that is
+    returned. Where posts tie for the last places and a long list is involved, those returned need not have the
+    least ids. Many different long lists of the same common tags cost a comparison for each pair of them.
     """
     uses = materialize(with_tag(identified(pins), "ind").distinct())
     by_rarity = F.array_sort(F.collect_list(F.struct("posts", "tag")))["tag"]
     counted = with_group_totals(uses, ["tag"], F.count("*").alias("posts"))
-    posts = materialize(counted.groupBy("ind").agg(by_rarity.alias("tags"), F.count("*").alias("size")))
-
-    keys = materialize(_keys(posts))
-    shortest = top_rows(keys, ["key"], ["size", "ind"], count + 1).select("key", "ind", "size")
-    met = HotKeys.of(keys, ["key"]).join(keys, shortest.toDF("key", "related_ind", "related_size"))
-    candidates = met.where(F.col("ind") != F.col("related_ind")).groupBy("ind", "related_ind")
-    candidates = candidates.agg(F.max(_jaccard(F.col("key_size"))).alias("at_least"), F.count("*").alias("keys"))
-    likeliest = [F.desc("at_least"), F.desc("keys"), "related_ind"]
-    chosen = top_rows(candidates, ["ind"], likeliest, _SCORED_PER_RESULT * count)
-    pairs = materialize(chosen.select("ind", "related_ind"))
-
-    related = posts.toDF("related_ind", "related_tags", "related_size")
-    both = HotKeys.of(pairs, ["related_ind"]).join(pairs, related).join(posts, "ind")
-    scored = both.withColumn("shared_tags", F.size(F.array_intersect("tags", "related_tags")))
-    scored = scored.select("ind", "related_ind", "shared_tags", _jaccard(F.col("shared_tags")).alias("similarity"))
-    best = top_rows(scored, ["ind"], [F.desc("similarity"), "related_ind"], count)
+    lists = materialize(counted.groupBy("ind").agg(by_rarity.alias("tags")))
+    posts = materialize(with_group_totals(lists, ["tags"], F.min("ind").alias("set")))
+    sets = posts.where(F.col("ind") == F.col("set")).select("set", "tags", F.size("tags").alias("size"))
+    members = posts.select("set", "ind")
+
+    columns = ["set", "related_set", "shared_tags", "similarity"]
+    itself = sets.select("set", "set", "size", F.lit(1.0)).toDF(*columns)
+    similar = _similar_sets(sets, count).select(*columns).unionByName(itself)
+    earliest = _as_related(top_rows(members, ["set"], ["ind"], count + 1).drop("position"))
+    order = [F.desc("similarity"), "related_ind"]
+    # One more than is wanted, because a post may be among the leaders of its own set.
+    leaders = top_rows(HotKeys.of(similar, ["related_set"]).join(similar, earliest), ["set"], order, count + 1)
+    offered = HotKeys.of(members, ["set"]).join(members, leaders.drop("position"))
+    best = top_rows(offered.where(F.col("ind") != F.col("related_ind")), ["ind"], order, count)
     return best.select("ind", "position", "related_ind", "shared_tags", "similarity")

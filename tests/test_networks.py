@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -93,6 +94,32 @@ def test_related_posts_are_scored_exactly_and_are_nearly_the_best(spark, dataset
     assert sum(row[-1] for rows in found.values() for row in rows) >= 0.99 * best_sum
 
 
+def assert_best_related(spark, lists):
+    pins = cleaned(spark, PIN, [{"index": ind, "tag_list": ",".join(items)} for ind, items in enumerate(lists)])
+    sets, found = list(map(set, lists)), defaultdict(dict)
+    for ind, _, other, shared, similarity in sorted(rows_of(related.related_posts(pins))):
+        assert (shared, similarity) == (len(sets[ind] & sets[other]), shared / len(sets[ind] | sets[other]))
+        found[ind][other] = similarity
+    for ind, own in enumerate(sets):
+        similarities = [len(own & other) / len(own | other) for other in sets if other is not own and own & other]
+        assert list(found[ind].values()) == sorted(similarities, reverse=True)[:5]
+
+
+def test_short_posts_do_not_hide_posts_with_equal_or_nearly_equal_tags(spark):
+    common = [f"t{number}" for number in range(10)]
+    nearly = [[*common, f"own{number}"] for number in range(20)]
+    assert_best_related(spark, [*list(combinations(common, 3)) * 6, *[common] * 360, *nearly, ["alone"]])
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_many_long_lists_of_common_tags_get_their_best_partners(spark, monkeypatch, spread):
+    if spread:
+        monkeypatch.setattr(related, "_CARRIED_TAGS", 10)
+        monkeypatch.setattr(related, "_SETS_PER_BLOCK", 8)
+    chance, common = random.Random(0), [f"t{number}" for number in range(30)]
+    assert_best_related(spark, [chance.sample(common, chance.choice([1, 3, 5, 8, 9, 12, 12, 20])) for _ in range(600)])
+
+
 def test_a_hotspot_reaches_through_corners_and_across_the_date_line(spark):
     spots = [(10.0, 179.9), (10.25, 180.0), (10.5, -179.7), (11.0, -179.7)]
     rows = [{"ind": ind, "latitude": north, "longitude": east} for north, east in spots for ind in range(5)]
