@@ -7,21 +7,29 @@ unlabelled ones, which that risk needs, is estimated by the best-bin rule of Gar
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from corkboard.llm.batches import binaries, bytes_of, derive
+from corkboard.llm.batches import binaries, bytes_of, derive, map_slices
 from corkboard.llm.columns import unused_name, whole_text
 from corkboard.llm.words import Words, run_hashes
+from corkboard.sources.scratch import discard, materialize_and_measure
 
-# The most documents of either kind that a model is fitted on.
+# The most trusted documents that a model is fitted on. The unlabelled ones all count.
 SAMPLE_ROWS = 20_000
 
+# Sums over a corpus of up to so many documents are taken in this process, which spares a job for each step.
+_LOCAL_ROWS = 20_000
+_SLICES_PER_BLOCK = 4
+
 ACCEPTED_SCORE = 0.7
 
 # The kinds of characters whose shares are features. Other ASCII symbols, control codes and the rest of
@@ -34,6 +42,7 @@ _FEATURES = len(_CHARACTER_KINDS) + 3 + 7
 # Each feature bends at the trusted documents' mean, and where its tails begin, in standard deviations from it.
 _BENDS = (0.0, 3.0, 6.0)
 _CENTRAL_WEIGHTS, _TAIL_WEIGHTS = slice(1, 1 + 2 * _FEATURES), slice(1 + 2 * _FEATURES, None)
+_WEIGHTS = 1 + 2 * len(_BENDS) * _FEATURES
 _LEAST_SPREAD = 0.02
 
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.05, 1e-4
@@ -44,6 +53,10 @@ _CENTRAL_DECAY = 0.5
 # Given the margins of the trusted and the unlabelled rows, the slope of a loss at each of them.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+# What a block of unlabelled rows from half 0 or 1 of the corpus adds to a sum, and that sum over each whole half.
+Term = Callable[[np.ndarray, int], np.ndarray | int]
+Sums = Callable[[Term], np.ndarray]
+
 
 def _kind_of_bytes() -> np.ndarray:
     """For each byte a row with 1 under its kind; none for the bytes that continue a character."""
@@ -93,35 +106,32 @@ def _basis(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.n
     return np.column_stack([np.ones(len(features)), *beyond]).astype(np.float32)
 
 
-def _minimise(trusted: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> np.ndarray:
-    """Linear weights by full-batch Adam. Straying far from the trusted documents can only lower a score."""
-    weights, momentum, energy = np.zeros((3, trusted.shape[1]), np.float32)
+def _minimise(gradient_at: Callable[[np.ndarray], np.ndarray], trusted_rows: Sequence[int]) -> np.ndarray:
+    """Linear weights by full-batch Adam. Straying far from the trusted documents can only lower a score.
+
+    There is a model for each of ``trusted_rows``. They step together, so that they share each pass over the corpus.
+    """
+    weights, momentum, energy = np.zeros((3, len(trusted_rows), _WEIGHTS), np.float32)
     decay = np.full_like(weights, _WEIGHT_DECAY)
-    decay[_CENTRAL_WEIGHTS] += _CENTRAL_DECAY / len(trusted)
+    decay[:, _CENTRAL_WEIGHTS] += _CENTRAL_DECAY / np.array(trusted_rows)[:, None]
     for step in range(1, _STEPS + 1):
-        at_trusted, at_unlabelled = slopes(trusted @ weights, unlabelled @ weights)
-        gradient = at_trusted @ trusted / len(trusted) + at_unlabelled @ unlabelled / len(unlabelled)
-        gradient += decay * weights
+        gradient = gradient_at(weights).astype(np.float32) + decay * weights
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         weights -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        weights[_TAIL_WEIGHTS] = np.minimum(weights[_TAIL_WEIGHTS], 0)
+        weights[:, _TAIL_WEIGHTS] = np.minimum(weights[:, _TAIL_WEIGHTS], 0)
     return weights
 
 
-def _telling_apart(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logistic loss of trusted against unlabelled rows."""
-    return _sigmoid(trusted) - 1, _sigmoid(unlabelled)
+def _telling_apart(halves: Sequence[np.ndarray], sums: Sums, counts: np.ndarray) -> np.ndarray:
+    """For each half, the weights with the least logistic loss of its trusted against its unlabelled rows."""
 
+    def gradient_at(weights: np.ndarray) -> np.ndarray:
+        trusted = [(_sigmoid(rows @ own) - 1) @ rows / len(rows) for rows, own in zip(halves, weights, strict=True)]
+        return sums(lambda rows, half: _sigmoid(rows @ weights[half]) @ rows) / counts[:, None] + trusted
 
-def _ranked_by_other_half(*samples: np.ndarray) -> list[np.ndarray]:
-    """How trusted each trusted and each unlabelled row looks to a model that hasn't seen it."""
-    margins = [np.zeros(len(rows)) for rows in samples]
-    for half in (0, 1) if min(map(len, samples)) > 1 else ():
-        weights = _minimise(*(rows[1 - half :: 2] for rows in samples), _telling_apart)
-        for ranked, rows in zip(margins, samples, strict=True):
-            ranked[half::2] = rows[half::2] @ weights
-    return margins
+    sizes = list(map(len, halves))
+    return _minimise(gradient_at, sizes) if min(*sizes, *counts) else np.zeros((2, _WEIGHTS))
 
 
 def non_negative_risk(prior: float) -> Slopes:
@@ -141,15 +151,41 @@ def non_negative_risk(prior: float) -> Slopes:
     return slopes
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good rows among the unlabelled ones, from scores that rank trusted-looking rows first.
+def _least_risk(trusted: np.ndarray, sums: Sums, count: int, prior: float) -> np.ndarray:
+    """The weights with the least ``non_negative_risk`` over all ``count`` unlabelled rows."""
+    slopes = non_negative_risk(prior)
+
+    def gradient_at(weights: np.ndarray) -> np.ndarray:
+        def loss_and_gradient(rows: np.ndarray, _: int) -> np.ndarray:
+            scores = _sigmoid(rows @ weights[0])
+            return np.append(scores.sum(), scores * (1 - scores) @ rows)
+
+        means = sums(loss_and_gradient).sum(axis=0) / count
+        # Only their mean score decides which way the unlabelled rows pull, so one margin with that score tells.
+        pooled = 2 * np.arctanh(np.clip(2 * means[:1] - 1, -1 + 1e-15, 1 - 1e-15))
+        at_trusted, at_pooled = slopes(trusted @ weights[0], pooled)
+        return at_trusted @ trusted / len(trusted) + np.copysign(1, at_pooled) * means[1:]
+
+    return _minimise(gradient_at, [len(trusted)])[0]
+
+
+def estimate_prior(trusted: np.ndarray, sums: Sums, counts: np.ndarray) -> float:
+    """The share of good rows among the unlabelled ones. Each half is scored by a model that hasn't seen it.
 
     Above a high enough score all rows are good, so there the ratio of the two shares is the prior. The cut is
     the one with the least upper confidence bound.
     """
-    cuts = np.quantile(trusted, np.linspace(0, 0.9, 91))
-    of_trusted, of_unlabelled = ((scores >= cuts[:, None]).mean(axis=1) for scores in (trusted, unlabelled))
-    margin = 1.5 * (len(trusted) ** -0.5 + len(unlabelled) ** -0.5)
+    halves = trusted[0::2], trusted[1::2]
+    weights = _telling_apart(halves, sums, counts)
+
+    def margins(rows: np.ndarray, half: int) -> np.ndarray:
+        return (rows @ weights[1 - half]).astype(np.float32)
+
+    scores = np.concatenate([margins(rows, half) for half, rows in enumerate(halves)])
+    cuts = np.quantile(scores, np.linspace(0, 0.9, 91))[:, None]
+    of_trusted = (scores >= cuts).mean(axis=1)
+    of_unlabelled = sums(lambda rows, half: (margins(rows, half) >= cuts).sum(axis=1)).sum(axis=0) / counts.sum()
+    margin = 1.5 * (len(trusted) ** -0.5 + counts.sum() ** -0.5)
     best = np.argmin((of_unlabelled + margin) / of_trusted)
     return float(np.clip(of_unlabelled[best] / of_trusted[best], 0.01, 0.99))
 
@@ -164,16 +200,50 @@ class QualityModel:
     prior: float
 
     @classmethod
-    def fit(cls, trusted: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+    def fit(cls, trusted: np.ndarray, documents: DataFrame) -> QualityModel:
         centre, spread = trusted.mean(axis=0), np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
-        trusted, unlabelled = _basis(trusted, centre, spread), _basis(unlabelled, centre, spread)
-        prior = estimate_prior(*_ranked_by_other_half(trusted, unlabelled))
-        return cls(centre, spread, _minimise(trusted, unlabelled, non_negative_risk(prior)), prior)
+        trusted = _basis(trusted, centre, spread).astype(float)
+        with _corpus_sums(documents, centre, spread) as sums:
+            counts = sums(lambda rows, _: len(rows))
+            prior = estimate_prior(trusted, sums, counts)
+            return cls(centre, spread, _least_risk(trusted, sums, counts.sum(), prior), prior)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid((_basis(features, self.centre, self.spread) * self.weights).sum(axis=1, dtype=float))
 
 
+@contextmanager
+def _corpus_sums(documents: DataFrame, centre: np.ndarray, spread: np.ndarray) -> Iterator[Sums]:
+    """Sums over the ``_basis`` of every document. Texts are read once, and each task hands back only its sums."""
+
+    def packed(halves: pa.Array, texts: pa.Array) -> list[list]:
+        features = text_features(texts)
+        return [*([features[halves.to_numpy() == half].tobytes()] for half in (0, 1)), [len(texts)]]
+
+    def in_blocks(slices: Iterator[Row]) -> Iterator[list[np.ndarray]]:
+        while some := list(islice(slices, _SLICES_PER_BLOCK)):
+            halves = (np.frombuffer(b"".join(row[half] for row in some)) for half in (0, 1))
+            yield [_basis(features.reshape(-1, _FEATURES), centre, spread) for features in halves]
+
+    def by_half(term: Term) -> Callable[[list[np.ndarray]], np.ndarray]:
+        return lambda block: np.array([term(rows.astype(float), half) for half, rows in enumerate(block)])
+
+    halved = documents.select(F.pmod(F.xxhash64("doc_id", "text"), 2).alias("half"), whole_text().alias("text"))
+    slices = map_slices(halved, packed, "first binary, second binary, documents bigint")
+    stored, measured = materialize_and_measure(slices, documents=F.sum("documents"))
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    blocks = stored.coalesce(tasks).rdd.mapPartitions(in_blocks).persist(StorageLevel.DISK_ONLY)
+    try:
+        if measured["documents"] <= _LOCAL_ROWS:
+            held = blocks.collect()
+            yield lambda term: sum(map(by_half(term), held))
+        else:
+            yield lambda term: blocks.map(by_half(term)).sum()
+    finally:
+        blocks.unpersist()
+        discard(stored)
+
+
 def _sampled_features(documents: DataFrame, ids: DataFrame, rows: int, seed: int) -> np.ndarray:
     """The features of at most ``rows`` documents, chosen by a hash of their ids and in a fixed order."""
     drawn = ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows)
@@ -190,12 +260,12 @@ def _sampled_features(documents: DataFrame, ids: DataFrame, rows: int, seed: int
 def fit_quality_model(documents: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, with all documents as the unlabelled mixture.
 
-    At most ``sample_rows`` of either kind are used. Returns None if no document is trusted.
+    Every row counts as unlabelled, and at most ``sample_rows`` as trusted. Returns None if no document is trusted.
     """
     documents = documents.select("doc_id", "text")
     ids = documents.select("doc_id").dropna().distinct()
     good = _sampled_features(documents, ids.join(trusted.select("doc_id"), "doc_id", "semi"), sample_rows, seed=1)
-    return QualityModel.fit(good, _sampled_features(documents, ids, sample_rows, seed=2)) if len(good) else None
+    return QualityModel.fit(good, documents) if len(good) else None
 
 
 def score_quality(

@@ -44,6 +44,24 @@ def test_what_counts_as_good_comes_from_the_trusted_documents(spark):
     assert len(kept ^ {number for number in range(1200, 1500) if number % 10 < 3}) <= 5
 
 
+def test_rare_junk_is_learnt_however_few_trusted_documents_are_drawn(spark):
+    documents = documents_of(spark, map(text_of, range(1500)))
+    trusted = documents.where("doc_id % 10 > 6")
+    # Deliberately corrupted, made-up text: the only document with control codes.
+    rare = table(spark, [(1500, text_of(9).replace("a", "\x01", 12))], DOCUMENT)
+    models = [quality.fit_quality_model(rows, trusted, sample_rows=100) for rows in (documents, documents.union(rare))]
+    unseen, seen = (quality.score_quality(rare, model).first().score for model in models)
+    assert seen < unseen
+
+
+def test_tasks_sum_up_to_the_same_model_as_one_process(spark, model, monkeypatch):
+    monkeypatch.setattr(quality, "_LOCAL_ROWS", 0)
+    documents = documents_of(spark, map(text_of, range(1500))).repartition(2)
+    spread = quality.fit_quality_model(documents, documents.where("doc_id % 10 > 6"), sample_rows=1000)
+    assert spread.prior == pytest.approx(model.prior)
+    assert spread.weights == pytest.approx(model.weights, abs=1e-4)
+
+
 def test_a_negative_estimate_of_the_loss_on_bad_rows_is_pushed_back_up():
     slopes = quality.non_negative_risk(prior=0.5)
     assert slopes(np.array([2.0]), np.array([2.0]))[1] > 0
