@@ -38,7 +38,7 @@ _ILLUSTRATION_WORDS = "example|sample|dummy|fake|placeholder"
 
 _ISSUER = "(?:" + "|".join(ISSUER_PREFIXES) + ")"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_OPERATOR = r"""["']?[ \t]{0,3}[:=][ \t]{0,3}["']?"""
+_OPERATOR = r"""["']?[ \t]*+(?:=>|:=|[:=])[ \t]*+["']?"""
 _ASSIGNMENT = f"(?i:{_CREDENTIAL_WORDS}){_OPERATOR}"
 _USER_IN_ADDRESS = r"://[^\s:/@]{1,64}:"
 _LEAD = f"(?:{_ASSIGNMENT}|{_USER_IN_ADDRESS})"
