@@ -90,10 +90,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, make the archives seekable, and report each page as it is read back by the index."""
+    """Archive all pages, make the archives seekable, and report each page as it is read back by the index.
+
+    Fails if an archive is damaged or gives back fewer records than were written.
+    """
     seekable = scratch_path(spark, "seekable-archives")
     written = warc.write_archives(Corpus(spark, data_dir).pages(), scratch_path(spark, "archives"))
-    warc.normalise_archives(written, seekable)
+    warc.require_whole(written, warc.normalise_archives(written, seekable))
     return warc.resolve_revisits(warc.read_records(warc.read_index(spark, seekable)))
 
 

@@ -191,9 +191,9 @@ def _normalise_file(source: str, folder: str, level: int) -> tuple[str, str, int
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
     """Rewrite the files in the column ``path`` into ``folder``, a gzip member per record, each with a sidecar index.
 
-    A file that was gzipped as a whole can only be read from its start, so one task inflates it, once and in
-    constant memory; afterwards any task can read any record. Files in members or uncompressed do as well.
-    Headers and blocks stay byte for byte. Null and repeated paths are skipped.
+    A file that was gzipped as a whole can only be read from its start, so one task inflates it, once, holding
+    one header and one chunk at a time; afterwards any task can read any record. Files in members or uncompressed
+    do as well. Headers and blocks stay byte for byte. Null and repeated paths are skipped.
 
     Returns each file's ``source``, new ``path``, ``records`` and ``damage``. That is null, or says why the file
     couldn't be read to its end; the index then holds the records before the damage.
@@ -209,9 +209,19 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     return map_batches(one_per_task, normalise, "source string, path string, records bigint, damage string")
 
 
+def require_whole(written: DataFrame, normalised: DataFrame) -> None:
+    """Raise ``DamagedArchive`` unless ``normalise_archives`` reports every record of ``write_archives`` undamaged."""
+    expected = written.select(F.col("path").alias("source"), F.col("records").alias("written"))
+    files = expected.join(normalised, "source", "left").fillna(0, ["records"])
+    if bad := files.where(F.isnotnull("damage") | (F.col("records") != F.col("written"))).first():
+        reason = f": {bad.damage}" if bad.damage else ""
+        raise DamagedArchive(f"{bad.source} gave {bad.records} of {bad.written} records{reason}")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's sidecar indexes: ``path``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url``."""
-    entries = spark.read.schema(_INDEX).option("pathGlobFilter", f"*{INDEX_SUFFIX}").json(folder)
+    # By default an address of over 20 million characters would be read as null.
+    entries = spark.read.schema(_INDEX).options(pathGlobFilter=f"*{INDEX_SUFFIX}", maxStringLen=2**31 - 1).json(folder)
     path = F.concat(F.lit(f"{Folder(spark, folder).uri}/"), "file")
     return entries.select(path.alias("path"), *entries.columns[1:])
 

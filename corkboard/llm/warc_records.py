@@ -9,7 +9,6 @@ from typing import BinaryIO
 RECORD_END = b"\r\n\r\n"
 
 _CHUNK_BYTES = 1 << 20
-_MAX_HEAD_BYTES = 1 << 20
 
 
 class DamagedArchive(ValueError):
@@ -32,17 +31,17 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_head(stream: BinaryIO) -> Head | None:
-    """The next header, after any blank lines; None at the end of the stream."""
-    while (raw := stream.readline(_MAX_HEAD_BYTES)).isspace():
+    """The next header, after any blank lines; None at the end of the stream. It is read whole, however long."""
+    while (raw := stream.readline(_CHUNK_BYTES)).isspace():
         pass
     if not raw:
         return None
     if not raw.startswith(b"WARC/"):
         raise DamagedArchive("a record doesn't begin with its version")
-    fields, name = {}, ""
-    while (line := stream.readline(_MAX_HEAD_BYTES)) not in (b"\r\n", b"\n"):
+    raw, fields, name = bytearray(raw), {}, ""
+    while (line := stream.readline()) not in (b"\r\n", b"\n"):
         raw += line
-        if not line or len(raw) > _MAX_HEAD_BYTES:
+        if not line.endswith(b"\n"):
             raise DamagedArchive("a header doesn't end")
         text = line.decode(errors="replace")
         if text[0] in " \t" and name:
@@ -52,7 +51,7 @@ def read_head(stream: BinaryIO) -> Head | None:
             fields[name := label.strip().lower()] = value.strip()
     if not fields.get("content-length", "").isdecimal():
         raise DamagedArchive("a record has no length")
-    return Head(raw + line, fields, int(fields["content-length"]))
+    return Head(bytes(raw + line), fields, int(fields["content-length"]))
 
 
 def read_block(stream: BinaryIO, size: int) -> Iterator[bytes]:

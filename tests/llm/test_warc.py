@@ -3,10 +3,12 @@ from base64 import b32encode
 from hashlib import sha1
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from corkboard.llm import queries, warc
 from corkboard.llm.corpus import Corpus
+from corkboard.llm.warc_records import DamagedArchive
 from tests.llm.support import ODD_TEXTS
 from tests.support import assert_same_rows, rows_of, table
 
@@ -77,6 +79,32 @@ def test_a_damaged_archive_is_reported_and_keeps_its_whole_records(spark, tmp_pa
     assert warc.read_records(warc.read_index(spark, str(tmp_path / "out"))).count() == 4
 
 
+def test_a_huge_address_loses_neither_its_page_nor_the_later_ones(spark, tmp_path):
+    pages = [(1, "u", "one"), (2, "data:," + "a" * 21_000_000, "two"), (3, "u", "three")]
+    assert_same_rows(round_trip(table(spark, pages, PAGE).coalesce(1), tmp_path), expected_records(pages))
+    index = warc.read_index(spark, f"{tmp_path}/members")
+    assert_same_rows(index.select(F.length("url")), [(len(url),) for _, url, _ in pages])
+
+
+# Deliberately corrupted: an archive cut within a record, one cut between records, and one with junk at its end.
+@pytest.mark.parametrize(
+    "spoil", [lambda data: data[:-6], lambda data: data[: data.rindex(b"WARC/1.1")], lambda data: data + b"junk"]
+)
+def test_the_round_trip_fails_on_an_archive_that_is_not_whole(spark, tmp_path, monkeypatch, spoil):
+    write_archives = warc.write_archives
+
+    def write_and_spoil(pages, folder):
+        written = write_archives(pages, folder)
+        archive = Path(written.first().path.removeprefix("file:"))
+        archive.write_bytes(gzip.compress(spoil(gzip.decompress(archive.read_bytes()))))
+        return written
+
+    monkeypatch.setattr(warc, "write_archives", write_and_spoil)
+    table(spark, [(1, "u", "one"), (2, "u", "two")], PAGE).coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    with pytest.raises(DamagedArchive, match="records"):
+        queries.warc_round_trip(spark, str(tmp_path))
+
+
 def test_the_sample_pages(spark, datasets):
     pages = rows_of(Corpus(spark, datasets["sf0.01"]).pages())
     assert_same_rows(queries.warc_round_trip(spark, datasets["sf0.01"]), expected_records(pages))
