@@ -14,7 +14,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -212,6 +212,12 @@ class QualityModel:
         return _sigmoid((_basis(features, self.centre, self.spread) * self.weights).sum(axis=1, dtype=float))
 
 
+def _end_workers(context: SparkContext) -> None:
+    """Free the Python workers of RDD tasks, which Arrow tasks don't reuse. One that leaves its input unread exits."""
+    tasks = 4 * context.defaultParallelism
+    context.parallelize([None] * tasks, tasks).foreachPartition(lambda _: None)
+
+
 @contextmanager
 def _corpus_sums(documents: DataFrame, centre: np.ndarray, spread: np.ndarray) -> Iterator[Sums]:
     """Sums over the ``_basis`` of every document. Texts are read once, and each task hands back only its sums."""
@@ -239,6 +245,7 @@ def _corpus_sums(documents: DataFrame, centre: np.ndarray, spread: np.ndarray) -
             yield lambda term: sum(map(by_half(term), held))
         else:
             yield lambda term: blocks.map(by_half(term)).sum()
+        _end_workers(blocks.context)
     finally:
         blocks.unpersist()
         discard(stored)
