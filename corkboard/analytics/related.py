@@ -1,30 +1,39 @@
 """Each post's most similar posts by their tags, to show as "more like this".
 
-Posts with equal tags are searched for once, as a ``set`` that is named by the least of their ids. A pair of sets
-may be met several times, each with some of its shared tags; a pair that matters is also met with all of them.
+Posts with equal tags are searched for once, as a ``set`` that is named by the least of their ids. Sets meet at each
+tag that they share, and only a set's best few partners leave a meeting. A pair of sets may be met several times,
+each with some of its shared tags; a pair that matters is also met with all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import identified
 from corkboard.analytics.tags import with_tag
 from corkboard.operators.joins import HotKeys, union_all, with_group_totals
+from corkboard.operators.overlaps import PAIR_SCHEMA, best_by_counting, best_by_subsets
 from corkboard.operators.ranking import top_rows
+from corkboard.session import shuffle_partitions
 from corkboard.sources.scratch import materialize, materialize_and_measure, stored_result
 
 # These choose how a pair is compared, never whether it is: sets of up to so many tags meet by their subsets,
-# up to so many tags travel with a row, and a task compares about so many sets with as many others.
+# up to so many tags travel with a row, and a task compares about so many sets at a time with as many others.
 _SHORT_SET = 8
 _CARRIED_TAGS = 256
-_SETS_PER_BLOCK = 1024
+_SETS_PER_BLOCK = 65_536
+
+# The large shuffles get a task for so many uses of tags, so that what a task sorts fits in its memory.
+_USES_PER_TASK = 250_000
 
 _PAIR = ["set", "size", "related_set", "related_size"]
 
-# The sets of a group have the same upper bound on their similarity to any other.
-_GROUP = ["tag", "related_size", "related_left"]
+# The sets of a group have a tag in common and are of about the same size.
+_GROUP = ["tag", "band"]
 
 
 def _jaccard(shared: Column) -> Column:
@@ -32,41 +41,52 @@ def _jaccard(shared: Column) -> Column:
 
 
 def _as_related(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name if name in ("tag", "subset") else f"related_{name}" for name in rows.columns))
+    return rows.toDF(*(name if name in _GROUP else f"related_{name}" for name in rows.columns))
 
 
-def _best(count: int, *found: DataFrame) -> DataFrame:
-    """The ``count`` most similar other sets that each set has met."""
-    met = union_all(found).where(F.col("set") != F.col("related_set"))
-    pairs = met.groupBy(*_PAIR).agg(F.max("shared_tags").alias("shared_tags"))
-    scored = pairs.withColumn("similarity", _jaccard(F.col("shared_tags")))
-    return materialize(top_rows(scored, ["set"], [F.desc("similarity"), "related_set"], count))
+def _may_beat(most_shared: Column, least_size: Column) -> Column:
+    """Whether a partner within these limits may exceed a set's similarity ``to_beat``."""
+    return most_shared / (F.col("size") + F.greatest(least_size, most_shared) - most_shared) > F.col("to_beat")
 
 
-def _short_pairs(sets: DataFrame, count: int) -> DataFrame:
-    """Pairs that include each short set's best short partners, with work in proportion to the number of sets.
-
-    If a partner shares exactly some subset, every set that has this subset and is no longer is at least as
-    similar. So the shortest sets of each subset are enough, given that all subsets are looked up.
-    """
-
-    def subset(mask: Column) -> Column:
-        chosen = F.filter("tags", lambda _, place: F.getbit(mask, place) == 1)
-        return F.struct(F.array_join(chosen, ",").alias("subset"), F.bit_count(mask).alias("shared_tags"))
-
-    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.col("size")) - 1)
-    short = sets.where(F.col("size") <= _SHORT_SET)
-    subsets = materialize(short.select("set", "size", F.inline(F.transform(masks, subset))))
-    shortest = top_rows(subsets, ["subset"], ["size", "set"], count + 1).select("subset", "set", "size")
-    return HotKeys.of(subsets, ["subset"]).join(subsets, _as_related(shortest))
+def _best(met: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The ``count`` most similar other sets that each set has met, and the similarity ``to_beat`` to join them."""
+    pairs = met.repartition(tasks, "set").groupBy(*_PAIR).agg(F.max("shared_tags").alias("shared_tags"))
+    scored = pairs.withColumn("similarity", _jaccard(F.col("shared_tags")))
+    best = top_rows(scored, ["set"], [F.desc("similarity"), "related_set"], count)
+    last = F.when(F.col("position") == count, F.col("similarity")).otherwise(0.0)
+    return materialize(best.withColumn("to_beat", F.max(last).over(Window.partitionBy("set"))))
 
 
 def _tails(sets: DataFrame) -> DataFrame:
     """Each ``tag`` of each set, the number of tags ``left`` from it on, and these as ``tail`` if they are few."""
-    uses = sets.select("set", "size", "tags", F.posexplode("tags").alias("place", "tag"))
-    left = F.col("size") - F.col("place")
+    uses = sets.select("*", F.posexplode("tags").alias("place", "tag"))
+    left = F.size("tags") - F.col("place")
     tail = F.when(left <= _CARRIED_TAGS, F.slice("tags", F.col("place") + 1, left))
-    return uses.select("set", "size", "tag", left.alias("left"), tail.alias("tail"))
+    return uses.withColumns({"left": left, "tail": tail}).drop("tags", "place")
+
+
+def _meet(
+    seekers: DataFrame, partners: DataFrame, wanted: Column, compare: Callable[[pa.Table], pa.Table], tasks: int
+) -> DataFrame:
+    """What ``compare`` finds between the tails ``seekers`` and the ``wanted`` groups of the tails ``partners``.
+
+    ``wanted`` sees a group's least ``related_size`` and greatest ``related_left``. A large group is cut into
+    blocks, and many seekers into parts; every part meets every block.
+    """
+    partners = partners.withColumn("band", F.ceil(F.log2(F.ceil(F.col("size") / _SHORT_SET))))
+    limits = [F.min("size").alias("related_size"), F.max("left").alias("related_left")]
+    groups = materialize(partners.groupBy(*_GROUP).agg(F.ceil(F.count("*") / _SETS_PER_BLOCK).alias("blocks"), *limits))
+    visits = HotKeys.of(seekers, ["tag"]).join(seekers, groups).where(wanted)
+    visited = materialize(visits.groupBy(*_GROUP, "blocks").count())
+    hosts = HotKeys.of(partners, _GROUP).join(partners, visited.drop("count"))
+
+    busy = HotKeys.from_sizes(visited.drop("blocks"), _SETS_PER_BLOCK)
+    carried, meeting = [*_GROUP, "set", "size", "tail"], [*_GROUP, "block", "_part"]
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("set"), "blocks").alias("block")
+    sides = [busy.deal(visits.select(*carried, "to_beat", every_block)), busy.copy(hosts.select(*carried, own_block))]
+    return union_all(sides).repartition(tasks, *meeting).groupBy(*meeting).applyInArrow(compare, PAIR_SCHEMA)
 
 
 def _with_shared_tags(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -79,47 +99,65 @@ def _with_shared_tags(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select(*_PAIR, F.size(F.array_intersect("longer_tags", "shorter_tags")).alias("shared_tags"))
 
 
-def _long_pairs(sets: DataFrame, tails: DataFrame, partners: DataFrame, to_beat: DataFrame) -> DataFrame:
-    """The pairs of ``tails`` and ``partners`` that have a long set and may exceed a set's similarity ``to_beat``.
+def _long_pairs(sets: DataFrame, seeking: DataFrame, partners: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Pairs with a long set that include each ``seeking`` set's best ``partners`` above its similarity ``to_beat``.
 
     Tags are in the order of rarity, so two sets share no more than either has left at their first shared tag.
     That bound rules out whole groups before any pair is formed. The others are compared in full, block by block.
     """
-    blocks = F.ceil(F.count("*") / _SETS_PER_BLOCK).alias("blocks")
-    seeking = tails.join(to_beat, "set", "left").fillna(0.0, ["to_beat"])
-    prefixes = materialize(seeking.where(F.col("left") / F.col("size") > F.col("to_beat")))
-    groups = HotKeys.of(prefixes, ["tag"]).join(prefixes, partners.groupBy(*_GROUP).agg(blocks))
+    prefixes = _tails(seeking).where(F.col("left") / F.col("size") > F.col("to_beat"))
     has_long_set = F.greatest("size", "related_size") > _SHORT_SET
-    promising = groups.where(has_long_set & (_jaccard(F.least("left", "related_left")) > F.col("to_beat")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    visits = materialize(promising.withColumn("block", every_block).drop("blocks"))
-
-    own_block = F.pmod(F.xxhash64("related_set"), "blocks")
-    dealt = with_group_totals(partners, _GROUP, blocks).withColumn("block", own_block).drop("blocks")
-    met = HotKeys.of(visits, [*_GROUP, "block"], _SETS_PER_BLOCK).join(visits, dealt)
-    # Exploding the one count keeps Spark from repeating the intersection wherever the filter names it.
-    met = met.withColumn("shared_tags", F.explode(F.array(F.array_size(F.array_intersect("tail", "related_tail")))))
-    may_be_better = F.coalesce(_jaccard(F.col("shared_tags")) > F.col("to_beat"), F.lit(True))
-    better = met.where(may_be_better).select(*_PAIR, "shared_tags")
-    found, measured = materialize_and_measure(better, uncounted=F.count_if(F.isnull("shared_tags")))
-    if not measured["uncounted"]:
+    promising = has_long_set & _may_beat(F.least("left", "related_left"), F.col("related_size"))
+    carried = F.col("left") <= _CARRIED_TAGS
+    found = _meet(
+        prefixes.where(carried), partners.where(carried), promising, lambda rows: best_by_counting(rows, count), tasks
+    )
+    if sets.where(F.col("size") > _CARRIED_TAGS).isEmpty():
         return found
-    return found.dropna().unionByName(_with_shared_tags(found.where(F.isnull("shared_tags")), sets))
+    others = _as_related(partners)
+    sides = [(others, prefixes.where(~carried)), (prefixes.where(carried), _as_related(partners.where(~carried)))]
+    uncounted = union_all(HotKeys.of(many, ["tag"]).join(many, few) for many, few in sides)
+    counted = _with_shared_tags(uncounted.where(promising & (F.col("set") != F.col("related_set"))), sets)
+    leading = top_rows(counted, ["set"], [_jaccard(F.col("shared_tags")).desc(), "related_set"], count)
+    return found.unionByName(leading.drop("position"))
+
 
+def _with_similarity_to_beat(sets: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    last = best.where(F.col("position") == count).select("set", "to_beat")
+    return sets.drop("to_beat").join(last, "set", "left").fillna(0.0, ["to_beat"])
 
-def _similar_sets(sets: DataFrame, count: int) -> DataFrame:
+
+def _similar_sets(sets: DataFrame, count: int, tasks: int) -> DataFrame:
     """Each set's ``count`` most similar others."""
-    best = _best(count, _short_pairs(sets, count))
-    if sets.where(F.col("size") > _SHORT_SET).isEmpty():
+    is_short = F.col("size") <= _SHORT_SET
+    short = _tails(sets.where(is_short))
+    # Sets with equal tails share as much of them with any other, so only the shortest can be its best partners.
+    shortest = materialize(top_rows(short, ["tag", "tail"], ["size", "set"], count + 1).drop("position"))
+    seekers = short.withColumn("to_beat", F.lit(0.0))
+    best = _best(_meet(seekers, shortest, F.lit(True), lambda rows: best_by_subsets(rows, count), tasks), count, tasks)
+    if sets.where(~is_short).isEmpty():
         return best
-    tails = materialize(_tails(sets))
-    # A few sets of each group go first. They raise the similarities to beat, which spares most of the other pairs.
-    first = materialize(top_rows(_as_related(tails), _GROUP, ["related_set"], count + 1).drop("position"))
-    others = materialize(_as_related(tails).join(first, ["tag", "related_set"], "anti"))
-    for partners in (first, others):
-        to_beat = best.where(F.col("position") == count).select("set", F.col("similarity").alias("to_beat"))
-        best = _best(count, best, _long_pairs(sets, tails, partners, to_beat))
-    return best
+
+    # Most short sets by now have partners that no long set can beat, and take no further part as seekers.
+    may_improve = _may_beat(F.col("size"), F.lit(_SHORT_SET + 1))
+    seeking = materialize(_with_similarity_to_beat(sets, best, count).where(may_improve))
+    settled, best = best.where(~may_improve), best.where(may_improve)
+    # A few sets of each kind go first. They raise the similarities to beat, which spares most of the other pairs.
+    first = materialize(top_rows(_tails(sets), ["tag", "size", "left"], ["set"], count + 1).drop("position"))
+    best = _best(union_all([best, _long_pairs(sets, seeking, first, count, tasks)]), count, tasks)
+    seeking = materialize(_with_similarity_to_beat(seeking, best, count))
+    everyone = shortest.unionByName(_tails(sets.where(~is_short)))
+    best = _best(union_all([best, _long_pairs(sets, seeking, everyone, count, tasks)]), count, tasks)
+    return settled.unionByName(best)
+
+
+def _tag_lists(uses: DataFrame) -> DataFrame:
+    """The posts that share a tag: ``size`` counts all their tags, and ``tags`` numbers the shared ones by rarity."""
+    shared = materialize(uses.groupBy("tag").count().where(F.col("count") > 1))
+    numbers = materialize(shared.orderBy("count", "tag").select("tag", F.monotonically_increasing_id().alias("number")))
+    numbered = HotKeys.from_sizes(shared).join(uses, numbers, "left").groupBy("ind")
+    lists = numbered.agg(F.sort_array(F.collect_list("number")).alias("tags"), F.count("*").cast("int").alias("size"))
+    return materialize(lists.where(F.size("tags") > 0))
 
 
 @stored_result
@@ -130,21 +168,24 @@ def related_posts(pins: DataFrame, count: int = 5) -> DataFrame:
     returned. Where posts tie for the last places and a long list is involved, those returned need not have the
     least ids. Many different long lists of the same common tags cost a comparison for each pair of them.
     """
-    uses = materialize(with_tag(identified(pins), "ind").distinct())
-    by_rarity = F.array_sort(F.collect_list(F.struct("posts", "tag")))["tag"]
-    counted = with_group_totals(uses, ["tag"], F.count("*").alias("posts"))
-    lists = materialize(counted.groupBy("ind").agg(by_rarity.alias("tags")))
-    posts = materialize(with_group_totals(lists, ["tags"], F.min("ind").alias("set")))
-    sets = posts.where(F.col("ind") == F.col("set")).select("set", "tags", F.size("tags").alias("size"))
+    uses, measured = materialize_and_measure(with_tag(identified(pins), "ind").distinct(), uses=F.count("*"))
+    tasks = max(shuffle_partitions(pins.sparkSession), measured["uses"] // _USES_PER_TASK)
+    lists, has_own_tag = _tag_lists(uses), F.col("size") > F.size("tags")
+    alike = with_group_totals(lists.where(~has_own_tag), ["tags"], F.min("ind").alias("set"))
+    posts = materialize(alike.unionByName(lists.where(has_own_tag).withColumn("set", F.col("ind"))))
+    sets = posts.where(F.col("ind") == F.col("set")).select("set", "tags", "size")
     members = posts.select("set", "ind")
 
     columns = ["set", "related_set", "shared_tags", "similarity"]
     itself = sets.select("set", "set", "size", F.lit(1.0)).toDF(*columns)
-    similar = _similar_sets(sets, count).select(*columns).unionByName(itself)
+    similar = _similar_sets(sets, count, tasks).select(*columns).unionByName(itself)
     earliest = _as_related(top_rows(members, ["set"], ["ind"], count + 1).drop("position"))
     order = [F.desc("similarity"), "related_ind"]
     # One more than is wanted, because a post may be among the leaders of its own set.
     leaders = top_rows(HotKeys.of(similar, ["related_set"]).join(similar, earliest), ["set"], order, count + 1)
-    offered = HotKeys.of(members, ["set"]).join(members, leaders.drop("position"))
-    best = top_rows(offered.where(F.col("ind") != F.col("related_ind")), ["ind"], order, count)
-    return best.select("ind", "position", "related_ind", "shared_tags", "similarity")
+    offers = F.sort_array(F.collect_list(F.struct("position", "related_ind", "shared_tags", "similarity")))
+    offered = HotKeys.of(members, ["set"]).join(members, leaders.groupBy("set").agg(offers.alias("offers")))
+    others = F.slice(F.filter("offers", lambda offer: offer["related_ind"] != F.col("ind")), 1, count)
+    best = offered.select("ind", F.posexplode(others).alias("place", "offer"))
+    position = (F.col("place") + 1).alias("position")
+    return best.select("ind", position, "offer.related_ind", "offer.shared_tags", "offer.similarity")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from corkboard.analytics import places, related, tags
 from corkboard.operators.graphs import communities
@@ -120,6 +121,26 @@ def test_many_long_lists_of_common_tags_get_their_best_partners(spark, monkeypat
     assert_best_related(spark, [chance.sample(common, chance.choice([1, 3, 5, 8, 9, 12, 12, 20])) for _ in range(600)])
 
 
+def rows_stored_for_related_posts(spark, monkeypatch, lists) -> int:
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_count)
+        assert_best_related(spark, lists)
+    return sum(stored)
+
+
+def test_the_working_tables_of_related_posts_grow_no_faster_than_the_posts(spark, monkeypatch):
+    chance, common = random.Random(1), [f"t{number}" for number in range(100)]
+    lists = [chance.sample(common, size) for _ in range(4) for size in range(1, 51)]
+    few, many = (rows_stored_for_related_posts(spark, monkeypatch, lists[:posts]) for posts in (50, 200))
+    assert 0 < many <= 4.4 * few
+
+
 def test_a_hotspot_reaches_through_corners_and_across_the_date_line(spark):
     spots = [(10.0, 179.9), (10.25, 180.0), (10.5, -179.7), (11.0, -179.7)]
     rows = [{"ind": ind, "latitude": north, "longitude": east} for north, east in spots for ind in range(5)]
