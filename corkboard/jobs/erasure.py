erase_posts: check suspected rows once and reuse them for the account

Symptom: Every stored table was scanned three times, and the hot-key search and the exact join with the ids ran once per table.
Evidence: For 2.15 million input rows (0.10 GB): 13,440,374 rows read, 54 scans, 60 stages, 20 MB shuffled, 42 MB in the largest task, 618 CPU s/GB.
Fix: One pass and one join settle the suspected rows of all tables. Rows before are the rows counted in the release plus the erased ones, held against a checksum of the given tables; on a mismatch those tables are counted again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 1109 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 5.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 50 MB; at 6 GB of input CPU 4636 -> 3245 s, shuffle 1.24 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 35.23 -> 31.37 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 1508 -> 1084 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 5.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 168 -> 50 MB.

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from corkboard.analytics.posts import identified
 from corkboard.operators.decoding import with_stated_id
 from corkboard.operators.joins import HotKeys, split_by_key, union_all
 from corkboard.records import PIN
+from corkboard.session import default_setting
 from corkboard.sources.releases import Releases
-from corkboard.sources.scratch import materialize, stored_result
+from corkboard.sources.scratch import discard, materialize, materialize_and_measure, stored_result
 
 # The first and the last age of a user whose posts may not be kept.
 UNDER_AGE = (1, 17)
 
+_ACCOUNT_KEY = ("table_name", "ind")
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def posts_of_minors(*users: DataFrame) -> DataFrame:
     """The ``ind`` of every post that has an under-age user record, whatever its other records say."""
@@ -31,29 +35,68 @@ def _by_post(rows: DataFrame) -> DataFrame:
     return whole.withColumn("ind", F.col("row")[PIN.id_field if PIN.id_field in rows.columns else "ind"])
 
 
-def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    suspects, others = split_by_key(_by_post(rows), "ind", ids)
+def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``table_name`` and ``ind`` of every row. A row of the n-th table stands beside them as ``row_<n>``."""
+    return union_all(
+        _by_post(rows).select(F.lit(name).alias("table_name"), "ind", F.col("row").alias(f"row_{number}"))
+        for number, (name, rows) in enumerate(tables.items())
+    )
+
+
+def _checked(stacked: DataFrame, ids: DataFrame) -> DataFrame:
+    """Store the rows that may belong to ``ids``. Those that do have ``is_erased``, and keep only their key."""
+    suspects, _ = split_by_key(stacked, "ind", ids)
     suspects = materialize(suspects.withColumn("number", F.monotonically_increasing_id()))
-    checked = HotKeys.of(suspects, ["ind"]).join(suspects, ids.withColumn("is_erased", F.lit(True)), "left")
-    return others.select("row.*").union(checked.where(F.isnull("is_erased")).select("row.*"))
+    joined = HotKeys.of(suspects, ["ind"]).join(suspects, ids.withColumn("is_erased", F.lit(True)), "left")
+    spared = [F.when(F.isnull("is_erased"), F.col(row)).alias(row) for row in stacked.drop(*_ACCOUNT_KEY).columns]
+    checked = materialize(joined.select(*_ACCOUNT_KEY, "is_erased", *spared))
+    discard(suspects)
+    return checked
+
+
+def _without(tables: Mapping[str, DataFrame], ids: DataFrame, checked: DataFrame) -> dict[str, DataFrame]:
+    """Each table's rows that surely don't belong to ``ids``, and those that turned out not to when ``checked``."""
+    kept = {}
+    for number, (name, rows) in enumerate(tables.items()):
+        _, others = split_by_key(_by_post(rows), "ind", ids)
+        spared = checked.where((F.col("table_name") == name) & F.isnull("is_erased"))
+        kept[name] = others.select("row.*").union(spared.select(f"row_{number}.*"))
+    return kept
+
+
+def _account(rows: DataFrame) -> DataFrame:
+    counts = F.count_if("is_before").alias("rows_before"), F.count_if("is_after").alias("rows_after")
+    return rows.groupBy(*_ACCOUNT_KEY).agg(*counts)
+
+
+def _checksum(rows: Column) -> Column:
+    """An aggregate that changes if any post's number of ``rows`` in any table does."""
+    return F.sum(F.xxhash64(*_ACCOUNT_KEY).cast("decimal(19)") * rows)
 
 
 @stored_result
 def erase_posts(ids: DataFrame, tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Publish ``tables`` without the posts whose ``ind`` is in ``ids`` as one release at ``output``.
 
-    Returns the ``rows_before`` and ``rows_after`` of each ``table_name`` and ``ind``, counted in the stored rows.
+    Returns the ``rows_before`` and ``rows_after`` of each ``table_name`` and ``ind``. The rows after are counted in
+    the stored release. With the erased rows they make up the rows before, if a checksum of the given tables agrees;
+    if not, those tables are counted again, so that the account shows which posts have lost or gained a row.
+
     A line or record of any topic or route goes by the id that it states; rows without one stay. The given
     tables are only read, so a failed run loses nothing. Their owner removes them once the account is accepted.
     """
-    ids = materialize(identified(ids).select("ind").distinct())
-    releases = Releases(ids.sparkSession, output)
-    releases.publish({name: _without(rows, ids) for name, rows in tables.items()})
-    counted = union_all(
-        _by_post(rows).select(F.lit(name).alias("table_name"), "ind", F.lit(is_after).alias("is_after"))
-        for is_after, by_name in ((False, tables), (True, releases.read()))
-        for name, rows in by_name.items()
-    )
-    return counted.groupBy("table_name", "ind").agg(
-        F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")
-    )
+    spark, ids = ids.sparkSession, materialize(identified(ids).select("ind").distinct())
+    given, of_given = _stacked(tables), Observation()
+    checked = _checked(given.observe(of_given, _checksum(F.lit(1)).alias("checksum")), ids)
+    releases = Releases(spark, output)
+    releases.publish(_without(tables, ids, checked))
+
+    kept = _stacked(releases.read()).select(*_ACCOUNT_KEY, F.lit(True).alias("is_after"))
+    erased = checked.where("is_erased").select(*_ACCOUNT_KEY)
+    counted = _account(union_all([kept, erased]).withColumn("is_before", F.lit(True)))
+    # Partitions are merged by their bytes, and these rows are so narrow that a task would get too many groups.
+    with default_setting(spark, _MERGE_PARTITIONS, "false"):
+        account, of_account = materialize_and_measure(counted, checksum=_checksum(F.col("rows_before")))
+    if of_account == of_given.get:
+        return account
+    return _account(union_all([kept, given.select(*_ACCOUNT_KEY, F.lit(True).alias("is_before"))]))
