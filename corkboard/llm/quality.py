quality_scores, pipeline: make each pass of the quality fit lighter

Symptom: Most of the CPU went into the fit's 600 passes, each of which sent a mostly zero matrix from disk to Python in one task per core, however few the rows.
Evidence: On 0.51 GB: 459 CPU s/GB (JVM 167, Python 270, GC 13) in 3,775 tasks. A row took 412 bytes, though about 17 of its 103 values are not zero.
Fix: The passes read rows without their zeros, about 80 bytes each, and take one more core for each 100,000 documents. Every document still counts in every step.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1004 -> 608 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 12.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2398 -> 1831 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 212.83 -> 121.70 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 53 -> 87 MB; with hot keys, at 0.6 GB of input CPU 844 -> 598 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.89 -> 9.12 GB, longest task 2 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,6 +30,9 @@ SAMPLE_ROWS = 20_000
 _LOCAL_ROWS = 20_000
 _SLICES_PER_BLOCK = 4
 
+# Starting a task costs as much as summing tens of thousands of rows, so a sum takes another core for each so many.
+_ROWS_PER_CORE = 100_000
+
 ACCEPTED_SCORE = 0.7
 
 # The kinds of characters whose shares are features. Other ASCII symbols, control codes and the rest of
@@ -54,7 +57,7 @@ _CENTRAL_DECAY = 0.5
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # What a block of unlabelled rows from half 0 or 1 of the corpus adds to a sum, and that sum over each whole half.
-Term = Callable[[np.ndarray, int], np.ndarray | int]
+Term = Callable[["_SparseBasis", int], np.ndarray | int]
 Sums = Callable[[Term], np.ndarray]
 
 
@@ -106,6 +109,40 @@ def _basis(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.n
     return np.column_stack([np.ones(len(features)), *beyond]).astype(np.float32)
 
 
+def _without_zeros(basis: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each feature's signed distance from the centre, and the row, column and value of each entry in the tails.
+
+    A feature lies on only one side of the centre, and seldom in a tail, so most of a ``_basis`` is zero.
+    """
+    above, below = np.vsplit(basis[:, _CENTRAL_WEIGHTS].T, 2)
+    tails = basis[:, _TAIL_WEIGHTS]
+    rows, columns = np.nonzero(tails)
+    return np.ascontiguousarray(above - below), rows.astype(np.int32), columns.astype(np.int16), tails[rows, columns]
+
+
+class _SparseBasis:
+    """A ``_basis`` that is given ``_without_zeros``. A vector multiplies it from either side, as it would the whole."""
+
+    # Makes NumPy leave ``vector @ self`` to ``__rmatmul__``.
+    __array_ufunc__ = None
+
+    def __init__(self, distances: np.ndarray, rows: np.ndarray, columns: np.ndarray, tails: np.ndarray):
+        above = np.maximum(distances, 0)
+        self.central = np.concatenate([above, above - distances], dtype=float)
+        self.rows, self.columns, self.tails = rows.astype(int), columns.astype(int), tails.astype(float)
+
+    def __len__(self) -> int:
+        return self.central.shape[1]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        of_tails = np.bincount(self.rows, self.tails * weights[_TAIL_WEIGHTS][self.columns], len(self))
+        return weights[0] + weights[_CENTRAL_WEIGHTS] @ self.central + of_tails
+
+    def __rmatmul__(self, slopes: np.ndarray) -> np.ndarray:
+        of_tails = np.bincount(self.columns, self.tails * slopes[self.rows], _WEIGHTS - _TAIL_WEIGHTS.start)
+        return np.concatenate([[slopes.sum()], self.central @ slopes, of_tails])
+
+
 def _minimise(gradient_at: Callable[[np.ndarray], np.ndarray], trusted_rows: Sequence[int]) -> np.ndarray:
     """Linear weights by full-batch Adam. Straying far from the trusted documents can only lower a score.
 
@@ -156,7 +193,7 @@ def _least_risk(trusted: np.ndarray, sums: Sums, count: int, prior: float) -> np
     slopes = non_negative_risk(prior)
 
     def gradient_at(weights: np.ndarray) -> np.ndarray:
-        def loss_and_gradient(rows: np.ndarray, _: int) -> np.ndarray:
+        def loss_and_gradient(rows: _SparseBasis, _: int) -> np.ndarray:
             scores = _sigmoid(rows @ weights[0])
             return np.append(scores.sum(), scores * (1 - scores) @ rows)
 
@@ -178,7 +215,7 @@ def estimate_prior(trusted: np.ndarray, sums: Sums, counts: np.ndarray) -> float
     halves = trusted[0::2], trusted[1::2]
     weights = _telling_apart(halves, sums, counts)
 
-    def margins(rows: np.ndarray, half: int) -> np.ndarray:
+    def margins(rows: np.ndarray | _SparseBasis, half: int) -> np.ndarray:
         return (rows @ weights[1 - half]).astype(np.float32)
 
     scores = np.concatenate([margins(rows, half) for half, rows in enumerate(halves)])
@@ -226,18 +263,18 @@ def _corpus_sums(documents: DataFrame, centre: np.ndarray, spread: np.ndarray) -
         features = text_features(texts)
         return [*([features[halves.to_numpy() == half].tobytes()] for half in (0, 1)), [len(texts)]]
 
-    def in_blocks(slices: Iterator[Row]) -> Iterator[list[np.ndarray]]:
+    def in_blocks(slices: Iterator[Row]) -> Iterator[list[tuple]]:
         while some := list(islice(slices, _SLICES_PER_BLOCK)):
             halves = (np.frombuffer(b"".join(row[half] for row in some)) for half in (0, 1))
-            yield [_basis(features.reshape(-1, _FEATURES), centre, spread) for features in halves]
+            yield [_without_zeros(_basis(features.reshape(-1, _FEATURES), centre, spread)) for features in halves]
 
-    def by_half(term: Term) -> Callable[[list[np.ndarray]], np.ndarray]:
-        return lambda block: np.array([term(rows.astype(float), half) for half, rows in enumerate(block)])
+    def by_half(term: Term) -> Callable[[list[tuple]], np.ndarray]:
+        return lambda block: np.array([term(_SparseBasis(*rows), half) for half, rows in enumerate(block)])
 
     halved = documents.select(F.pmod(F.xxhash64("doc_id", "text"), 2).alias("half"), whole_text().alias("text"))
     slices = map_slices(halved, packed, "first binary, second binary, documents bigint")
     stored, measured = materialize_and_measure(slices, documents=F.sum("documents"))
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = min(1 + measured["documents"] // _ROWS_PER_CORE, documents.sparkSession.sparkContext.defaultParallelism)
     blocks = stored.coalesce(tasks).rdd.mapPartitions(in_blocks).persist(StorageLevel.DISK_ONLY)
     try:
         if measured["documents"] <= _LOCAL_ROWS:

@@ -1,7 +1,9 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corkboard.llm import quality, queries
@@ -62,6 +64,31 @@ def test_tasks_sum_up_to_the_same_model_as_one_process(spark, model, monkeypatch
     assert spread.weights == pytest.approx(model.weights, abs=1e-4)
 
 
+@pytest.mark.parametrize("texts", [[], [text_of(9)], [*ODD_TEXTS, *map(text_of, range(200))] * 2], ids=len)
+def test_rows_without_their_zeros_are_smaller_and_give_the_same_products(texts):
+    features = quality.text_features(pa.array([*map(text_of, range(9, 500, 10)), *texts]))
+    basis = quality._basis(features[50:], features[:50].mean(axis=0), features[:50].std(axis=0) + 0.02)
+    stored = quality._without_zeros(basis)
+    assert sum(part.nbytes for part in stored) <= basis.nbytes / 3
+
+    sparse, random = quality._SparseBasis(*stored), np.random.default_rng(0)
+    slopes, weights = (random.normal(size=size) for size in basis.shape)
+    assert len(sparse) == len(texts)
+    assert sparse @ weights == pytest.approx(basis @ weights, rel=1e-11)
+    assert slopes @ sparse == pytest.approx(slopes @ basis, rel=1e-11)
+
+
+@pytest.mark.parametrize("rows, tasks", [(60, 1), (160, 2)])
+def test_a_sum_takes_more_tasks_as_the_corpus_grows(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr(quality, "_LOCAL_ROWS", 0)
+    monkeypatch.setattr(quality, "_ROWS_PER_CORE", 100)
+    documents = documents_of(spark, map(text_of, range(rows))).repartition(4)
+    with quality._corpus_sums(documents, centre=0, spread=1) as sums:
+        by_task = sums(lambda block, _: len(block) * (np.arange(4) == TaskContext.get().partitionId())).sum(axis=0)
+    assert by_task.sum() == rows
+    assert np.count_nonzero(by_task) == min(tasks, spark.sparkContext.defaultParallelism)
+
+
 def test_a_negative_estimate_of_the_loss_on_bad_rows_is_pushed_back_up():
     slopes = quality.non_negative_risk(prior=0.5)
     assert slopes(np.array([2.0]), np.array([2.0]))[1] > 0
