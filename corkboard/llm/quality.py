quality_scores, pipeline: compute each text's features only once

Symptom: The texts were read three times and their features computed anew each time: for the trusted documents, for the fit and for the scores.
Evidence: On 0.51 GB those three stages took 9, 23 and 26 task seconds, and the query 304 CPU s/GB (JVM 82, Python 208, GC 4).
Fix: store_features writes the 17 features as plain columns. The trusted draw and the fit read that table, and so does score_quality when it is given one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1004 -> 608 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 12.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2398 -> 1831 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 212.83 -> 121.70 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 53 -> 87 MB; with hot keys, at 0.6 GB of input CPU 844 -> 598 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.89 -> 9.12 GB, longest task 2 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from corkboard.llm.batches import binaries, bytes_of, derive, map_slices
+from corkboard.llm.batches import binaries, bytes_of, derive, map_batches
 from corkboard.llm.columns import unused_name, whole_text
 from corkboard.llm.words import Words, run_hashes
 from corkboard.sources.scratch import discard, materialize_and_measure
@@ -28,7 +29,7 @@ SAMPLE_ROWS = 20_000
 
 # Sums over a corpus of up to so many documents are taken in this process, which spares a job for each step.
 _LOCAL_ROWS = 20_000
-_SLICES_PER_BLOCK = 4
+_BLOCK_ROWS = 4096
 
 # Starting a task costs as much as summing tens of thousands of rows, so a sum takes another core for each so many.
 _ROWS_PER_CORE = 100_000
@@ -41,6 +42,7 @@ _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digit
 
 _SHORT_WORD, _LONG_WORD = 3, 20
 _FEATURES = len(_CHARACTER_KINDS) + 3 + 7
+_FEATURE_COLUMNS = [f"feature_{number}" for number in range(_FEATURES)]
 
 # Each feature bends at the trusted documents' mean, and where its tails begin, in standard deviations from it.
 _BENDS = (0.0, 3.0, 6.0)
@@ -98,6 +100,33 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.sqrt(shares), np.log1p(size / word_count), np.log1p(words.counts)])
 
 
+@dataclass(frozen=True)
+class StoredFeatures:
+    """A scratch table of ``count`` documents: the ``doc_id``, ``half`` of the corpus and ``text_features`` of each."""
+
+    rows: DataFrame
+    count: int
+
+
+def store_features(documents: DataFrame) -> StoredFeatures:
+    """Read the texts once. The result can stand for ``documents`` both in the fit and in scoring."""
+    halved = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), 2).alias("half"))
+    added = ", ".join(f"{name} double" for name in _FEATURE_COLUMNS)
+    rows = derive(halved, ["doc_id", "half"], [whole_text()], lambda texts: text_features(texts).T, added)
+    stored, measured = materialize_and_measure(rows, documents=F.count("*"))
+    return StoredFeatures(stored, measured["documents"])
+
+
+def _from_features(rows: DataFrame, keep: Sequence[str], work: Callable[[np.ndarray], list], added: str) -> DataFrame:
+    """As ``derive``, for rows of ``StoredFeatures``: ``work`` is given the ``text_features`` of each batch."""
+
+    def columns(batch: pa.RecordBatch) -> list:
+        return [*batch.columns[:-_FEATURES], *work(np.column_stack(batch.columns[-_FEATURES:]))]
+
+    schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(added)])
+    return map_batches(rows.select(*keep, *_FEATURE_COLUMNS), lambda batches: map(columns, batches), schema)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
@@ -237,7 +266,7 @@ class QualityModel:
     prior: float
 
     @classmethod
-    def fit(cls, trusted: np.ndarray, documents: DataFrame) -> QualityModel:
+    def fit(cls, trusted: np.ndarray, documents: StoredFeatures) -> QualityModel:
         centre, spread = trusted.mean(axis=0), np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
         trusted = _basis(trusted, centre, spread).astype(float)
         with _corpus_sums(documents, centre, spread) as sums:
@@ -256,28 +285,22 @@ def _end_workers(context: SparkContext) -> None:
 
 
 @contextmanager
-def _corpus_sums(documents: DataFrame, centre: np.ndarray, spread: np.ndarray) -> Iterator[Sums]:
-    """Sums over the ``_basis`` of every document. Texts are read once, and each task hands back only its sums."""
+def _corpus_sums(documents: StoredFeatures, centre: np.ndarray, spread: np.ndarray) -> Iterator[Sums]:
+    """Sums over the ``_basis`` of every document. Each task hands back only its sums."""
 
-    def packed(halves: pa.Array, texts: pa.Array) -> list[list]:
-        features = text_features(texts)
-        return [*([features[halves.to_numpy() == half].tobytes()] for half in (0, 1)), [len(texts)]]
-
-    def in_blocks(slices: Iterator[Row]) -> Iterator[list[tuple]]:
-        while some := list(islice(slices, _SLICES_PER_BLOCK)):
-            halves = (np.frombuffer(b"".join(row[half] for row in some)) for half in (0, 1))
-            yield [_without_zeros(_basis(features.reshape(-1, _FEATURES), centre, spread)) for features in halves]
+    def in_blocks(rows: Iterator[Row]) -> Iterator[list[tuple]]:
+        while len(block := np.array([tuple(row) for row in islice(rows, _BLOCK_ROWS)])):
+            halves, features = block[:, 0], block[:, 1:]
+            yield [_without_zeros(_basis(features[halves == half], centre, spread)) for half in (0, 1)]
 
     def by_half(term: Term) -> Callable[[list[tuple]], np.ndarray]:
         return lambda block: np.array([term(_SparseBasis(*rows), half) for half, rows in enumerate(block)])
 
-    halved = documents.select(F.pmod(F.xxhash64("doc_id", "text"), 2).alias("half"), whole_text().alias("text"))
-    slices = map_slices(halved, packed, "first binary, second binary, documents bigint")
-    stored, measured = materialize_and_measure(slices, documents=F.sum("documents"))
-    tasks = min(1 + measured["documents"] // _ROWS_PER_CORE, documents.sparkSession.sparkContext.defaultParallelism)
+    stored = documents.rows.select("half", *_FEATURE_COLUMNS)
+    tasks = min(1 + documents.count // _ROWS_PER_CORE, stored.sparkSession.sparkContext.defaultParallelism)
     blocks = stored.coalesce(tasks).rdd.mapPartitions(in_blocks).persist(StorageLevel.DISK_ONLY)
     try:
-        if measured["documents"] <= _LOCAL_ROWS:
+        if documents.count <= _LOCAL_ROWS:
             held = blocks.collect()
             yield lambda term: sum(map(by_half(term), held))
         else:
@@ -285,47 +308,57 @@ def _corpus_sums(documents: DataFrame, centre: np.ndarray, spread: np.ndarray) -
         _end_workers(blocks.context)
     finally:
         blocks.unpersist()
-        discard(stored)
 
 
-def _sampled_features(documents: DataFrame, ids: DataFrame, rows: int, seed: int) -> np.ndarray:
+def _sampled_features(documents: StoredFeatures, ids: DataFrame, rows: int, seed: int) -> np.ndarray:
     """The features of at most ``rows`` documents, chosen by a hash of their ids and in a fixed order."""
     drawn = ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows)
-    chosen = documents.join(F.broadcast(drawn), "doc_id", "semi")
+    chosen = documents.rows.join(F.broadcast(drawn), "doc_id", "semi")
 
-    def packed(texts: pa.Array) -> list[pa.Array]:
-        return [binaries(text_features(texts).ravel(), np.arange(len(texts) + 1) * _FEATURES)]
+    def packed(features: np.ndarray) -> list[pa.Array]:
+        return [binaries(features.ravel(), np.arange(len(features) + 1) * _FEATURES)]
 
-    features = derive(chosen, ["doc_id"], [whole_text()], packed, "features binary")
+    features = _from_features(chosen, ["doc_id"], packed, "features binary")
     sample = features.orderBy("doc_id", "features").limit(rows).toArrow()["features"].combine_chunks()
     return bytes_of(sample)[0].view(float).reshape(-1, _FEATURES) if len(sample) else np.empty((0, _FEATURES))
 
 
-def fit_quality_model(documents: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
+def fit_quality_model(
+    documents: DataFrame | StoredFeatures, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> QualityModel | None:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, with all documents as the unlabelled mixture.
 
     Every row counts as unlabelled, and at most ``sample_rows`` as trusted. Returns None if no document is trusted.
     """
-    documents = documents.select("doc_id", "text")
-    ids = documents.select("doc_id").dropna().distinct()
-    good = _sampled_features(documents, ids.join(trusted.select("doc_id"), "doc_id", "semi"), sample_rows, seed=1)
-    return QualityModel.fit(good, documents) if len(good) else None
+    stored = documents if isinstance(documents, StoredFeatures) else store_features(documents)
+    try:
+        ids = stored.rows.select("doc_id").dropna().distinct()
+        good = _sampled_features(stored, ids.join(trusted.select("doc_id"), "doc_id", "semi"), sample_rows, seed=1)
+        return QualityModel.fit(good, stored) if len(good) else None
+    finally:
+        if stored is not documents:
+            discard(stored.rows)
 
 
 def score_quality(
-    documents: DataFrame, model: QualityModel | None, keep: Sequence[str] = ("doc_id",), name: str = "score"
+    documents: DataFrame | StoredFeatures,
+    model: QualityModel | None,
+    keep: Sequence[str] = ("doc_id",),
+    name: str = "score",
 ) -> DataFrame:
     """The columns ``keep`` with a score from 0 to 1 for every row, which depends on its text alone.
 
     A text without words, as a null one, scores 0. Without a model nothing speaks against the others: all score 1.
+    Of the documents' columns, ``StoredFeatures`` have only ``doc_id`` to keep.
     """
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        features = text_features(texts)
+    def score(features: np.ndarray) -> list[np.ndarray]:
         has_words = features[:, -1] > 0
         return [has_words * (model.score(features) if model else 1.0)]
 
-    return derive(documents, keep, [whole_text()], score, f"{name} double")
+    if isinstance(documents, StoredFeatures):
+        return _from_features(documents.rows, keep, score, f"{name} double")
+    return derive(documents, keep, [whole_text()], lambda texts: score(text_features(texts)), f"{name} double")
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel | None, accepted: float = ACCEPTED_SCORE) -> DataFrame:

@@ -83,9 +83,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of a quarter of the documents are held out for evaluation."""
     corpus = Corpus(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = quality.fit_quality_model(corpus.documents(), corpus.labels().where((F.col("quality") == 1) & ~held_out))
+    features = quality.store_features(corpus.documents())
+    model = quality.fit_quality_model(features, corpus.labels().where((F.col("quality") == 1) & ~held_out))
     predicted = (F.col("score") >= quality.ACCEPTED_SCORE).cast("int")
-    scored = quality.score_quality(corpus.documents(), model)
+    scored = quality.score_quality(features, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
