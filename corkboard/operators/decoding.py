erase_posts: parse a line a second time only if its id may be quoted

Symptom: Every line and stream record was parsed twice in each pass, once for numeric ids and once for quoted ones.
Evidence: On 0.10 GB the four stages that parse for ids took 15, 12, 7 and 7 JVM CPU seconds, and the query 580 CPU s/GB.
Fix: The second parse is skipped where the first has settled the id. It still runs when an id field gave no number and the text names it, or has an escape that could.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 1109 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 5.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 50 MB; at 6 GB of input CPU 4636 -> 3245 s, shuffle 1.24 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 35.23 -> 31.37 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 1508 -> 1084 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 5.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 168 -> 50 MB.

@@ -110,7 +110,14 @@ def with_stated_id(rows: DataFrame, text: Column) -> DataFrame:
     id_fields = list(dict.fromkeys(kind.id_field for kind in KINDS))
     parsed = _with_record(rows, text, [StructField(name, LongType()) for name in id_fields])
     parsed = parsed.withColumnRenamed("record", "numbers")
-    parsed = _with_record(parsed, text, [StructField(name, StringType()) for name in id_fields])
+
+    def may_be_quoted(name: str) -> Column:
+        """False for a number, and null if the text surely lacks the field. Escapes could spell any name."""
+        may_be_named = text.contains(f'"{name}"') | text.contains("\\u")
+        return F.when(F.col("numbers")[name].isNotNull(), False).when(may_be_named, True)
+
+    unsettled = F.when(F.coalesce(*map(may_be_quoted, id_fields)), text)
+    parsed = _with_record(parsed, unsettled, [StructField(name, StringType()) for name in id_fields])
 
     def stated(name: str) -> Column:
         quoted = F.col("record")[name]

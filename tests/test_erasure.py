@@ -3,9 +3,10 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from corkboard.jobs import erasure
-from corkboard.operators import joins
+from corkboard.operators import decoding, joins
 from corkboard.sources.releases import Releases
 from tests.support import assert_same_rows, table
 
@@ -56,3 +57,36 @@ def test_the_account_shows_rows_that_the_release_has_lost_or_doubled(spark, tmp_
     places = table(spark, [(1, "Ys"), (2, "Ys"), (3, "Ys")], PLACE)
     account = erasure.erase_posts(ids_of(spark, [1]), {"places": places}, str(tmp_path))
     assert_same_rows(account, [("places", 1, 1, 0), ("places", 2, 1, 0), ("places", 3, 1, 2)])
+
+
+def test_only_a_text_whose_id_may_be_quoted_is_parsed_twice(spark, monkeypatch):
+    with_record, parsed = decoding._with_record, []
+
+    def note_texts(rows, text, fields):
+        parsed.extend(rows.select(text.alias("text")).dropna().collect())
+        return with_record(rows, text, fields)
+
+    monkeypatch.setattr(decoding, "_with_record", note_texts)
+    plain = [('{"ind": 1}',), ('{"index": 1, "ind": "2"}',), (r'{"index": 1, "title": "\u00e9"}',), ("{}",)]
+    quoted = [('{"ind": "1"}',), ('{"index": "1", "ind": 2}',)]
+    decoding.with_stated_id(table(spark, plain + quoted, "line string"), F.col("line"))
+    assert_same_rows(parsed, plain + 2 * quoted)
+
+
+def test_ids_that_are_stated_oddly(spark):
+    stated = [
+        (r'{"\u0069ndex": "5", "ind": 6}', 5),
+        (r'{"in\u0064": "5"}', 5),
+        ('{"index" : "5", "ind": 6}', 5),
+        ('{"index": null, "ind": "6"}', 6),
+        ('{"index": "-5", "ind": -6}', -6),
+        ('{"index": 9223372036854775808, "ind": 6}', 6),
+        ('{"title": "index", "ind": 6}', 6),
+        ('{"ind": 6, "ind": "7"}', 6),
+        ('{"ind": "6"} junk', None),
+        ('[{"ind": "6"}]', None),
+        ("", None),
+        (None, None),
+    ] * 2
+    lines = table(spark, [row[:1] for row in stated], "line string")
+    assert_same_rows(decoding.with_stated_id(lines, F.col("line")), stated)
